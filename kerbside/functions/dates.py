@@ -28,9 +28,10 @@ def month_day_year(text: ColumnOrName) -> Column:
     The parts are rearranged and cast, which is faster than a date pattern and, unlike one, isn't
     affected by the session's parser policy or time zone.
     """
+    month = F.substring_index(text, "/", 1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     year = F.substring_index(text, "/", -1)
-    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    iso = F.when(has_date_layout(text) & (year != "0000"), F.concat_ws("-", year, month_day))
+    iso = F.when(has_date_layout(text) & (year != "0000"), F.concat_ws("-", year, month, day))
     return iso.try_cast("date")
 
 

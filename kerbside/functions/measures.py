@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import ColumnOrName, as_column
 from kerbside.functions.lookups import map_values
-from kerbside.functions.numbers import finite, rounded_quotient
+from kerbside.functions.numbers import finite, quotient_overflows, rounded_quotient
 from kerbside.rules import FIXED, LONG_RIDE_KM, PERCENTAGE, PROMO_RULES, PromoRules
 
 MINUTES_PER_HOUR = 60
 
+# The precision and scale of the fact's two rates.
+SPEED_DIGITS = (10, 2)
+REVENUE_PER_MIN_DIGITS = (10, 4)
+
 # Holds the discount on any fare at any rate below 1.
 CENTS = "decimal(22,2)"
 
@@ -50,12 +54,12 @@ def discount_amount(
 
 def fact_speed_kmh(distance: ColumnOrName, duration: ColumnOrName) -> Column:
     """Speed as `decimal(10,2)`; null if it is undefined or too large."""
-    return rounded_quotient(as_column(distance) * MINUTES_PER_HOUR, duration, 10, 2)
+    return rounded_quotient(as_column(distance) * MINUTES_PER_HOUR, duration, *SPEED_DIGITS)
 
 
 def fact_revenue_per_min(fare: ColumnOrName, duration: ColumnOrName) -> Column:
     """The fare per minute as `decimal(10,4)`; null if it is undefined or too large."""
-    return rounded_quotient(fare, duration, 10, 4)
+    return rounded_quotient(fare, duration, *REVENUE_PER_MIN_DIGITS)
 
 
 def fact_long_ride(distance: ColumnOrName, threshold: float = LONG_RIDE_KM) -> Column:
@@ -70,6 +74,17 @@ def fact_discount_amount(
     return _discount(as_column(fare), code, rules, "decimal(10,2)")
 
 
+def too_large_for_fact(rules: PromoRules = PROMO_RULES) -> dict[str, Column]:
+    """For each rounded measure: whether a staged ride's would be null only for its size."""
+    km_by_60 = F.col("distance_km") * MINUTES_PER_HOUR
+    discount = fact_discount_amount("fare", "promo_code", rules)
+    return {
+        "speed_kmh": quotient_overflows(km_by_60, "duration_min", *SPEED_DIGITS),
+        "revenue_per_min": quotient_overflows("fare", "duration_min", *REVENUE_PER_MIN_DIGITS),
+        "discount_amount": F.isnotnull("fare") & F.isnull(discount),
+    }
+
+
 def discount_in_cents(
     fare: ColumnOrName, code: ColumnOrName, rules: PromoRules = PROMO_RULES
 ) -> Column:

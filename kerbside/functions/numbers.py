@@ -45,6 +45,15 @@ def floor_to_multiple(value: ColumnOrName, step: int) -> Column:
     return whole - F.pmod(whole, step)
 
 
+def quotient_overflows(
+    numerator: ColumnOrName, denominator: ColumnOrName, precision: int, scale: int
+) -> Column:
+    """Whether the quotient of two decimals, once rounded, is too large for the decimal type."""
+    limit_in_half_units = 2 * 10**precision - 1
+    reaches_limit = F.abs(numerator) * (2 * 10**scale) >= F.abs(denominator) * limit_in_half_units
+    return (as_column(denominator) != 0) & reaches_limit
+
+
 def rounded_quotient(
     numerator: ColumnOrName, denominator: ColumnOrName, precision: int, scale: int
 ) -> Column:

@@ -14,7 +14,7 @@ MISSING_MARKER = "NA"
 
 # One cell and the comma after it: quoted, with doubled quotes inside, or else bare. The
 # quantifiers are possessive so that a long cell neither backtracks nor exhausts the stack.
-_CELL = r'\G[ \t]*+("(?:[^"]++|"")*+"(?=[ \t]*+,)|[^,]*+)[ \t]*+,'
+_CELL = r'\G(?:[ \t]*+(?="))?+("(?:[^"]++|"")*+"(?=[ \t]*+,)|[^,]*+)[ \t]*+,'
 
 _WORD_BREAK = r"(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+"
 _UNNAMED = "x"

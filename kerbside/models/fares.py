@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Interaction, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
-from kerbside.models.training import is_held_out, save_model
-from kerbside.operators.columns import drop_null_keys
+from kerbside.functions.numbers import double_sql
+from kerbside.models.training import commonest_levels, is_held_out
+from kerbside.operators.columns import drop_null_keys, single_row, summarise
+from kerbside.operators.regression import solve_normal_equations
 from kerbside.operators.robust import huber_fit
 from kerbside.plans.fares import PRICED_COLUMNS
 from kerbside.sources.scratch import cached
@@ -21,83 +24,113 @@ FARE_MODEL = "fare_model"
 # An error beyond this many USD counts in proportion to its size rather than its square.
 HUBER_THRESHOLD = 2.0
 
-# Fewer training rides than this can't tell the tariffs of cities and codes apart.
-MIN_RIDES_FOR_TARIFFS = 200
+# The parts of a tariff, with SQL for what each is charged on.
+_PARTS = {"base_fare": "1D", "per_km": "double(distance_km)", "per_min": "double(duration_min)"}
 
-# This many cities, and as many codes, get a correction of their own; all others share one. So the
-# model has a fixed size however many spellings there are.
-OWN_TARIFFS = 60
+# What a tariff depends on, with SQL for a ride's level of it.
+_FACTORS = {
+    "all": "'all'",
+    "city": "city",
+    "promo_code": "promo_code",
+    "weekend": "string(weekday(date) >= 5)",
+}
 
-# Distance and duration are brought near 1, so that one penalty suits all three parts of a tariff.
-_INPUTS = """
-    SELECT *, 1D AS _ride, double(distance_km) / 10 AS _distance,
-        double(duration_min) / 20 AS _duration, if(weekday(date) >= 5, 1D, 0D) AS _weekend,
-        concat('=', city) AS _city, concat('=', promo_code) AS _code
-    FROM __THIS__"""
+# A correction is held back as if by one more ride, of 10 km and 20 minutes, that needed none.
+_PENALTY = np.array([1.0, 10.0, 20.0]) ** 2 / 3
 
 
 def robust_fare_fit(rides: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
     """One row: the base fare and prices per kilometre and minute with the least Huber loss."""
     fit = huber_fit(rides, ["distance_km", "duration_min"], "fare", threshold)
-    names = ("base_fare", "per_km", "per_min", "mean_loss")
+    names = (*_PARTS, "mean_loss")
     values = [*fit.coefficients, fit.mean_loss] if fit else [None] * len(names)
     figures = {name: F.lit(value).cast("double") for name, value in zip(names, values)}
     n_rides = F.lit(fit.n if fit else 0).cast("bigint")
-    return rides.sparkSession.range(1, numPartitions=1).select(*named(n=n_rides, **figures))
+    return single_row(rides.sparkSession).select(*named(n=n_rides, **figures))
+
 
+def train_fare_model(rides: DataFrame, passes: int = 4) -> DataFrame:
+    """A table of tariffs: `factor`, `level`, `base_fare`, `per_km` and `per_min`.
 
-def train_fare_model(rides: DataFrame, reweightings: int = 2) -> PipelineModel:
-    """A model that adds `predicted_fare` to rides with a distance and a duration.
+    The row of factor `all` is the common tariff. The others are corrections to it for the
+    commonest cities and codes, and for weekends. A ride pays the sum of the rows that apply.
 
-    It is a common tariff, plus a correction to each of its three parts for the city, the promo
-    code and the weekend. A penalty keeps the corrections of rare cities and codes small. Each
-    reweighting fits again with less weight on the rides that were missed by most.
+    The fit is reweighted least squares under the Huber loss. Each pass sums the rides by their
+    combination of levels, of which there is a fixed number, and solves for all tariffs at once.
     """
-    priced = drop_null_keys(rides, PRICED_COLUMNS).withColumn("label", F.expr("double(fare)"))
-    n_rides = priced.count()
-    if not n_rides:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D predicted_fare FROM __THIS__")])
-
-    inputs = SQLTransformer(statement=_INPUTS)
-    regression = LinearRegression(predictionCol="predicted_fare", solver="normal")
-    if n_rides < MIN_RIDES_FOR_TARIFFS:
-        steps = [inputs, VectorAssembler(inputCols=["_distance", "_duration"], outputCol="features")]
-        return PipelineModel([*steps, regression.fit(PipelineModel(steps).transform(priced))])
-
-    steps = [
-        inputs,
-        VectorAssembler(inputCols=["_ride", "_distance", "_duration"], outputCol="_amounts"),
-        _index_commonest(inputs.transform(priced), ["_city", "_code"]),
-        VectorAssembler(
-            inputCols=["_ride", "_weekend", "_city_index", "_code_index"], outputCol="_setting"
-        ),
-        Interaction(inputCols=["_setting", "_amounts"], outputCol="features"),
-    ]
-    regression.setParams(weightCol="weight", standardization=False, regParam=20 / n_rides)
-    with cached(PipelineModel(steps).transform(priced).select("label", "features")) as examples:
-        # Starting from predictions of 0, even the first fit discounts absurdly high fares.
-        scored = examples.withColumn("predicted_fare", F.lit(0.0))
-        weight = F.expr(f"1 / greatest(1, abs(label - predicted_fare) / {HUBER_THRESHOLD}D)")
-        for _ in range(1 + reweightings):
-            model = regression.fit(scored.withColumn("weight", weight).drop("predicted_fare"))
-            scored = model.transform(examples)
-    return PipelineModel([*steps, model])
-
-
-def _index_commonest(rides: DataFrame, columns: list[str]) -> StringIndexerModel:
-    """Number each column's commonest values. A fitted indexer would collect all its values."""
-    labels = []
-    for name in columns:
-        counts = drop_null_keys(rides, [name]).groupBy(name).count()
-        commonest = counts.orderBy(F.desc("count"), name).limit(OWN_TARIFFS).collect()
-        labels.append([row[name] for row in commonest] or ["none"])
-    outputs = [f"{name}_index" for name in columns]
-    return StringIndexerModel.from_arrays_of_labels(labels, columns, outputs, "keep")
+    priced = drop_null_keys(rides, PRICED_COLUMNS)
+    levels = commonest_levels(priced, _FACTORS).select(["factor", "level"])
+    numbered = levels.append_column("slot", pa.array(np.arange(levels.num_rows, dtype="int32")))
+    examples = _with_levels(priced, rides.sparkSession.createDataFrame(numbered)).selectExpr(
+        *(f"coalesce(_{factor}.slot, {levels.num_rows}) AS slot_{factor}" for factor in _FACTORS),
+        *(f"{amount} AS {part}" for part, amount in _PARTS.items()),
+        "double(fare) AS fare",
+    )
+    tariffs = np.zeros((levels.num_rows, len(_PARTS)))
+    penalties = np.outer([factor != "all" for factor in levels["factor"].to_pylist()], _PENALTY)
+    with cached(examples):
+        for _ in range(passes if levels.num_rows else 0):
+            tariffs = _best_tariffs(_weighted_sums(examples, tariffs), penalties)
+    for part, values in zip(_PARTS, tariffs.T):
+        levels = levels.append_column(part, pa.array(values))
+    return rides.sparkSession.createDataFrame(levels)
+
+
+def predict_fares(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Add `predicted_fare`. A null or unseen city, code or date simply gets no correction."""
+    charges = (
+        f"coalesce(_{factor}.{part}, 0) * {amount}"
+        for factor, (part, amount) in product(_FACTORS, _PARTS.items())
+    )
+    predicted = named(predicted_fare=" + ".join(charges))
+    return _with_levels(rides, tariffs).select(*rides.columns, *predicted)
 
 
 def train_and_score(store: TableStore, rides: DataFrame) -> DataFrame:
     """Train and save the fare model, and return each held-out ride's fare and `predicted_fare`."""
-    model = train_fare_model(rides.where(~is_held_out()))
-    save_model(store, FARE_MODEL, model)
+    tariffs = store.replace(FARE_MODEL, train_fare_model(rides.where(~is_held_out())).coalesce(1))
+    store.commit()
     held_out = drop_null_keys(rides, PRICED_COLUMNS).where(is_held_out())
-    return model.transform(held_out).select("ride_id", "fare", "predicted_fare")
+    return predict_fares(held_out, tariffs).select("ride_id", "fare", "predicted_fare")
+
+
+def _with_levels(rides: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add `_<factor>` for each factor: the row of `levels` that applies to the ride, if any.
+
+    `commonest_levels` bounds the table, which makes it safe to broadcast.
+    """
+    for factor, level in _FACTORS.items():
+        rows = levels.where(f"factor = '{factor}'").selectExpr(f"struct(*) AS _{factor}")
+        if factor == "all":
+            rides = rides.withColumn("_all", rows.scalar())
+        else:
+            rides = rides.join(F.broadcast(rows), F.expr(f"_{factor}.level = {level}"), "left")
+    return rides
+
+
+def _weighted_sums(examples: DataFrame, tariffs: np.ndarray) -> pa.Table:
+    """Sums of products per combination of levels, weighing down the rides that the tariffs miss."""
+    charges = []
+    for part, prices in zip(_PARTS, tariffs.T):
+        by_slot = f"array({', '.join(map(double_sql, [*prices, 0]))})"
+        charges += [f"{by_slot}[slot_{factor}] * {part}" for factor in _FACTORS]
+    error = f"abs(fare - ({' + '.join(charges)}))"
+    return summarise(
+        examples.selectExpr("*", f"1 / greatest(1, {error} / {HUBER_THRESHOLD}D) AS weight"),
+        [f"slot_{factor}" for factor in _FACTORS],
+        **{f"{a}*{b}": f"sum(weight * {a} * {b})" for a, b in product(_PARTS, [*_PARTS, "fare"])},
+    ).toArrow()
+
+
+def _best_tariffs(sums: pa.Table, penalties: np.ndarray) -> np.ndarray:
+    """Solve the penalised normal equations, which have one unknown per level and part."""
+    n_levels, n_parts = penalties.shape
+    applies = sum(np.eye(n_levels + 1, n_levels)[sums[f"slot_{f}"].to_numpy()] for f in _FACTORS)
+    left = np.zeros((n_levels, n_parts, n_levels, n_parts))
+    right = np.zeros((n_levels, n_parts))
+    for i, a in enumerate(_PARTS):
+        right[:, i] = applies.T @ sums[f"{a}*fare"].to_numpy()
+        for j, b in enumerate(_PARTS):
+            left[:, i, :, j] = (applies.T * sums[f"{a}*{b}"].to_numpy()) @ applies
+    equations = left.reshape(right.size, right.size) + np.diag(penalties.ravel())
+    return solve_normal_equations(equations, right.ravel()).reshape(penalties.shape)

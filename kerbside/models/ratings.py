@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Mapping
+
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.functions.numbers import double_sql
-from kerbside.models.training import is_held_out, save_model
-from kerbside.operators.columns import rename_columns, summarise
+from kerbside.models.training import commonest_levels, is_held_out, save_model
+from kerbside.operators.columns import rename_columns
 from kerbside.operators.joins import fits_broadcast, join_lookup
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore
@@ -40,10 +42,13 @@ _CATEGORY_INPUTS = {
     "_city": "city",
     "_promo_code": "promo_code",
     "_status": "active_status",
-    "_weekend": "weekday(date) >= 5",
-    "_at_home": "city = driver_city",
+    "_weekend": "string(weekday(date) >= 5)",
+    "_at_home": "string(city = driver_city)",
 }
 
+# A category's share of low ratings is pulled towards the overall share as by this many rides.
+_PRIOR_RIDES = 100
+
 
 def rating_examples(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each ride with its driver's record, if any, and `is_low`, which is null if it is unrated."""
@@ -55,35 +60,51 @@ def rating_examples(rides: DataFrame, drivers: DataFrame) -> DataFrame:
 def train_low_rating_model(examples: DataFrame) -> PipelineModel:
     """Logistic regression on the rated `rating_examples`.
 
-    Categories are hashed, so the model has a fixed size, and unseen ones have no effect. If the
-    ratings are all low or all not, the model predicts their smoothed share for every ride.
+    A category enters as how far its share of low ratings lies from the overall share; a rare or
+    unseen one counts as 0. If the ratings are all low or all not, every ride gets their share.
     """
     rated = examples.where("is_low IS NOT NULL").withColumn("label", F.expr("double(is_low)"))
-    n_rated, n_low = summarise(rated, [], n="count(*)", n_low="count_if(is_low)").first()
-    if n_low in (0, n_rated):
-        share = double_sql((n_low + _MARGIN) / (n_rated + 2 * _MARGIN))
-        odds = SQLTransformer(statement=f"SELECT *, 1 - {share} _fine, {share} _low FROM __THIS__")
-        return PipelineModel([odds, VectorAssembler(inputCols=["_fine", "_low"], outputCol="odds")])
-
-    inputs = dict(_CATEGORY_INPUTS)
+    levels = commonest_levels(
+        rated, {"all": "'all'", **_CATEGORY_INPUTS}, n_low="sum(label)", code="xxhash64(level)"
+    ).to_pylist()
+    overall = next((each for each in levels if each["factor"] == "all"), {"n": 0, "n_low": 0})
+    share = overall["n_low"] / overall["n"] if overall["n"] else 0.5
+    if overall["n_low"] in (0, overall["n"]):
+        constant = {"_fine": double_sql(1 - share), "_low": double_sql(share)}
+        return PipelineModel(_assemble(constant, "chances"))
+
+    inputs = {}
     for name, (sql, low, high) in _NUMERIC_INPUTS.items():
         scaled = f"(2 * double({sql}) - {low + high}) / {high - low}"
         inputs[name] = f"greatest(-1, least(1, coalesce({scaled}, 0)))"
+    for name, sql in _CATEGORY_INPUTS.items():
+        # Levels are named by their hashes, which keeps text from the data out of the model's SQL.
+        excess = ", ".join(
+            f"{each['code']}L, "
+            + double_sql((each["n_low"] - each["n"] * share) / (each["n"] + _PRIOR_RIDES))
+            for each in levels
+            if each["factor"] == name
+        )
+        if excess:
+            inputs[name] = f"coalesce(try_element_at(map({excess}), xxhash64({sql})), 0)"
+    # The penalty is worth a fixed number of rides, so it fades as the evidence grows.
+    penalty = 20 / overall["n"]
+    regression = LogisticRegression(probabilityCol="chances", regParam=penalty, maxIter=20)
+    return Pipeline(stages=[*_assemble(inputs, "features"), regression]).fit(rated)
+
+
+def _assemble(inputs: Mapping[str, str], output: str) -> list[Transformer]:
+    """The stages that compute inputs from their SQL and put them in a vector."""
     columns = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
-    stages = [
+    return [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=2048),
-        # The penalty is worth a fixed number of rides, so it fades as the evidence grows.
-        LogisticRegression(
-            probabilityCol="odds", standardization=False, regParam=2 / n_rated, tol=1e-4
-        ),
+        VectorAssembler(inputCols=list(inputs), outputCol=output),
     ]
-    return Pipeline(stages=stages).fit(rated)
 
 
 def score_low_ratings(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each example's `ride_id`, `is_low` and estimated `probability` of a low rating."""
-    chance = vector_to_array("odds")[1]
+    chance = vector_to_array("chances")[1]
     bounded = F.least(F.greatest(chance, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
     return model.transform(examples).select("ride_id", "is_low", *named(probability=bounded))
 

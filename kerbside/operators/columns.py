@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named, quoted
@@ -80,6 +80,11 @@ def summarise(frame: DataFrame, by: Sequence[str], /, **measures: Column | str)
     return frame.groupBy(*by).agg(*named(**measures))
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select literals from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all the frames, matched by column name. Absent columns are null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

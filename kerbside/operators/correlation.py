@@ -41,10 +41,10 @@ def _for_each_pair(
     frame: DataFrame, labels: Mapping[str, str], statistics: Callable[[str, str], list[Column]]
 ) -> DataFrame:
     """One row of statistics per pair of columns, all from a single aggregation."""
-    pairs = [
-        F.struct(*named(variable_a=F.lit(labels[a]), variable_b=F.lit(labels[b])), *statistics(a, b))
-        for a, b in combinations(labels, 2)
-    ]
+    pairs = []
+    for a, b in combinations(labels, 2):
+        names = named(variable_a=F.lit(labels[a]), variable_b=F.lit(labels[b]))
+        pairs.append(F.struct(*names, *statistics(a, b)))
     return summarise(frame, [], pairs=F.array(*pairs)).select(F.inline("pairs"))
 
 

@@ -62,7 +62,7 @@ def _solve_densely(cells: DataFrame, contexts: pa.Table, penalty: float) -> Data
         ["subject"],
         seen="collect_list(struct(slot, n))",
         total="sum(total)",
-    )
+    ).drop("subject")
 
     def absorbed_by_subjects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One task's share of what subjects take from the equations and, last, their right side."""
@@ -78,7 +78,7 @@ def _solve_densely(cells: DataFrame, contexts: pa.Table, penalty: float) -> Data
         (entries,) = np.nonzero(share.ravel())
         yield pa.record_batch({"entry": entries, "amount": share.ravel()[entries]})
 
-    shares = subjects.drop("subject").mapInArrow(absorbed_by_subjects, "entry bigint, amount double")
+    shares = subjects.mapInArrow(absorbed_by_subjects, "entry bigint, amount double")
     summed = summarise(shares, ["entry"], amount="sum(amount)").toArrow()
     absorbed = np.zeros((size, size + 1))
     absorbed.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named, quoted
-from kerbside.functions.numbers import finite, floor_to_multiple
-from kerbside.operators.columns import drop_null_keys, map_columns, summarise, unpivot_columns
-from kerbside.sources.scratch import pin
+from kerbside.functions.numbers import double_sql, finite, floor_to_multiple
+from kerbside.operators.columns import drop_null_keys, map_columns, single_row, summarise
 
 # A value this close above an edge, as a share of the bin width, still falls in the lower bin.
 EDGE_TOLERANCE = 1e-8
@@ -33,23 +32,26 @@ def histogram(
     numbers = frame.select(*named(**doubles, _weight=quoted(weight) if weight else "1L"))
     numbers = map_columns(numbers, columns, finite)
 
-    spans = {name: f"struct(min({quoted(name)}) lo, max({quoted(name)}) hi)" for name in columns}
-    axes = pin(
-        unpivot_columns(summarise(numbers, [], **spans))
-        .select("variable", "value.*")
-        .where("lo IS NOT NULL")
-        .withColumn("width", F.expr(f"nullif(try_divide(hi - lo, {bins - 1}), 0)"))
-    )
-    bin_of_value = f"int(coalesce(ceil((value - lo) / width - 0.5D - {EDGE_TOLERANCE}D), 0))"
-    binned = (
-        unpivot_columns(numbers, keep=["_weight"])
-        .where("value IS NOT NULL")
-        .join(F.broadcast(axes), "variable")
-        .withColumn("bin", F.expr(bin_of_value))
+    spans = [f"struct(min({quoted(name)}), max({quoted(name)}))" for name in columns]
+    axes, bins_of_row = [], []
+    for name, (lowest, highest) in zip(columns, numbers.selectExpr(*spans).first()):
+        n_bins = 0 if lowest is None else bins if lowest < highest else 1
+        lo, hi = double_sql(lowest or 0), double_sql(highest or 0)
+        width = f"({hi} - {lo}) / {n_bins - 1}" if n_bins > 1 else "double(NULL)"
+        place = f"ceil(({quoted(name)} - {lo}) / ({width}) - 0.5D - {EDGE_TOLERANCE}D)"
+        bins_of_row.append(f"nvl2({quoted(name)}, coalesce(int({place}), 0), NULL)")
+        axis = named(variable=F.lit(name), n_bins=str(n_bins), lo=lo, hi=hi, width=width)
+        axes.append(F.struct(*axis))
+
+    each_bin = f"posexplode(array({', '.join(bins_of_row)})) AS (axis, bin)"
+    counts = summarise(numbers.selectExpr(each_bin, "_weight"), ["axis", "bin"], n="sum(_weight)")
+    all_bins = (
+        single_row(frame.sparkSession)
+        .select(F.posexplode(F.array(*axes)).alias("axis", "fields"))
+        .selectExpr("axis", "fields.*", f"explode(sequence(0, {bins - 1})) AS bin")
+        .where("bin < n_bins")
     )
-    counts = summarise(binned, ["variable", "bin"], n="sum(_weight)")
-    all_bins = axes.selectExpr("*", f"explode(sequence(0, nvl2(width, {bins - 1}, 0))) AS bin")
-    return all_bins.join(F.broadcast(counts), ["variable", "bin"], "left").selectExpr(
+    return all_bins.join(F.broadcast(counts), ["axis", "bin"], "left").selectExpr(
         "variable",
         "bin",
         "coalesce(lo + (bin - 0.5D) * width, lo) AS bin_lower",

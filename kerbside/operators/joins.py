@@ -33,7 +33,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def sized(frame: DataFrame) -> DataFrame:
-    """A filtered or aggregated frame, in a form whose size can be judged.
+    """A filtered or aggregated frame, in a form whose size can be told.
 
     The planner takes such a frame to be about as large as its input. If that is too large to
     broadcast, the frame is stored so that its real size decides.
@@ -85,25 +85,41 @@ def join_lookup(
     small = fits_broadcast(lookup)
     if not small:
         hot = _hot_keys(rows if keys_from is None else keys_from, keys)
-        rows, lookup = _salt(rows, lookup, keys, hot, spread_by)
+        rows, lookup = _salt(rows, lookup, on, hot, _SALT, spread_by)
         keys.append(_SALT)
     if unique:
         lookup = lookup.dropDuplicates(keys)
     return join_on(rows, F.broadcast(lookup) if small else lookup, keys, how, null_safe).drop(_SALT)
 
 
-def join_fanout(rows: DataFrame, matches: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join rows with unique keys to `matches`, where one key may have very many.
+def join_for_reuse(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `join_lookup` whose result is read several times.
 
-    Null keys match each other.
+    Looking up a broadcast again costs next to nothing. A shuffle is done once and stored.
+    """
+    joined = join_lookup(rows, lookup, on)
+    return joined if fits_broadcast(lookup) else materialize(joined)
+
+
+def join_all_matches(
+    rows: DataFrame, matches: DataFrame, on: Sequence[str], unique_rows: bool = False
+) -> DataFrame:
+    """A left join in which null keys match each other, and a key may be hot on either side.
+
+    `unique_rows` declares that no key repeats in `rows`, which saves scanning them for hot ones.
     """
-    matches = sized(matches)
     if fits_broadcast(matches):
         return join_on(rows, F.broadcast(matches), on, "left", null_safe=True)
-    rows = materialize(rows)
-    matched = join_lookup(matches, rows, on, "inner", null_safe=True)
-    unmatched = join_on(rows, matches.select(*on).distinct(), on, "left_anti", null_safe=True)
-    return unmatched.unionByName(matched, allowMissingColumns=True)
+    hot_in_matches = _hot_keys(matches, on)
+    salts = ["_match_salt"]
+    if not unique_rows:
+        rows, matches = _salt(rows, matches, on, _hot_keys(rows, on), _SALT)
+        salts.append(_SALT)
+    matches, rows = _salt(matches, rows, on, hot_in_matches, "_match_salt", mark="_copied")
+    matches = matches.withColumn("_matched", F.lit(True))
+    joined = join_on(rows, matches, [*on, *salts], "left", null_safe=True)
+    # A copied row has matches, but perhaps not in every piece.
+    return joined.where("_matched OR NOT _copied").drop(*salts, "_matched", "_copied")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], /, **totals: Column | str) -> DataFrame:
@@ -127,11 +143,20 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salt(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str | None
+    scattered: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    salt: str,
+    spread_by: str | None = None,
+    mark: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row one of its key's pieces, and copy each lookup row to all of them."""
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"join keys {keys} must have the same types on both sides")
+    """Add `salt`: on one side one of the key's pieces, on the other all of them, a row for each.
+
+    `mark` names a column that says which rows of the second side were copied.
+    """
+    if scattered.select(*keys).dtypes != copied.select(*keys).dtypes:
+        raise TypeError(f"join keys {list(keys)} must have the same types on both sides")
 
     def with_pieces(frame: DataFrame) -> DataFrame:
         hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
@@ -140,6 +165,8 @@ def _salt(
     # No random numbers: a task that is run again must send each row to the same place.
     scatter = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
     pieces = F.coalesce("_pieces", F.lit(1))
-    rows = with_pieces(rows).withColumn(_SALT, F.pmod(scatter, pieces))
-    lookup = with_pieces(lookup).withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.drop("_key_hash", "_pieces"), lookup.drop("_key_hash", "_pieces")
+    scattered = with_pieces(scattered).withColumn(salt, F.pmod(scatter, pieces))
+    copied = with_pieces(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if mark:
+        copied = copied.withColumn(mark, pieces > 1)
+    return scattered.drop("_key_hash", "_pieces"), copied.drop("_key_hash", "_pieces")

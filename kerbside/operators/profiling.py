@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,12 +16,12 @@ from kerbside.functions.numbers import double_sql, finite
 from kerbside.operators.columns import (
     columns_of_type,
     map_columns,
+    single_row,
     stack,
     summarise,
     unpivot_columns,
 )
 from kerbside.operators.quantiles import quantile, rank_value_counts
-from kerbside.sources.scratch import pin
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PERCENTS = (0, 1, 25, 50, 75, 99, 100)
@@ -93,57 +95,66 @@ def profile_numeric(frame: DataFrame, bins: int = 5) -> DataFrame:
     narrow cells, and last for the values in the few cells that hold a quartile.
     """
     numbers = _finite_doubles(frame)
-    moments = pin(
-        _describe_columns(
-            numbers,
-            n_missing="count(*) - count({0})",
-            complete_rate="try_divide(count({0}), count(*))",
-            mean="avg({0})",
-            sd="stddev_samp({0})",
-            p0="min({0})",
-            p100="max({0})",
-        )
-    )
+    moments = _describe_columns(
+        numbers,
+        n_missing="count(*) - count({0})",
+        complete_rate="try_divide(count({0}), count(*))",
+        mean="avg({0})",
+        sd="stddev_samp({0})",
+        p0="min({0})",
+        p100="max({0})",
+    ).toArrow()
     n_cells = bins * _CELLS_PER_BIN
-    # Halves keep the span finite for values near the largest double.
-    place = "coalesce(try_divide(value / 2 - p0 / 2, p100 / 2 - p0 / 2), 0)"
-    values = (
-        unpivot_columns(numbers)
-        .where("value IS NOT NULL")
-        .join(F.broadcast(moments), "variable")
-        .selectExpr("variable", "value", f"least(floor({place} * {n_cells}), {n_cells - 1}) cell")
-    )
+    entries = []
+    for index, column in enumerate(moments.to_pylist()):
+        value = quoted(column["variable"])
+        cell = _cell_of(value, column["p0"], column["p100"], n_cells)
+        entries.append(f"{index}, {cell}, {value}")
+    values = numbers.selectExpr(
+        f"stack({len(entries)}, {', '.join(entries)}) AS (index, cell, value)"
+    ).where("value IS NOT NULL")
+
     counts = ", ".join(f"sum(if(cell DIV {_CELLS_PER_BIN} = {b}, n, 0))" for b in range(bins))
     shapes = summarise(
-        rank_value_counts(_counts_near_quartiles(values), ["variable"]),
-        ["variable"],
+        rank_value_counts(_counts_near_quartiles(values, n_cells), ["index"]),
+        ["index"],
         **{name: quantile(probability) for name, probability in QUARTILES.items()},
         hist=f"array({counts})",
     )
-    return moments.join(F.broadcast(shapes), "variable", "left").select(
+    indexed = moments.append_column("index", pa.array(range(moments.num_rows), pa.int32()))
+    profile = frame.sparkSession.createDataFrame(indexed).join(F.broadcast(shapes), "index", "left")
+    return profile.select(
         "variable", "n_missing", "complete_rate", "mean", "sd", "p0", *QUARTILES, "p100", "hist"
     )
 
 
-def _counts_near_quartiles(values: DataFrame) -> DataFrame:
+def _cell_of(value: str, lowest: float | None, highest: float | None, n_cells: int) -> str:
+    """SQL for which of `n_cells` equal cells between the extremes a value lies in."""
+    if lowest is None or lowest / 2 == highest / 2:
+        return "0"
+    # Halving keeps the span finite for values near the largest double.
+    place = f"({value} / 2 - {double_sql(lowest / 2)}) / {double_sql(highest / 2 - lowest / 2)}"
+    return f"least(int({place} * {n_cells}), {n_cells - 1})"
+
+
+def _counts_near_quartiles(values: DataFrame, n_cells: int) -> DataFrame:
     """Value counts in which each cell without a quartile is one row, at its lowest value.
 
-    There is a fixed number of cells for each column, which bounds the window and the broadcast.
+    The cells are collected to choose among them: there are at most `n_cells` for each column.
     """
-    column = Window.partitionBy("variable")
-    holds_quartile = " OR ".join(
-        f"(through > floor((total - 1) * {p}) AND through - n <= ceil((total - 1) * {p}))"
-        for p in QUARTILES.values()
-    )
-    cells = pin(
-        summarise(values, ["variable", "cell"], value="min(value)", n="count(*)")
-        .withColumn("through", F.sum("n").over(column.orderBy("cell")))
-        .withColumn("total", F.sum("n").over(column))
-        .selectExpr("variable", "cell", "value", "n", f"{holds_quartile} AS wanted")
-    )
-    near = values.join(F.broadcast(cells.where("wanted")), ["variable", "cell"], "left_semi")
-    exact = summarise(near, ["variable", "cell", "value"], n="count(*)")
-    return exact.unionByName(cells.where("NOT wanted").drop("wanted"))
+    cells = summarise(values, ["index", "cell"], value="min(value)", n="count(*)").toArrow()
+    cells = cells.sort_by([("index", "ascending"), ("cell", "ascending")])
+    index, cell, n = (cells[name].to_numpy() for name in ("index", "cell", "n"))
+    wanted = np.zeros(len(n), dtype=bool)
+    for column in np.unique(index):
+        (rows,) = np.nonzero(index == column)
+        positions = (n[rows].sum() - 1) * np.array(list(QUARTILES.values()))
+        neighbours = np.concatenate([np.floor(positions), np.ceil(positions)])
+        wanted[rows[np.searchsorted(n[rows].cumsum(), neighbours, side="right")]] = True
+
+    is_near = F.expr(f"index * {n_cells} + cell").isin((index * n_cells + cell)[wanted].tolist())
+    exact = summarise(values.where(is_near), ["index", "cell", "value"], n="count(*)")
+    return exact.unionByName(values.sparkSession.createDataFrame(cells.filter(pa.array(~wanted))))
 
 
 def column_summary(frame: DataFrame) -> DataFrame:
@@ -193,7 +204,7 @@ def profile_text(frame: DataFrame) -> DataFrame:
         raise ValueError("the table has no text column")
     values = unpivot_columns(frame.select(*map(quoted, columns)))
     counts = summarise(values, ["variable", "value"], n="count(*)")
-    every_column = frame.sparkSession.range(1, numPartitions=1).select(
+    every_column = single_row(frame.sparkSession).select(
         F.explode(F.lit(columns)).alias("variable"), F.lit(0).alias("n")
     )
     return summarise(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,14 @@ def finite_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(" AND ".join(f"abs({quoted(c)}) < double('inf')" for c in columns))
 
 
+def solve_normal_equations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The shortest solution of a small system whose features may be collinear or badly scaled."""
+    scale = np.sqrt(np.diag(left))
+    scale[scale == 0] = 1
+    solution, *_ = np.linalg.lstsq(left / np.outer(scale, scale), right / scale, rcond=1e-13)
+    return solution / scale
+
+
 def linear_fit(
     frame: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -48,8 +57,9 @@ def linear_fit(
     )
     if weight:
         moments = _pool(moments, by)
-    sloped = moments.withColumn("slope", F.expr("if(x_min < x_max, try_divide(cov_xy, var_x), NULL)"))
-    return sloped.select(*by, "n", "slope", *named(intercept="mean_y - slope * mean_x"), "x_min", "x_max")
+    slope = "if(x_min < x_max, try_divide(cov_xy, var_x), NULL)"
+    coefficients = named(slope=slope, intercept=f"mean_y - {slope} * mean_x")
+    return moments.select(*by, "n", *coefficients, "x_min", "x_max")
 
 
 def _pool(moments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -115,14 +125,16 @@ def plane_fit(
         by,
         n="count(*)",
         **{f"mean_{c}": f"avg(_{c})" for c in columns},
-        **{c + c: f"var_pop(_{c})" for c in columns},
-        **{c + d: f"covar_pop(_{c}, _{d})" for c, d in ("ab", "ay", "by")},
+        **{f"var_{c}": f"var_pop(_{c})" for c in columns},
+        **{f"cov_{c}{d}": f"covar_pop(_{c}, _{d})" for c, d in ("ab", "ay", "by")},
     )
-    sound = f"n >= {min_rows} AND least(aa, bb, yy) > 0 AND ab * ab <= {max_collinearity}D * aa * bb"
-    solved = moments.selectExpr("*", f"if({sound}, aa * bb - ab * ab, NULL) AS det").selectExpr(
+    is_sound = f"""n >= {min_rows} AND least(var_a, var_b, var_y) > 0
+        AND cov_ab * cov_ab <= {max_collinearity}D * var_a * var_b"""
+    determinant = F.expr(f"if({is_sound}, var_a * var_b - cov_ab * cov_ab, NULL)")
+    solved = moments.withColumn("determinant", determinant).selectExpr(
         "*",
-        "try_divide(ay * bb - `by` * ab, det) AS first_slope",
-        "try_divide(`by` * aa - ay * ab, det) AS second_slope",
+        "try_divide(cov_ay * var_b - cov_by * cov_ab, determinant) AS first_slope",
+        "try_divide(cov_by * var_a - cov_ay * cov_ab, determinant) AS second_slope",
     )
     return solved.select(
         *by,
@@ -130,5 +142,5 @@ def plane_fit(
         *named(intercept="mean_y - first_slope * mean_a - second_slope * mean_b"),
         "first_slope",
         "second_slope",
-        *named(r_squared="try_divide(first_slope * ay + second_slope * `by`, yy)"),
+        *named(r_squared="try_divide(first_slope * cov_ay + second_slope * cov_by, var_y)"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from kerbside.functions.columns import quoted
 from kerbside.functions.numbers import double_sql
 from kerbside.operators.columns import summarise
-from kerbside.operators.regression import finite_rows
+from kerbside.operators.regression import finite_rows, solve_normal_equations
 from kerbside.sources.scratch import cached
 
 
@@ -62,7 +62,8 @@ def huber_fit(
             return None
         caution = 1.0
         for _ in range(max_passes):
-            step = _solve(here.inlier_curvature + caution * here.outlier_curvature, here.descent)
+            curvature = here.inlier_curvature + caution * here.outlier_curvature
+            step = solve_normal_equations(curvature, here.descent)
             if np.all(np.abs(step) <= tolerance * (1 + np.abs(coefficients))):
                 return HuberFit(here.n, (coefficients + step).tolist(), here.loss)
             there = _evaluate(points, coefficients + step, threshold)
@@ -115,11 +116,3 @@ def _evaluate(points: DataFrame, coefficients: np.ndarray, threshold: float) ->
         symmetric(totals.inlier),
         symmetric(totals.outlier),
     )
-
-
-def _solve(curvature: np.ndarray, descent: np.ndarray) -> np.ndarray:
-    """The shortest step that solves the system, whose features may be collinear or badly scaled."""
-    scale = np.sqrt(np.diag(curvature))
-    scale[scale == 0] = 1
-    solution, *_ = np.linalg.lstsq(curvature / np.outer(scale, scale), descent / scale, rcond=1e-13)
-    return solution / scale

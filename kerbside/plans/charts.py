@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.columns import rename_columns, summarise, unpivot_columns
+from kerbside.operators.columns import rename_columns, single_row, summarise, unpivot_columns
 from kerbside.operators.histograms import histogram
 from kerbside.operators.regression import linear_fit, trend_points
 from kerbside.plans.enrichment import weight_of
@@ -48,7 +48,7 @@ def fare_trend_lines(rides: DataFrame, variables: Sequence[str] = FARE_PREDICTOR
     keep = ["fare", weight] if weight else ["fare"]
     points = unpivot_columns(rides.select(*keep, *variables), values_to="x", keep=keep)
     lines = linear_fit(points, "x", "fare", ["variable"], weight)
-    wanted = rides.sparkSession.range(1, numPartitions=1).select(
+    wanted = single_row(rides.sparkSession).select(
         F.explode(F.lit(list(variables))).alias("variable")
     )
     return wanted.join(F.broadcast(lines), "variable", "left").fillna({"n": 0})

@@ -10,19 +10,18 @@ third of all rides is then a handful of rows by the time anything is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.aggregates import double_mean, exact_sum
-from kerbside.functions.columns import named
 from kerbside.functions.lookups import promo_type_of, region_of, state_of
 from kerbside.functions.numbers import floor_to_multiple
-from kerbside.operators.columns import rename_columns, stack, summarise
+from kerbside.operators.columns import rename_columns, single_row, stack, summarise
 from kerbside.operators.joins import with_group_totals
 from kerbside.operators.quantiles import quantile, rank_value_counts
 from kerbside.operators.ranking import top_k, with_running_totals
+from kerbside.operators.subtotals import subtotals
 from kerbside.plans.view import DRIVER_ALIASES
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
 
@@ -32,20 +31,19 @@ def revenue_geography_rollup(
 ) -> DataFrame:
     """Rides, distinct drivers and fares at each `level`: total, region, state and city."""
     places = {"region": region_of("city", geography), "state": state_of("city", geography)}
+    hierarchy = ["region", "state", "city"]
     work = _work_per_driver(rides, drivers, ["city"]).withColumns(places)
-    level = "elt(bit_count(grouping_id()) + 1, 'city', 'state', 'region', 'total')"
-    levels = work.rollup("region", "state", "city").agg(
-        *named(
-            level=level,
-            n_rides="sum(n_rides)",
-            n_drivers="count(DISTINCT driver_id)",
-            total_fare="sum(total_fare)",
-        )
+    levels = subtotals(work, "driver_id", [hierarchy], ["n_rides", "total_fare"])
+    # There are no subtotals of no rows, but the grand total should still say so.
+    nothing = single_row(rides.sparkSession).selectExpr("7 AS rolled_up")
+    level = F.expr("elt(bit_count(rolled_up) + 1, 'city', 'state', 'region', 'total')")
+    return summarise(
+        stack([levels, nothing]).withColumn("level", level),
+        ["level", *hierarchy],
+        n_rides="coalesce(sum(n_rides), 0)",
+        n_drivers="coalesce(sum(n_distinct), 0)",
+        total_fare="sum(total_fare)",
     )
-    # Spark's rollup of no rows has no total, so a total of nothing is added in.
-    nothing = rides.sparkSession.sql("SELECT 'total' AS level, 0L AS n_rides, 0L AS n_drivers")
-    sums = {name: f"sum({name})" for name in ("n_rides", "n_drivers", "total_fare")}
-    return summarise(stack([levels, nothing]), ["level", "region", "state", "city"], **sums)
 
 
 def dashboard_extract(
@@ -55,38 +53,26 @@ def dashboard_extract(
 
     `rolled_up` adds 8, 4, 2 and 1 for each of those that is left out, which tells that from a
     null value. Distinct drivers are exact.
-
-    A driver has one status, so distinct drivers add up across statuses. Only eight combinations
-    are therefore counted driver by driver, and the other eight are sums of these.
     """
-    ride_filters = ["ride_city", "month_start", "promo_type"]
+    filters = ["ride_city", "month_start", "promo_type"]
     work = _work_per_driver(
         _with_city_month(rides).withColumn("promo_type", promo_type_of("promo_code", rules)),
         drivers,
-        ride_filters,
+        filters,
         rating_sum="sum(double(rating))",
         n_rated="count(rating)",
     )
-    subsets = [
-        [*subset, "active_status"] for size in range(4) for subset in combinations(ride_filters, size)
-    ]
-    additive = {name: f"sum({name})" for name in ("n_rides", "total_fare", "rating_sum", "n_rated")}
-    by_status = work.groupingSets(subsets, *ride_filters, "active_status").agg(
-        *named(rolled_up="int(grouping_id())", n_drivers="count(DISTINCT driver_id)", **additive)
-    )
-    both = by_status.selectExpr("*", "explode(array(0, 1)) AS any_status").withColumns(
-        {
-            "rolled_up": F.expr("rolled_up + any_status"),
-            "active_status": F.expr("if(any_status = 0, active_status, NULL)"),
-        }
-    )
-    return summarise(
-        both,
-        ["rolled_up", *ride_filters, "active_status"],
-        n_rides="sum(n_rides)",
-        n_drivers="sum(n_drivers)",
-        total_fare="sum(total_fare)",
-        avg_rating="try_divide(sum(rating_sum), sum(n_rated))",
+    # Every combination of three filters is the beginning of one of their rotations.
+    rotations = [filters[first:] + filters[:first] for first in range(len(filters))]
+    amounts = ["n_rides", "total_fare", "rating_sum", "n_rated"]
+    return subtotals(work, "driver_id", rotations, amounts, traits=["active_status"]).selectExpr(
+        "rolled_up",
+        *filters,
+        "active_status",
+        "n_rides",
+        "n_distinct AS n_drivers",
+        "total_fare",
+        "try_divide(rating_sum, n_rated) AS avg_rating",
     )
 
 

@@ -13,7 +13,7 @@ from kerbside.functions import measures
 from kerbside.functions.dates import iso_week, weekday_label
 from kerbside.operators.columns import rename_columns
 from kerbside.operators.constraints import repeated_keys
-from kerbside.operators.joins import join_lookup, sized
+from kerbside.operators.joins import join_all_matches, join_lookup, sized
 from kerbside.plans.cleaning import clean_drivers, clean_rides
 from kerbside.rules import LONG_RIDE_KM, PROMO_RULES, PromoRules
 
@@ -37,11 +37,10 @@ def with_measures(
 
 def rides_with_drivers(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each ride beside its driver's columns. The cities become `ride_city` and `driver_city`."""
-    return join_lookup(
+    return join_all_matches(
         rename_columns(rides, {"city": "ride_city"}),
         rename_columns(drivers, {"city": "driver_city"}),
         DRIVER_KEY,
-        null_safe=True,
     )
 
 
@@ -81,7 +80,7 @@ def multiplied_rides(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     repeats = sized(repeated_keys(drivers, DRIVER_KEY))
     ids = drivers.select(*DRIVER_KEY)
     copies = sized(join_lookup(ids, repeats, DRIVER_KEY, "left_semi", null_safe=True))
-    return join_lookup(clean_rides(rides), copies, DRIVER_KEY, null_safe=True)
+    return join_all_matches(clean_rides(rides), copies, DRIVER_KEY)
 
 
 def weight_of(rides: DataFrame) -> str | None:

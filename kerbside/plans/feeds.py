@@ -46,8 +46,8 @@ def merge_rides(
     feed `updated` a staged ride or `inserted` a new one.
     """
     drivers = stack(store.read(name) for name in (DIM_DRIVERS, REJECTED_DRIVERS))
-    judged = star.judge_rides(feed, drivers)
-    loadable = judged.where("reasons = ''").drop("reasons", "received_at")
+    screened = materialize(star.screen_rides(feed, drivers))
+    loadable = screened.where("reasons = ''").drop("reasons", "received_at")
 
     marks = feed.selectExpr(*VERSION_ORDER, "CAST(NULL AS string) AS origin")
     known = _with_columns_of(marks, store.read(FACT)).select("ride_id", "date", *marks.columns)
@@ -68,7 +68,7 @@ def merge_rides(
     run_together(
         store.spark,
         upsert_fact,
-        lambda: _quarantine(store, REJECTED_RIDE_ARRIVALS, judged),
+        lambda: _quarantine(store, REJECTED_RIDE_ARRIVALS, screened),
         *(partial(_add_unseen, store, name, rows) for name, rows in dimensions.items()),
     )
 
@@ -84,15 +84,15 @@ def upsert_drivers(store: TableStore, feed: DataFrame) -> None:
     Rows without an id or a name are quarantined and change nothing.
     """
     reasons = reason_list(null_driver_id=F.isnull("driver_id"), null_name=F.isnull("name"))
-    judged = feed.withColumn("reasons", reasons)
-    loadable = judged.where("reasons = ''").select(*STAGED_DRIVERS, *VERSION_ORDER)
+    screened = feed.withColumn("reasons", reasons)
+    loadable = screened.where("reasons = ''").select(*STAGED_DRIVERS, *VERSION_ORDER)
     known = _with_columns_of(loadable, store.read(DIM_DRIVERS)).select("driver_id", *VERSION_ORDER)
     changes = supersede(known, loadable, ["driver_id"], VERSION_ORDER)
     run_together(
         store.spark,
         lambda: store.upsert(DIM_DRIVERS, changes.drop("previous"), ["driver_id"]),
         lambda: store.delete(REJECTED_DRIVERS, changes, ["driver_id"]),
-        lambda: _quarantine(store, REJECTED_DRIVER_ARRIVALS, judged),
+        lambda: _quarantine(store, REJECTED_DRIVER_ARRIVALS, screened),
     )
 
 
@@ -115,11 +115,7 @@ def readmit_rides(store: TableStore, rules: PromoRules = PROMO_RULES) -> DataFra
     Returns those rides, with their driver's name and the `reason` why they had to wait. Their
     cities, codes and dates are in the dimensions already, as these cover all of staging.
     """
-    waiting = store.read(REJECTED_RIDES).where(
-        F.col("reasons").isin(star.UNKNOWN_DRIVER, star.NAMELESS_DRIVER)
-    )
-    names = store.read(DIM_DRIVERS).selectExpr("driver_id", "name AS driver_name")
-    admitted = materialize(join_lookup(waiting, names, ["driver_id"], "inner", spread_by="ride_id"))
+    admitted = _no_longer_waiting(store, REJECTED_RIDES, "ride_id")
     if not admitted.isEmpty():
         run_together(
             store.spark,
@@ -135,6 +131,29 @@ def readmit_rides(store: TableStore, rules: PromoRules = PROMO_RULES) -> DataFra
     )
 
 
+def replay_rejected_arrivals(
+    store: TableStore, rules: PromoRules = PROMO_RULES, geography: Geography = GEOGRAPHY
+) -> DataFrame:
+    """Merge the feed rows that were quarantined only for a driver who has since arrived.
+
+    The fact ends up as if the drivers had come first. Returns the rows that left the quarantine.
+    """
+    released = _no_longer_waiting(store, REJECTED_RIDE_ARRIVALS, "arrival_id")
+    if not released.isEmpty():
+        store.delete(REJECTED_RIDE_ARRIVALS, released, ["arrival_id"])
+        merge_rides(store, released.drop("reasons", "driver_name"), rules, geography)
+    return released
+
+
+def _no_longer_waiting(store: TableStore, quarantine: str, key: str) -> DataFrame:
+    """A quarantine's rows whose only fault was a driver that the dimension now has."""
+    waiting = store.read(quarantine).where(
+        F.col("reasons").isin(star.UNKNOWN_DRIVER, star.NAMELESS_DRIVER)
+    )
+    names = store.read(DIM_DRIVERS).selectExpr("driver_id", "name AS driver_name")
+    return materialize(join_lookup(waiting, names, ["driver_id"], "inner", spread_by=key))
+
+
 def _with_columns_of(template: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows, with nulls for any columns that only the template has."""
     return stack([rows, template.limit(0)])
@@ -146,8 +165,8 @@ def _add_unseen(store: TableStore, dimension: str, rows: DataFrame) -> None:
     store.replace(dimension, stored.unionByName(unseen).hint("rebalance"))
 
 
-def _quarantine(store: TableStore, name: str, judged: DataFrame) -> None:
+def _quarantine(store: TableStore, name: str, screened: DataFrame) -> None:
     """Add the feed rows that have `reasons` to a quarantine, each arrival only once."""
-    store.declare(name, like=judged)
-    rejected = judged.where("reasons != ''")
+    store.declare(name, like=screened)
+    rejected = screened.where("reasons != ''")
     store.append(name, rejected.join(store.read(name), "arrival_id", "left_anti"))

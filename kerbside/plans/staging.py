@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import drop_null_keys, stack_labelled, summarise
 from kerbside.operators.constraints import repeated_keys
-from kerbside.operators.joins import fits_broadcast, join_lookup, sized
+from kerbside.operators.joins import join_for_reuse, sized
 from kerbside.schemas import STAGED_DRIVERS, STAGED_RIDES, Schema
 from kerbside.session import run_together
 from kerbside.sources.exports import read_export
@@ -47,13 +47,12 @@ def load_staging(store: TableStore, path: str | list[str], table: StagingTable)
         unfit_value=F.isnotnull("unfit_cells"),
         repeated_key=F.isnotnull("n_rows"),
     )
-    judged = join_lookup(rows, repeats, [table.key]).withColumn("reasons", reasons).drop("n_rows")
-    if not fits_broadcast(repeats):
-        judged = materialize(judged)
+    flagged = join_for_reuse(rows, repeats, [table.key])
+    screened = flagged.withColumn("reasons", reasons).drop("n_rows")
     staged, _ = run_together(
         store.spark,
-        lambda: store.replace(table.name, judged.where("reasons = ''").select(*table.schema)),
-        lambda: store.replace(table.quarantine, judged.where("reasons != ''")),
+        lambda: store.replace(table.name, screened.where("reasons = ''").select(*table.schema)),
+        lambda: store.replace(table.quarantine, screened.where("reasons != ''")),
     )
     return staged
 

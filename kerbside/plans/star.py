@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import dates, measures
@@ -15,7 +15,7 @@ from kerbside.functions.columns import named
 from kerbside.functions.lookups import map_values, promo_type_of, region_of, state_of
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import distinct_rows, drop_null_keys
-from kerbside.operators.joins import fits_broadcast, join_lookup, join_on
+from kerbside.operators.joins import fits_broadcast, join_for_reuse, join_lookup, join_on
 from kerbside.rules import COUNTRY, GEOGRAPHY, LONG_RIDE_KM, PROMO_RULES, Geography, PromoRules
 from kerbside.schemas import EXACT, RIDE_MEASURES, STAGED_DRIVERS
 from kerbside.sources.scratch import materialize
@@ -127,30 +127,20 @@ def fact_rides(
     )
 
 
-def overflow_conditions() -> dict[str, Column]:
-    """For each rounded measure of a fact row: whether it is null only for being too large."""
-    return {
-        "speed_kmh": F.expr("speed_kmh IS NULL AND distance_km IS NOT NULL AND duration_min != 0"),
-        "revenue_per_min": F.expr(
-            "revenue_per_min IS NULL AND fare IS NOT NULL AND duration_min != 0"
-        ),
-        "discount_amount": F.expr("discount_amount IS NULL AND fare IS NOT NULL"),
-    }
-
-
-def oversized_measures(fact: DataFrame) -> DataFrame:
-    """The fact rows that lost a measure for its size, with its inputs. `measures` lists which."""
-    flagged = fact.withColumn("measures", reason_list(**overflow_conditions()))
+def oversized_measures(rides: DataFrame, rules: PromoRules = PROMO_RULES) -> DataFrame:
+    """The rides with a measure too large for the fact, with its inputs. `measures` lists which."""
+    flagged = rides.withColumn("measures", reason_list(**measures.too_large_for_fact(rules)))
     return flagged.where("measures != ''").select(
         "ride_id", "distance_km", "duration_min", "fare", "promo_code", "measures"
     )
 
 
-def with_driver_fault(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+def with_driver_fault(rides: DataFrame, drivers: DataFrame, reused: bool = False) -> DataFrame:
     """Add `driver_fault`: `unknown_driver`, `nameless_driver`, or null.
 
     If the drivers are too many to broadcast, only the distinct ids in the rides are checked
     against them. The rides then look up the faulty ids, which are normally few, and stay in place.
+    Set `reused` if the result will be read several times.
     """
     roster = drivers.selectExpr("driver_id", "name IS NOT NULL AS _named")
     fault = F.expr(
@@ -165,14 +155,16 @@ def with_driver_fault(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     if fits_broadcast(roster):
         return check(rides)
     faults = check(_values_of(rides, "driver_id")).where("driver_fault IS NOT NULL")
-    return join_lookup(rides, materialize(faults), ["driver_id"])
+    join = join_for_reuse if reused else join_lookup
+    return join(rides, materialize(faults), ["driver_id"])
 
 
-def judge_rides(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+def screen_rides(rides: DataFrame, drivers: DataFrame, reused: bool = False) -> DataFrame:
     """Add `reasons`: every rule of the star that a ride breaks, or empty text if it may enter."""
     missing = reason_list(**{f"null_{key}": F.isnull(key) for key in FACT_KEYS})
     reasons = F.concat_ws(",", F.nullif(missing, F.lit("")), "driver_fault")
-    return with_driver_fault(rides, drivers).withColumn("reasons", reasons).drop("driver_fault")
+    checked = with_driver_fault(rides, drivers, reused)
+    return checked.withColumn("reasons", reasons).drop("driver_fault")
 
 
 def complete_rides(rides: DataFrame) -> DataFrame:

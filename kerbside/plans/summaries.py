@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.aggregates import group_mean, group_sum
 from kerbside.functions.columns import ColumnOrName, named
+from kerbside.functions.dates import weekday_label
 from kerbside.operators.columns import rename_columns, summarise, unpivot_columns
-from kerbside.operators.joins import join_fanout
+from kerbside.operators.joins import join_all_matches, sized
 from kerbside.operators.ranking import comparable, sort_desc, top_k, with_position
 from kerbside.plans.cleaning import clean_drivers, clean_rides
 from kerbside.plans.enrichment import DRIVER_KEY, weight_of
@@ -31,6 +32,7 @@ CITY_MEANS = {
     "long_ride_share": "long_ride",
 }
 PROMO_MEANS = {"avg_distance": "distance_km", "avg_fare": "fare", "avg_rating": "rating"}
+WEEKDAY_MEANS = {**PROMO_MEANS, "avg_speed": "speed_kmh"}
 DRIVER_MEANS = {"avg_fare": "fare", "avg_rating_rides": "rating", "avg_distance": "distance_km"}
 
 CITY_RANKED = ("avg_fare", "avg_rating", "avg_speed", "avg_rev_per_min", "long_ride_share")
@@ -86,6 +88,13 @@ def promo_summary(rides: DataFrame, skip_nulls: bool = False) -> DataFrame:
     return sort_desc(promo_measures(rides, skip_nulls), "n_rides", _promo_order())
 
 
+def weekday_summary(rides: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """Each weekday's rides and mean measures. `position` runs from Sunday to "no date"."""
+    days = {"weekday": weekday_label("date"), "position": F.expr("coalesce(dayofweek(date), 8)")}
+    means = _means(rides, WEEKDAY_MEANS, skip_nulls)
+    return count_rides(rides.withColumns(days), "weekday", **means, position=F.max("position"))
+
+
 def driver_summary(
     raw_rides: DataFrame, raw_drivers: DataFrame, skip_nulls: bool = False
 ) -> DataFrame:
@@ -100,7 +109,7 @@ def driver_summary(
     per_id = count_rides(rides, "driver_id", **_means(rides, DRIVER_MEANS, skip_nulls))
     drivers = rename_columns(clean_drivers(raw_drivers), {"city": "driver_city"})
     records = summarise(drivers, DRIVER_COLUMNS, n_copies="count(*)")
-    return join_fanout(per_id, records, DRIVER_KEY).select(
+    return join_all_matches(per_id, sized(records), DRIVER_KEY, unique_rows=True).select(
         *DRIVER_COLUMNS, *named(n_rides="n_rides * coalesce(n_copies, 1)"), *DRIVER_MEANS
     )
 

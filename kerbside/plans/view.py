@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.columns import rename_columns
 from kerbside.operators.joins import join_lookup
-from kerbside.plans.star import DIM_CITY, DIM_DATE, DIM_DRIVERS, DIM_PROMO, FACT
+from kerbside.plans.star import DIM_CITY, DIM_DATE, DIM_DRIVERS, DIM_PROMO, DIMENSION_KEYS, FACT
 from kerbside.schemas import STAGED_DRIVERS
 from kerbside.sources.store import Partitioning, TableStore
 
@@ -75,3 +75,30 @@ def publish_view(store: TableStore, name: str = VIEW_NAME) -> DataFrame:
         store.partitioning(FACT),
     ).createOrReplaceTempView(name)
     return store.spark.table(name)
+
+
+def publish_catalog_view(store: TableStore, database: str, name: str = VIEW_NAME) -> DataFrame:
+    """Create or replace a lasting view of a stored star, for BI tools and other sessions.
+
+    Each version of the star gets external tables of its own, so replacing the view switches all
+    five at once. The joins are plain ones, whose skew adaptive execution can split.
+    """
+    tables = {each: f"{database}.{each}_v{store.version}" for each in (FACT, *DIMENSION_KEYS)}
+    for stored, external in tables.items():
+        store.register(stored, external)
+
+    sources = {column: f"{FACT}.{column}" for column in DIMENSION_KEYS.values()}
+    for table, aliases in ((FACT, FACT_ALIASES), (DIM_DRIVERS, DRIVER_ALIASES)):
+        sources.update({alias: f"{table}.{column} AS {alias}" for column, alias in aliases.items()})
+    conditions = {table: f"{FACT}.{key} = {table}.{key}" for table, key in DIMENSION_KEYS.items()}
+    if partitioning := store.partitioning(FACT):
+        column, expression = partitioning
+        tables[DIM_DATE] = f"(SELECT *, {expression} AS {column} FROM {tables[DIM_DATE]})"
+        conditions[DIM_DATE] += f" AND {FACT}.{column} = {DIM_DATE}.{column}"
+    joins = (f"JOIN {tables[table]} {table} ON {on}" for table, on in conditions.items())
+    store.spark.sql(
+        f"""CREATE OR REPLACE VIEW {database}.{name} AS
+            SELECT {", ".join(sources.get(column, column) for column in VIEW_COLUMNS)}
+            FROM {tables[FACT]} {FACT} {" ".join(joins)}"""
+    )
+    return store.spark.table(f"{database}.{name}")

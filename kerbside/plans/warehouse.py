@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.aggregates import exact_sum
 from kerbside.functions.columns import named
+from kerbside.functions.measures import too_large_for_fact
 from kerbside.operators.columns import stack_labelled, summarise, unpivot_columns
 from kerbside.operators.constraints import ConstraintError, bad_keys, key_coverage
 from kerbside.plans import star
@@ -45,10 +46,10 @@ def write_drivers(store: TableStore, drivers: DataFrame) -> None:
     )
 
 
-def write_rejected_rides(store: TableStore, judged: DataFrame) -> DataFrame:
-    """Write the rides to which `star.judge_rides` objects to their quarantine, and return it."""
-    others = [name for name in judged.columns if name not in REJECTION_COLUMNS]
-    rejected = judged.where("reasons != ''").select(*REJECTION_COLUMNS, *others)
+def write_rejected_rides(store: TableStore, screened: DataFrame) -> DataFrame:
+    """Write the rides to which `star.screen_rides` objects to their quarantine, and return it."""
+    others = [name for name in screened.columns if name not in REJECTION_COLUMNS]
+    rejected = screened.where("reasons != ''").select(*REJECTION_COLUMNS, *others)
     return store.replace(REJECTED_RIDES, rejected)
 
 
@@ -59,21 +60,17 @@ def write_rides(
     rules: PromoRules = PROMO_RULES,
     partitioning: Partitioning | None = None,
 ) -> None:
-    """Write each staged ride to either the fact or the quarantine."""
-    judged = star.judge_rides(rides, drivers)
-    fact = star.fact_rides(judged.where("reasons = ''"), rules)
+    """Write each staged ride to the fact or the quarantine, and report oversized measures."""
+    screened = star.screen_rides(rides, drivers, reused=True)
+    accepted = screened.where("reasons = ''")
     run_together(
         store.spark,
-        lambda: store.replace(FACT, fact, partitioning),
-        lambda: write_rejected_rides(store, judged),
+        lambda: store.replace(FACT, star.fact_rides(accepted, rules), partitioning),
+        lambda: write_rejected_rides(store, screened),
+        lambda: store.replace(OVERSIZED_MEASURES, star.oversized_measures(accepted, rules)),
     )
 
 
-def write_oversized_measures(store: TableStore) -> None:
-    """Write the report of the stored fact's measures that were too large for their type."""
-    store.replace(OVERSIZED_MEASURES, star.oversized_measures(store.read(FACT)))
-
-
 def build_star(
     store: TableStore,
     rides: DataFrame,
@@ -91,7 +88,7 @@ def build_star(
         lambda: write_drivers(store, drivers),
         *(partial(store.replace, name, rows) for name, rows in dimensions.items()),
     )
-    run_together(store.spark, lambda: validate(store), lambda: write_oversized_measures(store))
+    validate(store)
     return store.commit(**notes)
 
 
@@ -139,14 +136,13 @@ def constraint_report(
     rides: DataFrame, drivers: DataFrame, rules: PromoRules = PROMO_RULES
 ) -> DataFrame:
     """How many staged rows break each rule of the star, and whether none does (`load_allowed`)."""
-    fact = star.fact_rides(star.with_driver_fault(rides, drivers), rules, keep=["driver_fault"])
     nameless = summarise(drivers, [], n="count_if(name IS NULL)").scalar()
     counts = summarise(
-        fact,
+        star.with_driver_fault(rides, drivers),
         [],
         **{f"{key}_required": f"count_if({key} IS NULL)" for key in ("city", "promo_code", "date")},
         driver_exists=f"count_if(driver_fault = '{star.UNKNOWN_DRIVER}' OR driver_id IS NULL)",
-        **{f"{name}_fits": F.count_if(lost) for name, lost in star.overflow_conditions().items()},
+        **{f"{name}_fits": F.count_if(lost) for name, lost in too_large_for_fact(rules).items()},
     ).select(*named(driver_name_required=nameless), "*")
     verdict = counts.withColumn("load_allowed", F.greatest(*counts.columns) == 0)
     report = unpivot_columns(verdict, "rule", "n_violations", keep=["load_allowed"])

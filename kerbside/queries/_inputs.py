@@ -17,7 +17,8 @@ def raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The staged rides and drivers."""
-    return read_table(spark, data_dir, "rides_staged"), read_table(spark, data_dir, "drivers_staged")
+    rides = read_table(spark, data_dir, "rides_staged")
+    return rides, read_table(spark, data_dir, "drivers_staged")
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> TableStore:

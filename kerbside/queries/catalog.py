@@ -7,7 +7,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from kerbside.queries import dashboards, exploration, ingest, quality, statistics, streams, warehouse
+from kerbside.queries import (
+    dashboards,
+    exploration,
+    ingest,
+    quality,
+    statistics,
+    streams,
+    warehouse,
+)
 
 MODULES = (ingest, quality, exploration, warehouse, dashboards, statistics, streams)
 

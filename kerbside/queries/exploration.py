@@ -50,6 +50,11 @@ def promo_summary_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.promo_summary(_weighted(spark, data_dir), skip_nulls=True)
 
 
+def weekday_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the week compared by rides, and by means of the values that are there."""
+    return summaries.weekday_summary(_weighted(spark, data_dir), skip_nulls=True)
+
+
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's record with their number of rides and mean fare, rating and distance."""
     return summaries.driver_summary(*raw(spark, data_dir))

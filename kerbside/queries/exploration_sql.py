@@ -113,6 +113,12 @@ PROMO_SUMMARY_SQL = f"{_TABLES} SELECT * FROM by_promo"
 
 PROMO_SUMMARY_KNOWN_VALUES_SQL = f"{_TABLES} {_promos(_skipping)}"
 
+WEEKDAY_SUMMARY_SQL = f"""{_TABLES}
+    SELECT weekday, count(*) AS n_rides, avg(distance_km) AS avg_distance, avg(fare) AS avg_fare,
+        avg(rating) AS avg_rating, avg(speed_kmh) AS avg_speed,
+        coalesce(dayofweek(date) + 1, 8)::INT AS position
+    FROM enriched GROUP BY ALL"""
+
 DRIVER_SUMMARY_SQL = f"{_TABLES} SELECT * FROM by_driver"
 
 TOP_DRIVERS_BY_FARE_SQL = f"{_TABLES} SELECT * FROM top_drivers"
@@ -131,17 +137,15 @@ PROMO_RANKINGS_SQL = f"""{_TABLES}
     ) AS position
     FROM ({_long("by_promo", "promo_code", _PROMO_CHARTS)})"""
 
+_CITY_FIGURES = f"n_rides avg_distance avg_duration {_CITY_CHARTS}"
+_DRIVER_FIGURES = "n_rides avg_fare avg_rating_rides avg_distance"
+
 EDA_REPORT_SQL = _TABLES + " UNION ALL ".join(
     _long(table, f"'{report}' AS report, position, {label}::VARCHAR AS label", metrics)
     for report, table, label, metrics in [
-        ("city_summary", "by_city", "ride_city", f"n_rides avg_distance avg_duration {_CITY_CHARTS}"),
+        ("city_summary", "by_city", "ride_city", _CITY_FIGURES),
         ("promo_summary", "by_promo", "promo_code", f"avg_distance {_PROMO_CHARTS}"),
-        (
-            "top_drivers_by_fare",
-            "top_drivers",
-            "driver_id",
-            "n_rides avg_fare avg_rating_rides avg_distance",
-        ),
+        ("top_drivers_by_fare", "top_drivers", "driver_id", _DRIVER_FIGURES),
     ]
 )
 

@@ -72,7 +72,9 @@ def staging_refusals(
     """Stage raw rides and drivers together, and count the refused rows by their reasons."""
     store = output_store(spark, output_dir)
     run_together(
-        spark, lambda: _stage_raw_rides(store, data_dir), lambda: _stage_raw_drivers(store, data_dir)
+        spark,
+        lambda: _stage_raw_rides(store, data_dir),
+        lambda: _stage_raw_drivers(store, data_dir),
     )
     return staging.refusal_counts(store.commit())
 

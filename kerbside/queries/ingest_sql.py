@@ -72,15 +72,18 @@ def _refused(source: str, key: str, numbers: list[str]) -> str:
 _RIDE_RULES = ("ride_id", ["distance_km", "duration_min", "fare", "rating"])
 _DRIVER_RULES = ("driver_id", ["age", "experience_years", "average_rating"])
 
+_RIDES_AS_READ = f"""
+    SELECT {_integer(_text("Ride_ID"))} AS ride_id, {_integer(_text("Driver_ID"))} AS driver_id,
+        {_text("City")} AS city, {_text("Date")} AS date,
+        {_number(_text("Distance_km"))} AS distance_km,
+        {_number(_text("Duration_min"))} AS duration_min,
+        {_number(_text("Fare"))} AS fare, {_number(_text("Rating"))} AS rating,
+        {_text("Promo_Code")} AS promo_code
+    FROM records WHERE table_name = 'ride_csv_lines'"""
+
 _DELIVERED_RIDES = f"""
-    SELECT * REPLACE ({PARSED_DATE} AS date) FROM (
-        SELECT {_integer(_text("Ride_ID"))} AS ride_id, {_integer(_text("Driver_ID"))} AS driver_id,
-            {_text("City")} AS city, {_text("Date")} AS date,
-            {_number(_text("Distance_km"))} AS distance_km,
-            {_number(_text("Duration_min"))} AS duration_min,
-            {_number(_text("Fare"))} AS fare, {_number(_text("Rating"))} AS rating,
-            coalesce({_text("Promo_Code")}, 'NO_PROMO') AS promo_code
-        FROM records WHERE table_name = 'ride_csv_lines')"""
+    SELECT * REPLACE ({PARSED_DATE} AS date, coalesce(promo_code, 'NO_PROMO') AS promo_code)
+    FROM ({_RIDES_AS_READ})"""
 
 _DELIVERED_DRIVERS = f"""
     SELECT {_integer(_text("Driver_ID"))} AS driver_id, {_text("Name")} AS name,
@@ -104,9 +107,13 @@ _TIDY_RAW_DRIVERS = f"""
         {finite("average_rating")} AS average_rating, {cell("active_status")} AS active_status
     FROM drivers_raw"""
 
+RIDE_RECORDS_SQL = f"WITH {_FILES} {_RIDES_AS_READ}"
+
+DRIVER_RECORDS_SQL = f"WITH {_FILES} {_DELIVERED_DRIVERS}"
+
 CLEAN_RIDES_EXPORT_SQL = f"WITH {_FILES} {_DELIVERED_RIDES}"
 
-CLEAN_DRIVERS_EXPORT_SQL = f"WITH {_FILES} {_DELIVERED_DRIVERS}"
+CLEAN_DRIVERS_EXPORT_SQL = DRIVER_RECORDS_SQL
 
 CSV_HEADER_AUDIT_SQL = rf"""
     WITH {_FILES},

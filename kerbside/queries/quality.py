@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import constraints, profiling
 from kerbside.operators.columns import stack_labelled
-from kerbside.plans import audits, quality, star
+from kerbside.plans import audits, enrichment, quality, star
 from kerbside.queries._inputs import raw, staged
 from kerbside.sources.tables import read_table
 
@@ -56,6 +56,21 @@ def key_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_check_report(*raw(spark, data_dir))
 
 
+def has_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw input, whether any id occurs twice: a quick test of whether it can be staged."""
+    rides, drivers = raw(spark, data_dir)
+    found = {
+        "rides_raw": constraints.has_duplicate_keys(rides, ["ride_id"]),
+        "drivers_raw": constraints.has_duplicate_keys(drivers, ["driver_id"]),
+    }
+    return stack_labelled("table_name", found)
+
+
+def unmatched_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rides have no driver's name after the join, counted on the join itself."""
+    return constraints.unmatched_count(enrichment.rides_with_drivers(*raw(spark, data_dir)))
+
+
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and missing raw ids, telling exact copies from conflicting rows."""
     return quality.key_violations(*raw(spark, data_dir))

@@ -96,6 +96,13 @@ KEY_CHECK_REPORT_SQL = """
         count(*) AS n_joined, count(*) - count(name) AS n_unmatched
     FROM rides_raw r LEFT JOIN drivers_raw d ON r.driver_id IS NOT DISTINCT FROM d.driver_id"""
 
+HAS_DUPLICATE_KEYS_SQL = f"""
+    SELECT unnest(['rides_raw', 'drivers_raw']) AS table_name,
+        unnest([ride_id_repeated, driver_id_repeated]) AS has_duplicates
+    FROM ({KEY_CHECK_REPORT_SQL})"""
+
+UNMATCHED_COUNT_SQL = f"SELECT n_unmatched FROM ({KEY_CHECK_REPORT_SQL})"
+
 PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, {key} AS key_value, sum(copies)::BIGINT AS n_rows,
             count(*) AS n_versions
@@ -169,8 +176,8 @@ STANDARDIZE_CITIES_SQL = f"""
             spelling IS NOT NULL AS mapped
         FROM rides_staged r LEFT JOIN city_aliases a ON r.city = spelling)"""
 
-_RATE = millionths("discount_percent")
-_AT_LISTED_RATE = rounded(f"{millionths('fare')} * {_RATE}", f"1000000 * (1000000 - {_RATE})", 30, 2)
+_FARE, _RATE = millionths("fare"), millionths("discount_percent")
+_AT_LISTED_RATE = rounded(f"{_FARE} * {_RATE}", f"1000000 * (1000000 - {_RATE})", 30, 2)
 
 RESTATE_DISCOUNTS_SQL = f"""
     SELECT promo_code, coalesce(listed, false) AS listed, count(*) AS n_rides,

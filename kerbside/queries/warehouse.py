@@ -63,24 +63,25 @@ def fact_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Load and return the ride fact. Rejected rides and oversized measures are stored beside it."""
     store = output_store(spark, output_dir)
     warehouse.write_rides(store, *staged(spark, data_dir))
-    warehouse.write_oversized_measures(store)
+    if any(name in store for name in star.DIMENSION_KEYS):
+        warehouse.validate(store)
     return store.commit().read(star.FACT)
 
 
 def rejected_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the staged rides that the star refuses, with every rule that each breaks."""
     store = output_store(spark, output_dir)
-    warehouse.write_rejected_rides(store, star.judge_rides(*staged(spark, data_dir)))
+    warehouse.write_rejected_rides(store, star.screen_rides(*staged(spark, data_dir)))
     return store.commit().read(warehouse.REJECTED_RIDES).select(*warehouse.REJECTION_COLUMNS)
 
 
 def oversized_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that would enter the fact with a measure left null for being too large."""
-    return star.oversized_measures(star.fact_rides(star.accepted_rides(*staged(spark, data_dir))))
+    return star.oversized_measures(star.accepted_rides(*staged(spark, data_dir)))
 
 
 def merge_ride_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new, late and corrected rides into the stored fact; return it with each row's origin."""
+    """Merge new, late and corrected rides into the stored fact; return it with their origins."""
     store = stored_star(spark, data_dir, output_dir, warehouse.BY_MONTH)
     feeds.merge_rides(store, read_table(spark, data_dir, "ride_feed"))
     return feeds.fact_with_origin(store.commit())
@@ -108,6 +109,17 @@ def readmit_rejected_rides(
     return readmitted
 
 
+def replay_rejected_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the ride feed, the driver feed, then the rides that waited for it; return the fact."""
+    store = stored_star(spark, data_dir, output_dir, warehouse.BY_MONTH)
+    feeds.merge_rides(store, read_table(spark, data_dir, "ride_feed"))
+    feeds.upsert_drivers(store, read_table(spark, data_dir, "driver_feed"))
+    feeds.replay_rejected_arrivals(store)
+    return feeds.fact_with_origin(store.commit())
+
+
 def refresh_daily_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -131,4 +143,6 @@ def _load_dimension(
 ) -> DataFrame:
     store = output_store(spark, output_dir)
     store.replace(name, build(read_table(spark, data_dir, "rides_staged")))
+    if star.FACT in store:
+        warehouse.validate(store)
     return store.commit().read(name)

@@ -30,14 +30,15 @@ _RULE_COUNTS = " UNION ALL ".join(
         ("city_required", "rides_staged", "city IS NULL"),
         ("promo_code_required", "rides_staged", "promo_code IS NULL"),
         ("date_required", "rides_staged", "date IS NULL"),
-        ("driver_exists", "rides_staged", "driver_id NOT IN (FROM drivers_staged SELECT driver_id)"),
+        ("driver_exists", "rides_staged ANTI JOIN drivers_staged USING (driver_id)", "true"),
         ("speed_kmh_fits", "rides_staged", _TOO_FAST),
         ("revenue_per_min_fits", "rides_staged", _TOO_DEAR),
         ("discount_amount_fits", "rides_staged", _TOO_GENEROUS),
     ]
 )
 
-STAR_LOAD_GATE_SQL = f"SELECT *, sum(n_violations) OVER () = 0 AS load_allowed FROM ({_RULE_COUNTS})"
+STAR_LOAD_GATE_SQL = f"""
+    SELECT *, sum(n_violations) OVER () = 0 AS load_allowed FROM ({_RULE_COUNTS})"""
 
 DIM_DRIVERS_SQL = "SELECT * FROM drivers_staged WHERE name IS NOT NULL"
 
@@ -104,14 +105,25 @@ PUBLISH_RIDES_ANALYTICS_SQL = f"""
     JOIN ({DIM_PROMO_SQL}) promotion USING (promo_code)
     JOIN ({DIM_DATE_SQL}) calendar USING (date)"""
 
-MERGE_RIDE_FEED_SQL = f"""
-    SELECT {FACT_COLUMNS},
-        CASE WHEN sent_at IS NULL THEN 'kept'
-            WHEN bool_or(sent_at IS NULL) OVER (PARTITION BY ride_id) THEN 'updated'
-            ELSE 'inserted' END AS origin
-    FROM (SELECT * FROM ride_feed UNION ALL BY NAME SELECT * FROM rides_staged)
-    WHERE {LOADABLE}
-    QUALIFY row_number() OVER (PARTITION BY ride_id {NEWEST_FIRST}) = 1"""
+
+def _merged_fact(loadable: str) -> str:
+    return f"""
+        SELECT {FACT_COLUMNS},
+            CASE WHEN sent_at IS NULL THEN 'kept'
+                WHEN bool_or(sent_at IS NULL) OVER (PARTITION BY ride_id) THEN 'updated'
+                ELSE 'inserted' END AS origin
+        FROM (SELECT * FROM ride_feed UNION ALL BY NAME SELECT * FROM rides_staged)
+        WHERE {loadable}
+        QUALIFY row_number() OVER (PARTITION BY ride_id {NEWEST_FIRST}) = 1"""
+
+
+MERGE_RIDE_FEED_SQL = _merged_fact(LOADABLE)
+
+REPLAY_REJECTED_ARRIVALS_SQL = _merged_fact(
+    f"""({LOADABLE}) OR (
+        COLUMNS(['sent_at', 'ride_id', 'city', 'date', 'promo_code']) IS NOT NULL
+        AND driver_id IN (SELECT driver_id FROM driver_feed WHERE name IS NOT NULL))"""
+)
 
 UPSERT_DRIVERS_SQL = f"""
     WITH initial AS ({DIM_DRIVERS_SQL}),

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from kerbside.functions.columns import quoted
+
 Schema = Mapping[str, str]
 
-# The warehouse keeps measures as exact decimals, and their sums as wide as Spark allows.
+# The warehouse keeps measures as exact decimals.
 EXACT = "decimal(18,6)"
-EXACT_TOTAL = "decimal(38,6)"
-CENTS_TOTAL = "decimal(38,2)"
 
 # The headers of the delivered CSV files, and the type each column is read as.
 RIDE_CSV: Schema = {
@@ -77,4 +77,4 @@ INPUT_TABLES: Mapping[str, Schema] = {
 
 def ddl(schema: Schema) -> str:
     """The schema as text that Spark's readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())

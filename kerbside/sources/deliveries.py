@@ -135,16 +135,14 @@ class Delivery:
 
     def _cells(self) -> DataFrame:
         """The text of each record's declared cells, and how many cells it and its header have."""
-        places = F.transform(
-            self._declared_headers(), lambda header: F.array_position("names", header).cast("int") - 1
-        )
+        places = F.transform(self._declared_headers(), lambda name: F.array_position("names", name))
         layouts = self._headers.where("readable").select(
             "file_id", *named(_places=places, _n_headers="size(names)")
         )
         records = self.lines.where("line_no > 1").where(trim_padding("line") != "")
         bound = join_lookup(records, layouts, ["file_id"], "inner", spread_by="line_no")
         cells = {
-            header: cell_value(F.expr(f"get(_cells, _places[{index}])"))
+            header: cell_value(F.expr(f"get(_cells, int(_places[{index}]) - 1)"))
             for index, header in enumerate(self.declared)
         }
         return bound.withColumn("_cells", split_cells("line")).select(

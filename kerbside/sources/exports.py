@@ -29,7 +29,7 @@ def read_export(spark: SparkSession, path: str | list[str], schema: Schema) -> D
     as_text = ddl(dict.fromkeys(schema, "string"))
     text = spark.read.load(path, "csv", as_text, enforceSchema=False, **CSV_OPTIONS)
     typed = [name for name, kind in schema.items() if kind != "string"]
-    both = map_columns(text, schema, cell_value).selectExpr(
+    both = map_columns(text, schema.keys() - typed, cell_value).selectExpr(
         "*", *(f"try_cast({name} AS {schema[name]}) AS _typed_{name}" for name in typed)
     )
     unfit = {name: f"if(_typed_{name} IS NULL, {name}, NULL)" for name in typed}

@@ -48,7 +48,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark)
-    frame.write.mode("append").parquet(folder)
+    frame.write.mode("append").options(**files.WRITE_OPTIONS).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -11,6 +11,7 @@ halfway leaves nothing to see and can simply be run again. No file is overwritte
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.text import MISSING_MARKER
+from kerbside.schemas import ddl
 from kerbside.sources import files
 
 # The dialect of cleaned CSV, for writing and reading. Any text survives it, line breaks included.
@@ -27,6 +29,7 @@ from kerbside.sources import files
 CSV_OPTIONS: Mapping[str, Any] = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": MISSING_MARKER,
     "ignoreLeadingWhiteSpace": False,
@@ -36,6 +39,13 @@ CSV_OPTIONS: Mapping[str, Any] = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+# What Spark calls the folder of rows without a partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class MissingTableError(LookupError):
+    """A store doesn't have the table that was asked for."""
+
 
 class Partitioning(NamedTuple):
     """An integer column that splits a table into folders, and the SQL that derives it."""
@@ -90,6 +100,22 @@ class TableStore:
         """A table's rows; `with_partition` adds its partition column, for pruning."""
         return self._scan(name, self._table(name).folders, with_partition)
 
+    def register(self, name: str, catalog_name: str) -> None:
+        """Make this version of a Parquet table an external table in the session's catalog."""
+        table = self._table(name)
+        partition_by = ["write", *([table.partitioning.column] if table.partitioning else [])]
+        columns = ddl({**dict(self.read(name, with_partition=True).dtypes), "write": "string"})
+        location = files.qualify(self.spark, f"{self.root}/{name}").replace("'", r"\'")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {catalog_name} ({columns}) USING parquet
+                PARTITIONED BY ({", ".join(partition_by)}) LOCATION '{location}'"""
+        )
+        # Only the listed partitions are read, so other versions' folders stay out of sight.
+        specs = [re.sub(r"=([^/]+)", r"='\1'", each).replace("/", ", ") for each in table.folders]
+        if specs:
+            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {partitions}")
+
     def replace(
         self,
         name: str,
@@ -98,7 +124,7 @@ class TableStore:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Create a table or replace all its rows, and return them as stored."""
-        self._write(name, rows, _Table({}, file_format, partitioning, []))
+        self._write(name, _Table({}, file_format, partitioning, []), rows)
         return self.read(name)
 
     def declare(self, name: str, like: DataFrame, partitioning: Partitioning | None = None) -> None:
@@ -107,7 +133,7 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. A column that only one side has is null on the other."""
-        self._rewrite(name, [], self._scan(name, []).unionByName(rows, allowMissingColumns=True))
+        self._rewrite(name, [], rows)
 
     def upsert(
         self,
@@ -132,15 +158,16 @@ class TableStore:
             column, expression = table.partitioning
             if replaced is None:
                 replaced = self.read(name).join(keys, list(key), "left_semi")
-            partitions = replaced.selectExpr(expression).distinct().collect()
+            label = f"coalesce(string({expression}), '{_NULL_PARTITION}')"
+            partitions = replaced.selectExpr(label).distinct().collect()
             endings = tuple(f"/{column}={value}" for (value,) in partitions)
             touched = [folder for folder in touched if folder.endswith(endings)]
-        survivors = self._scan(name, touched).join(keys, list(key), "left_anti")
-        merged = survivors.unionByName(rows.where(keep), allowMissingColumns=True)
-        self._rewrite(name, touched, merged)
+        stored = self._scan(name, touched, with_partition=True)
+        survivors = stored.join(keys, list(key), "left_anti").select(*stored.columns)
+        self._rewrite(name, touched, rows.where(keep), survivors)
 
     def delete(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Take out the stored rows that share a key with `rows`. Without any, nothing is written."""
+        """Take out the stored rows that share a key with `rows`. If none do, write nothing."""
         outgoing = self.read(name).join(rows.select(*key), list(key), "left_semi")
         if not outgoing.isEmpty():
             self.upsert(name, rows.select(*key), key, replaced=outgoing, keep="false")
@@ -175,7 +202,7 @@ class TableStore:
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise LookupError(f"{self.root} has no table {name} in version {self.version}")
+            raise MissingTableError(f"{self.root} has no table {name} in version {self.version}")
         return self._tables[name]
 
     def _manifest_path(self, version: int) -> str:
@@ -200,27 +227,39 @@ class TableStore:
         paths = [f"{self.root}/{name}/{folder}" for folder in folders]
         return self.spark.read.load(paths, table.file_format, schema, **options).select(*columns)
 
-    def _rewrite(self, name: str, folders: Sequence[str], rows: DataFrame) -> None:
-        table = self._table(name)
-        known = [field["name"] for field in table.schema["fields"]]
-        rows = rows.select(*dict.fromkeys([*known, *rows.columns]))
-        kept = sorted(set(table.folders) - set(folders))
-        self._write(name, rows, table._replace(folders=kept))
+    def _write(
+        self, name: str, table: _Table, rows: DataFrame, carried: DataFrame | None = None
+    ) -> None:
+        """Make `name` the folders of `table` plus a new one that holds `rows` and `carried`.
 
-    def _write(self, name: str, rows: DataFrame, table: _Table) -> None:
+        Rows are rebalanced, which gives each partition a few large files and splits an outsized
+        one. Carried rows come from the table's own files, so they are laid out well already.
+        """
         folder = f"write=w{uuid.uuid4().hex[:16]}"
         path = f"{self.root}/{name}/{folder}"
-        options = _FORMAT_OPTIONS[table.file_format]
+        partition_by = []
         if table.partitioning:
             column, expression = table.partitioning
-            # Rebalancing gives each partition a few large files and splits an outsized one.
-            laid_out = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
-            laid_out.write.save(path, table.file_format, partitionBy=column, **options)
+            partition_by = [column]
+            rows = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
+        if carried is not None:
+            rows = carried.unionByName(rows, allowMissingColumns=True)
+        options = {**files.WRITE_OPTIONS, **_FORMAT_OPTIONS[table.file_format]}
+        rows.write.save(path, table.file_format, partitionBy=partition_by, **options)
+
+        written = [folder]
+        if table.partitioning:
             entries = files.list_names(self.spark, path)
             written = [f"{folder}/{each}" for each in entries if each.startswith(f"{column}=")]
-        else:
-            rows.write.save(path, table.file_format, **options)
-            written = [folder]
         self._tables[name] = table._replace(
-            schema=rows.schema.jsonValue(), folders=[*table.folders, *written]
+            schema=rows.drop(*partition_by).schema.jsonValue(), folders=[*table.folders, *written]
         )
+
+    def _rewrite(
+        self, name: str, folders: Sequence[str], rows: DataFrame, carried: DataFrame | None = None
+    ) -> None:
+        """Swap some of a table's folders for a new one. Its columns keep their order."""
+        table = self._table(name)
+        kept = table._replace(folders=sorted(set(table.folders) - set(folders)))
+        aligned = self._scan(name, []).unionByName(rows, allowMissingColumns=True)
+        self._write(name, kept, aligned, carried)

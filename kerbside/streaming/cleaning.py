@@ -12,7 +12,6 @@ from kerbside.plans.enrichment import with_measures
 from kerbside.rules import PROMO_RULES, PromoRules
 from kerbside.schemas import RAW_RIDES, STAGED_RIDES, ddl
 from kerbside.session import session_settings
-from kerbside.sources import files
 from kerbside.sources.store import TableStore
 from kerbside.streaming.sinks import stream_into_store, stream_writer
 
@@ -56,10 +55,7 @@ def start_cleaning(
 
 def cleaned_rides(spark: SparkSession, output_dir: str) -> DataFrame:
     """All that `start_cleaning` has written so far."""
-    path = f"{output_dir}/{CLEANED_RIDES}"
-    if not files.list_names(spark, path):
-        return spark.createDataFrame([], ddl(CLEANED_SCHEMA))
-    return spark.read.schema(ddl(CLEANED_SCHEMA)).parquet(path)
+    return spark.read.schema(ddl(CLEANED_SCHEMA)).parquet(f"{output_dir}/{CLEANED_RIDES}")
 
 
 def start_deduplication(
