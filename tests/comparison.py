@@ -24,6 +24,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark runs for a frame, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

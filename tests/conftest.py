@@ -5,22 +5,44 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from kerbside.session import build_session
+from kerbside.sources.store import TableStore
 from tests import datasets
 
+# Every example is a Spark job, so there are few of them, each with many rows, and no shrinking.
+settings.register_profile(
+    "spark",
+    max_examples=10,
+    deadline=None,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Tests run thousands of tiny jobs, so compiling takes longer than computing.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-    }
-    session = build_session("local[*]", settings)
+    # The tests run thousands of tiny jobs, so the JVM is set up to start things quickly.
+    java_options = (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    )
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        },
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -50,3 +72,21 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=datasets.SCENARIOS)
+def scenario(request, spark):
+    """A session and a data folder."""
+    folder, settings = datasets.SCENARIOS[request.param]
+    return datasets.session_with(spark, settings), request.getfixturevalue(folder)
+
+
+@pytest.fixture
+def csv_files(tmp_path):
+    """Folders with the sound ride file and the sound driver file."""
+    return datasets.write_csv_files(tmp_path)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return TableStore(spark, str(tmp_path / "store"))

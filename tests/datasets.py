@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.schemas import DRIVER_CSV, EXACT, INPUT_TABLES, RIDE_CSV
+from kerbside.schemas import DRIVER_CSV, EXACT, INPUT_TABLES, RIDE_CSV, Schema, ddl
 
 # Nothing fits a broadcast and no shuffle shrinks to one partition, so joins are salted and
 # rankings are sliced. The time zone skips an hour on 2025-03-09, which the feeds run through.
@@ -24,6 +25,14 @@ LARGE_SCALE = {
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
+# What every entry point is tested on: the fixture that gives the data, and the session's settings.
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward_at_large_scale": ("awkward_dir", LARGE_SCALE),
+    "empty": ("empty_dir", {}),
+}
+
 # Eight rides and five drivers that break no constraint.
 RIDES_CSV = """\
 Ride_ID,Driver_ID,City,Date,Distance_km,Duration_min,Fare,Rating,Promo_Code
@@ -63,11 +72,33 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def _arrow_table(columns: Schema, rows: Iterable[tuple]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], /, **columns: str) -> DataFrame:
+    """Rows as a DataFrame whose columns and types are given by keyword."""
+    return spark.createDataFrame(_arrow_table(columns, rows), ddl(columns))
+
+
+def input_frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame with the schema of an input table."""
+    return frame(spark, rows, **INPUT_TABLES[table])
+
+
 def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
     """Write rows as one Parquet file with the schema of an input table."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    pq.write_table(_arrow_table(INPUT_TABLES[table], rows), path)
+
+
+def write_csv_files(folder: Path) -> tuple[str, str]:
+    """Write the sound ride file and driver file to a folder each, and return those."""
+    for name, text in (("rides", RIDES_CSV), ("drivers", DRIVERS_CSV)):
+        (folder / name).mkdir()
+        (folder / name / f"{name}.csv").write_text(text)
+    return str(folder / "rides"), str(folder / "drivers")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -82,7 +113,7 @@ def exact(value: object) -> Decimal | None:
     return None if value is None else Decimal(str(value))
 
 
-def staged_ride(ride_id, driver_id=1, city="Miami", day=date(2024, 3, 5), fare=20, **others) -> tuple:
+def staged_ride(ride_id, driver_id=1, city="Miami", day=date(2024, 3, 5), fare=20, **others):
     """An ordinary staged ride, but for the values given."""
     values = {"km": 10, "minutes": 20, "rating": 4, "code": "NO_PROMO", **others}
     numbers = map(exact, (values["km"], values["minutes"], fare, values["rating"]))
@@ -101,9 +132,9 @@ def arrival(arrival_id: int, sent_minute: int, record: tuple) -> tuple:
 
 
 _ODD_TEXT = [
-    *(None, "", " ", " \t\r\n", "NA", " NA\t", "miami", " Miami", "New York", "a,b"),
+    *(None, "", " ", " \t\r\n", "NA", " NA\t", "miami", " Miami", "New\u00a0York", "a,b"),
     *('say "hi"', "back\\slash", "end\\", "two\nlines", "cr\r\nlf", "#hash", "it's", "x" * 3000),
-    *("Cañada", "Cañada", "Ａ", "\U0001f695"),
+    *("Ca\u00f1ada", "Can\u0303ada", "\uff21", "\U0001f695"),
 ]
 _CITIES = ["Miami", "Miami", "New York", "Chicago", "Los Angeles", "San Francisco", "Austin"]
 _CODES = ["NO_PROMO"] * 4 + ["DISCOUNT10", "SAVE20", "WELCOME5"]
@@ -114,12 +145,12 @@ _HUGE_DECIMALS = ["999999999999.999999", "-899999999.955", "899999999.954999", "
 _ODD_DATES = [
     *(None, "", "2/30/2024", "2/29/2023", "2/29/2024", "2/29/1900", "13/1/2024", "0/0/0000"),
     *("1/1/0000", "10/10/1582", "1/1/0001", "12/31/9999", "2024-11-05", "1/5/24", " 1/5/2024"),
-    *("1/5/2024\n", "1/5/2024 x", "001/5/2024", "１/5/2024", "12/30/2011", "12/30/2024"),
+    *("1/5/2024\n", "1/5/2024 x", "001/5/2024", "\uff11/5/2024", "12/30/2011", "12/30/2024"),
 ]
 _ODD_CELLS = [
     *("", "NA", '"NA"', '""', " \t", "abc", "NaN", "Infinity", "1e400", "1e2", "+7", "7.", ".5"),
     *("7.0", "12d", "0x10", "$14.20", '" 8 "', ' "9" ', '"1,5"', "9223372036854775808", "1e12"),
-    *('"a ""b"", c"', "back\\", "７", "-0", "0.0000005"),
+    *('"a ""b"", c"', "back\\", "\uff17", "-0", "0.0000005"),
 ]
 
 
@@ -162,7 +193,8 @@ def awkward_tables(seed: int = 0, n_rides: int = 900) -> dict[str, list[tuple]]:
         return exact(mostly(mostly(value, _ODD_DECIMALS, 2 * share), _HUGE_DECIMALS, share / 5))
 
     def day():
-        return mostly(date(2024, 12, 1) + timedelta(days=rng.randrange(45)), [None, date(2024, 2, 29)])
+        near_new_year = date(2024, 12, 1) + timedelta(days=rng.randrange(45))
+        return mostly(near_new_year, [None, date(2024, 2, 29)])
 
     def date_text():
         return mostly(f"{rng.randint(1, 12)}/{rng.randint(1, 28):02}/2024", _ODD_DATES, 0.2)
@@ -190,15 +222,16 @@ def awkward_tables(seed: int = 0, n_rides: int = 900) -> dict[str, list[tuple]]:
     def csv_lines(declared, make_row, n_rows):
         def cell(value):
             text = "" if value is None else str(value).replace("\n", " ").replace("\r", " ")
-            needs_quotes = "," in text or '"' in text or rng.random() < 0.05
-            return mostly('"' + text.replace('"', '""') + '"' if needs_quotes else text, _ODD_CELLS, 0.04)
+            if "," in text or '"' in text or rng.random() < 0.05:
+                text = '"' + text.replace('"', '""') + '"'
+            return mostly(text, _ODD_CELLS, 0.04)
 
         names = list(declared)
         headers = [
             names,
             names[::-1],
             ["CITY", "depotFee (USD)", "", *names, "city", "%", "a, b", "city_2", "Age "],
-            [*names, "CITY", "État", "aBcD"],
+            [*names, "CITY", "\u00c9tat", "aBcD"],
             names[1:],
             [*names, "City"],
         ]
@@ -208,7 +241,8 @@ def awkward_tables(seed: int = 0, n_rides: int = 900) -> dict[str, list[tuple]]:
             for _ in range(n_rows):
                 values = dict(zip(names, make_row()))
                 cells = [cell(values.get(name, "extra")) for name in header]
-                texts.append(",".join(mostly(cells, [[], [" \t"], cells[:3], [*cells, ""], ["", ""]])))
+                mangled = [[], [" \t"], cells[:3], [*cells, ""], ["", ""]]
+                texts.append(",".join(mostly(cells, mangled)))
             lines += [(file_id, line_no, text) for line_no, text in enumerate(texts, 1)]
         rng.shuffle(lines)
         return lines
@@ -217,15 +251,22 @@ def awkward_tables(seed: int = 0, n_rides: int = 900) -> dict[str, list[tuple]]:
         ride_id = mostly(rng.randrange(n_rides * 4 // 5, n_rides * 6 // 5), [None, 5, 5, 5], 0.2)
         return ride(ride_id, mostly(ride_driver(), [None], 0.03), day(), decimal)
 
+    def fed_driver():
+        return driver(mostly(rng.randrange(90), [None]), decimal)
+
+    huge_discounts = enumerate(product(_HUGE_DECIMALS, ["DISCOUNT10", "SAVE20"]))
     return {
         "ride_csv_lines": csv_lines(RIDE_CSV, raw_ride, n_rides // 6),
         "driver_csv_lines": csv_lines(DRIVER_CSV, raw_driver, 25),
         "rides_raw": with_copies([raw_ride() for _ in range(n_rides)]),
-        "drivers_raw": with_copies([raw_driver() for _ in range(80)]),
-        "rides_staged": [ride(i - 10, ride_driver(), day(), decimal) for i in range(n_rides)],
+        "drivers_raw": with_copies([raw_driver() for _ in range(80)]) + [driver(None, double)] * 2,
+        "rides_staged": [
+            *(ride(i - 10, ride_driver(), day(), decimal) for i in range(n_rides)),
+            *(staged_ride(-20 - i, fare=fare, code=code) for i, (fare, code) in huge_discounts),
+        ],
         "drivers_staged": [driver(i, decimal) for i in [*range(60), *range(80, 85)]],
         "ride_feed": feed([fed_ride() for _ in range(n_rides * 2 // 3)]),
-        "driver_feed": feed([driver(mostly(rng.randrange(90), [None]), decimal) for _ in range(90)]),
+        "driver_feed": feed([fed_driver() for _ in range(90)]),
         "promo_terms": [
             (code, kind, exact(rate), exact(amount))
             for code, kind, rate, amount in [
@@ -239,5 +280,5 @@ def awkward_tables(seed: int = 0, n_rides: int = 900) -> dict[str, list[tuple]]:
                 ("UNUSED", "NONE", "0", "0"),
             ]
         ],
-        "city_aliases": [("miami", "Miami"), (" Miami", "miami"), ("", None), ("Chicago", "Austin")],
+        "city_aliases": [("miami", "Miami"), (" Miami", "miami"), ("", None), ("Chicago", "Waco")],
     }

@@ -9,8 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from kerbside.queries.catalog import entry_points
-from tests.comparison import assert_same_table, run_sql
-from tests.datasets import LARGE_SCALE, session_with
+from tests.comparison import assert_same_table, physical_plan, run_sql
+from tests.datasets import SCENARIOS, session_with
 
 # These are estimates, samples, fitted models or free in their format. Other modules test them.
 WITHOUT_SQL = {
@@ -27,14 +27,6 @@ WITHOUT_SQL = {
 }
 QUERIES = {name: query for name, query in entry_points().items() if name not in WITHOUT_SQL}
 
-# Each scenario's data folder fixture and session settings.
-SCENARIOS = {
-    "sample": ("sample_dir", {}),
-    "awkward": ("awkward_dir", {}),
-    "awkward_at_large_scale": ("awkward_dir", LARGE_SCALE),
-    "empty": ("empty_dir", {}),
-}
-
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
@@ -49,7 +41,7 @@ def outcomes(request, spark):
 
     def run(name, data_dir, settings):
         result = QUERIES[name](session_with(spark, settings), data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), physical_plan(result)
 
     pool = ThreadPoolExecutor(max_workers=5)
     started = {}
@@ -57,7 +49,8 @@ def outcomes(request, spark):
         if item.module is request.module:
             name, scenario = item.callspec.params["name"], item.callspec.params["scenario"]
             folder, settings = SCENARIOS[scenario]
-            started[name, scenario] = pool.submit(run, name, request.getfixturevalue(folder), settings)
+            data_dir = request.getfixturevalue(folder)
+            started[name, scenario] = pool.submit(run, name, data_dir, settings)
     yield started
     pool.shutdown(cancel_futures=True)
 
