@@ -58,6 +58,7 @@ class Delivery:
     def __init__(self, lines: DataFrame, declared: Schema) -> None:
         self.lines = lines
         self.declared = declared
+        self._wanted = F.lit(list(declared))
         self._headers = sized(self._read_headers())
 
     def records(self) -> DataFrame:
@@ -95,7 +96,7 @@ class Delivery:
             "file_id",
             "n_lines",
             *named(
-                missing_headers=F.concat_ws(",", F.coalesce("missing", self._declared_headers())),
+                missing_headers=F.concat_ws(",", F.coalesce("missing", self._wanted)),
                 repeated_headers=F.concat_ws(",", "repeated"),
             ),
         )
@@ -111,14 +112,11 @@ class Delivery:
                 position="index + 1",
                 raw_name="raw_name",
                 clean_name="if(clash = 1, base, concat(base, '_', clash))",
-                declared=F.array_contains(self._declared_headers(), F.col("raw_name")),
+                declared=F.array_contains(self._wanted, F.col("raw_name")),
                 file_readable="readable",
             ),
         )
 
-    def _declared_headers(self) -> Column:
-        return F.lit(list(self.declared))
-
     def _read_headers(self) -> DataFrame:
         def is_repeated(header: Column) -> Column:
             return F.size("names") - F.size(F.array_remove("names", header)) > 1
@@ -126,8 +124,8 @@ class Delivery:
         names = F.transform(split_cells("line"), lambda cell: trim_padding(cell))
         headers = self.lines.where("line_no = 1").select("file_id", *named(names=names))
         faults = {
-            "missing": F.array_except(self._declared_headers(), "names"),
-            "repeated": F.filter(self._declared_headers(), is_repeated),
+            "missing": F.array_except(self._wanted, "names"),
+            "repeated": F.filter(self._wanted, is_repeated),
         }
         return headers.withColumns(faults).selectExpr(
             "*", "size(missing) + size(repeated) = 0 AS readable"
@@ -135,7 +133,7 @@ class Delivery:
 
     def _cells(self) -> DataFrame:
         """The text of each record's declared cells, and how many cells it and its header have."""
-        places = F.transform(self._declared_headers(), lambda name: F.array_position("names", name))
+        places = F.transform(self._wanted, lambda name: F.array_position("names", name))
         layouts = self._headers.where("readable").select(
             "file_id", *named(_places=places, _n_headers="size(names)")
         )

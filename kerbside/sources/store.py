@@ -18,10 +18,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from kerbside.functions.columns import quoted
 from kerbside.functions.text import MISSING_MARKER
-from kerbside.schemas import ddl
+from kerbside.schemas import Schema, ddl
 from kerbside.sources import files
 
 # The dialect of cleaned CSV, for writing and reading. Any text survives it, line breaks included.
@@ -55,7 +55,7 @@ class Partitioning(NamedTuple):
 
 
 class _Table(NamedTuple):
-    schema: dict[str, Any]
+    columns: Schema
     file_format: str
     partitioning: Partitioning | None
     folders: list[str]
@@ -129,7 +129,7 @@ class TableStore:
 
     def declare(self, name: str, like: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Create an empty table with the columns of `like`, unless the table exists."""
-        self._tables.setdefault(name, _Table(like.schema.jsonValue(), "parquet", partitioning, []))
+        self._tables.setdefault(name, _Table(dict(like.dtypes), "parquet", partitioning, []))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. A column that only one side has is null on the other."""
@@ -214,18 +214,20 @@ class TableStore:
 
     def _scan(self, name: str, folders: Sequence[str], with_partition: bool = False) -> DataFrame:
         table = self._table(name)
-        schema = StructType.fromJson(table.schema).toNullable()
-        columns = schema.fieldNames()
+        columns = dict(table.columns)
         options = dict(_FORMAT_OPTIONS[table.file_format])
+        hidden = []
         if table.partitioning:
-            schema.add(table.partitioning.column, "integer")
+            columns[table.partitioning.column] = "int"
             options["basePath"] = f"{self.root}/{name}"
-            columns = schema.fieldNames() if with_partition else columns
-        if not folders:
-            nulls = [f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS `{c}`" for c in columns]
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, table.file_format, schema, **options).select(*columns)
+            hidden = ["write"] if with_partition else ["write", table.partitioning.column]
+        if folders:
+            paths = [f"{self.root}/{name}/{folder}" for folder in folders]
+            rows = self.spark.read.load(paths, table.file_format, ddl(columns), **options)
+        else:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) {quoted(c)}" for c, kind in columns.items())
+            rows = self.spark.sql(f"SELECT {nulls} WHERE false")
+        return rows.drop(*hidden) if hidden else rows
 
     def _write(
         self, name: str, table: _Table, rows: DataFrame, carried: DataFrame | None = None
@@ -252,7 +254,7 @@ class TableStore:
             entries = files.list_names(self.spark, path)
             written = [f"{folder}/{each}" for each in entries if each.startswith(f"{column}=")]
         self._tables[name] = table._replace(
-            schema=rows.drop(*partition_by).schema.jsonValue(), folders=[*table.folders, *written]
+            columns=dict(rows.drop(*partition_by).dtypes), folders=[*table.folders, *written]
         )
 
     def _rewrite(

@@ -25,22 +25,19 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The tests run thousands of tiny jobs, so the JVM is set up to start things quickly.
-    java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-        "-Djdk.lang.Process.launchMechanism=VFORK"
-    )
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": java_options,
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # The tests run thousands of tiny jobs, so their sessions share the generated code.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Describing each plan in full, again after every stage, takes longer than running it.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -44,7 +44,7 @@ def test_a_job_is_run_by_name(small_sample_dir, store, capsys):
     assert "has no table dim_date" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("arguments", [["nothing", "data"], ["city_summary", "data", "--store", "x"]])
+@pytest.mark.parametrize("arguments", [["nothing", "in"], ["city_summary", "in", "--store", "x"]])
 def test_a_mistaken_job_is_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(["run", *arguments])

@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,8 @@ from kerbside.sources.store import TableStore
 from tests.comparison import assert_rows, assert_same_table, rows_of
 from tests.datasets import DRIVERS_CSV, RIDES_CSV, frame, session_with
 
+SPECIAL = 'a ,"\\\t\r\n#\x00\ufeff'
+
 
 def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_path):
     for name, n_lines in (("long.csv", 3000), ("short.csv", 2)):
@@ -82,7 +85,7 @@ def test_an_export_has_a_header_iso_dates_and_na(spark, store):
 @given(
     st.lists(
         st.tuples(
-            st.none() | st.text('a ,"\\\t\r\n#\x00\ufeff\U0001f695', min_size=1),
+            st.none() | st.text(SPECIAL + "\U0001f695", min_size=1),
             st.none() | st.floats(allow_nan=False, allow_infinity=False),
             st.none() | st.dates(),
         ),
@@ -97,6 +100,12 @@ def test_any_cleaned_value_survives_the_export(spark, tmp_path_factory, rows):
     assert sorted(map(repr, rows_of(read_back))) == sorted(map(repr, rows))
 
 
+def test_every_short_text_of_special_characters_survives_the_export(spark, store):
+    texts = ["".join(each) for n in (1, 2, 3, 4) for each in product(SPECIAL, repeat=n)]
+    table = frame(spark, zip(texts, texts), first="string", last="string")
+    assert_same_table(export_clean_csv(table, store, "texts"), table)
+
+
 def test_a_rerun_replaces_the_export(spark, awkward_dir, small_sample_dir, tmp_path):
     ingest.clean_drivers_export(spark, awkward_dir, str(tmp_path))
     again = ingest.clean_drivers_export(spark, small_sample_dir, str(tmp_path))

@@ -84,7 +84,8 @@ def test_a_correction_moves_a_ride_and_rewrites_only_its_month(spark, store):
 
 def test_a_merge_that_is_not_committed_changes_nothing(spark, store):
     build(store, [staged_ride(1)])
-    feeds.merge_rides(store, input_frame(spark, "ride_feed", [arrival(1, 1, staged_ride(1, fare=5))]))
+    correction = arrival(1, 1, staged_ride(1, fare=5))
+    feeds.merge_rides(store, input_frame(spark, "ride_feed", [correction]))
     assert_rows(TableStore(spark, store.root).read(star.FACT).select("fare"), [(20,)])
 
 
@@ -111,7 +112,11 @@ def test_refreshed_daily_revenue_equals_a_rebuild(spark, store, tmp_path):
 
     assert_rows(
         daily_revenue.apply_ride_feed(store, feed, staged),
-        [(MARCH, "Miami", 1, 1, 20, 0), (MARCH, "Austin", 1, 0, 20, 0), (APRIL, "Miami", 0, 2, 0, 40)],
+        [
+            (MARCH, "Miami", 1, 1, 20, 0),
+            (MARCH, "Austin", 1, 0, 20, 0),
+            (APRIL, "Miami", 0, 2, 0, 40),
+        ],
     )
     again = feed.union(input_frame(spark, "ride_feed", [outdated]))
     assert daily_revenue.apply_ride_feed(store, again, staged).isEmpty()

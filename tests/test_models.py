@@ -127,12 +127,12 @@ def test_clusters_are_settled_and_beat_equal_groups_by_distance(scenario):
     assert scatter(table.cluster) <= scatter(np.arange(len(table)) * 4 // len(table))
 
 
-@pytest.mark.parametrize(("values", "n_clusters"), [([0] * 20 + [1, 2, 3], 4), ([0.1] * 9 + [7], 2)])
-def test_every_cluster_is_used_if_there_are_enough_distinct_points(spark, values, n_clusters):
+@pytest.mark.parametrize(("values", "n_used"), [([0] * 20 + [1, 2, 3], 4), ([0.1] * 9 + [7], 2)])
+def test_every_cluster_is_used_if_there_are_enough_distinct_points(spark, values, n_used):
     rows = [(value, 4.1, index * 4 // len(values)) for index, value in enumerate(values)]
     points = frame(spark, rows, x="double", constant="double", band="bigint")
     clusters = k_means(points, ["x", "constant"], 4, "band").select("x", "cluster").distinct()
-    assert sorted(row.cluster for row in clusters.collect()) == list(range(n_clusters))
+    assert sorted(row.cluster for row in clusters.collect()) == list(range(n_used))
 
 
 def test_the_fare_model_beats_plain_least_squares(scenario):

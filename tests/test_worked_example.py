@@ -67,7 +67,7 @@ def test_city_summary(enriched):
     cities = summaries.city_summary(enriched).orderBy("position").collect()
     order = ["Miami", "Austin", "Chicago", "Los Angeles", "New York", "San Francisco"]
     assert [city.ride_city for city in cities] == order
-    assert cities[0][1:-1] == about(3, 33.333333, 43.333333, 52.666667, 4, 43.333333, 1.188889, 1 / 3)
+    assert cities[0][1:-1] == about(3, 100 / 3, 130 / 3, 158 / 3, 4, 130 / 3, 1.188889, 1 / 3)
 
 
 def test_promo_summary_puts_rides_without_a_code_last_among_equals(enriched):
@@ -155,13 +155,14 @@ def test_measures_and_calendar_in_the_view(star):
 
 def test_sql_parameters_are_values_and_never_sql(star):
     sql = "SELECT state, country, region FROM v_rides_analytics WHERE ride_city = :city"
-    assert_rows(dashboards.query_view(star, sql, {"city": "Austin"}), [(None, "United States", None)])
+    in_austin = dashboards.query_view(star, sql, {"city": "Austin"})
+    assert_rows(in_austin, [(None, "United States", None)])
     assert_rows(dashboards.query_view(star, sql, {"city": "x' OR 'a' = 'a"}), [])
 
 
 def test_metrics_by_any_columns_under_any_filter(star):
     view = dashboards.query_view(star, "SELECT * FROM v_rides_analytics")
-    metrics = dashboards.view_metrics(view, ["state"], where="driver_name = 'Ana Diaz' AND fare > 20")
+    metrics = dashboards.view_metrics(view, ["state"], "driver_name = 'Ana Diaz' AND fare > 20")
     assert_rows(
         metrics.select("state", "n_rides", "total_fare", "total_discount", "avg_speed"),
         [("Florida", 2, 140, Decimal("21.11"), 50.0), (None, 1, 24, 0, 30.0)],
