@@ -73,8 +73,8 @@ def join_lookup(
         how: `left`, `inner`, `left_semi` or `left_anti`.
         null_safe: whether null keys match each other.
         spread_by: a column that varies among a hot key's rows. Without one, rows are spread by
-            input partition, which also splits exact copies but stops later filters from
-            reaching the scan.
+            their place in the input, which also splits exact copies but stops later filters
+            from reaching the scan.
         keys_from: a frame that has the keys of `rows` and is cheaper to scan for hot ones.
         unique: declares that the lookup has one row per key, so that Spark can leave a left join
             out of queries that use none of the lookup's columns.
@@ -85,7 +85,8 @@ def join_lookup(
     small = fits_broadcast(lookup)
     if not small:
         hot = _hot_keys(rows if keys_from is None else keys_from, keys)
-        rows, lookup = _salt(rows, lookup, on, hot, _SALT, spread_by)
+        scatter = F.xxhash64(spread_by) if spread_by else _place_in(rows)
+        rows, lookup = _salt(rows, lookup, on, hot, _SALT, scatter)
         keys.append(_SALT)
     if unique:
         lookup = lookup.dropDuplicates(keys)
@@ -110,16 +111,16 @@ def join_all_matches(
     """
     if fits_broadcast(matches):
         return join_on(rows, F.broadcast(matches), on, "left", null_safe=True)
-    hot_in_matches = _hot_keys(matches, on)
+    hot, scatter = _hot_keys(matches, on), _place_in(matches)
+    matches = matches.withColumns({"_place": scatter, "_matched": F.lit(True)})
     salts = ["_match_salt"]
     if not unique_rows:
-        rows, matches = _salt(rows, matches, on, _hot_keys(rows, on), _SALT)
+        rows, matches = _salt(rows, matches, on, _hot_keys(rows, on), _SALT, _place_in(rows))
         salts.append(_SALT)
-    matches, rows = _salt(matches, rows, on, hot_in_matches, "_match_salt", mark="_copied")
-    matches = matches.withColumn("_matched", F.lit(True))
+    matches, rows = _salt(matches, rows, on, hot, "_match_salt", F.col("_place"), mark="_copied")
     joined = join_on(rows, matches, [*on, *salts], "left", null_safe=True)
     # A copied row has matches, but perhaps not in every piece.
-    return joined.where("_matched OR NOT _copied").drop(*salts, "_matched", "_copied")
+    return joined.where("_matched OR NOT _copied").drop(*salts, "_place", "_matched", "_copied")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], /, **totals: Column | str) -> DataFrame:
@@ -142,16 +143,28 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pin(pieces.where("_pieces > 1").repartition(1)).dropDuplicates(["_key_hash"])
 
 
+def _place_in(frame: DataFrame) -> Column:
+    """A number that varies among the frame's rows, and is the same if a task is run again.
+
+    Otherwise a lost executor could drop or repeat rows. Files give their rows in a fixed order,
+    so these can be counted off. A shuffle only fixes which partition a row is in.
+    """
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    if re.search(r"\b(Exchange|ExistingRDD)\b", plan):
+        return F.spark_partition_id()
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def _salt(
     scattered: DataFrame,
     copied: DataFrame,
     keys: Sequence[str],
     hot: DataFrame,
     salt: str,
-    spread_by: str | None = None,
+    scatter: Column,
     mark: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `salt`: on one side one of the key's pieces, on the other all of them, a row for each.
+    """Add `salt`: on one side the piece that `scatter` picks, on the other a row for each piece.
 
     `mark` names a column that says which rows of the second side were copied.
     """
@@ -162,8 +175,6 @@ def _salt(
         hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
         return join_on(hashed, F.broadcast(hot), ["_key_hash"], "left")
 
-    # No random numbers: a task that is run again must send each row to the same place.
-    scatter = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
     pieces = F.coalesce("_pieces", F.lit(1))
     scattered = with_pieces(scattered).withColumn(salt, F.pmod(scatter, pieces))
     copied = with_pieces(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -44,13 +44,13 @@ def with_running_totals(
     for amount in amounts:
         totals[f"running_{amount}"] = F.sum(amount).over(so_far)
         totals[f"overall_{amount}"] = F.sum(amount).over(whole)
-    if slices.rdd.getNumPartitions() <= 1:
+    n_slices = slices.rdd.getNumPartitions()
+    if n_slices <= 1:
         return slices.withColumns(totals).drop(_SLICE)
 
+    within = slices.repartitionById(n_slices, _SLICE).withColumns(totals)
     carried = _carried_over(slices, amounts, by)
-    joined = join_on(
-        slices.withColumns(totals), F.broadcast(carried), [_SLICE, *by], "left", null_safe=True
-    )
+    joined = join_on(within, F.broadcast(carried), [_SLICE, *by], "left", null_safe=True)
     complete = {name: F.expr(f"`{name}` + coalesce(`_{name}`, 0)") for name in totals}
     return joined.withColumns(complete).select(*frame.columns, *totals)
 

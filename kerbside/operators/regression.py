@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named, quoted
 from kerbside.operators.columns import summarise
-from kerbside.operators.joins import join_lookup, sized
+from kerbside.operators.joins import join_lookup, join_on, sized
 
 
 def finite_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,19 +84,27 @@ def _pool(moments: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def trend_points(
-    frame: DataFrame, x: str, y: str, by: Sequence[str] = (), lines: DataFrame | None = None
+    frame: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    lines: DataFrame | None = None,
+    fixed_groups: bool = False,
 ) -> DataFrame:
     """The rows with finite `x` and `y`, each with its value on its group's line (`fitted`).
 
     Pass the result of `linear_fit` as `lines` if it is at hand; otherwise it is computed.
+    `fixed_groups` declares that the groups are a fixed few, whose lines can always be broadcast.
     """
     lines = linear_fit(frame, x, y, by) if lines is None else lines
     lines = lines.select(*by, *named(_line="struct(slope, intercept)"))
     points = finite_rows(frame, [x, y])
-    if by:
-        points = join_lookup(points, sized(lines), by, null_safe=True)
-    else:
+    if not by:
         points = points.withColumn("_line", lines.scalar())
+    elif fixed_groups:
+        points = join_on(points, F.broadcast(lines), by, "left", null_safe=True)
+    else:
+        points = join_lookup(points, sized(lines), by, null_safe=True)
     fitted = F.expr(f"_line.intercept + _line.slope * {quoted(x)}")
     return points.withColumn("fitted", fitted).drop("_line")
 

@@ -64,7 +64,7 @@ def fare_trend_points(rides: DataFrame, lines: DataFrame | None = None) -> DataF
         raise ValueError("weighted rides don't have a row for each point")
     keep = ["ride_id", "fare"]
     points = unpivot_columns(rides.select(*keep, *FARE_PREDICTORS), values_to="x", keep=keep)
-    fitted = trend_points(points, "x", "fare", ["variable"], lines)
+    fitted = trend_points(points, "x", "fare", ["variable"], lines, fixed_groups=True)
     return fitted.selectExpr("variable", "ride_id", "x", "fare", "fitted AS fitted_fare")
 
 

@@ -97,7 +97,8 @@ def fare_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the two fare charts, with its value on the trend line."""
-    return charts.fare_trend_points(enrichment.multiplied_rides(*raw(spark, data_dir)))
+    rides = enrichment.multiplied_rides(*raw(spark, data_dir))
+    return charts.fare_trend_points(rides, fare_trend_lines(spark, data_dir))
 
 
 def rating_experience_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,17 @@ def test_salting_spreads_a_hot_key(cluster, hot_key, spread_by):
     assert busiest_share(join_lookup(rows, lookup, ["key"], spread_by=spread_by)) < 0.15
 
 
+def test_exact_copies_in_one_partition_are_spread(cluster):
+    copies = skewed(cluster).drop("id").coalesce(1)
+    assert busiest_share(join_lookup(copies, one_per_key(cluster), ["key"])) < 0.15
+
+
+def test_shuffled_rows_are_not_salted_by_an_order_that_a_retry_could_change(cluster):
+    joined = join_lookup(skewed(cluster).repartition("id"), one_per_key(cluster), ["key"])
+    assert "monotonically_increasing_id" not in physical_plan(joined)
+    assert busiest_share(joined) < 0.2
+
+
 @pytest.mark.parametrize("unique_rows", [False, True])
 def test_a_key_with_very_many_matches_is_spread_too(cluster, unique_rows):
     rows = one_per_key(cluster).unionAll(cluster.sql("SELECT 5000L, 0L"))
@@ -112,7 +123,7 @@ def test_sliced_running_totals_equal_a_window(cluster, by):
 
 def test_numbering_all_rows_does_not_gather_them(cluster):
     numbered = with_position(skewed(cluster), ["key", "id"])
-    assert busiest_share(numbered.where("position > 0")) < 0.3
+    assert busiest_share(numbered.where("position > 0")) < 0.1
 
 
 def test_top_k_drops_rows_before_the_shuffle(spark):
