@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.operators.columns import summarise
-from kerbside.operators.joins import join_on, sized
+from kerbside.operators.joins import fits_broadcast, join_on, sized
 from kerbside.sources.scratch import materialize
 
 
@@ -24,6 +24,19 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return latest.select(*key, "_row.*").select(*rows.columns)
 
 
+def matching(known: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key is among the far fewer arrivals.
+
+    Ids tend to grow with time, so the arrivals' range of ids lets the scan skip most old files.
+    """
+    arrived = arrivals.select(*key).distinct()
+    if not fits_broadcast(known):
+        arrived = materialize(arrived)
+        lowest, highest = arrived.select(F.min(key[0]), F.max(key[0])).first()
+        known = known.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
+    return join_on(known, arrived, key, "left_semi")
+
+
 def supersede(
     known: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -33,8 +46,7 @@ def supersede(
     versions bring no change, so how arrivals are ordered, repeated or batched doesn't matter.
     The result is stored, as every use of it reads it several times.
     """
-    arrived = sized(arrivals.select(*key).distinct())
-    current = newest(known.join(arrived, list(key), "left_semi"), key, order)
+    current = newest(matching(known, arrivals, key), key, order)
     previous = current.select(*key, *named(previous="struct(*)"))
     compared = join_on(newest(arrivals, key, order), previous, key, "left")
     is_newer = F.struct(*order) > F.struct(*(f"previous.{name}" for name in order))

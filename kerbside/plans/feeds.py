@@ -19,7 +19,7 @@ from kerbside.functions.measures import discount_in_cents
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import stack
 from kerbside.operators.joins import join_lookup, join_on
-from kerbside.operators.versions import supersede
+from kerbside.operators.versions import matching, supersede
 from kerbside.plans import star
 from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT
 from kerbside.plans.warehouse import REJECTED_DRIVERS, REJECTED_RIDES
@@ -169,4 +169,5 @@ def _quarantine(store: TableStore, name: str, screened: DataFrame) -> None:
     """Add the feed rows that have `reasons` to a quarantine, each arrival only once."""
     store.declare(name, like=screened)
     rejected = screened.where("reasons != ''")
-    store.append(name, rejected.join(store.read(name), "arrival_id", "left_anti"))
+    seen = matching(store.read(name), rejected, ["arrival_id"])
+    store.append(name, rejected.join(seen, "arrival_id", "left_anti"))

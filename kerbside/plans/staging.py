@@ -14,7 +14,7 @@ from kerbside.operators.joins import join_for_reuse, sized
 from kerbside.schemas import STAGED_DRIVERS, STAGED_RIDES, Schema
 from kerbside.session import run_together
 from kerbside.sources.exports import read_export
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import materialize, scratch_scope
 from kerbside.sources.store import TableStore
 
 
@@ -39,21 +39,22 @@ def load_staging(store: TableStore, path: str | list[str], table: StagingTable)
     key is repeated. All rows of a repeated key are refused, as nothing says which is right.
     `reasons` lists every rule that a refused row breaks.
     """
-    # Parsing text is the costly part, so it is done once for the key check and both outputs.
-    rows = materialize(read_export(store.spark, path, table.schema))
-    repeats = sized(repeated_keys(drop_null_keys(rows, [table.key]), [table.key]))
     reasons = reason_list(
         **{f"null_{name}": F.isnull(name) for name in (table.key, *table.required)},
         unfit_value=F.isnotnull("unfit_cells"),
         repeated_key=F.isnotnull("n_rows"),
     )
-    flagged = join_for_reuse(rows, repeats, [table.key])
-    screened = flagged.withColumn("reasons", reasons).drop("n_rows")
-    staged, _ = run_together(
-        store.spark,
-        lambda: store.replace(table.name, screened.where("reasons = ''").select(*table.schema)),
-        lambda: store.replace(table.quarantine, screened.where("reasons != ''")),
-    )
+    with scratch_scope(store.spark):
+        # Parsing text is the costly part, so it is done once for the key check and both outputs.
+        rows = materialize(read_export(store.spark, path, table.schema))
+        repeats = sized(repeated_keys(drop_null_keys(rows, [table.key]), [table.key]))
+        flagged = join_for_reuse(rows, repeats, [table.key])
+        screened = flagged.withColumn("reasons", reasons).drop("n_rows")
+        staged, _ = run_together(
+            store.spark,
+            lambda: store.replace(table.name, screened.where("reasons = ''").select(*table.schema)),
+            lambda: store.replace(table.quarantine, screened.where("reasons != ''")),
+        )
     return staged
 
 

@@ -46,11 +46,13 @@ def write_drivers(store: TableStore, drivers: DataFrame) -> None:
     )
 
 
-def write_rejected_rides(store: TableStore, screened: DataFrame) -> DataFrame:
+def write_rejected_rides(
+    store: TableStore, screened: DataFrame, partitioning: Partitioning | None = None
+) -> DataFrame:
     """Write the rides to which `star.screen_rides` objects to their quarantine, and return it."""
     others = [name for name in screened.columns if name not in REJECTION_COLUMNS]
     rejected = screened.where("reasons != ''").select(*REJECTION_COLUMNS, *others)
-    return store.replace(REJECTED_RIDES, rejected)
+    return store.replace(REJECTED_RIDES, rejected, partitioning)
 
 
 def write_rides(
@@ -66,7 +68,7 @@ def write_rides(
     run_together(
         store.spark,
         lambda: store.replace(FACT, star.fact_rides(accepted, rules), partitioning),
-        lambda: write_rejected_rides(store, screened),
+        lambda: write_rejected_rides(store, screened, partitioning),
         lambda: store.replace(OVERSIZED_MEASURES, star.oversized_measures(accepted, rules)),
     )
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from kerbside.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_scope: ContextVar[files.TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +40,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An empty folder in the shared folder that lasts until Spark exits."""
-    return files.create_temporary_folder(spark, shared_folder(spark), "kerbside")
+    """A folder of its own in the shared folder, until the `scratch_scope` ends or Spark exits."""
+    scope = _scope.get()
+    if scope:
+        return f"{scope.path}/{uuid.uuid4().hex}"
+    return files.TemporaryFolder(spark, shared_folder(spark)).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a `with` block as it ends. Its results must be stored by then."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -172,12 +172,18 @@ class TableStore:
         if not outgoing.isEmpty():
             self.upsert(name, rows.select(*key), key, replaced=outgoing, keep="false")
 
-    def compact(self, name: str) -> None:
-        """Rewrite each partition that appends have spread over several folders into one."""
+    def compact(self, name: str, newest: int | None = None) -> None:
+        """Merge the folders that appends have left in each partition of a table.
+
+        With `newest`, merge just that many of a partition's latest, if it has so many.
+        """
         by_partition: dict[str, list[str]] = {}
         for folder in self._table(name).folders:
             by_partition.setdefault(folder.partition("/")[2], []).append(folder)
-        scattered = [each for group in by_partition.values() if len(group) > 1 for each in group]
+        scattered = []
+        for folders in by_partition.values():
+            if len(folders) >= (newest or 2):
+                scattered += folders[-newest:] if newest else folders
         if scattered:
             self._rewrite(name, scattered, self._scan(name, scattered))
 
@@ -209,8 +215,8 @@ class TableStore:
         return f"{self.root}/_manifests/{version:08d}.json"
 
     def _newest_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.root}/_manifests")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        newest = files.last_name(self.spark, f"{self.root}/_manifests/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def _scan(self, name: str, folders: Sequence[str], with_partition: bool = False) -> DataFrame:
         table = self._table(name)
@@ -262,6 +268,7 @@ class TableStore:
     ) -> None:
         """Swap some of a table's folders for a new one. Its columns keep their order."""
         table = self._table(name)
-        kept = table._replace(folders=sorted(set(table.folders) - set(folders)))
+        outgoing = set(folders)
+        kept = table._replace(folders=[each for each in table.folders if each not in outgoing])
         aligned = self._scan(name, []).unionByName(rows, allowMissingColumns=True)
         self._write(name, kept, aligned, carried)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.schemas import INPUT_TABLES, ddl
 from kerbside.sources import files
 
+# A backlog is worked off in batches of this size, so that a failure doesn't lose all progress.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder."""
@@ -28,5 +31,5 @@ def stream_table(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)

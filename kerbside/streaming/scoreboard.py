@@ -10,7 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.columns import drop_null_keys, stack
 from kerbside.operators.joins import join_on
-from kerbside.operators.versions import add_tallies, newest, supersede, tally, tally_changes
+from kerbside.operators.versions import (
+    add_tallies,
+    matching,
+    newest,
+    supersede,
+    tally,
+    tally_changes,
+)
 from kerbside.schemas import VERSION_ORDER
 from kerbside.session import run_together
 from kerbside.sources.scratch import materialize
@@ -84,6 +91,6 @@ def _update(store: TableStore, arrivals: DataFrame, staged_drivers: DataFrame) -
     totals = materialize(add_tallies(store.read(SCOREBOARD), deltas, _KEY, _MEASURES))
 
     records = stack([store.read(DRIVER_LEDGER), staged_drivers.select(*_KEY, *_LABELS)])
-    labels = newest(records.join(totals, _KEY, "left_semi"), _KEY, VERSION_ORDER)
+    labels = newest(matching(records, totals, _KEY), _KEY, VERSION_ORDER)
     rows = join_on(totals.drop("previous"), labels.select(*_KEY, *_LABELS), _KEY, "left")
     store.upsert(SCOREBOARD, rows, _KEY, keep="n_rows > 0")

@@ -12,8 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.sources.scratch import scratch_scope
 from kerbside.sources.store import TableStore
 
+COMPACT_EVERY = 16
+
 
 def stream_writer(
     stream: DataFrame, output_dir: str, job: str, every: str | None
@@ -40,7 +43,9 @@ def stream_into_store(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, output_dir)
         if batch_id > store.notes.get(last_applied, -1):
-            apply_batch(store, batch)
+            with scratch_scope(store.spark):
+                apply_batch(store, batch)
+            _compact_when_due(store, batch_id + 1)
             store.commit(**{last_applied: batch_id})
         else:
             # A stateful query rebuilds its state only if the replayed batch is read.
@@ -48,3 +53,17 @@ def stream_into_store(
 
     writer = stream_writer(stream, output_dir, job, every)
     return writer.outputMode("update").foreachBatch(apply_once).start()
+
+
+def _compact_when_due(store: TableStore, n_batches: int) -> None:
+    """Merge the last 16 batches' folders, at every 256th batch the last 256's, and so on.
+
+    However long a stream runs, its tables then have few folders and a row is seldom rewritten.
+    """
+    n_folders = 1
+    while n_batches % COMPACT_EVERY == 0:
+        n_batches //= COMPACT_EVERY
+        n_folders += COMPACT_EVERY - 1
+    if n_folders > 1:
+        for name in store.names():
+            store.compact(name, newest=n_folders)

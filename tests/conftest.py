@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, settings
+from pyspark.sql import Row
 
+from kerbside.queries.catalog import entry_points
 from kerbside.session import build_session
 from kerbside.sources.store import TableStore
 from tests import datasets
+from tests.comparison import physical_plan
 
 # Every example is a Spark job, so there are few of them, each with many rows, and no shrinking.
 settings.register_profile(
@@ -71,11 +77,50 @@ def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+class Outcome(NamedTuple):
+    """What an entry point returned, its final plan, and the data folder that it ran on."""
+
+    table: pa.Table
+    plan: str
+    data_dir: str
+
+    def rows(self) -> list[Row]:
+        return [Row(**values) for values in self.table.to_pylist()]
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "outcome" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_jobs(request):
+    """The runs that the selected tests will ask `outcome` for, started in the background.
+
+    A job on so little data leaves most cores idle, so they go on beside the other tests.
+    """
+
+    def run(job, session, data_dir):
+        result = entry_points()[job](session, data_dir)
+        return Outcome(result.toArrow(), physical_plan(result), data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {}
+    for item in request.session.items:
+        if "outcome" in item.fixturenames:
+            job, scenario = item.callspec.params["job"], item.callspec.params["outcome"]
+            if (job, scenario) not in started:
+                folder, overrides = datasets.SCENARIOS[scenario]
+                session = datasets.session_with(request.getfixturevalue("spark"), overrides)
+                data_dir = request.getfixturevalue(folder)
+                started[job, scenario] = pool.submit(run, job, session, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=datasets.SCENARIOS)
-def scenario(request, spark):
-    """A session and a data folder."""
-    folder, settings = datasets.SCENARIOS[request.param]
-    return datasets.session_with(spark, settings), request.getfixturevalue(folder)
+def outcome(request, started_jobs, job):
+    """The `Outcome` in each scenario of the entry point that the parameter `job` names."""
+    return started_jobs[job, request.param].result()
 
 
 @pytest.fixture

@@ -8,25 +8,28 @@ import pytest
 
 from kerbside.operators import profiling
 from kerbside.plans import active_drivers, fares
-from kerbside.queries import quality, statistics
 from kerbside.schemas import RAW_DRIVERS, RAW_RIDES
 from kerbside.sources.tables import read_table
 from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.datasets import frame
 
 
+def size_of(data_dir, table):
+    return run_sql(data_dir, f"SELECT 1 FROM {table}").num_rows
+
+
 def finite_values(data_dir, table, column):
     sql = f"SELECT {column}::DOUBLE AS x FROM {table} WHERE isfinite(x) ORDER BY x"
     return run_sql(data_dir, sql)["x"].to_numpy()
 
 
-def test_numeric_profile(scenario):
-    session, data_dir = scenario
-    profile = quality.profile_numeric(session, data_dir).collect()
+@pytest.mark.parametrize("job", ["profile_numeric"])
+def test_numeric_profile(outcome):
+    profile = outcome.rows()
     assert len(profile) == 10
     for column in profile:
-        values = finite_values(data_dir, column.table_name, column.variable)
-        n_rows = run_sql(data_dir, f"SELECT * FROM {column.table_name}").num_rows
+        values = finite_values(outcome.data_dir, column.table_name, column.variable)
+        n_rows = size_of(outcome.data_dir, column.table_name)
         assert column.n_missing == n_rows - len(values)
         if not n_rows:
             assert set(column[3:]) == {None}
@@ -60,15 +63,15 @@ def test_profiles_take_any_column_names_and_degenerate_columns(spark):
     )
 
 
-def test_table_overview(scenario):
-    session, data_dir = scenario
+@pytest.mark.parametrize("job", ["table_overview"])
+def test_table_overview(outcome):
     kinds = {"bigint": "integer", "double": "double", "string": "text"}
     expected = [
-        (table, name, place, kinds[kind], run_sql(data_dir, f"SELECT * FROM {table}").num_rows)
+        (table, name, place, kinds[kind], size_of(outcome.data_dir, table))
         for table, schema in (("rides_raw", RAW_RIDES), ("drivers_raw", RAW_DRIVERS))
         for place, (name, kind) in enumerate(schema.items(), 1)
     ]
-    assert_rows(quality.table_overview(session, data_dir).drop("first_values"), expected)
+    assert_rows(outcome.table.drop("first_values"), expected)
 
 
 def test_first_values_follow_all_columns_with_nulls_last(spark):
@@ -89,12 +92,13 @@ def assert_within_rank_error(found, values):
     assert found.value == {0: values[0], 100: values[-1]}.get(found.percent, found.value)
 
 
-def test_approximate_percentiles(scenario):
-    session, data_dir = scenario
-    percentiles = quality.approx_numeric_profile(session, data_dir).collect()
+@pytest.mark.parametrize("job", ["approx_numeric_profile"])
+def test_approximate_percentiles(outcome):
+    percentiles = outcome.rows()
     assert len(percentiles) == 70
     for found in percentiles:
-        assert_within_rank_error(found, finite_values(data_dir, found.table_name, found.variable))
+        values = finite_values(outcome.data_dir, found.table_name, found.variable)
+        assert_within_rank_error(found, values)
 
 
 def test_approximate_percentiles_hold_across_many_sorted_partitions(spark):
@@ -102,16 +106,16 @@ def test_approximate_percentiles_hold_across_many_sorted_partitions(spark):
         assert_within_rank_error(found, np.arange(1_000_000))
 
 
-def test_active_drivers(scenario):
-    session, data_dir = scenario
+@pytest.mark.parametrize("job", ["approx_active_drivers"])
+def test_active_drivers(outcome):
     exact = run_sql(
-        data_dir,
+        outcome.data_dir,
         """SELECT city, grain, date_trunc(grain, date)::DATE AS period_start, count(*) AS n_rides,
                count(DISTINCT driver_id) AS n_drivers
            FROM rides_staged, (VALUES ('day'), ('month'), ('year')) AS grains(grain)
            WHERE city IS NOT NULL AND date IS NOT NULL GROUP BY ALL""",
     )
-    found = statistics.approx_active_drivers(session, data_dir).toArrow()
+    found = outcome.table
     assert_same_table(found.drop("approx_drivers"), exact.drop("n_drivers"))
     both = found.to_pandas().merge(exact.to_pandas())
     assert np.all(abs(both.approx_drivers - both.n_drivers) <= np.maximum(0.05 * both.n_drivers, 2))
@@ -127,14 +131,14 @@ def test_sketches_stay_small_and_count_a_returning_driver_once(spark):
     assert month.approx_drivers == pytest.approx(250_000, rel=0.03)
 
 
-def test_scatter_sample(scenario):
-    session, data_dir = scenario
+@pytest.mark.parametrize("job", ["scatter_sample"])
+def test_scatter_sample(outcome):
     eligible = run_sql(
-        data_dir,
+        outcome.data_dir,
         """SELECT * FROM (SELECT ride_id, city, distance_km, duration_min, fare FROM rides_staged)
            WHERE COLUMNS(*) IS NOT NULL""",
     ).to_pandas()
-    drawn = statistics.scatter_sample(session, data_dir).toArrow().to_pandas()
+    drawn = outcome.table.to_pandas()
     assert drawn.ride_id.is_unique and len(pd.merge(drawn, eligible)) == len(drawn)
     for city, rides in eligible.groupby("city"):
         sample = drawn[drawn.city == city]

@@ -23,10 +23,10 @@ PRICED = """SELECT ride_id, 1.0::DOUBLE AS one, distance_km::DOUBLE AS km,
     FROM rides_staged WHERE km + minutes + usd IS NOT NULL"""
 
 
-def test_the_robust_fit_is_where_the_huber_loss_is_flat(scenario):
-    session, data_dir = scenario
-    rides = run_sql(data_dir, PRICED).to_pandas()
-    (fit,) = statistics.robust_fare_fit(session, data_dir).collect()
+@pytest.mark.parametrize("job", ["robust_fare_fit"])
+def test_the_robust_fit_is_where_the_huber_loss_is_flat(outcome):
+    rides = run_sql(outcome.data_dir, PRICED).to_pandas()
+    (fit,) = outcome.rows()
     if rides.empty:
         assert fit == (0, None, None, None, None)
         return
@@ -68,17 +68,17 @@ def ridge_effects(subjects, contexts, values, penalty):
     return dict(zip(by_subject.columns, np.linalg.solve(left, design.T @ values)))
 
 
-def test_adjusted_ratings_equal_the_direct_solution(scenario):
-    session, data_dir = scenario
+@pytest.mark.parametrize("job", ["adjusted_driver_ratings"])
+def test_adjusted_ratings_equal_the_direct_solution(outcome):
     rides = run_sql(
-        data_dir,
+        outcome.data_dir,
         """SELECT driver_id, city, rating::DOUBLE AS stars FROM rides_staged
            WHERE city IS NOT NULL AND rating BETWEEN 1 AND 5""",
     ).to_pandas()
     mean = rides.stars.mean()
     effects = ridge_effects(rides.driver_id, rides.city, rides.stars - mean, 10)
     assert_rows(
-        statistics.adjusted_driver_ratings(session, data_dir),
+        outcome.table,
         [
             (driver_id, len(stars), stars.mean(), mean + effects[driver_id])
             for driver_id, stars in rides.groupby("driver_id").stars
@@ -99,11 +99,11 @@ def test_effects_of_too_many_contexts_for_a_matrix_are_found_iteratively(spark):
     assert found == pytest.approx(expected, abs=1e-7)
 
 
-def test_clusters_are_settled_and_beat_equal_groups_by_distance(scenario):
-    session, data_dir = scenario
-    found = statistics.driver_clusters(session, data_dir).toArrow()
+@pytest.mark.parametrize("job", ["driver_clusters"])
+def test_clusters_are_settled_and_beat_equal_groups_by_distance(outcome):
+    found = outcome.table
     profiles = run_sql(
-        data_dir,
+        outcome.data_dir,
         """SELECT driver_id, count(*) AS n_rides, avg(distance_km) AS avg_distance,
                60 * sum(distance_km) / sum(duration_min) AS speed_kmh, avg(rating) AS avg_rating
            FROM rides_staged WHERE distance_km > 0 AND duration_min >= 1 AND rating IS NOT NULL
@@ -135,11 +135,11 @@ def test_every_cluster_is_used_if_there_are_enough_distinct_points(spark, values
     assert sorted(row.cluster for row in clusters.collect()) == list(range(n_used))
 
 
-def test_the_fare_model_beats_plain_least_squares(scenario):
-    session, data_dir = scenario
-    rides = run_sql(data_dir, PRICED).to_pandas()
+@pytest.mark.parametrize("job", ["fare_model"])
+def test_the_fare_model_beats_plain_least_squares(outcome):
+    rides = run_sql(outcome.data_dir, PRICED).to_pandas()
     training, held_out = rides[rides.ride_id % 5 != 0], rides[rides.ride_id % 5 == 0]
-    found = statistics.fare_model(session, data_dir).toArrow().to_pandas()
+    found = outcome.table.to_pandas()
     assert sorted(found.ride_id) == sorted(held_out.ride_id)
     assert np.isfinite(found.predicted_fare).all()
     if found.empty:
@@ -161,12 +161,12 @@ def test_the_saved_fare_model_owes_nothing_to_held_out_fares(spark, small_sample
     assert_same_table(fares.train_and_score(store, altered).drop("fare"), scored)
 
 
-def test_every_held_out_and_unrated_ride_gets_a_probability(scenario):
-    session, data_dir = scenario
-    found = statistics.low_rating_model(session, data_dir).toArrow()
+@pytest.mark.parametrize("job", ["low_rating_model"])
+def test_every_held_out_and_unrated_ride_gets_a_probability(outcome):
+    found = outcome.table
     wanted = """SELECT ride_id, rating < 3.5 AS is_low FROM rides_staged
         WHERE rating IS NULL OR ride_id % 5 = 0"""
-    assert_same_table(found.drop("probability"), run_sql(data_dir, wanted))
+    assert_same_table(found.drop("probability"), run_sql(outcome.data_dir, wanted))
     assert all(0 < chance < 1 for chance in found["probability"].to_pylist())
 
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import importlib
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from kerbside.queries.catalog import entry_points
-from tests.comparison import assert_same_table, physical_plan, run_sql
-from tests.datasets import SCENARIOS, session_with
+from tests.comparison import assert_same_table, run_sql
 
 # These are estimates, samples, fitted models or free in their format. Other modules test them.
 WITHOUT_SQL = {
@@ -25,42 +23,17 @@ WITHOUT_SQL = {
     "fare_model",
     "low_rating_model",
 }
-QUERIES = {name: query for name, query in entry_points().items() if name not in WITHOUT_SQL}
-
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
-def sql_for(name: str) -> str:
-    module = importlib.import_module(f"{QUERIES[name].__module__}_sql")
-    return getattr(module, f"{name.upper()}_SQL")
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The selected cases, started several at a time since each alone leaves most cores idle."""
-
-    def run(name, data_dir, settings):
-        result = QUERIES[name](session_with(spark, settings), data_dir)
-        return result.toArrow(), physical_plan(result)
-
-    pool = ThreadPoolExecutor(max_workers=5)
-    started = {}
-    for item in request.session.items:
-        if item.module is request.module:
-            name, scenario = item.callspec.params["name"], item.callspec.params["scenario"]
-            folder, settings = SCENARIOS[scenario]
-            data_dir = request.getfixturevalue(folder)
-            started[name, scenario] = pool.submit(run, name, data_dir, settings)
-    yield started
-    pool.shutdown(cancel_futures=True)
-
+@pytest.mark.parametrize("job", [name for name in entry_points() if name not in WITHOUT_SQL])
+def test_result_matches_sql(job, outcome, empty_dir):
+    module = importlib.import_module(f"{entry_points()[job].__module__}_sql")
+    expected = run_sql(outcome.data_dir, getattr(module, f"{job.upper()}_SQL"))
+    assert_same_table(outcome.table, expected)
+    assert expected.num_rows or outcome.data_dir == empty_dir
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("scenario", SCENARIOS)
-def test_result_matches_sql(request, outcomes, scenario, name):
-    expected = run_sql(request.getfixturevalue(SCENARIOS[scenario][0]), sql_for(name))
-    actual, plan = outcomes[name, scenario].result()
 
-    assert_same_table(actual, expected)
-    assert not UNSCALABLE_STEPS.search(plan)
-    assert actual.num_rows or scenario == "empty"
+@pytest.mark.parametrize("job", entry_points())
+def test_plan_has_no_cross_join_and_no_row_by_row_python(outcome):
+    assert not UNSCALABLE_STEPS.search(outcome.plan)

@@ -5,16 +5,18 @@ from __future__ import annotations
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.queries import streams, streams_sql
 from kerbside.schemas import INPUT_TABLES
+from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import stream_table
-from kerbside.streaming import cleaning
-from tests.comparison import assert_same_table, run_sql
+from kerbside.streaming import cleaning, sinks
+from tests.comparison import assert_rows, assert_same_table, run_sql
 from tests.datasets import awkward_tables, session_with, write_rows
 
 STREAMED = ("rides_raw", "ride_feed", "driver_feed")
@@ -76,15 +78,18 @@ def test_a_batch_that_dies_before_its_commit_is_applied_once(spark, tmp_path, mo
     def catch_up():
         return getattr(streams, job)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
-    def die(*_, **__):
-        raise RuntimeError("killed for the test")
+    class DiesAtCommit(TableStore):
+        def commit(self, **notes):
+            if self.root == str(tmp_path / "out"):
+                raise RuntimeError("killed for the test")
+            return super().commit(**notes)
 
     for number in (None, 0):
         deliver(tmp_path / "in", number)
     catch_up()
     deliver(tmp_path / "in", 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(TableStore, "commit", die)
+        patch.setattr(sinks, "TableStore", DiesAtCommit)
         catch_up()
     assert_same_table(catch_up(), expected(tmp_path / "in", job))
 
@@ -107,3 +112,24 @@ def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
     records = store.read(cleaning.DISTINCT_RECORDS)
     assert_same_table(records, expected(data_dir, "stream_dedup_rides"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_a_long_stream_leaves_few_folders_and_no_scratch_tables(spark, tmp_path):
+    rows = [(f"town {n}", None) for n in range(sinks.COMPACT_EVERY + 1)]
+    for number, row in enumerate(rows):
+        write_rows(tmp_path / "city_aliases.parquet" / f"{number}.parquet", "city_aliases", [row])
+    scratch_files = []
+
+    def append(store, batch):
+        stored = materialize(batch)
+        scratch_files.extend(Path(urlparse(each).path) for each in stored.inputFiles())
+        store.declare("spellings", like=stored)
+        store.append("spellings", stored)
+
+    stream = stream_table(spark, str(tmp_path), "city_aliases", files_per_batch=1)
+    sinks.stream_into_store(stream, str(tmp_path / "out"), "spellings", append).awaitTermination()
+
+    store = TableStore(spark, str(tmp_path / "out"))
+    assert len(store.locations("spellings")) == 2
+    assert_rows(store.read("spellings"), rows)
+    assert len(scratch_files) == len(rows) and not any(map(Path.exists, scratch_files))

@@ -85,13 +85,16 @@ def test_each_kind_of_broken_constraint_is_named(spark, store):
 def test_a_stopped_rebuild_leaves_the_earlier_star_whole(spark, store, monkeypatch):
     warehouse.build_star(store, *staging(spark, [staged_ride(1)]))
     later = staging(spark, [staged_ride(2, city="Austin")])
+    write = store.replace
 
-    def stop(*_):
-        raise Stopped
+    def write_all_but_cities(name, *arguments):
+        if name == star.DIM_CITY:
+            raise Stopped
+        return write(name, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(warehouse, "write_drivers", stop)
-        warehouse.build_star(TableStore(spark, store.root), *later)
+    monkeypatch.setattr(store, "replace", write_all_but_cities)
+    with pytest.raises(Stopped):
+        warehouse.build_star(store, *later)
     assert published_ride_ids(store) == [1]
     warehouse.validate(TableStore(spark, store.root))
 
@@ -100,16 +103,18 @@ def test_a_stopped_rebuild_leaves_the_earlier_star_whole(spark, store, monkeypat
 
 
 def test_a_load_stopped_before_each_commit_resumes_there(spark, csv_files, tmp_path, monkeypatch):
-    root, commit, attempts = str(tmp_path / "stopped"), TableStore.commit, []
+    root, attempts = str(tmp_path / "stopped"), []
 
-    def commit_at_second_attempt(self, **notes):
-        attempts.extend(notes)
-        if attempts.count(attempts[-1]) == 1:
-            raise Stopped
-        return commit(self, **notes)
+    class StopsAtEachFirstAttempt(TableStore):
+        def commit(self, **notes):
+            if self.root == root:
+                attempts.extend(notes)
+                if attempts.count(attempts[-1]) == 1:
+                    raise Stopped
+            return super().commit(**notes)
 
     with monkeypatch.context() as patch:
-        patch.setattr(TableStore, "commit", commit_at_second_attempt)
+        patch.setattr("kerbside.plans.end_to_end.TableStore", StopsAtEachFirstAttempt)
         for _ in range(3):
             with pytest.raises(Stopped):
                 load_files(spark, *csv_files, root)
