@@ -41,11 +41,15 @@ def double_mean(column: str) -> Column:
 def correlation(first: str, second: str) -> Column:
     """Pearson's correlation over the rows with both values; null if either is constant there.
 
-    The built-in `corr` raises an error for a constant column when ANSI mode is on.
+    The built-in `corr` raises an error for a constant column when ANSI mode is on, or returns
+    noise if merging partitions has left its variance a hair above 0.
     """
     a, b = quoted(first), quoted(second)
-    spreads = f"stddev_pop(nvl2({b}, {a}, NULL)) * stddev_pop(nvl2({a}, {b}, NULL))"
-    return F.expr(f"try_divide(covar_pop({a}, {b}), {spreads})")
+    x, y = f"nvl2({b}, {a}, NULL)", f"nvl2({a}, {b}, NULL)"
+    return F.expr(
+        f"""CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
+            THEN try_divide(covar_pop({a}, {b}), stddev_pop({x}) * stddev_pop({y})) END"""
+    )
 
 
 def _if_complete(value: str, aggregate: str) -> str:

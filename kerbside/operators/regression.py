@@ -132,11 +132,12 @@ def plane_fit(
         points,
         by,
         n="count(*)",
+        all_vary=" AND ".join(f"min(_{c}) < max(_{c})" for c in columns),
         **{f"mean_{c}": f"avg(_{c})" for c in columns},
         **{f"var_{c}": f"var_pop(_{c})" for c in columns},
         **{f"cov_{c}{d}": f"covar_pop(_{c}, _{d})" for c, d in ("ab", "ay", "by")},
     )
-    is_sound = f"""n >= {min_rows} AND least(var_a, var_b, var_y) > 0
+    is_sound = f"""n >= {min_rows} AND all_vary
         AND cov_ab * cov_ab <= {max_collinearity}D * var_a * var_b"""
     determinant = F.expr(f"if({is_sound}, var_a * var_b - cov_ab * cov_ab, NULL)")
     solved = moments.withColumn("determinant", determinant).selectExpr(

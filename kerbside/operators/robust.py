@@ -18,6 +18,9 @@ from kerbside.operators.columns import summarise
 from kerbside.operators.regression import finite_rows, solve_normal_equations
 from kerbside.sources.scratch import cached
 
+# Relative differences below this are rounding error.
+_ROUNDING = 1e-13
+
 
 class HuberFit(NamedTuple):
     """The number of rows, the intercept followed by one slope per feature, and the mean loss."""
@@ -64,11 +67,13 @@ def huber_fit(
         for _ in range(max_passes):
             curvature = here.inlier_curvature + caution * here.outlier_curvature
             step = solve_normal_equations(curvature, here.descent)
-            if np.all(np.abs(step) <= tolerance * (1 + np.abs(coefficients))):
+            move = np.max(np.abs(step) / (1 + np.abs(coefficients)))
+            gain = step @ here.descent / (1 + here.loss)
+            if max(move, gain) <= tolerance or move <= _ROUNDING:
                 return HuberFit(here.n, (coefficients + step).tolist(), here.loss)
             there = _evaluate(points, coefficients + step, threshold)
             # Next to the minimum, the loss changes by less than the error in summing it.
-            if caution == 1 or there.loss <= here.loss * (1 + 1e-13):
+            if caution == 1 or there.loss <= here.loss * (1 + _ROUNDING):
                 coefficients, here = coefficients + step, there
                 caution = max(caution / 10, 1e-9)
             else:

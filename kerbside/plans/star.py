@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside import schemas
 from kerbside.functions import dates, measures
 from kerbside.functions.columns import named
 from kerbside.functions.lookups import map_values, promo_type_of, region_of, state_of
@@ -26,6 +27,15 @@ DIM_CITY = "dim_city"
 DIM_PROMO = "dim_promo"
 DIM_DATE = "dim_date"
 
+# The columns that each table begins with. A merged feed adds some bookkeeping after them.
+DECLARED_COLUMNS = {
+    FACT: schemas.FACT_RIDES,
+    DIM_DRIVERS: STAGED_DRIVERS,
+    DIM_CITY: schemas.DIM_CITY,
+    DIM_PROMO: schemas.DIM_PROMO,
+    DIM_DATE: schemas.DIM_DATE,
+}
+
 # Each dimension's primary key, which the fact holds under the same name.
 DIMENSION_KEYS = {
     DIM_DRIVERS: "driver_id",

@@ -83,10 +83,7 @@ def publish_catalog_view(store: TableStore, database: str, name: str = VIEW_NAME
     Each version of the star gets external tables of its own, so replacing the view switches all
     five at once. The joins are plain ones, whose skew adaptive execution can split.
     """
-    tables = {each: f"{database}.{each}_v{store.version}" for each in (FACT, *DIMENSION_KEYS)}
-    for stored, external in tables.items():
-        store.register(stored, external)
-
+    tables = {each: store.register(each, database) for each in (FACT, *DIMENSION_KEYS)}
     sources = {column: f"{FACT}.{column}" for column in DIMENSION_KEYS.values()}
     for table, aliases in ((FACT, FACT_ALIASES), (DIM_DRIVERS, DRIVER_ALIASES)):
         sources.update({alias: f"{table}.{column} AS {alias}" for column, alias in aliases.items()})

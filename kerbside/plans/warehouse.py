@@ -125,7 +125,10 @@ def integrity_violations(store: TableStore) -> DataFrame:
 
 
 def validate(store: TableStore) -> None:
-    """Raise `ConstraintError` if the store's star tables break a constraint."""
+    """Raise `ConstraintError` if the store's star tables break a constraint or a declared type."""
+    for name, declared in star.DECLARED_COLUMNS.items():
+        if name in store and not declared.items() <= store.columns(name).items():
+            raise ConstraintError(f"{name}: declared {declared}, but found {store.columns(name)}")
     broken = summarise(
         integrity_violations(store), ["table_name", "rule"], n="count(*)", example="min(key_value)"
     ).collect()

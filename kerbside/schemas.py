@@ -1,4 +1,4 @@
-"""The declared columns of every input, as ordered mappings from name to Spark SQL type."""
+"""The declared columns of every table, as ordered mappings from name to Spark SQL type."""
 
 from __future__ import annotations
 
@@ -43,6 +43,40 @@ RAW_DRIVERS: Schema = {header.lower(): kind for header, kind in DRIVER_CSV.items
 STAGED_RIDES: Schema = {**_exact(RAW_RIDES), "date": "date"}
 STAGED_DRIVERS: Schema = _exact(RAW_DRIVERS)
 
+DIM_CITY: Schema = {"city": "string", "state": "string", "country": "string", "region": "string"}
+DIM_PROMO: Schema = {
+    "promo_code": "string",
+    "promo_type": "string",
+    "discount_percent": EXACT,
+    "discount_fixed_amount": EXACT,
+}
+DIM_DATE: Schema = {
+    "date": "date",
+    "day": "smallint",
+    "month": "smallint",
+    "month_name": "string",
+    "year": "int",
+    "quarter": "smallint",
+    "week_number": "smallint",
+    "weekday_name": "string",
+    "is_weekend": "boolean",
+}
+FACT_RIDES: Schema = {
+    "ride_id": "bigint",
+    "driver_id": "bigint",
+    "city": "string",
+    "promo_code": "string",
+    "date": "date",
+    "distance_km": EXACT,
+    "duration_min": EXACT,
+    "fare": EXACT,
+    "rating": EXACT,
+    "speed_kmh": "decimal(10,2)",
+    "revenue_per_min": "decimal(10,4)",
+    "long_ride": "boolean",
+    "discount_amount": "decimal(10,2)",
+}
+
 # What a feed adds to each record, and the order of a record's versions: the greatest is newest.
 ARRIVAL: Schema = {
     "arrival_id": "bigint",
@@ -65,12 +99,7 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "drivers_staged": STAGED_DRIVERS,
     "ride_feed": {**ARRIVAL, **STAGED_RIDES},
     "driver_feed": {**ARRIVAL, **STAGED_DRIVERS},
-    "promo_terms": {
-        "promo_code": "string",
-        "promo_type": "string",
-        "discount_percent": EXACT,
-        "discount_fixed_amount": EXACT,
-    },
+    "promo_terms": DIM_PROMO,
     "city_aliases": {"spelling": "string", "city": "string"},
 }
 

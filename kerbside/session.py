@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a streaming batch compiles more classes than the default of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

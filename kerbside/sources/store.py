@@ -10,6 +10,7 @@ halfway leaves nothing to see and can simply be run again. No file is overwritte
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -88,6 +89,10 @@ class TableStore:
         """The names of all tables."""
         return sorted(self._tables)
 
+    def columns(self, name: str) -> Schema:
+        """A table's columns and their types."""
+        return self._table(name).columns
+
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table's files, for tools that read them directly."""
         return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
@@ -100,9 +105,14 @@ class TableStore:
         """A table's rows; `with_partition` adds its partition column, for pruning."""
         return self._scan(name, self._table(name).folders, with_partition)
 
-    def register(self, name: str, catalog_name: str) -> None:
-        """Make this version of a Parquet table an external table in the session's catalog."""
+    def register(self, name: str, database: str) -> str:
+        """Make this version of a Parquet table an external table in the session's catalog.
+
+        Returns its name there, which is different for each set of files.
+        """
         table = self._table(name)
+        digest = hashlib.sha256(repr((self.root, table)).encode()).hexdigest()[:12]
+        catalog_name = f"{database}.{name}_{digest}"
         partition_by = ["write", *([table.partitioning.column] if table.partitioning else [])]
         columns = ddl({**dict(self.read(name, with_partition=True).dtypes), "write": "string"})
         location = files.qualify(self.spark, f"{self.root}/{name}").replace("'", r"\'")
@@ -115,6 +125,7 @@ class TableStore:
         if specs:
             partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
             self.spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {partitions}")
+        return catalog_name
 
     def replace(
         self,
@@ -151,26 +162,19 @@ class TableStore:
         Only partitions that lose a row are rewritten. They are found by scanning the table's
         keys, unless the caller knows the outgoing rows and passes them as `replaced`.
         """
-        table = self._table(name)
-        keys = rows.select(*key)
-        touched = table.folders
-        if table.partitioning and touched:
-            column, expression = table.partitioning
+        touched = self._table(name).folders
+        if self.partitioning(name) and touched:
             if replaced is None:
-                replaced = self.read(name).join(keys, list(key), "left_semi")
-            label = f"coalesce(string({expression}), '{_NULL_PARTITION}')"
-            partitions = replaced.selectExpr(label).distinct().collect()
-            endings = tuple(f"/{column}={value}" for (value,) in partitions)
-            touched = [folder for folder in touched if folder.endswith(endings)]
-        stored = self._scan(name, touched, with_partition=True)
-        survivors = stored.join(keys, list(key), "left_anti").select(*stored.columns)
-        self._rewrite(name, touched, rows.where(keep), survivors)
+                replaced = self.read(name).join(rows, list(key), "left_semi")
+            touched = self._folders_holding(name, replaced)
+        self._rewrite(name, touched, rows.where(keep), self._without(name, touched, rows, key))
 
     def delete(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Take out the stored rows that share a key with `rows`. If none do, write nothing."""
-        outgoing = self.read(name).join(rows.select(*key), list(key), "left_semi")
-        if not outgoing.isEmpty():
-            self.upsert(name, rows.select(*key), key, replaced=outgoing, keep="false")
+        touched = self._folders_holding(name, self.read(name).join(rows, list(key), "left_semi"))
+        if touched:
+            survivors = self._without(name, touched, rows, key)
+            self._rewrite(name, touched, self._scan(name, []), survivors)
 
     def compact(self, name: str, newest: int | None = None) -> None:
         """Merge the folders that appends have left in each partition of a table.
@@ -235,6 +239,23 @@ class TableStore:
             rows = self.spark.sql(f"SELECT {nulls} WHERE false")
         return rows.drop(*hidden) if hidden else rows
 
+    def _folders_holding(self, name: str, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that some of a table's rows lie in."""
+        table = self._table(name)
+        ending = "''"
+        if table.partitioning:
+            column, expression = table.partitioning
+            ending = f"'/{column}=' || coalesce(string({expression}), '{_NULL_PARTITION}')"
+        endings = tuple(row[0] for row in rows.selectExpr(ending).distinct().collect())
+        return [folder for folder in table.folders if folder.endswith(endings)]
+
+    def _without(
+        self, name: str, folders: Sequence[str], rows: DataFrame, key: Sequence[str]
+    ) -> DataFrame:
+        """What some of a table's folders hold, but for the keys of `rows`."""
+        stored = self._scan(name, folders, with_partition=True)
+        return stored.join(rows, list(key), "left_anti").select(*stored.columns)
+
     def _write(
         self, name: str, table: _Table, rows: DataFrame, carried: DataFrame | None = None
     ) -> None:

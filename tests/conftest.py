@@ -39,7 +39,6 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # The tests run thousands of tiny jobs, so their sessions share the generated code.
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             # Describing each plan in full, again after every stage, takes longer than running it.
             "spark.sql.ui.explainMode": "simple",

@@ -65,6 +65,13 @@ def test_a_star_with_a_broken_key_is_not_published(spark, store, rides, drivers,
     assert TableStore(spark, store.root).names() == []
 
 
+def test_a_star_with_inexact_fares_is_not_published(spark, store):
+    rides, _ = staging(spark, [staged_ride(1)])
+    store.replace(star.FACT, star.fact_rides(rides.withColumn("fare", rides.fare.cast("double"))))
+    with pytest.raises(ConstraintError, match="fact_rides: declared"):
+        warehouse.validate(store)
+
+
 def test_each_kind_of_broken_constraint_is_named(spark, store):
     rides, drivers = staging(
         spark, [staged_ride(1, driver_id=9), staged_ride(2, city=None)], [staged_driver(1, None)]
