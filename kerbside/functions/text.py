@@ -25,10 +25,10 @@ def trim_padding(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def cell_value(text: ColumnOrName) -> Column:
-    """The trimmed text, or null if that is empty or the missing-value marker."""
-    trimmed = trim_padding(text)
-    return F.when(~trimmed.isin("", MISSING_MARKER), trimmed)
+def unless_missing(cell: ColumnOrName) -> Column:
+    """A trimmed cell, or null if it is empty or the missing-value marker."""
+    cell = as_column(cell)
+    return F.when(~cell.isin("", MISSING_MARKER), cell)
 
 
 def split_cells(line: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named, quoted
 from kerbside.functions.dates import month_day_year
-from kerbside.functions.text import snake_case_name
+from kerbside.functions.text import snake_case_name, trim_padding, unless_missing
 
 
 def clean_names(frame: DataFrame) -> DataFrame:
@@ -43,6 +43,11 @@ def columns_of_type(frame: DataFrame, *kinds: type) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, kinds)]
 
 
+def tidy_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Trim text columns of spaces and tabs, and make empty text and `NA` null."""
+    return map_columns(map_columns(frame, columns, trim_padding), columns, unless_missing)
+
+
 def parse_date(frame: DataFrame, column: str, pattern: str | None = None) -> DataFrame:
     """Turn month/day/year text, or text in a Spark date pattern, into dates. Bad text is null."""
     parsed = F.try_to_date(column, pattern) if pattern else month_day_year(column)

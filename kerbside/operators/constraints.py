@@ -88,8 +88,8 @@ def key_coverage(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> Da
 
     Both sides are counted in one aggregation, so there is no join for a hot key to slow down.
     """
-    children = child.select(*keys).withColumn("is_child", F.lit(True))
-    parents = parent.select(*keys).withColumn("is_child", F.lit(False))
+    children = child.selectExpr(*map(quoted, keys), "true AS is_child")
+    parents = parent.selectExpr(*map(quoted, keys), "false AS is_child")
     return summarise(
         children.unionByName(parents),
         keys,

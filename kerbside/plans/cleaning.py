@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from kerbside.functions.numbers import finite
-from kerbside.functions.text import cell_value
 from kerbside.operators.columns import (
     clean_names,
     columns_of_type,
     fill_missing_category,
     map_columns,
     parse_date,
+    tidy_cells,
 )
 from kerbside.rules import NO_PROMO
 from kerbside.schemas import DRIVER_MEASURES, RIDE_MEASURES
@@ -50,7 +50,7 @@ def clean_drivers(drivers: DataFrame) -> DataFrame:
 
 def tidy_text(frame: DataFrame) -> DataFrame:
     """Treat text as the CSV reader would have: trim it, and make empty text and `NA` null."""
-    return map_columns(frame, columns_of_type(frame, StringType), cell_value)
+    return tidy_cells(frame, columns_of_type(frame, StringType))
 
 
 def export_rides(store: TableStore, delivery: Delivery) -> DataFrame:

@@ -32,12 +32,14 @@ RIDES = StagingTable("rides_staged", "rides_refused", STAGED_RIDES, "ride_id", (
 DRIVERS = StagingTable("drivers_staged", "drivers_refused", STAGED_DRIVERS, "driver_id")
 
 
-def load_staging(store: TableStore, path: str | list[str], table: StagingTable) -> DataFrame:
+def load_staging(
+    store: TableStore, path: str | list[str], table: StagingTable, line_breaks: bool = True
+) -> DataFrame:
     """Write the cleaned CSV at `path` to a staging table and its quarantine; return the former.
 
     A row is refused if its key or a required column is null, a value doesn't fit its type, or its
     key is repeated. All rows of a repeated key are refused, as nothing says which is right.
-    `reasons` lists every rule that a refused row breaks.
+    `reasons` lists every rule that a refused row breaks. For `line_breaks`, see `read_export`.
     """
     reasons = reason_list(
         **{f"null_{name}": F.isnull(name) for name in (table.key, *table.required)},
@@ -46,7 +48,7 @@ def load_staging(store: TableStore, path: str | list[str], table: StagingTable)
     )
     with scratch_scope(store.spark):
         # Parsing text is the costly part, so it is done once for the key check and both outputs.
-        rows = materialize(read_export(store.spark, path, table.schema))
+        rows = materialize(read_export(store.spark, path, table.schema, line_breaks))
         repeats = sized(repeated_keys(drop_null_keys(rows, [table.key]), [table.key]))
         flagged = join_for_reuse(rows, repeats, [table.key])
         screened = flagged.withColumn("reasons", reasons).drop("n_rows")

@@ -101,26 +101,26 @@ def integrity_violations(store: TableStore) -> DataFrame:
     primary key and the fact's foreign key to it are checked in the same aggregation.
     """
     found = {}
-    if FACT in store:
-        repeated = bad_keys(store.read(FACT), ["ride_id"])
+    fact = store.read(FACT) if FACT in store else None
+    if fact is not None:
+        repeated = bad_keys(fact, ["ride_id"])
         found[FACT] = repeated.selectExpr("'primary_key' AS rule", "string(ride_id) AS key_value")
     for name, key in DIMENSION_KEYS.items():
         if name not in store:
             continue
         dimension = store.read(name)
-        users = store.read(FACT) if FACT in store else dimension.limit(0)
+        users = dimension.limit(0) if fact is None else fact
         rule = f"""CASE WHEN n_parent > 1 OR (n_parent > 0 AND {key} IS NULL) THEN 'primary_key'
                         WHEN {key} IS NULL THEN 'required_in_fact'
                         WHEN n_parent = 0 THEN 'foreign_key' END"""
-        checked = key_coverage(users, dimension, [key]).select(
-            *named(rule=rule, key_value=f"string({key})")
+        checked = key_coverage(users, dimension, [key]).selectExpr(
+            f"{rule} AS rule", f"string({key}) AS key_value"
         )
         found[name] = checked.where("rule IS NOT NULL")
-    if DIM_DRIVERS in store:
-        nameless = store.read(DIM_DRIVERS).where("name IS NULL")
-        found[DIM_DRIVERS] = found[DIM_DRIVERS].unionByName(
-            nameless.selectExpr("'name_required' AS rule", "string(driver_id) AS key_value")
-        )
+        if name == DIM_DRIVERS:
+            nameless = dimension.where("name IS NULL")
+            unnamed = nameless.selectExpr("'name_required' AS rule", f"string({key}) AS key_value")
+            found[name] = found[name].unionByName(unnamed)
     return stack_labelled("table_name", found)
 
 

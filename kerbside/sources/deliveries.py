@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named, quoted
 from kerbside.functions.numbers import parse_integer, parse_number
-from kerbside.functions.text import cell_value, snake_case, split_cells, trim_padding
+from kerbside.functions.text import snake_case, split_cells, trim_padding, unless_missing
 from kerbside.operators.columns import summarise
 from kerbside.operators.joins import join_lookup, sized
 from kerbside.schemas import CSV_LINES, DRIVER_CSV, RIDE_CSV, Schema, ddl
@@ -67,11 +67,11 @@ class Delivery:
         Columns are named by the declared headers. A cell is null if it is empty, marked as
         missing, absent, or not of its type.
         """
-        parsed = {
-            header: _PARSERS[kind][0](quoted(header)) if kind in _PARSERS else quoted(header)
-            for header, kind in self.declared.items()
-        }
-        return self._cells().select(*named(**parsed))
+        values = {}
+        for header, kind in self.declared.items():
+            parse = _PARSERS[kind][0] if kind in _PARSERS else unless_missing
+            values[header] = parse(quoted(header))
+        return self._cells().select(*named(**values))
 
     def problems(self) -> DataFrame:
         """Each line with the wrong number of cells, and each cell that isn't of its type."""
@@ -83,7 +83,7 @@ class Delivery:
             if kind in _PARSERS:
                 parse, problem = _PARSERS[kind]
                 cell = quoted(header)
-                found = F.when(F.isnotnull(cell) & F.isnull(parse(cell)), problem)
+                found = F.when(F.isnotnull(unless_missing(cell)) & F.isnull(parse(cell)), problem)
                 checks.append(F.struct(*named(header=F.lit(header), problem=found, cell=cell)))
         checked = self._cells().select("file_id", "line_no", F.inline(F.array(*checks)))
         return checked.where("problem IS NOT NULL")
@@ -132,17 +132,16 @@ class Delivery:
         )
 
     def _cells(self) -> DataFrame:
-        """The text of each record's declared cells, and how many cells it and its header have."""
-        places = F.transform(self._wanted, lambda name: F.array_position("names", name))
+        """Each record's declared cells, trimmed, and how many cells it and its header have."""
+        places, cells = {}, {}
+        for index, header in enumerate(self.declared):
+            places[f"_place{index}"] = (F.array_position("names", header) - 1).cast("int")
+            cells[header] = trim_padding(F.get("_cells", f"_place{index}"))
         layouts = self._headers.where("readable").select(
-            "file_id", *named(_places=places, _n_headers="size(names)")
+            "file_id", *named(_n_headers="size(names)", **places)
         )
         records = self.lines.where("line_no > 1").where(trim_padding("line") != "")
         bound = join_lookup(records, layouts, ["file_id"], "inner", spread_by="line_no")
-        cells = {
-            header: cell_value(F.expr(f"get(_cells, int(_places[{index}]) - 1)"))
-            for index, header in enumerate(self.declared)
-        }
         return bound.withColumn("_cells", split_cells("line")).select(
             "file_id", "line_no", "_n_headers", *named(_n_cells="size(_cells)", **cells)
         )

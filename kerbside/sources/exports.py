@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
-from kerbside.functions.text import cell_value
-from kerbside.operators.columns import map_columns
+from kerbside.operators.columns import tidy_cells
 from kerbside.schemas import Schema, ddl
 from kerbside.sources.store import CSV_OPTIONS, TableStore
 
@@ -20,16 +19,22 @@ def export_clean_csv(frame: DataFrame, store: TableStore, name: str) -> DataFram
     return store.replace(name, frame, file_format="csv")
 
 
-def read_export(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str | list[str], schema: Schema, line_breaks: bool = True
+) -> DataFrame:
     """Cleaned CSV with the given types. A file with another header is an error.
 
     A cell that doesn't fit its type is null, and its text is kept in the map `unfit_cells`,
     which is null for a sound row. Decimals are rounded, halves away from zero.
+
+    Allowing `line_breaks` within cells makes each file one task. Turn it off for a large file
+    from another tool, so that it can be split.
     """
     as_text = ddl(dict.fromkeys(schema, "string"))
-    text = spark.read.load(path, "csv", as_text, enforceSchema=False, **CSV_OPTIONS)
+    options = {**CSV_OPTIONS, "enforceSchema": False, "multiLine": line_breaks}
+    text = spark.read.load(path, "csv", as_text, **options)
     typed = [name for name, kind in schema.items() if kind != "string"]
-    both = map_columns(text, schema.keys() - typed, cell_value).selectExpr(
+    both = tidy_cells(text, [name for name in schema if name not in typed]).selectExpr(
         "*", *(f"try_cast({name} AS {schema[name]}) AS _typed_{name}" for name in typed)
     )
     unfit = {name: f"if(_typed_{name} IS NULL, {name}, NULL)" for name in typed}

@@ -112,12 +112,13 @@ def test_a_rerun_replaces_the_export(spark, awkward_dir, small_sample_dir, tmp_p
     assert_same_table(again, ingest.clean_drivers_export(spark, small_sample_dir))
 
 
-def test_staging_quarantines_rows_with_every_reason(spark, store, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_staging_quarantines_rows_with_every_reason(spark, store, tmp_path, line_breaks):
     path = tmp_path / "drivers.csv"
     lines = ["1,Ana,30.0000005,NA,NA,NA,NA", "2,Bo,1.0E12,NA,NA,NA,NA", "2,Bo,1,NA,NA,NA,NA"]
     path.write_text("\n".join([",".join(STAGED_DRIVERS), *lines, "NA,Cy,1,NA,NA,NA,NA\n"]))
 
-    staged = staging.load_staging(store, str(path), staging.DRIVERS)
+    staged = staging.load_staging(store, str(path), staging.DRIVERS, line_breaks)
     assert_rows(staged.select("driver_id", "age"), [(1, Decimal("30.000001"))])
     assert_rows(
         store.read(staging.DRIVERS.quarantine).selectExpr("name", "unfit_cells.age", "reasons"),
