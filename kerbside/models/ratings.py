@@ -15,7 +15,8 @@ from kerbside.functions.columns import named
 from kerbside.functions.numbers import double_sql
 from kerbside.models.training import commonest_levels, is_held_out, save_model
 from kerbside.operators.columns import rename_columns
-from kerbside.operators.joins import fits_broadcast, join_lookup
+from kerbside.operators.joins import join_lookup
+from kerbside.planning import fits_broadcast
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore
 

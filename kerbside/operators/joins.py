@@ -7,13 +7,13 @@ partition when the other side of the join comes straight from an aggregation.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.columns import summarise
+from kerbside.planning import fits_broadcast, has_repeatable_order
 from kerbside.sources.scratch import materialize, pin
 
 # The share of rows looked at to find hot keys. It affects only the balance, never the result.
@@ -24,14 +24,6 @@ PIECE_SIZE = 0.25
 _SALT = "_salt"
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size for the frame is within the session's broadcast threshold."""
-    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def sized(frame: DataFrame) -> DataFrame:
     """A filtered or aggregated frame, in a form whose size can be told.
 
@@ -149,10 +141,9 @@ def _place_in(frame: DataFrame) -> Column:
     Otherwise a lost executor could drop or repeat rows. Files give their rows in a fixed order,
     so these can be counted off. A shuffle only fixes which partition a row is in.
     """
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    if re.search(r"\b(Exchange|ExistingRDD)\b", plan):
-        return F.spark_partition_id()
-    return F.xxhash64(F.monotonically_increasing_id())
+    if has_repeatable_order(frame):
+        return F.xxhash64(F.monotonically_increasing_id())
+    return F.spark_partition_id()
 
 
 def _salt(

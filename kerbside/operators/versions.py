@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.operators.columns import summarise
-from kerbside.operators.joins import fits_broadcast, join_on, sized
+from kerbside.operators.joins import join_on, sized
+from kerbside.planning import fits_broadcast
 from kerbside.sources.scratch import materialize
 
 

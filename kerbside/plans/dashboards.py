@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.aggregates import double_mean, exact_sum
-from kerbside.operators.columns import summarise
-from kerbside.plans.view import publish_view
+from kerbside.operators.columns import rename_columns, summarise
+from kerbside.plans.view import DRIVER_ALIASES, publish_view
 from kerbside.sources.store import TableStore
 
 
@@ -52,10 +52,19 @@ def ride_characteristics(view: DataFrame, where: Column | str | None = None) ->
     return view_metrics(view, ["is_weekend", "long_ride"], where)
 
 
-def driver_performance(view: DataFrame, where: Column | str | None = None) -> DataFrame:
-    """The driver dashboard: working days, revenue, and the rating earned beside that on record."""
-    driver = ["driver_id", "driver_name", "active_status", "driver_avg_rating"]
-    return view_metrics(view, driver, where, active_days="count(DISTINCT date)")
+def driver_performance(
+    view: DataFrame, drivers: DataFrame, where: Column | str | None = None
+) -> DataFrame:
+    """The driver dashboard: working days, revenue, and the rating earned beside that on record.
+
+    The totals are labelled from the driver dimension afterwards. Grouping by the view's own driver
+    columns would join every ride to its driver first.
+    """
+    metrics = view_metrics(view, ["driver_id"], where, active_days="count(DISTINCT date)")
+    labels = rename_columns(drivers, DRIVER_ALIASES).select(
+        "driver_id", "driver_name", "active_status", "driver_avg_rating"
+    )
+    return labels.join(metrics, "driver_id")
 
 
 def query_view(

@@ -59,7 +59,7 @@ def load_files(
     recipe = repr((delivery, sorted(rules.items()), sorted(geography.items()), partitioning))
     if store.notes.get("star_built_from") != recipe:
         staged = store.read(staging.RIDES.name), store.read(staging.DRIVERS.name)
-        build_star(store, *staged, rules, geography, partitioning, star_built_from=recipe)
+        build_star(store, *staged, rules, geography, partitioning, built_from=recipe)
 
     return publish_view(store)
 

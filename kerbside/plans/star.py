@@ -16,7 +16,8 @@ from kerbside.functions.columns import named
 from kerbside.functions.lookups import map_values, promo_type_of, region_of, state_of
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import distinct_rows, drop_null_keys
-from kerbside.operators.joins import fits_broadcast, join_for_reuse, join_lookup, join_on
+from kerbside.operators.joins import join_for_reuse, join_lookup, join_on
+from kerbside.planning import fits_broadcast
 from kerbside.rules import COUNTRY, GEOGRAPHY, LONG_RIDE_KM, PROMO_RULES, Geography, PromoRules
 from kerbside.schemas import EXACT, RIDE_MEASURES, STAGED_DRIVERS
 from kerbside.sources.scratch import materialize

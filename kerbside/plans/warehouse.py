@@ -21,7 +21,7 @@ from kerbside.plans import star
 from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
 from kerbside.session import run_together
-from kerbside.sources.scratch import pin
+from kerbside.sources.scratch import pin, scratch_scope
 from kerbside.sources.store import Partitioning, TableStore
 
 REJECTED_RIDES = "rejected_rides"
@@ -80,18 +80,22 @@ def build_star(
     rules: PromoRules = PROMO_RULES,
     geography: Geography = GEOGRAPHY,
     partitioning: Partitioning | None = None,
-    **notes: object,
+    built_from: str | None = None,
 ) -> TableStore:
-    """Build, check and publish the star and its quarantines, in place of any earlier ones."""
+    """Build, check and publish the star and its quarantines, in place of any earlier ones.
+
+    `built_from` is kept as the store's note `star_built_from`.
+    """
     dimensions = star.ride_dimensions(rides, rules, geography)
-    run_together(
-        store.spark,
-        lambda: write_rides(store, rides, drivers, rules, partitioning),
-        lambda: write_drivers(store, drivers),
-        *(partial(store.replace, name, rows) for name, rows in dimensions.items()),
-    )
+    with scratch_scope(store.spark):
+        run_together(
+            store.spark,
+            lambda: write_rides(store, rides, drivers, rules, partitioning),
+            lambda: write_drivers(store, drivers),
+            *(partial(store.replace, name, rows) for name, rows in dimensions.items()),
+        )
     validate(store)
-    return store.commit(**notes)
+    return store.commit(star_built_from=built_from)
 
 
 def integrity_violations(store: TableStore) -> DataFrame:

@@ -52,7 +52,8 @@ def driver_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The driver dashboard: each driver's rides, working days, revenue and ratings."""
-    return dashboards.driver_performance(_view(spark, data_dir, output_dir))
+    store = stored_star(spark, data_dir, output_dir)
+    return dashboards.driver_performance(publish_view(store), store.read(star.DIM_DRIVERS))
 
 
 def adhoc_view_queries(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import quoted
 from kerbside.functions.text import MISSING_MARKER
+from kerbside.planning import fits_broadcast
 from kerbside.schemas import Schema, ddl
 from kerbside.sources import files
 
@@ -135,7 +136,7 @@ class TableStore:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Create a table or replace all its rows, and return them as stored."""
-        self._write(name, _Table({}, file_format, partitioning, []), rows)
+        self._write(name, _Table({}, file_format, partitioning, []), _lay_out(rows, partitioning))
         return self.read(name)
 
     def declare(self, name: str, like: DataFrame, partitioning: Partitioning | None = None) -> None:
@@ -167,14 +168,13 @@ class TableStore:
             if replaced is None:
                 replaced = self.read(name).join(rows, list(key), "left_semi")
             touched = self._folders_holding(name, replaced)
-        self._rewrite(name, touched, rows.where(keep), self._without(name, touched, rows, key))
+        self._rewrite(name, touched, rows.where(keep), rows.select(*key))
 
     def delete(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Take out the stored rows that share a key with `rows`. If none do, write nothing."""
         touched = self._folders_holding(name, self.read(name).join(rows, list(key), "left_semi"))
         if touched:
-            survivors = self._without(name, touched, rows, key)
-            self._rewrite(name, touched, self._scan(name, []), survivors)
+            self._rewrite(name, touched, self._scan(name, []), rows.select(*key))
 
     def compact(self, name: str, newest: int | None = None) -> None:
         """Merge the folders that appends have left in each partition of a table.
@@ -249,47 +249,46 @@ class TableStore:
         endings = tuple(row[0] for row in rows.selectExpr(ending).distinct().collect())
         return [folder for folder in table.folders if folder.endswith(endings)]
 
-    def _without(
-        self, name: str, folders: Sequence[str], rows: DataFrame, key: Sequence[str]
-    ) -> DataFrame:
-        """What some of a table's folders hold, but for the keys of `rows`."""
-        stored = self._scan(name, folders, with_partition=True)
-        return stored.join(rows, list(key), "left_anti").select(*stored.columns)
-
-    def _write(
-        self, name: str, table: _Table, rows: DataFrame, carried: DataFrame | None = None
-    ) -> None:
-        """Make `name` the folders of `table` plus a new one that holds `rows` and `carried`.
-
-        Rows are rebalanced, which gives each partition a few large files and splits an outsized
-        one. Carried rows come from the table's own files, so they are laid out well already.
-        """
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> None:
+        """Make `name` the folders of `table` plus a new one with `rows`, which are laid out."""
         folder = f"write=w{uuid.uuid4().hex[:16]}"
         path = f"{self.root}/{name}/{folder}"
-        partition_by = []
-        if table.partitioning:
-            column, expression = table.partitioning
-            partition_by = [column]
-            rows = rows.withColumn(column, F.expr(expression)).hint("rebalance", column)
-        if carried is not None:
-            rows = carried.unionByName(rows, allowMissingColumns=True)
+        partition_by = [table.partitioning.column] if table.partitioning else []
         options = {**files.WRITE_OPTIONS, **_FORMAT_OPTIONS[table.file_format]}
         rows.write.save(path, table.file_format, partitionBy=partition_by, **options)
 
         written = [folder]
         if table.partitioning:
             entries = files.list_names(self.spark, path)
-            written = [f"{folder}/{each}" for each in entries if each.startswith(f"{column}=")]
+            written = [f"{folder}/{each}" for each in entries if "=" in each]
         self._tables[name] = table._replace(
             columns=dict(rows.drop(*partition_by).dtypes), folders=[*table.folders, *written]
         )
 
     def _rewrite(
-        self, name: str, folders: Sequence[str], rows: DataFrame, carried: DataFrame | None = None
+        self, name: str, folders: Sequence[str], rows: DataFrame, outgoing: DataFrame | None = None
     ) -> None:
-        """Swap some of a table's folders for a new one. Its columns keep their order."""
+        """Swap some of a table's folders for a new one with `rows`.
+
+        Given the keys of the `outgoing` rows, the folders' other rows are carried over.
+        """
         table = self._table(name)
-        outgoing = set(folders)
-        kept = table._replace(folders=[each for each in table.folders if each not in outgoing])
-        aligned = self._scan(name, []).unionByName(rows, allowMissingColumns=True)
-        self._write(name, kept, aligned, carried)
+        content = self._scan(name, [], with_partition=True)
+        if outgoing is not None:
+            stored = self._scan(name, folders, with_partition=True)
+            content = stored.join(outgoing, outgoing.columns, "left_anti").select(*stored.columns)
+            # Rows keep the layout of their files, unless the join has had to shuffle them.
+            if not fits_broadcast(outgoing):
+                content = _lay_out(content, table.partitioning)
+        content = content.unionByName(_lay_out(rows, table.partitioning), allowMissingColumns=True)
+        swapped = set(folders)
+        kept = [each for each in table.folders if each not in swapped]
+        self._write(name, table._replace(folders=kept), content)
+
+
+def _lay_out(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
+    """Rebalance rows, so that each partition gets a few large files and a huge one is split."""
+    if not partitioning:
+        return rows
+    column, expression = partitioning
+    return rows.withColumn(column, F.expr(expression)).hint("rebalance", column)

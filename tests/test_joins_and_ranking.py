@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.columns import summarise
 from kerbside.operators.joins import (
-    fits_broadcast,
     join_all_matches,
     join_lookup,
     join_on,
@@ -19,6 +18,7 @@ from kerbside.operators.joins import (
 from kerbside.operators.quantiles import quantile, rank_value_counts
 from kerbside.operators.ranking import top_k, with_position, with_running_totals
 from kerbside.operators.subtotals import subtotals
+from kerbside.planning import fits_broadcast
 from tests.comparison import assert_rows, assert_same_table, physical_plan
 from tests.datasets import LARGE_SCALE, session_with
 

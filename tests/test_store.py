@@ -10,7 +10,7 @@ import pytest
 from kerbside.sources import scratch
 from kerbside.sources.store import MissingTableError, Partitioning, TableStore
 from tests.comparison import assert_rows
-from tests.datasets import frame, session_with
+from tests.datasets import LARGE_SCALE, frame, session_with
 
 BY_TENS = Partitioning("tens", "int(amount DIV 10)")
 
@@ -70,6 +70,15 @@ def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(spark, store):
     assert_rows(store.read("a"), [(1, 25), (2, 12), (3, 21), (4, 111), (5, 31)])
 
 
+def test_an_upsert_that_shuffles_still_leaves_few_files(spark, tmp_path):
+    session = session_with(spark, {**LARGE_SCALE, "spark.sql.shuffle.partitions": "8"})
+    store = TableStore(session, str(tmp_path))
+    store.replace("a", session.range(1000).selectExpr("id AS key", "id % 20 AS amount"), BY_TENS)
+    store.upsert("a", rows(session, (1, 5), (15, 16)), ["key"])
+    assert store.read("a").count() == 1000
+    assert len(store.read("a").inputFiles()) <= 4
+
+
 def test_rows_without_a_partition_value_can_be_replaced(spark, store):
     store.replace("a", rows(spark, (1, None), (2, 12)), BY_TENS)
     store.upsert("a", rows(spark, (1, 25)), ["key"])
