@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +21,7 @@ from kerbside.operators.columns import (
     unpivot_columns,
 )
 from kerbside.operators.quantiles import quantile, rank_value_counts
+from kerbside.sources.scratch import pin
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PERCENTS = (0, 1, 25, 50, 75, 99, 100)
@@ -51,14 +51,15 @@ def table_overview(
     order = [F.asc_nulls_last(quoted(name)) for name in order_by or frame.columns]
     as_text = [f"coalesce(CAST({quoted(name)} AS string), 'NA')" for name in frame.columns]
     first_rows = frame.orderBy(*order).limit(n).selectExpr(*as_text).collect()
-    descriptions = [
-        F.named_struct(
-            *map(F.lit, ["variable", field.name, "position", index + 1]),
-            *map(F.lit, ["kind", _kind(field.dataType)]),
-            *map(F.lit, ["first_values", ", ".join(row[index] for row in first_rows)]),
+    descriptions = []
+    for index, field in enumerate(frame.schema):
+        fields = named(
+            variable=F.lit(field.name),
+            position=F.lit(index + 1),
+            kind=F.lit(_kind(field.dataType)),
+            first_values=F.lit(", ".join(row[index] for row in first_rows)),
         )
-        for index, field in enumerate(frame.schema)
-    ]
+        descriptions.append(F.struct(*fields))
     counted = summarise(frame, [], n_rows="count(*)")
     described = counted.select("n_rows", F.inline(F.array(*descriptions)))
     return described.select("variable", "position", "kind", "n_rows", "first_values")
@@ -140,21 +141,23 @@ def _cell_of(value: str, lowest: float | None, highest: float | None, n_cells: i
 def _counts_near_quartiles(values: DataFrame, n_cells: int) -> DataFrame:
     """Value counts in which each cell without a quartile is one row, at its lowest value.
 
-    The cells are collected to choose among them: there are at most `n_cells` for each column.
+    The windows run over at most `n_cells` rows, and at most six cells of a column are collected.
     """
-    cells = summarise(values, ["index", "cell"], value="min(value)", n="count(*)").toArrow()
-    cells = cells.sort_by([("index", "ascending"), ("cell", "ascending")])
-    index, cell, n = (cells[name].to_numpy() for name in ("index", "cell", "n"))
-    wanted = np.zeros(len(n), dtype=bool)
-    for column in np.unique(index):
-        (rows,) = np.nonzero(index == column)
-        positions = (n[rows].sum() - 1) * np.array(list(QUARTILES.values()))
-        neighbours = np.concatenate([np.floor(positions), np.ceil(positions)])
-        wanted[rows[np.searchsorted(n[rows].cumsum(), neighbours, side="right")]] = True
-
-    is_near = F.expr(f"index * {n_cells} + cell").isin((index * n_cells + cell)[wanted].tolist())
-    exact = summarise(values.where(is_near), ["index", "cell", "value"], n="count(*)")
-    return exact.unionByName(values.sparkSession.createDataFrame(cells.filter(pa.array(~wanted))))
+    column = Window.partitionBy("index")
+    holds_quartile = " OR ".join(
+        f"(through > floor((total - 1) * {p}) AND through - n <= ceil((total - 1) * {p}))"
+        for p in QUARTILES.values()
+    )
+    cells = pin(
+        summarise(values, ["index", "cell"], value="min(value)", n="count(*)")
+        .withColumn("through", F.sum("n").over(column.orderBy("cell")))
+        .withColumn("total", F.sum("n").over(column))
+        .selectExpr("index", "cell", "value", "n", f"{holds_quartile} AS wanted")
+    )
+    address = F.expr(f"index * {n_cells} + cell")
+    wanted = [row[0] for row in cells.where("wanted").select(address).collect()]
+    exact = summarise(values.where(address.isin(wanted)), ["index", "cell", "value"], n="count(*)")
+    return exact.unionByName(cells.where("NOT wanted").drop("wanted"))
 
 
 def column_summary(frame: DataFrame) -> DataFrame:

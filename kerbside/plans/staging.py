@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import drop_null_keys, stack_labelled, summarise
 from kerbside.operators.constraints import repeated_keys
-from kerbside.operators.joins import join_for_reuse, sized
+from kerbside.operators.joins import join_for_reuse
 from kerbside.schemas import STAGED_DRIVERS, STAGED_RIDES, Schema
 from kerbside.session import run_together
 from kerbside.sources.exports import read_export
@@ -49,7 +49,7 @@ def load_staging(
     with scratch_scope(store.spark):
         # Parsing text is the costly part, so it is done once for the key check and both outputs.
         rows = materialize(read_export(store.spark, path, table.schema, line_breaks))
-        repeats = sized(repeated_keys(drop_null_keys(rows, [table.key]), [table.key]))
+        repeats = materialize(repeated_keys(drop_null_keys(rows, [table.key]), [table.key]))
         flagged = join_for_reuse(rows, repeats, [table.key])
         screened = flagged.withColumn("reasons", reasons).drop("n_rows")
         staged, _ = run_together(

@@ -43,9 +43,9 @@ def rides_analytics(
 ) -> DataFrame:
     """Join a star whose constraints hold.
 
-    Every ride has exactly one driver, so a left join gives the same rows as an inner one. It is
-    used because Spark then drops it from queries without driver columns, and of the four joins it
-    is the one that comes to shuffle the fact.
+    The drivers outgrow a broadcast first, and joining them then shuffles the fact. Every ride has
+    exactly one driver, so a left join gives the same rows as an inner one; and Spark drops a left
+    join from queries that use no driver column.
 
     If the fact carries a partition column derived from its date, the join to the dates includes
     it. A filter on any calendar attribute then prunes the fact's partitions.

@@ -29,7 +29,7 @@ REJECTED_DRIVERS = "rejected_drivers"
 OVERSIZED_MEASURES = "oversized_measures"
 STAR_TABLES = (*DIMENSION_KEYS, REJECTED_DRIVERS, FACT, REJECTED_RIDES)
 
-# What tells a rejected ride. Its other columns are stored after these, so it can be readmitted.
+# What is shown of a rejected ride. Its other columns are stored too, so it can be readmitted.
 REJECTION_COLUMNS = ("ride_id", "driver_id", "city", "date", "fare", "promo_code", "reasons")
 
 # Costs the load a shuffle. In return, date filters skip months and merges rewrite only some.

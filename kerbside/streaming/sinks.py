@@ -1,8 +1,8 @@
 """Running a stream into stored tables, exactly once.
 
-Every job keeps its checkpoint in its output folder, so the two can't get out of step. A job
-works through what has arrived and stops, unless it is given an interval such as `"1 minute"` in
-`every`. Starting it again on the same folder carries on from where it ended.
+Every job keeps its checkpoint in its output folder. A job works through what has arrived and
+stops, unless it is given an interval such as `"1 minute"` in `every`. Starting it again on the
+same folder carries on from where it ended.
 """
 
 from __future__ import annotations
@@ -36,17 +36,22 @@ def stream_into_store(
     """Apply each micro-batch to the store in `output_dir`.
 
     The batch's number is committed together with its writes. Spark replays the last batch after
-    a crash, and that number tells whether it has been applied already.
+    a crash, and that number tells whether it has been applied already. A new checkpoint would
+    number its batches from 0 again, so it is refused.
     """
     last_applied = f"last_batch_of_{job}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, output_dir)
-        if batch_id > store.notes.get(last_applied, -1):
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_query_id, last_batch_id = store.notes.get(last_applied, (query_id, -1))
+        if query_id != last_query_id:
+            raise RuntimeError(f"{output_dir} has lost the checkpoint of {job}; use a new folder")
+        if batch_id > last_batch_id:
             with scratch_scope(store.spark):
                 apply_batch(store, batch)
             _compact_when_due(store, batch_id + 1)
-            store.commit(**{last_applied: batch_id})
+            store.commit(**{last_applied: (query_id, batch_id)})
         else:
             # A stateful query rebuilds its state only if the replayed batch is read.
             batch.write.format("noop").mode("append").save()

@@ -94,6 +94,12 @@ def test_a_batch_that_dies_before_its_commit_is_applied_once(spark, tmp_path, mo
     assert_same_table(catch_up(), expected(tmp_path / "in", job))
 
 
+def test_tables_from_another_checkpoint_are_refused(spark, awkward_dir, store):
+    store.commit(last_batch_of_feed_health=("an earlier query", 7))
+    with pytest.raises(StreamingQueryException, match="lost the checkpoint"):
+        streams.stream_feed_health(spark, awkward_dir, store.root)
+
+
 def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
     data_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
     for number in (None, *range(N_DELIVERIES)):
