@@ -110,10 +110,9 @@ def profile_numeric(frame: DataFrame, bins: int = 5) -> DataFrame:
     for index, column in enumerate(moments.to_pylist()):
         value = quoted(column["variable"])
         cell = _cell_of(value, column["p0"], column["p100"], n_cells)
-        entries.append(f"{index}, {cell}, {value}")
-    values = numbers.selectExpr(
-        f"stack({len(entries)}, {', '.join(entries)}) AS (index, cell, value)"
-    ).where("value IS NOT NULL")
+        entries.append(f"struct({cell} AS cell, {value} AS value)")
+    placed = numbers.selectExpr(f"posexplode(array({', '.join(entries)})) AS (index, entry)")
+    values = placed.select("index", "entry.*").where("value IS NOT NULL")
 
     counts = ", ".join(f"sum(if(cell DIV {_CELLS_PER_BIN} = {b}, n, 0))" for b in range(bins))
     shapes = summarise(
