@@ -63,7 +63,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows that hold about `SLICE_BYTES` of text each. No text is cut."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Ranges of rows that hold about `n_bytes` of text each. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (slice(start, end) for start, end in batch_bounds(sizes, SLICE_BYTES))
+    return (slice(start, end) for start, end in batch_bounds(sizes, n_bytes))

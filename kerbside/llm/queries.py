@@ -1,18 +1,37 @@
 """Ready-made entry points: each applies one operator to a folder of input tables, and reports.
 
-All take `(spark, data_dir)`. The reports hold counts and digests; for the texts, spans and files
-themselves, call the operators.
+The reports hold counts and digests; for the texts, spans and files themselves, call the operators.
+Tokenizers are looked for in `tokenizer_dir`, or else in the folder that `TOKENIZER_DIR` names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import decontamination, quality, substrings, warc
+from kerbside.llm import (
+    chat,
+    credentials,
+    decontamination,
+    line_runs,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    token_counts,
+    warc,
+)
+from kerbside.llm.expressions import with_fields
+from kerbside.llm.vocabulary import tokenizer_file
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.tables import table_path
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 2
+SEQUENCE_TOKENS = 1024
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `pages`, `benchmark` or `conversations`."""
@@ -67,3 +86,79 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    classes = near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
+
+
+def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens."""
+    return layout_of(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' packed pieces, with a checksum in place of their token ids."""
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, path, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def chat_audit(records: DataFrame) -> DataFrame:
+    """Format each `conv_id`'s chat `record`, and digest what reading the training text back gives."""
+    formatted = chat.with_formatted(chat.with_turns(records.select("conv_id", "record")))
+    turns = chat.parse_formatted("formatted").alias("turns")
+    read_back = with_fields(formatted, F.struct(turns, F.array_join(chat.loss_texts(), "").alias("loss")))
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(array_size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256)"
+        " AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "layout",
+    )
+
+
+def token_count_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's tokens, and how many of its code points fit within 2,048 of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    path = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
+    sized = docs.selectExpr("doc_id", "text", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
+    return token_counts.with_prefix_counts(sized, path).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        token_counts.longest_prefix_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
+def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has credentials, and how many of each strong kind."""
+    strong = [detector.kind for detector in credentials.DETECTORS if not detector.needs]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    return credentials.find_credentials(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that came earlier, and how many lines went."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_runs.remove_repeated_lines(docs)

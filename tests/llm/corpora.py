@@ -18,12 +18,19 @@ ODD_TEXTS = [
     "one",
     "a\x00b \x00",
     "tab\tvertical\x0bfeed\x0creturn\r\nend ",
-    "no break em line\x85next\x1cfile",
-    "🙂🙂 👩‍👩‍👧 İstanbul ΟΔΟΣ é",
+    "no\u00a0break\u2003em\u2028line\x85next\x1cfile",
+    "🙂🙂 👩\u200d👩\u200d👧 İstanbul ΟΔΟΣ e\u0301",
     "x" * 3000,
     "la " * 700,
 ]
 
+# What tokenizers treat specially: white space, contractions, marks that compose, special strings.
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x00\x85\xa0\u1680\u180e\u2000\u2028\u205f\u3000\u200b\u200d'!<|>7Eaé語🙂İΣà",
+    *"\u0301\u0323\u0338\u030c\u1112\u1161\u11ab\u0958\u212b\u0344\u3099かJ\u0b47\u0b3e",
+    *[" ", "  ", "'re", "'ll", "'S", "the", "ing", "international", "<|endoftext|>", "<|start"],
+]
+
 # Names that the operators give to their own columns.
 CLASHING_NAMES = """
     row _row found shard hits n_words kept rank next offset length count line lines position
@@ -37,6 +44,11 @@ def prose(rng: random.Random, n_words: int) -> str:
     return " ".join(rng.choice(["the", "of"]) if i % 6 == 2 else w for i, w in enumerate(words))
 
 
+def hostile_text(rng: random.Random, n_fragments: int) -> str:
+    """Random `FRAGMENTS`."""
+    return "".join(rng.choices(FRAGMENTS, k=n_fragments))
+
+
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
     """The text with some of its words replaced."""
     words = text.split(" ")

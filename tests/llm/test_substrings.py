@@ -78,7 +78,7 @@ def test_very_long_texts(spark):
 def test_a_cut_inside_a_character_leaves_valid_text(spark):
     docs = documents(spark, [(1, "abcé"), (2, "abcè!")])
     second = remove_repeated_substrings(docs, 4).where("doc_id = 2").first()
-    assert (bytes(second.kept), second.text) == (b"\xa8!", "�!")
+    assert (bytes(second.kept), second.text) == (b"\xa8!", "\ufffd!")
 
 
 def test_empty_tables_and_clashing_columns(spark):
