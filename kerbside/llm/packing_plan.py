@@ -87,8 +87,8 @@ def _configurations(
     The simplex method starts with bins of one size each, and keeps bringing in the configuration
     that is worth most at the current prices.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.linalg.inv(basis)
+    # The inverse is only ever updated: OpenBLAS's factorisation can hang once a process has forked.
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands make ties, on which the method can go round in circles. A nudge breaks them.
     amounts = inverse @ (demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes))))
     while True:
@@ -106,7 +106,7 @@ def _configurations(
         basis[:, leaving] = entering
 
     left = demands.copy()
-    for items, amount in zip(basis.T, np.linalg.solve(basis, demands)):
+    for items, amount in zip(basis.T, inverse @ demands):
         count = min(int(amount + 1e-6), int((left[items > 0] // items[items > 0]).min()))
         if count > 0:
             left -= count * items
