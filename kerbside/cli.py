@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.columns import clean_names
 from kerbside.operators.constraints import ConstraintError
-from kerbside.plans import dashboards, end_to_end, report, view, warehouse
+from kerbside.plans import dashboards, end_to_end, report, staging, view, warehouse
 from kerbside.queries.catalog import entry_points
 from kerbside.session import build_session
 from kerbside.sources.deliveries import read_drivers_csv, read_rides_csv
+from kerbside.sources.exports import export_to_path
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import MissingTableError, TableStore
 
@@ -25,20 +26,36 @@ def load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """clean, stage and load ride and driver CSV files into a star schema"""
     partitioning = warehouse.BY_MONTH if args.by_month else None
     loaded = end_to_end.load_files(
-        spark, args.rides, args.drivers, args.store, partitioning=partitioning
+        spark,
+        args.rides,
+        args.drivers,
+        args.store,
+        partitioning=partitioning,
+        line_breaks=args.line_breaks,
     )
     return end_to_end.load_summary(loaded)
 
 
 def explore_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """store the whole exploratory report on ride and driver CSV files"""
-    rides = materialize(clean_names(read_rides_csv(spark, args.rides)))
-    drivers = materialize(clean_names(read_drivers_csv(spark, args.drivers)))
+    rides = materialize(clean_names(read_rides_csv(spark, args.rides, args.line_breaks)))
+    drivers = materialize(clean_names(read_drivers_csv(spark, args.drivers, args.line_breaks)))
     store = TableStore(spark, args.store)
     report.write_report(store, rides, drivers, skip_nulls=args.skip_nulls)
     return report.report_headlines(store)
 
 
+def stage_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """load cleaned ride and driver CSV from any tool into the staging tables"""
+    store = TableStore(spark, args.store)
+    return staging.stage_files(store, args.rides, args.drivers, args.line_breaks)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """write a stored table as CSV at a path, in place of an earlier export there"""
+    export_to_path(TableStore(spark, args.store).read(args.table), args.path)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """run one of the listed jobs on a folder of input tables"""
     stored_in = {"output_dir": args.store} if args.store else {}
@@ -70,8 +87,9 @@ def tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """merge the small folders that feeds and streams leave in a store"""
+    """fold in the corrections and merge the small folders that feeds and streams leave"""
     store = TableStore(spark, args.store)
+    store.after_commit(view.refresh_views)
     for name in store.names():
         store.compact(name)
     store.commit()
@@ -88,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for positional in positionals:
             options.add_argument(positional)
+        if "rides" in positionals:
+            options.add_argument("--line-breaks", action="store_true", help="allow them in quotes")
         if shows:
             options.add_argument("--rows", type=int, default=20, help="how many rows to print")
             options.add_argument("--save", help="a new folder to write the whole result to instead")
@@ -99,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     add(explore_files, "rides", "drivers", "store").add_argument(
         "--skip-nulls", action="store_true", help="take means over the values that are there"
     )
+    add(stage_files, "rides", "drivers", "store")
+    add(export, "store", "table", "path", shows=False)
     add(run, "job", "data_dir").add_argument("--store", help="where the job keeps its tables")
     add(sql, "store", "query").add_argument(
         "--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
@@ -127,7 +149,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = args.command(build_session(), args)
-    except (ConstraintError, MissingTableError) as error:
+    except (ConstraintError, MissingTableError, FileExistsError) as error:
         print(f"kerbside: {error}", file=sys.stderr)
         return 1
     if result is not None and args.save:

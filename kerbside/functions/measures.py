@@ -41,8 +41,8 @@ def revenue_per_min(fare: ColumnOrName, duration: ColumnOrName) -> Column:
 
 
 def long_ride(distance: ColumnOrName, threshold: float = LONG_RIDE_KM) -> Column:
-    """Whether the distance is strictly above the threshold; null without a distance."""
-    return as_column(distance) > threshold
+    """Whether the distance is strictly above the threshold; null without a finite distance."""
+    return finite(distance) > threshold
 
 
 def discount_amount(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from kerbside.functions.text import snake_case_name, trim_padding, unless_missin
 
 
 def clean_names(frame: DataFrame) -> DataFrame:
-    """Rename all columns to snake_case. Names that clash get `_2`, `_3` and so on."""
-    names: list[str] = []
-    for name in map(snake_case_name, frame.columns):
-        candidates = (name if n == 1 else f"{name}_{n}" for n in count(1))
-        names.append(next(each for each in candidates if each not in names))
+    """Rename all columns to snake_case. Clashes get `_2`, `_3` and so on, until none is left."""
+    names = [snake_case_name(name) for name in frame.columns]
+    while len(set(names)) < len(names):
+        numbers = [names[: place + 1].count(name) for place, name in enumerate(names)]
+        names = [name if n == 1 else f"{name}_{n}" for name, n in zip(names, numbers)]
     return frame.toDF(*names)
 
 

@@ -34,9 +34,19 @@ def has_duplicate_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarise(repeated_keys(frame, keys), [], has_duplicates="count(*) > 0")
 
 
-def unmatched_count(joined: DataFrame, probe: str = "name") -> DataFrame:
-    """One row whose `n_unmatched` counts the rows that a left join left without `probe`."""
-    return summarise(joined, [], n_unmatched=f"count_if({any_null([probe])})")
+def unmatched_count(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], probe: str = "name"
+) -> DataFrame:
+    """One row whose `n_unmatched` counts the rows that a left join would leave without `probe`.
+
+    Null keys match each other. It is worked out from counts per key, so the join is never run.
+    """
+    columns = [quoted(name) for name in keys]
+    left = rows.selectExpr(*columns, "true AS is_row", "false AS is_blank")
+    right = matches.selectExpr(*columns, "false", any_null([probe]))
+    each = "if(bool_and(is_row), 1, count_if(is_blank))"
+    per_key = summarise(left.union(right), columns, n=f"count_if(is_row) * {each}")
+    return summarise(per_key, [], n_unmatched="coalesce(sum(n), 0)")
 
 
 def bad_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

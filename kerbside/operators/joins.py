@@ -1,25 +1,32 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only if it fits the session's `spark.sql.autoBroadcastJoinThreshold`. Beyond
-that, hot keys are salted. Adaptive execution alone isn't enough: it doesn't split a skewed
+A side is broadcast only if its rows fit the session's `spark.sql.autoBroadcastJoinThreshold`.
+Beyond that, hot keys are salted. Adaptive execution alone isn't enough: it doesn't split a skewed
 partition when the other side of the join comes straight from an aggregation.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
-from kerbside.operators.columns import summarise
-from kerbside.planning import fits_broadcast, has_repeatable_order
+from kerbside.functions.columns import quoted
+from kerbside.operators.columns import columns_of_type, summarise
+from kerbside.planning import fits_broadcast, has_repeatable_order, looks_small
 from kerbside.sources.scratch import materialize, pin
 
 # The share of rows looked at to find hot keys. It affects only the balance, never the result.
 HOT_KEY_PROBE = 0.02
 # A key is cut into pieces of about this share of an average shuffle partition.
 PIECE_SIZE = 0.25
+# Stored hot keys serve clusters of any size, so they share out this many pieces among them.
+STORED_PIECES = 10_000
+# The most 64-bit words in a Bloom filter. A fuller filter only lets more rows into a shuffle.
+BLOOM_WORDS = 2**21
 
 _SALT = "_salt"
 
@@ -30,7 +37,7 @@ def sized(frame: DataFrame) -> DataFrame:
     The planner takes such a frame to be about as large as its input. If that is too large to
     broadcast, the frame is stored so that its real size decides.
     """
-    return frame if fits_broadcast(frame) else materialize(frame)
+    return frame if looks_small(frame) else materialize(frame)
 
 
 def join_on(
@@ -56,6 +63,7 @@ def join_lookup(
     null_safe: bool = False,
     spread_by: str | None = None,
     keys_from: DataFrame | None = None,
+    hot: DataFrame | None = None,
     unique: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup with few rows per key.
@@ -68,30 +76,53 @@ def join_lookup(
             their place in the input, which also splits exact copies but stops later filters
             from reaching the scan.
         keys_from: a frame that has the keys of `rows` and is cheaper to scan for hot ones.
+        hot: the `known_hot_keys` of the first key column, which saves that scan.
         unique: declares that the lookup has one row per key, so that Spark can leave a left join
             out of queries that use none of the lookup's columns.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
     keys = list(on)
-    small = fits_broadcast(lookup)
-    if not small:
-        hot = _hot_keys(rows if keys_from is None else keys_from, keys)
+    hint = _hint_for(lookup)
+    if hint != "broadcast":
+        scanned = rows if keys_from is None else keys_from
+        hashed, hot = (on, _hot_keys(scanned, on)) if hot is None else (on[:1], hot)
         scatter = F.xxhash64(spread_by) if spread_by else _place_in(rows)
-        rows, lookup = _salt(rows, lookup, on, hot, _SALT, scatter)
+        rows, lookup = _salt(rows, lookup, hashed, hot, _SALT, scatter)
         keys.append(_SALT)
     if unique:
         lookup = lookup.dropDuplicates(keys)
-    return join_on(rows, F.broadcast(lookup) if small else lookup, keys, how, null_safe).drop(_SALT)
+    return join_on(rows, lookup.hint(hint) if hint else lookup, keys, how, null_safe).drop(_SALT)
 
 
-def join_for_reuse(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left `join_lookup` whose result is read several times.
+def join_exceptions(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """A left `join_lookup` in which few rows have a match. Both sides should be cheap to scan.
 
-    Looking up a broadcast again costs next to nothing. A shuffle is done once and stored.
+    If the lookup is too large to broadcast, a Bloom filter of its keys goes in its place. Only the
+    rows that pass the filter are shuffled; the others stay where they are read.
     """
-    joined = join_lookup(rows, lookup, on)
-    return joined if fits_broadcast(lookup) else materialize(joined)
+    if fits_broadcast(lookup):
+        return join_lookup(rows, lookup, on, null_safe=null_safe)
+    suspects, others = split_by_keys(rows, lookup, on)
+    joined = join_lookup(suspects, lookup, on, null_safe=null_safe)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the `wanted`, by a Bloom filter, and all the others."""
+    _check_types(rows, wanted, on)
+    n_words = min(wanted.count() // 4 + 1, BLOOM_WORDS)
+    digest = f"xxhash64({', '.join(map(quoted, on))})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
+    probe = {"_word": F.expr(f"pmod({digest}, {n_words})"), "_bits": F.expr(bits)}
+    words = materialize(summarise(wanted.withColumns(probe), ["_word"], _set="bit_or(_bits)"))
+    tested = rows.withColumns(probe).join(F.broadcast(words), "_word", "left")
+    passes, own = F.expr("(_set & _bits) <=> _bits"), [quoted(name) for name in rows.columns]
+    return tested.where(passes).select(own), tested.where(~passes).select(own)
 
 
 def join_all_matches(
@@ -101,7 +132,8 @@ def join_all_matches(
 
     `unique_rows` declares that no key repeats in `rows`, which saves scanning them for hot ones.
     """
-    if fits_broadcast(matches):
+    hint = _hint_for(matches)
+    if hint == "broadcast":
         return join_on(rows, F.broadcast(matches), on, "left", null_safe=True)
     hot, scatter = _hot_keys(matches, on), _place_in(matches)
     matches = matches.withColumns({"_place": scatter, "_matched": F.lit(True)})
@@ -110,6 +142,7 @@ def join_all_matches(
         rows, matches = _salt(rows, matches, on, _hot_keys(rows, on), _SALT, _place_in(rows))
         salts.append(_SALT)
     matches, rows = _salt(matches, rows, on, hot, "_match_salt", F.col("_place"), mark="_copied")
+    matches = matches.hint(hint) if hint else matches
     joined = join_on(rows, matches, [*on, *salts], "left", null_safe=True)
     # A copied row has matches, but perhaps not in every piece.
     return joined.where("_matched OR NOT _copied").drop(*salts, "_place", "_matched", "_copied")
@@ -121,6 +154,38 @@ def with_group_totals(frame: DataFrame, by: Sequence[str], /, **totals: Column |
     return join_lookup(rows, sized(summarise(rows, by, **totals)), by, null_safe=True)
 
 
+def count_hot_keys(
+    rows: DataFrame, columns: Sequence[str], earlier: DataFrame | None = None
+) -> DataFrame:
+    """Each column's hot keys, to be stored for later joins; `earlier` has those of other rows.
+
+    The cold keys of a column are counted as one, so it has `STORED_PIECES` + 1 rows at most.
+    """
+    group = ["key_column", "_key_hash"]
+    pairs = ", ".join(f"'{name}', xxhash64({quoted(name)})" for name in columns)
+    probed = rows.select(*columns).sample(HOT_KEY_PROBE, seed=0)
+    found = probed.selectExpr(f"stack({len(columns)}, {pairs}) AS ({', '.join(group)})", "1L AS n")
+    if earlier is not None:
+        found = found.unionByName(earlier.drop("_pieces"))
+    counts = summarise(found, group, n="sum(n)")
+    share = F.col("n") * len(columns) / counts.agg(F.sum("n")).scalar()
+    shared_out = counts.withColumn("_pieces", F.floor(share * STORED_PIECES))
+    lumped = shared_out.withColumn("_key_hash", F.expr("if(_pieces > 0, _key_hash, NULL)"))
+    return summarise(lumped, group, n="sum(n)", _pieces="max(_pieces)")
+
+
+def known_hot_keys(counted: DataFrame, column: str) -> DataFrame:
+    """One column's part of `count_hot_keys`, as `join_lookup` takes it."""
+    return counted.where(F.col("key_column") == column).select("_key_hash", "_pieces")
+
+
+def _hint_for(side: DataFrame) -> str | None:
+    """How to join a side. Left alone, Spark would broadcast one that only looks small."""
+    if not looks_small(side):
+        return None
+    return "broadcast" if fits_broadcast(side) else "merge"
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash of each key that should be cut into several pieces, and into how many.
 
@@ -139,11 +204,12 @@ def _place_in(frame: DataFrame) -> Column:
     """A number that varies among the frame's rows, and is the same if a task is run again.
 
     Otherwise a lost executor could drop or repeat rows. Files give their rows in a fixed order,
-    so these can be counted off. A shuffle only fixes which partition a row is in.
+    so these can be counted off. After a shuffle, only a row's partition and exact values are fixed.
     """
     if has_repeatable_order(frame):
         return F.xxhash64(F.monotonically_increasing_id())
-    return F.spark_partition_id()
+    exact = columns_of_type(frame, IntegralType, DecimalType, DateType)
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, exact))
 
 
 def _salt(
@@ -172,3 +238,9 @@ def _salt(
     if mark:
         copied = copied.withColumn(mark, pieces > 1)
     return scattered.drop("_key_hash", "_pieces"), copied.drop("_key_hash", "_pieces")
+
+
+def _check_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal keys of different types have different hashes."""
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"join keys {list(keys)} must have the same types on both sides")

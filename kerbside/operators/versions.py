@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from kerbside.functions.columns import named
 from kerbside.operators.columns import summarise
 from kerbside.operators.joins import join_on, sized
-from kerbside.planning import fits_broadcast
+from kerbside.planning import looks_small
 from kerbside.sources.scratch import materialize
 
+# A scan is told this many ranges of ids at most, found among this many cells of equal width.
+_ID_RANGES, _ID_CELLS = 32, 4096
+
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns. Nulls there are oldest.
@@ -28,16 +32,30 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
 def matching(known: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key is among the far fewer arrivals.
 
-    Ids tend to grow with time, so the arrivals' range of ids lets the scan skip most old files.
+    Ids tend to grow with time, so the ranges that the arrivals' ids lie in let the scan skip most
+    files. The first key column must be an integer.
     """
     arrived = arrivals.select(*key).distinct()
-    if not fits_broadcast(known):
+    if not looks_small(known):
         arrived = materialize(arrived)
-        lowest, highest = arrived.select(F.min(key[0]), F.max(key[0])).first()
-        known = known.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
+        ranges = [f"{key[0]} BETWEEN {low} AND {high}" for low, high in _id_ranges(arrived, key[0])]
+        known = known.where(" OR ".join(ranges) or "false")
     return join_on(known, arrived, key, "left_semi")
 
 
+def _id_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """Ranges that cover a column's values but not the widest gaps, so one old id costs little."""
+    ids = rows.selectExpr(f"{column} AS id").where("id IS NOT NULL")
+    lowest, highest = ids.select(F.min("id"), F.max("id")).first()
+    if lowest is None:
+        return []
+    cell = F.expr(f"id DIV {(highest - lowest) // _ID_CELLS + 1}")
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min("id"), F.max("id")).collect())
+    widest_first = sorted(range(1, len(cells)), key=lambda i: cells[i - 1][1] - cells[i][0])
+    cuts = [0, *sorted(widest_first[: _ID_RANGES - 1]), len(cells)]
+    return [(cells[start][0], cells[end - 1][1]) for start, end in pairwise(cuts)]
+
+
 def supersede(
     known: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -1,24 +1,73 @@
-"""Two questions about a DataFrame that only Spark's planner can answer. Neither runs a job."""
+"""What operators need to know about a DataFrame before they choose a plan for it."""
 
 from __future__ import annotations
 
 import re
+from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
+from kerbside.functions.columns import quoted
 
-def fits_broadcast(frame: DataFrame) -> bool:
+# The steps that yield their rows in the same order whenever their input does.
+_ORDER_KEEPING = {
+    "FileSourceScanExec",
+    "LocalTableScanExec",
+    "RangeExec",
+    "ProjectExec",
+    "FilterExec",
+    "GenerateExec",
+    "UnionExec",
+    "CoalesceExec",
+}
+
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size for a frame, which goes by its compressed files. It runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def looks_small(frame: DataFrame) -> bool:
     """Whether the planner's size for the frame is within the session's broadcast threshold."""
-    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(frame) <= _threshold(frame)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's rows, as they lie in memory, are within the broadcast threshold.
+
+    Millions of copies of one row make a tiny file, so a frame that looks small is measured, once.
+    """
+    if not looks_small(frame):
+        return False
+    if frame not in _measured:
+        widths = [f"{8 + 8 * len(frame.columns)}L"]
+        for name, kind in frame.dtypes:
+            if kind.startswith(("string", "binary", "array", "map", "struct")):
+                widths.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
+        _measured[frame] = frame.selectExpr(f"sum({' + '.join(widths)})").collect()[0][0] or 0
+    return _measured[frame] <= _threshold(frame)
 
 
 def has_repeatable_order(frame: DataFrame) -> bool:
     """Whether a task that is run again yields its rows in the same order.
 
-    That holds for rows read from files, but not after a shuffle, and an RDD may hide one.
+    That holds for rows read from files, but not after a shuffle. An unknown step counts as one.
     """
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return not re.search(r"\b(Exchange|ExistingRDD)\b", plan)
+    return _keeps_order(frame._jdf.queryExecution().sparkPlan())
+
+
+def _keeps_order(step: Any) -> bool:
+    kind = step.getClass().getSimpleName()
+    if kind == "BroadcastHashJoinExec":
+        return _keeps_order(step.streamedPlan())
+    inputs = map(step.children().apply, range(step.children().size()))
+    return kind in _ORDER_KEEPING and all(map(_keeps_order, inputs))
+
+
+def _threshold(frame: DataFrame) -> int:
+    setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -1,4 +1,4 @@
-"""Second looks at staged rides: outliers, city spellings and the discount estimates."""
+"""Second looks at staged rides: outliers, city spellings, discount estimates and drift."""
 
 from __future__ import annotations
 
@@ -12,9 +12,12 @@ from kerbside.functions.aggregates import exact_sum
 from kerbside.functions.columns import named
 from kerbside.functions.lookups import region_of
 from kerbside.operators.columns import summarise, unpivot_columns
-from kerbside.operators.joins import join_lookup, sized
+from kerbside.operators.drift import distribution_drift
+from kerbside.operators.joins import join_lookup, join_on, sized
 from kerbside.operators.quantiles import quantile, rank_value_counts
+from kerbside.operators.versions import matching, newest
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
+from kerbside.schemas import RIDE_MEASURES, VERSION_ORDER
 
 OUTLIER_VARIABLES = ("distance_km", "duration_min", "fare")
 
@@ -116,3 +119,15 @@ def reconcile_measures(rides: DataFrame, rules: PromoRules = PROMO_RULES) -> Dat
         n_discount_differs="count_if(unrounded != rounded)",
         n_long_ride_differs=F.count_if(~flags_agree),
     )
+
+
+def delivery_drift(staged: DataFrame, feed: DataFrame) -> DataFrame:
+    """How each city's measures differ between the staged rides and those that the feed would add.
+
+    A new ride counts once, by its newest version. Corrections of staged rides are left out.
+    """
+    columns = ["ride_id", "city", *RIDE_MEASURES, *VERSION_ORDER]
+    arrivals = feed.where("ride_id IS NOT NULL").select(columns)
+    known = matching(staged.select("ride_id"), arrivals, ["ride_id"])
+    new = join_on(newest(arrivals, ["ride_id"], VERSION_ORDER), known, ["ride_id"], "left_anti")
+    return distribution_drift(staged, new, ["city"], RIDE_MEASURES)

@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from kerbside.functions.dates import month_day_year
 from kerbside.functions.numbers import finite
 from kerbside.operators.columns import (
     clean_names,
@@ -43,6 +45,12 @@ def clean_rides(rides: DataFrame) -> DataFrame:
     return map_columns(recode_rides(rides), RIDE_MEASURES, finite)
 
 
+def rides_for_hand_over(rides: DataFrame) -> DataFrame:
+    """Raw rides with finite measures and ISO dates. Other date text stays, for staging to judge."""
+    dated = rides.withColumn("date", F.coalesce(month_day_year("date").cast("string"), "date"))
+    return map_columns(dated, RIDE_MEASURES, finite)
+
+
 def clean_drivers(drivers: DataFrame) -> DataFrame:
     """Make NaN and infinite measures null. Text is left as it is."""
     return map_columns(drivers, DRIVER_MEASURES, finite)

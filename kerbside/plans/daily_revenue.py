@@ -23,6 +23,9 @@ from kerbside.sources.store import Partitioning, TableStore
 
 DAILY_REVENUE = "daily_revenue"
 LEDGER = "daily_revenue_ledger"
+# The same without staging. It has tables of its own, as a correction takes back something else.
+FEED_REVENUE = "feed_daily_revenue"
+FEED_LEDGER = "feed_daily_revenue_ledger"
 
 _GROUP = ["date", "city"]
 _MEASURES = ["fare", "discount"]
@@ -38,11 +41,9 @@ def write_daily_revenue(
         store.replace(LEDGER, store.read(LEDGER).limit(0))
 
 
-def declare_daily_revenue(store: TableStore, feed: DataFrame) -> None:
-    """Start with no rides, unless the store has the table already."""
-    nothing = _countable(feed, PROMO_RULES)
-    store.declare(LEDGER, like=nothing)
-    store.declare(DAILY_REVENUE, like=tally(nothing, _GROUP, _MEASURES), partitioning=_BY_YEAR)
+def declare_feed_revenue(store: TableStore, feed: DataFrame) -> None:
+    """Start `FEED_REVENUE` with no rides, unless the store has it already."""
+    store.declare(FEED_REVENUE, tally(_countable(feed, PROMO_RULES), _GROUP, _MEASURES), _BY_YEAR)
 
 
 def apply_ride_feed(
@@ -53,24 +54,28 @@ def apply_ride_feed(
 ) -> DataFrame:
     """Bring the table up to date, and return the days and cities whose rides or fares changed.
 
-    `staged` must be the rides that the table was written from, if any. They are only searched
-    for the ids in the feed. A day and city that is left without rides is dropped.
+    Given the `staged` rides that it was written from, the table is `DAILY_REVENUE`; they are only
+    searched for the ids in the feed. Without them it is `FEED_REVENUE`. A day and city that is left
+    without rides is dropped.
     """
-    declare_daily_revenue(store, feed)
-    counted = store.read(LEDGER)
-    if staged is not None:
+    table, ledger = (FEED_REVENUE, FEED_LEDGER) if staged is None else (DAILY_REVENUE, LEDGER)
+    arrivals = _countable(feed, rules)
+    store.declare(ledger, like=arrivals)
+    counted = store.read(ledger)
+    if staged is None:
+        declare_feed_revenue(store, feed)
+    else:
         counted = stack([counted, _countable(staged, rules)])
-    changes = supersede(counted, _countable(feed, rules), ["ride_id"], VERSION_ORDER)
+    changes = supersede(counted, arrivals, ["ride_id"], VERSION_ORDER)
 
     def update_totals() -> DataFrame:
         deltas = tally_changes(changes, _GROUP, _MEASURES)
-        totals = materialize(add_tallies(store.read(DAILY_REVENUE), deltas, _GROUP, _MEASURES))
-        replaced = totals.where("previous IS NOT NULL")
-        store.upsert(DAILY_REVENUE, totals.drop("previous"), _GROUP, replaced, keep="n_rows > 0")
+        totals = materialize(add_tallies(store.read(table), deltas, _GROUP, _MEASURES))
+        store.upsert(table, totals.drop("previous"), _GROUP, keep="n_rows > 0")
         return totals
 
     totals, _ = run_together(
-        store.spark, update_totals, lambda: store.append(LEDGER, changes.drop("previous"))
+        store.spark, update_totals, lambda: store.append(ledger, changes.drop("previous"))
     )
     movements = named(
         n_rides_before="coalesce(previous.n_rows, 0)",
@@ -83,9 +88,9 @@ def apply_ride_feed(
     )
 
 
-def daily_totals(store: TableStore) -> DataFrame:
-    """The stored table without its bookkeeping columns. A total is null without values."""
-    return store.read(DAILY_REVENUE).selectExpr(
+def daily_totals(store: TableStore, table: str = DAILY_REVENUE) -> DataFrame:
+    """A stored table without its bookkeeping columns. A total is null without values."""
+    return store.read(table).selectExpr(
         *_GROUP, "n_rows AS n_rides", "total_fare", "total_discount"
     )
 

@@ -67,6 +67,19 @@ def driver_performance(
     return labels.join(metrics, "driver_id")
 
 
+def activity_by_city_and_status(view: DataFrame) -> DataFrame:
+    """Rides, drivers, the latest day and totals by city and driver status, to watch feeds land."""
+    return summarise(
+        view,
+        ["ride_city", "active_status"],
+        n_rides="count(*)",
+        n_drivers="count(DISTINCT driver_id)",
+        last_date="max(date)",
+        total_fare=exact_sum("fare"),
+        total_discount=exact_sum("discount_amount", scale=2),
+    )
+
+
 def query_view(
     store: TableStore, sql: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -152,6 +152,32 @@ def driver_segment_summary(rides: DataFrame, drivers: DataFrame, band_years: int
     )
 
 
+def driver_retention(rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Drivers by the month of their first ride: how many work in each later month, and their fares.
+
+    The windows hold one row per month of a driver or cohort.
+    """
+    work = _work_per_driver(rides.withColumn("month", F.trunc("date", "month")), drivers, ["month"])
+    started = work.withColumn("cohort_month", F.min("month").over(Window.partitionBy("driver_id")))
+    months = summarise(
+        started.withColumn("months_since", F.months_between("month", "cohort_month").cast("int")),
+        ["cohort_month", "months_since"],
+        n_working="count(*)",
+        n_rides="sum(n_rides)",
+        total_fare="sum(total_fare)",
+    )
+    size = F.max("n_working").over(Window.partitionBy("cohort_month"))
+    return months.withColumn("cohort_size", size).selectExpr(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "n_working",
+        "n_working / cohort_size AS retention",
+        "n_rides",
+        "total_fare",
+    )
+
+
 def _work_per_driver(
     rides: DataFrame, drivers: DataFrame, by: Sequence[str], **extra: Column | str
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
 from kerbside.schemas import DRIVER_CSV, RIDE_CSV
 from kerbside.session import run_together
 from kerbside.sources import files
-from kerbside.sources.deliveries import Delivery, read_lines
+from kerbside.sources.deliveries import open_delivery
 from kerbside.sources.store import Partitioning, TableStore
 
 
@@ -26,21 +26,23 @@ def load_files(
     rules: PromoRules = PROMO_RULES,
     geography: Geography = GEOGRAPHY,
     partitioning: Partitioning | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Clean, export, stage and load two deliveries, then publish and return the analytics view.
 
     Each of the three stages commits its tables to the store in `output_dir`, with a note of what
     they were made from. A run skips the stages whose note still matches. So a stopped run resumes
-    where it was, and changed files or rules redo what depends on them.
+    where it was, and changed files or rules redo what depends on them. `line_breaks` allows them
+    within quoted cells.
     """
     store = TableStore(spark, output_dir)
-    delivery = files.fingerprint(spark, ride_files, driver_files)
+    delivery = files.fingerprint(spark, ride_files, driver_files) + "-multiline" * line_breaks
 
     def export_rides() -> None:
-        cleaning.export_rides(store, Delivery(read_lines(spark, ride_files), RIDE_CSV))
+        cleaning.export_rides(store, open_delivery(spark, ride_files, RIDE_CSV, line_breaks))
 
     def export_drivers() -> None:
-        cleaning.export_drivers(store, Delivery(read_lines(spark, driver_files), DRIVER_CSV))
+        cleaning.export_drivers(store, open_delivery(spark, driver_files, DRIVER_CSV, line_breaks))
 
     def stage_rides() -> None:
         staging.load_staging(store, store.locations(cleaning.CLEAN_RIDES), staging.RIDES)

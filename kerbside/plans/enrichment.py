@@ -13,7 +13,7 @@ from kerbside.functions import measures
 from kerbside.functions.dates import iso_week, weekday_label
 from kerbside.operators.columns import rename_columns
 from kerbside.operators.constraints import repeated_keys
-from kerbside.operators.joins import join_all_matches, join_lookup, sized
+from kerbside.operators.joins import join_all_matches, join_exceptions, join_lookup, sized
 from kerbside.plans.cleaning import clean_drivers, clean_rides
 from kerbside.rules import LONG_RIDE_KM, PROMO_RULES, PromoRules
 
@@ -70,7 +70,7 @@ def weighted_rides(
     """
     repeats = sized(repeated_keys(drivers, DRIVER_KEY))
     cleaned = rename_columns(clean_rides(rides), {"city": "ride_city"})
-    joined = join_lookup(cleaned, repeats, DRIVER_KEY, null_safe=True)
+    joined = join_exceptions(cleaned, repeats, DRIVER_KEY, null_safe=True)
     weighted = joined.withColumn(WEIGHT, F.expr("coalesce(n_rows, 1)")).drop("n_rows")
     return with_measures(weighted, rules, long_ride_km)
 

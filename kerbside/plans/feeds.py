@@ -4,7 +4,8 @@ A feed row is a whole record. A stored row that came from a feed keeps its `sent
 `arrival_id`, and only a newer version replaces it. So a feed may be applied in any batches, in
 any order and any number of times.
 
-These functions write to the store; the caller publishes their work with `commit`.
+These functions write to the store; the caller publishes their work with `commit`, which also
+brings the star's published views up to date.
 """
 
 from __future__ import annotations
@@ -18,11 +19,17 @@ from kerbside.functions.columns import named
 from kerbside.functions.measures import discount_in_cents
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import stack
-from kerbside.operators.joins import join_lookup, join_on
+from kerbside.operators.joins import count_hot_keys, join_lookup, join_on
 from kerbside.operators.versions import matching, supersede
 from kerbside.plans import star
-from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT
-from kerbside.plans.warehouse import REJECTED_DRIVERS, REJECTED_RIDES
+from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT, HOT_KEYS
+from kerbside.plans.view import refresh_views
+from kerbside.plans.warehouse import (
+    REJECTED_DRIVERS,
+    REJECTED_RIDES,
+    stored_drivers,
+    validate_rides,
+)
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
 from kerbside.schemas import STAGED_DRIVERS, VERSION_ORDER
 from kerbside.session import run_together
@@ -44,9 +51,11 @@ def merge_rides(
     Unseen cities, codes and dates join their dimensions, and unloadable rows are quarantined. A
     rejected ride that the feed corrects leaves its quarantine. The fact's `origin` says whether a
     feed `updated` a staged ride or `inserted` a new one.
+
+    No stored ride is rewritten: new ones are appended, and corrections are laid over the old.
     """
-    drivers = stack(store.read(name) for name in (DIM_DRIVERS, REJECTED_DRIVERS))
-    screened = materialize(star.screen_rides(feed, drivers))
+    store.after_commit(refresh_views)
+    screened = materialize(star.screen_rides(feed, stored_drivers(store)))
     loadable = screened.where("reasons = ''").drop("reasons", "received_at")
 
     marks = feed.selectExpr(*VERSION_ORDER, "CAST(NULL AS string) AS origin")
@@ -56,21 +65,26 @@ def merge_rides(
         changes = supersede(known, loadable, ["ride_id"], VERSION_ORDER)
         origin = "if(previous IS NULL, 'inserted', coalesce(previous.origin, 'updated'))"
         marked = changes.withColumn("origin", F.expr(origin))
-        rows = star.fact_rides(marked, rules, keep=marks.columns)
-        replaced = changes.where("previous IS NOT NULL").select("previous.*")
+        new, corrected = marked.where("previous IS NULL"), marked.where("previous IS NOT NULL")
         run_together(
             store.spark,
-            lambda: store.upsert(FACT, rows, ["ride_id"], replaced),
-            lambda: store.delete(REJECTED_RIDES, changes.where("previous IS NULL"), ["ride_id"]),
+            lambda: store.append(FACT, star.fact_rides(new, rules, keep=marks.columns)),
+            lambda: store.delete(REJECTED_RIDES, new, ["ride_id"]),
         )
+        if not corrected.isEmpty():
+            store.upsert(FACT, star.fact_rides(corrected, rules, keep=marks.columns), ["ride_id"])
 
+    earlier = store.read(HOT_KEYS) if HOT_KEYS in store else None
+    hot = count_hot_keys(loadable, list(DIMENSION_KEYS.values()), earlier)
     dimensions = star.ride_dimensions(loadable, rules, geography)
     run_together(
         store.spark,
         upsert_fact,
         lambda: _quarantine(store, REJECTED_RIDE_ARRIVALS, screened),
+        lambda: store.replace(HOT_KEYS, hot),
         *(partial(_add_unseen, store, name, rows) for name, rows in dimensions.items()),
     )
+    validate_rides(store, loadable)
 
 
 def fact_with_origin(store: TableStore) -> DataFrame:
@@ -83,6 +97,7 @@ def upsert_drivers(store: TableStore, feed: DataFrame) -> None:
 
     Rows without an id or a name are quarantined and change nothing.
     """
+    store.after_commit(refresh_views)
     reasons = reason_list(null_driver_id=F.isnull("driver_id"), null_name=F.isnull("name"))
     screened = feed.withColumn("reasons", reasons)
     loadable = screened.where("reasons = ''").select(*STAGED_DRIVERS, *VERSION_ORDER)
@@ -113,15 +128,20 @@ def readmit_rides(store: TableStore, rules: PromoRules = PROMO_RULES) -> DataFra
     """Move into the fact the rides that were rejected only for a driver who has since arrived.
 
     Returns those rides, with their driver's name and the `reason` why they had to wait. Their
-    cities, codes and dates are in the dimensions already, as these cover all of staging.
+    cities, codes and dates are in the dimensions already, as these cover all of staging. A ride
+    that the fact has already only leaves the quarantine.
     """
-    admitted = _no_longer_waiting(store, REJECTED_RIDES, "ride_id")
-    if not admitted.isEmpty():
+    store.after_commit(refresh_views)
+    released = _no_longer_waiting(store, REJECTED_RIDES, "ride_id")
+    present = matching(store.read(FACT).select("ride_id"), released, ["ride_id"])
+    admitted = materialize(join_on(released, present, ["ride_id"], "left_anti"))
+    if not released.isEmpty():
         run_together(
             store.spark,
             lambda: store.append(FACT, star.fact_rides(admitted, rules)),
-            lambda: store.delete(REJECTED_RIDES, admitted, ["ride_id"]),
+            lambda: store.delete(REJECTED_RIDES, released, ["ride_id"]),
         )
+        validate_rides(store, admitted)
     discount = discount_in_cents("fare", "promo_code", rules).cast("decimal(18,2)")
     return admitted.select(
         "ride_id",

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.aggregates import exact_sum
 from kerbside.functions.text import reason_list
-from kerbside.operators.columns import drop_null_keys, stack_labelled, summarise
+from kerbside.operators.columns import drop_null_keys, stack, stack_labelled, summarise
 from kerbside.operators.constraints import repeated_keys
-from kerbside.operators.joins import join_for_reuse
+from kerbside.operators.joins import join_exceptions
 from kerbside.schemas import STAGED_DRIVERS, STAGED_RIDES, Schema
 from kerbside.session import run_together
 from kerbside.sources.exports import read_export
@@ -50,7 +51,7 @@ def load_staging(
         # Parsing text is the costly part, so it is done once for the key check and both outputs.
         rows = materialize(read_export(store.spark, path, table.schema, line_breaks))
         repeats = materialize(repeated_keys(drop_null_keys(rows, [table.key]), [table.key]))
-        flagged = join_for_reuse(rows, repeats, [table.key])
+        flagged = join_exceptions(rows, repeats, [table.key])
         screened = flagged.withColumn("reasons", reasons).drop("n_rows")
         staged, _ = run_together(
             store.spark,
@@ -60,6 +61,42 @@ def load_staging(
     return staged
 
 
+def stage_files(
+    store: TableStore, ride_path: str, driver_path: str, line_breaks: bool = True
+) -> DataFrame:
+    """Stage cleaned ride and driver CSV, whoever wrote it, in one commit. Returns `load_report`."""
+    run_together(
+        store.spark,
+        lambda: load_staging(store, ride_path, RIDES, line_breaks),
+        lambda: load_staging(store, driver_path, DRIVERS, line_breaks),
+    )
+    return load_report(store.commit())
+
+
+def load_report(store: TableStore) -> DataFrame:
+    """The stored records by input, city and `outcome`, with the staged rides' last day and fares.
+
+    A refused record counts under the first of `bad_value`, `missing_id` and `repeated_id` that
+    applies. All others are `staged`.
+    """
+    fault = """CASE WHEN unfit_cells IS NOT NULL THEN 'bad_value'
+                    WHEN startswith(reasons, 'null_') THEN 'missing_id' ELSE 'repeated_id' END"""
+
+    def outcomes(table: StagingTable, *measures: str) -> DataFrame:
+        staged = store.read(table.name).selectExpr("city", "'staged' AS outcome", *measures)
+        refused = store.read(table.quarantine).selectExpr("city", f"{fault} AS outcome")
+        return stack([staged, refused])
+
+    records = {"rides_raw": outcomes(RIDES, "date", "fare"), "drivers_raw": outcomes(DRIVERS)}
+    return summarise(
+        stack_labelled("table_name", records),
+        ["table_name", "city", "outcome"],
+        n_rows="count(*)",
+        last_date="max(date)",
+        total_fare=exact_sum("fare"),
+    )
+
+
 def refusal_counts(store: TableStore) -> DataFrame:
     """How many rows each staging table refused for each combination of reasons."""
     counts = {

@@ -16,7 +16,7 @@ from kerbside.functions.columns import named
 from kerbside.functions.lookups import map_values, promo_type_of, region_of, state_of
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import distinct_rows, drop_null_keys
-from kerbside.operators.joins import join_for_reuse, join_lookup, join_on
+from kerbside.operators.joins import join_exceptions, join_on
 from kerbside.planning import fits_broadcast
 from kerbside.rules import COUNTRY, GEOGRAPHY, LONG_RIDE_KM, PROMO_RULES, Geography, PromoRules
 from kerbside.schemas import EXACT, RIDE_MEASURES, STAGED_DRIVERS
@@ -27,6 +27,8 @@ DIM_DRIVERS = "dim_drivers"
 DIM_CITY = "dim_city"
 DIM_PROMO = "dim_promo"
 DIM_DATE = "dim_date"
+# The fact's commonest dimension keys, so that joins can split them without scanning the fact.
+HOT_KEYS = "hot_fact_keys"
 
 # The columns that each table begins with. A merged feed adds some bookkeeping after them.
 DECLARED_COLUMNS = {
@@ -146,12 +148,11 @@ def oversized_measures(rides: DataFrame, rules: PromoRules = PROMO_RULES) -> Dat
     )
 
 
-def with_driver_fault(rides: DataFrame, drivers: DataFrame, reused: bool = False) -> DataFrame:
+def with_driver_fault(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add `driver_fault`: `unknown_driver`, `nameless_driver`, or null.
 
     If the drivers are too many to broadcast, only the distinct ids in the rides are checked
     against them. The rides then look up the faulty ids, which are normally few, and stay in place.
-    Set `reused` if the result will be read several times.
     """
     roster = drivers.selectExpr("driver_id", "name IS NOT NULL AS _named")
     fault = F.expr(
@@ -166,15 +167,14 @@ def with_driver_fault(rides: DataFrame, drivers: DataFrame, reused: bool = False
     if fits_broadcast(roster):
         return check(rides)
     faults = check(_values_of(rides, "driver_id")).where("driver_fault IS NOT NULL")
-    join = join_for_reuse if reused else join_lookup
-    return join(rides, materialize(faults), ["driver_id"])
+    return join_exceptions(rides, materialize(faults), ["driver_id"])
 
 
-def screen_rides(rides: DataFrame, drivers: DataFrame, reused: bool = False) -> DataFrame:
+def screen_rides(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     """Add `reasons`: every rule of the star that a ride breaks, or empty text if it may enter."""
     missing = reason_list(**{f"null_{key}": F.isnull(key) for key in FACT_KEYS})
     reasons = F.concat_ws(",", F.nullif(missing, F.lit("")), "driver_fault")
-    checked = with_driver_fault(rides, drivers, reused)
+    checked = with_driver_fault(rides, drivers)
     return checked.withColumn("reasons", reasons).drop("driver_fault")
 
 

@@ -1,14 +1,30 @@
-"""The analytics view: the fact joined to its four dimensions, one row per ride."""
+"""The analytics view: the fact joined to its four dimensions, one row per ride.
+
+A published view follows its star: every job that changes the star replaces the view as it commits.
+A reader sees one whole version or the next.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import quote
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.columns import rename_columns
-from kerbside.operators.joins import join_lookup
-from kerbside.plans.star import DIM_CITY, DIM_DATE, DIM_DRIVERS, DIM_PROMO, DIMENSION_KEYS, FACT
+from kerbside.operators.joins import join_lookup, known_hot_keys
+from kerbside.plans.star import (
+    DIM_CITY,
+    DIM_DATE,
+    DIM_DRIVERS,
+    DIM_PROMO,
+    DIMENSION_KEYS,
+    FACT,
+    HOT_KEYS,
+)
 from kerbside.schemas import STAGED_DRIVERS
+from kerbside.sources import files
 from kerbside.sources.store import Partitioning, TableStore
 
 VIEW_NAME = "v_rides_analytics"
@@ -32,6 +48,11 @@ DRIVER_ALIASES = {
     "average_rating": "driver_avg_rating",
 }
 
+# A store keeps a file in this folder for each catalog view of it, so that any writer finds them.
+_CATALOG_VIEWS = "_views"
+# The root of the store behind each temporary view. Such a view can't outlive this process.
+_session_views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 def rides_analytics(
     fact: DataFrame,
@@ -40,6 +61,7 @@ def rides_analytics(
     promos: DataFrame,
     dates: DataFrame,
     partitioning: Partitioning | None = None,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join a star whose constraints hold.
 
@@ -49,17 +71,24 @@ def rides_analytics(
 
     If the fact carries a partition column derived from its date, the join to the dates includes
     it. A filter on any calendar attribute then prunes the fact's partitions.
+
+    Without the star's `hot_keys`, a dimension that can't be broadcast costs a scan to find them.
     """
+
+    def hot(key: str) -> DataFrame | None:
+        return None if hot_keys is None else known_hot_keys(hot_keys, key)
+
     date_keys = ["date"]
     if partitioning:
         dates = dates.withColumn(partitioning.column, F.expr(partitioning.expression))
         date_keys.append(partitioning.column)
     joined = fact
     for dimension, keys in ((dates, date_keys), (cities, ["city"]), (promos, ["promo_code"])):
-        joined = join_lookup(joined, dimension, keys, "inner", spread_by="ride_id", keys_from=fact)
+        known = hot(keys[0])
+        joined = join_lookup(joined, dimension, keys, "inner", spread_by="ride_id", hot=known)
     drivers = rename_columns(drivers.select(*STAGED_DRIVERS), DRIVER_ALIASES)
     joined = join_lookup(
-        joined, drivers, ["driver_id"], spread_by="ride_id", keys_from=fact, unique=True
+        joined, drivers, ["driver_id"], spread_by="ride_id", hot=hot("driver_id"), unique=True
     )
     return rename_columns(joined, FACT_ALIASES).select(*VIEW_COLUMNS)
 
@@ -67,13 +96,15 @@ def rides_analytics(
 def publish_view(store: TableStore, name: str = VIEW_NAME) -> DataFrame:
     """Create or replace the session's view of a stored star, and return it by name.
 
-    The view keeps showing this version of the star. Publish again after a load or merge.
+    The view follows the commits of this process. The returned frame stays at this version.
     """
     rides_analytics(
         store.read(FACT, with_partition=True),
         *map(store.read, (DIM_DRIVERS, DIM_CITY, DIM_PROMO, DIM_DATE)),
         store.partitioning(FACT),
+        store.read(HOT_KEYS) if HOT_KEYS in store else None,
     ).createOrReplaceTempView(name)
+    _session_views.setdefault(store.spark, {})[name] = files.qualify(store.spark, store.root)
     return store.spark.table(name)
 
 
@@ -81,21 +112,59 @@ def publish_catalog_view(store: TableStore, database: str, name: str = VIEW_NAME
     """Create or replace a lasting view of a stored star, for BI tools and other sessions.
 
     Each version of the star gets external tables of its own, so replacing the view switches all
-    five at once. The joins are plain ones, whose skew adaptive execution can split.
+    at once. It follows the commits of every process that shares the catalog.
     """
     tables = {each: store.register(each, database) for each in (FACT, *DIMENSION_KEYS)}
     sources = {column: f"{FACT}.{column}" for column in DIMENSION_KEYS.values()}
     for table, aliases in ((FACT, FACT_ALIASES), (DIM_DRIVERS, DRIVER_ALIASES)):
         sources.update({alias: f"{table}.{column} AS {alias}" for column, alias in aliases.items()})
-    conditions = {table: f"{FACT}.{key} = {table}.{key}" for table, key in DIMENSION_KEYS.items()}
+    # The drivers come last, as in `rides_analytics`, so that filters on the others act before them.
+    keys = reversed(DIMENSION_KEYS.items())
+    conditions = {table: f"{FACT}.{key} = {table}.{key}" for table, key in keys}
     if partitioning := store.partitioning(FACT):
         column, expression = partitioning
         tables[DIM_DATE] = f"(SELECT *, {expression} AS {column} FROM {tables[DIM_DATE]})"
         conditions[DIM_DATE] += f" AND {FACT}.{column} = {DIM_DATE}.{column}"
+    if HOT_KEYS in store:
+        hot = f"""LEFT JOIN {store.register(HOT_KEYS, database)} hot
+            ON key_column = 'driver_id' AND _key_hash = xxhash64(driver_id)"""
+        salts = {
+            FACT: "pmod(xxhash64(ride_id), coalesce(_pieces, 1))",
+            DIM_DRIVERS: "explode(sequence(0, coalesce(_pieces, 1) - 1))",
+        }
+        for table, salt in salts.items():
+            selected = f"/*+ BROADCAST(hot) */ own.*, {salt} AS _salt"
+            tables[table] = f"(SELECT {selected} FROM {tables[table]} own {hot})"
+        conditions[DIM_DRIVERS] += f" AND {FACT}._salt = {DIM_DRIVERS}._salt"
     joins = (f"JOIN {tables[table]} {table} ON {on}" for table, on in conditions.items())
     store.spark.sql(
-        f"""CREATE OR REPLACE VIEW {database}.{name} AS
+        f"""CREATE OR REPLACE VIEW {database}.{name} COMMENT '{_label(store)}' AS
             SELECT {", ".join(sources.get(column, column) for column in VIEW_COLUMNS)}
             FROM {tables[FACT]} {FACT} {" ".join(joins)}"""
     )
+    if f"{database}.{name}" not in _catalog_views(store):
+        files.create_text(store.spark, f"{store.root}/{_CATALOG_VIEWS}/{database}.{name}", "")
     return store.spark.table(f"{database}.{name}")
+
+
+def refresh_views(store: TableStore) -> None:
+    """Bring a store's published views to its version, unless they were dropped or moved since."""
+    root = files.qualify(store.spark, store.root)
+    for session in filter(None, (reference() for reference in _session_views.keyrefs())):
+        if session.sparkContext is store.spark.sparkContext:
+            for name, shown in _session_views[session].copy().items():
+                if shown == root and session.catalog.tableExists(name):
+                    publish_view(TableStore(session, store.root, store.version), name)
+    catalog = store.spark.catalog
+    for view in _catalog_views(store):
+        if catalog.tableExists(view) and catalog.getTable(view).description == _label(store):
+            publish_catalog_view(store, *view.rsplit(".", 1))
+
+
+def _catalog_views(store: TableStore) -> list[str]:
+    names = files.list_names(store.spark, f"{store.root}/{_CATALOG_VIEWS}")
+    return [name for name in names if not name.endswith(".pending")]
+
+
+def _label(store: TableStore) -> str:
+    return f"The rides of {quote(files.qualify(store.spark, store.root), safe='/:')}"

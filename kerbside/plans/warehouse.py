@@ -7,6 +7,7 @@ were written, and only then published, all at once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from kerbside.functions.aggregates import exact_sum
 from kerbside.functions.columns import named
 from kerbside.functions.measures import too_large_for_fact
-from kerbside.operators.columns import stack_labelled, summarise, unpivot_columns
+from kerbside.operators.columns import stack, stack_labelled, summarise, unpivot_columns
 from kerbside.operators.constraints import ConstraintError, bad_keys, key_coverage
+from kerbside.operators.joins import count_hot_keys, join_exceptions, join_on
+from kerbside.operators.versions import matching
 from kerbside.plans import star
-from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT
+from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT, HOT_KEYS
+from kerbside.plans.view import refresh_views
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
 from kerbside.session import run_together
-from kerbside.sources.scratch import pin, scratch_scope
+from kerbside.sources.scratch import materialize, pin, scratch_scope
 from kerbside.sources.store import Partitioning, TableStore
 
 REJECTED_RIDES = "rejected_rides"
@@ -32,12 +36,13 @@ STAR_TABLES = (*DIMENSION_KEYS, REJECTED_DRIVERS, FACT, REJECTED_RIDES)
 # What is shown of a rejected ride. Its other columns are stored too, so it can be readmitted.
 REJECTION_COLUMNS = ("ride_id", "driver_id", "city", "date", "fare", "promo_code", "reasons")
 
-# Costs the load a shuffle. In return, date filters skip months and merges rewrite only some.
+# Costs the load a shuffle. In return, date filters skip months, and so does compaction.
 BY_MONTH = Partitioning("ride_month", "year(date) * 100 + month(date)")
 
 
 def write_drivers(store: TableStore, drivers: DataFrame) -> None:
     """Write the driver dimension, and the nameless drivers to their quarantine."""
+    store.after_commit(refresh_views)
     nameless = drivers.where("name IS NULL").withColumn("reasons", F.lit("null_name"))
     run_together(
         store.spark,
@@ -46,7 +51,20 @@ def write_drivers(store: TableStore, drivers: DataFrame) -> None:
     )
 
 
-def write_rejected_rides(
+def stored_drivers(store: TableStore) -> DataFrame:
+    """Every driver that the store knows, named or not."""
+    return stack(store.read(name) for name in (DIM_DRIVERS, REJECTED_DRIVERS))
+
+
+def quarantine_rides(store: TableStore, rides: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Write and return the staged rides that break a rule and haven't entered the fact since."""
+    screened = star.screen_rides(rides, drivers)
+    if FACT in store:
+        screened = join_on(screened, store.read(FACT).select("ride_id"), ["ride_id"], "left_anti")
+    return _write_rejected_rides(store, screened)
+
+
+def _write_rejected_rides(
     store: TableStore, screened: DataFrame, partitioning: Partitioning | None = None
 ) -> DataFrame:
     """Write the rides to which `star.screen_rides` objects to their quarantine, and return it."""
@@ -63,13 +81,23 @@ def write_rides(
     partitioning: Partitioning | None = None,
 ) -> None:
     """Write each staged ride to the fact or the quarantine, and report oversized measures."""
-    screened = star.screen_rides(rides, drivers, reused=True)
-    accepted = screened.where("reasons = ''")
+    screened = star.screen_rides(rides, drivers)
+    run_together(
+        store.spark,
+        lambda: _write_fact(store, screened.where("reasons = ''"), rules, partitioning),
+        lambda: _write_rejected_rides(store, screened, partitioning),
+    )
+
+
+def _write_fact(
+    store: TableStore, accepted: DataFrame, rules: PromoRules, partitioning: Partitioning | None
+) -> None:
+    store.after_commit(refresh_views)
     run_together(
         store.spark,
         lambda: store.replace(FACT, star.fact_rides(accepted, rules), partitioning),
-        lambda: write_rejected_rides(store, screened, partitioning),
         lambda: store.replace(OVERSIZED_MEASURES, star.oversized_measures(accepted, rules)),
+        lambda: store.replace(HOT_KEYS, count_hot_keys(accepted, list(DIMENSION_KEYS.values()))),
     )
 
 
@@ -98,21 +126,60 @@ def build_star(
     return store.commit(star_built_from=built_from)
 
 
+def complete_star(
+    store: TableStore,
+    rides: DataFrame,
+    drivers: DataFrame,
+    rules: PromoRules = PROMO_RULES,
+    geography: Geography = GEOGRAPHY,
+    partitioning: Partitioning | None = None,
+) -> TableStore:
+    """Build, check and publish the star's absent tables, to fit those that the store has.
+
+    No stored table is replaced, so whatever feeds have brought stays.
+    """
+    absent = [name for name in STAR_TABLES if name not in store]
+    if not absent:
+        return store
+    if len(absent) == len(STAR_TABLES):
+        return build_star(store, rides, drivers, rules, geography, partitioning)
+    with scratch_scope(store.spark):
+        if DIM_DRIVERS in absent:
+            write_drivers(store, drivers)
+        if FACT in absent:
+            accepted = star.accepted_rides(rides, stored_drivers(store))
+            if REJECTED_RIDES in store:
+                waiting = store.read(REJECTED_RIDES).selectExpr("ride_id", "true AS waits")
+                accepted = join_exceptions(accepted, waiting, ["ride_id"]).where("waits IS NULL")
+            _write_fact(store, accepted, rules, partitioning)
+        if REJECTED_RIDES in absent:
+            quarantine_rides(store, rides, drivers)
+        for name, rows in star.ride_dimensions(rides, rules, geography).items():
+            if name in absent:
+                store.replace(name, rows)
+    validate(store)
+    return store.commit()
+
+
 def integrity_violations(store: TableStore) -> DataFrame:
     """One row per key that breaks a constraint of the star tables that the store has.
 
     `rule` names the constraint, and `key_value` the offending key as text. Each dimension's
     primary key and the fact's foreign key to it are checked in the same aggregation.
     """
+    return _violations({name: store.read(name) for name in star.DECLARED_COLUMNS if name in store})
+
+
+def _violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     found = {}
-    fact = store.read(FACT) if FACT in store else None
+    fact = tables.get(FACT)
     if fact is not None:
         repeated = bad_keys(fact, ["ride_id"])
         found[FACT] = repeated.selectExpr("'primary_key' AS rule", "string(ride_id) AS key_value")
     for name, key in DIMENSION_KEYS.items():
-        if name not in store:
+        if name not in tables:
             continue
-        dimension = store.read(name)
+        dimension = tables[name]
         users = dimension.limit(0) if fact is None else fact
         rule = f"""CASE WHEN n_parent > 1 OR (n_parent > 0 AND {key} IS NULL) THEN 'primary_key'
                         WHEN {key} IS NULL THEN 'required_in_fact'
@@ -133,9 +200,22 @@ def validate(store: TableStore) -> None:
     for name, declared in star.DECLARED_COLUMNS.items():
         if name in store and not declared.items() <= store.columns(name).items():
             raise ConstraintError(f"{name}: declared {declared}, but found {store.columns(name)}")
-    broken = summarise(
-        integrity_violations(store), ["table_name", "rule"], n="count(*)", example="min(key_value)"
-    ).collect()
+    _refuse_any(integrity_violations(store))
+
+
+def validate_rides(store: TableStore, changed: DataFrame) -> None:
+    """`validate` only the fact rows with these `ride_id`s, and the dimension rows that they use."""
+    fact = materialize(matching(store.read(FACT).select(*star.FACT_KEYS), changed, ["ride_id"]))
+    used = {
+        name: join_on(store.read(name), fact.select(key).distinct(), [key], "left_semi")
+        for name, key in DIMENSION_KEYS.items()
+    }
+    _refuse_any(_violations({FACT: fact, **used}))
+
+
+def _refuse_any(violations: DataFrame) -> None:
+    by = ["table_name", "rule"]
+    broken = summarise(violations, by, n="count(*)", example="min(key_value)").collect()
     if broken:
         details = (f"{r.table_name}: {r.rule} ({r.n} keys, such as {r.example!r})" for r in broken)
         raise ConstraintError("; ".join(sorted(details)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.warehouse import STAR_TABLES, build_star
+from kerbside.plans.warehouse import complete_star
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.store import Partitioning, TableStore
 from kerbside.sources.tables import read_table
@@ -32,8 +32,6 @@ def stored_star(
     output_dir: str | None,
     partitioning: Partitioning | None = None,
 ) -> TableStore:
-    """The star in `output_dir`. If there is none yet, it is built from staging."""
+    """The star in `output_dir`. Any of its tables that aren't there yet are built from staging."""
     store = output_store(spark, output_dir)
-    if not all(name in store for name in STAR_TABLES):
-        build_star(store, *staged(spark, data_dir), partitioning=partitioning)
-    return store
+    return complete_star(store, *staged(spark, data_dir), partitioning=partitioning)

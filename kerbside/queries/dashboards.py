@@ -101,6 +101,11 @@ def driver_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_reports.driver_segment_summary(*_rides_and_drivers(spark, data_dir))
 
 
+def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new drivers: how many still drive in later months, and what they earn."""
+    return driver_reports.driver_retention(*_rides_and_drivers(spark, data_dir))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily revenue with its seven-day mean, month to date and week-earlier value."""
     return revenue_reports.daily_revenue_trend(star.accepted_rides(*staged(spark, data_dir)))

@@ -119,3 +119,13 @@ PROMO_VS_BASELINE_SQL = f"""{_TABLES},
         avg(fare::DECIMAL(24,6) + {discount(18)}) AS avg_gross_fare, base_avg_fare,
         avg(rating) AS avg_rating, base_avg_rating
     FROM wide JOIN baseline USING (ride_city) WHERE promo_code <> 'NO_PROMO' GROUP BY ALL"""
+
+DRIVER_RETENTION_SQL = f"""
+    WITH {ACCEPTED_RIDES},
+    cohorts AS (
+        SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+        FROM (SELECT driver_id, min(month_start) AS cohort_month FROM accepted GROUP BY driver_id))
+    SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since,
+        cohort_size, count(DISTINCT driver_id) AS n_working, n_working / cohort_size AS retention,
+        count(*) AS n_rides, sum(fare) AS total_fare
+    FROM accepted JOIN cohorts USING (driver_id) GROUP BY cohort_month, months_since, cohort_size"""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.columns import stack_labelled
 from kerbside.plans import cleaning, end_to_end, staging
-from kerbside.queries._inputs import output_store
+from kerbside.queries._inputs import output_store, raw
 from kerbside.schemas import DRIVER_CSV, RIDE_CSV
 from kerbside.session import run_together
 from kerbside.sources.deliveries import Delivery
-from kerbside.sources.exports import export_clean_csv
+from kerbside.sources.exports import export_clean_csv, export_to_path
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table, table_path
 
@@ -79,6 +79,26 @@ def staging_refusals(
     return staging.refusal_counts(store.commit())
 
 
+def csv_hand_over(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ride_path: str | None = None,
+    driver_path: str | None = None,
+) -> DataFrame:
+    """Export the raw tables as CSV at named paths and stage those files; return the load report."""
+    store = output_store(spark, output_dir)
+    ride_path = ride_path or f"{store.root}/rides_df.csv"
+    driver_path = driver_path or f"{store.root}/drivers_df.csv"
+    rides, drivers = raw(spark, data_dir)
+    run_together(
+        spark,
+        lambda: export_to_path(cleaning.rides_for_hand_over(rides), ride_path),
+        lambda: export_to_path(cleaning.clean_drivers(drivers), driver_path),
+    )
+    return staging.stage_files(store, ride_path, driver_path)
+
+
 def files_to_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -116,7 +116,7 @@ CLEAN_RIDES_EXPORT_SQL = f"WITH {_FILES} {_DELIVERED_RIDES}"
 CLEAN_DRIVERS_EXPORT_SQL = DRIVER_RECORDS_SQL
 
 CSV_HEADER_AUDIT_SQL = rf"""
-    WITH {_FILES},
+    WITH RECURSIVE {_FILES},
     header_cells AS (
         SELECT *, unnest(names) AS raw_name, generate_subscripts(names, 1)::INT AS position
         FROM headers),
@@ -125,13 +125,14 @@ CSV_HEADER_AUDIT_SQL = rf"""
             regexp_replace(raw_name, '([a-z])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9]+', '_', 'g'),
             '_')), ''), 'x') AS base
         FROM header_cells),
-    counted AS (
-        SELECT *, count(*) OVER (PARTITION BY table_name, file_id, base ORDER BY position) AS nth
-        FROM snake)
-    SELECT table_name, file_id, position, raw_name,
-        CASE WHEN nth = 1 THEN base ELSE base || '_' || nth END AS clean_name,
+    numbered AS (
+        SELECT *, len(names) AS rounds_left FROM snake
+        UNION ALL SELECT * REPLACE (rounds_left - 1 AS rounds_left, concat(base, '_' || nullif(
+            count(*) OVER (PARTITION BY table_name, file_id, base ORDER BY position), 1)) AS base)
+        FROM numbered WHERE rounds_left > 0)
+    SELECT table_name, file_id, position, raw_name, base AS clean_name,
         list_contains(wanted, raw_name) AS declared, readable AS file_readable
-    FROM counted"""
+    FROM numbered WHERE rounds_left = 0"""
 
 CSV_PARSE_PROBLEMS_SQL = f"""
     WITH {_FILES},
@@ -189,3 +190,33 @@ FILES_TO_WAREHOUSE_SQL = f"""
     WHERE city IS NOT NULL AND date IS NOT NULL
         AND driver_id IN (SELECT driver_id FROM loaded_drivers WHERE name IS NOT NULL)
     GROUP BY ALL"""
+
+# The hand-over parses dates before any trimming, and staging then takes ISO days as well.
+_HANDED_OVER_RIDES = f"""
+    SELECT ride_id, driver_id, {cell("city")} AS city, {cell("date")} AS written,
+        coalesce({PARSED_DATE}, CASE
+            WHEN regexp_full_match(written, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            AND written >= '0001' THEN TRY_CAST(written AS DATE) END) AS day,
+        {", ".join(f"{finite(name)} AS {name}" for name in _RIDE_RULES[1])}
+    FROM rides_raw"""
+
+
+def _outcomes(source: str, key: str, numbers: list[str], bad_date: str = "false") -> str:
+    return f"""
+        SELECT *, CASE WHEN {bad_date} OR {" OR ".join(f"abs({n}) >= 1e12" for n in numbers)}
+                THEN 'bad_value'
+            WHEN {key} IS NULL OR driver_id IS NULL THEN 'missing_id'
+            WHEN count(*) OVER (PARTITION BY {key}) > 1 THEN 'repeated_id'
+            ELSE 'staged' END AS outcome
+        FROM ({source})"""
+
+
+CSV_HAND_OVER_SQL = f"""
+    SELECT 'rides_raw' AS table_name, city, outcome, count(*) AS n_rows,
+        max(day) FILTER (outcome = 'staged') AS last_date,
+        sum(round(TRY_CAST(fare::VARCHAR AS DECIMAL(38,24)), 6)) FILTER (outcome = 'staged')
+            AS total_fare
+    FROM ({_outcomes(_HANDED_OVER_RIDES, *_RIDE_RULES, "written IS NOT NULL AND day IS NULL")})
+    GROUP BY city, outcome
+    UNION ALL SELECT 'drivers_raw', city, outcome, count(*), NULL, NULL
+    FROM ({_outcomes(_TIDY_RAW_DRIVERS, *_DRIVER_RULES)}) GROUP BY city, outcome"""

@@ -67,8 +67,8 @@ def has_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rides have no driver's name after the join, counted on the join itself."""
-    return constraints.unmatched_count(enrichment.rides_with_drivers(*raw(spark, data_dir)))
+    """How many rides have no driver's name in the analysis table."""
+    return constraints.unmatched_count(*raw(spark, data_dir), enrichment.DRIVER_KEY)
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +134,9 @@ def restate_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where exploration and the warehouse disagree on discounts and long rides, by promo code."""
     return audits.reconcile_measures(read_table(spark, data_dir, "rides_staged"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which cities the feed's new rides are distributed differently from the staged ones."""
+    feed = read_table(spark, data_dir, "ride_feed")
+    return audits.delivery_drift(read_table(spark, data_dir, "rides_staged"), feed)

@@ -2,6 +2,7 @@
 
 from kerbside.queries._shared_sql import (
     DATE_LAYOUT,
+    NEWEST_FIRST,
     PARSED_DATE,
     REGION,
     discount,
@@ -201,3 +202,23 @@ RECONCILE_MEASURES_SQL = f"""
             AS n_discount_differs,
         count(*) - count(distance_km) AS n_long_ride_differs
     FROM rides_staged GROUP BY promo_code"""
+
+DELIVERY_DRIFT_SQL = f"""
+    WITH sides AS (
+        SELECT true AS is_old, city, distance_km, duration_min, fare, rating FROM rides_staged
+        UNION ALL (
+            SELECT false, city, distance_km, duration_min, fare, rating
+            FROM ride_feed ANTI JOIN rides_staged USING (ride_id) WHERE ride_id IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY ride_id {NEWEST_FIRST}) = 1)),
+    gaps AS (
+        SELECT *, abs(
+            count(x) FILTER (is_old) OVER up_to / nullif(count(x) FILTER (is_old) OVER whole, 0)
+            - count(x) FILTER (NOT is_old) OVER up_to
+                / nullif(count(x) FILTER (NOT is_old) OVER whole, 0)) AS gap
+        FROM sides
+            UNPIVOT INCLUDE NULLS (x FOR variable IN (distance_km, duration_min, fare, rating))
+        WINDOW whole AS (PARTITION BY city, variable), up_to AS (whole ORDER BY x))
+    SELECT city, variable, count(x) FILTER (is_old) AS n_old, count(x) FILTER (NOT is_old) AS n_new,
+        avg((x IS NULL)::INT) FILTER (is_old) AS missing_old,
+        avg((x IS NULL)::INT) FILTER (NOT is_old) AS missing_new, max(gap) AS max_gap
+    FROM gaps GROUP BY city, variable"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans.daily_revenue import daily_totals
+from kerbside.plans.daily_revenue import FEED_REVENUE, daily_totals
 from kerbside.plans.star import FACT
 from kerbside.sources.scratch import new_folder
 from kerbside.sources.store import TableStore
@@ -50,7 +50,7 @@ def stream_daily_revenue(
     """Keep totals per day and city that follow corrections and late rides; return them."""
     output_dir = output_dir or new_folder(spark)
     warehouse.start_daily_revenue(_ride_feed(spark, data_dir), output_dir).awaitTermination()
-    return daily_totals(TableStore(spark, output_dir))
+    return daily_totals(TableStore(spark, output_dir), FEED_REVENUE)
 
 
 def stream_driver_totals(

@@ -1,6 +1,6 @@
 """Building the star schema from staging, and keeping it current from the feeds.
 
-The feed jobs work on the star that `output_dir` holds, and build one first if it holds none.
+The feed jobs work on the star that `output_dir` holds, and first build what it lacks of one.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans import daily_revenue, feeds, star, warehouse
-from kerbside.plans.view import publish_view
+from kerbside.operators.columns import stack_labelled
+from kerbside.plans import daily_revenue, dashboards, feeds, history, star, warehouse
+from kerbside.plans.view import VIEW_NAME, publish_view, refresh_views
 from kerbside.queries._inputs import output_store, staged, stored_star
+from kerbside.sources.scratch import materialize
 from kerbside.sources.tables import read_table
 
 
@@ -31,9 +33,28 @@ def build_star_schema(
 def publish_rides_analytics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the star and publish it as the view `v_rides_analytics`; return the view."""
-    store = warehouse.build_star(output_store(spark, output_dir), *staged(spark, data_dir))
-    return publish_view(store)
+    """Publish the star, built first if need be, as the view `v_rides_analytics`; return that."""
+    return publish_view(stored_star(spark, data_dir, output_dir))
+
+
+def live_analytics_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the view once, then apply both feeds; return what it showed at each stage."""
+
+    def shown() -> DataFrame:
+        return materialize(dashboards.activity_by_city_and_status(spark.table(VIEW_NAME)))
+
+    store = stored_star(spark, data_dir, output_dir)
+    publish_view(store)
+    stages = {"published": shown()}
+    feeds.merge_rides(store, read_table(spark, data_dir, "ride_feed"))
+    store.commit()
+    stages["rides_merged"] = shown()
+    feeds.upsert_drivers(store, read_table(spark, data_dir, "driver_feed"))
+    store.commit()
+    stages["drivers_updated"] = shown()
+    return stack_labelled("stage", stages)
 
 
 def dim_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +92,7 @@ def fact_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def rejected_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the staged rides that the star refuses, with every rule that each breaks."""
     store = output_store(spark, output_dir)
-    warehouse.write_rejected_rides(store, star.screen_rides(*staged(spark, data_dir)))
+    warehouse.quarantine_rides(store, *staged(spark, data_dir))
     return store.commit().read(warehouse.REJECTED_RIDES).select(*warehouse.REJECTION_COLUMNS)
 
 
@@ -98,6 +119,16 @@ def upsert_drivers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return feeds.driver_changes(star.named_drivers(drivers), store.commit().read(star.DIM_DRIVERS))
 
 
+def driver_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the driver feed to the stored history; return every version with the time it held."""
+    store = output_store(spark, output_dir)
+    if history.DRIVER_HISTORY not in store:
+        history.start_history(store, read_table(spark, data_dir, "drivers_staged"))
+        store.commit()
+    history.apply_driver_feed(store, read_table(spark, data_dir, "driver_feed"))
+    return store.commit().read(history.DRIVER_HISTORY)
+
+
 def readmit_rejected_rides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -142,6 +173,7 @@ def _load_dimension(
     build: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     store = output_store(spark, output_dir)
+    store.after_commit(refresh_views)
     store.replace(name, build(read_table(spark, data_dir, "rides_staged")))
     if star.FACT in store:
         warehouse.validate(store)

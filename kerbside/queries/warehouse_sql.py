@@ -151,3 +151,29 @@ REFRESH_DAILY_REVENUE_SQL = f"""
         coalesce(sum(fare) FILTER (counted_after), 0) AS fare_after
     FROM versions GROUP BY date, city
     HAVING n_rides_before <> n_rides_after OR fare_before <> fare_after"""
+
+LIVE_ANALYTICS_VIEW_SQL = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, r.city AS ride_city, active_status, count(*) AS n_rides,
+            count(DISTINCT driver_id) AS n_drivers, max(date) AS last_date, sum(fare) AS total_fare,
+            sum(discount_amount) AS total_discount
+        FROM ({fact}) r JOIN ({drivers}) USING (driver_id) GROUP BY r.city, active_status"""
+    for stage, fact, drivers in [
+        ("published", FACT_RIDES_SQL, DIM_DRIVERS_SQL),
+        ("rides_merged", MERGE_RIDE_FEED_SQL, DIM_DRIVERS_SQL),
+        ("drivers_updated", MERGE_RIDE_FEED_SQL, UPSERT_DRIVERS_SQL),
+    ]
+)
+
+DRIVER_HISTORY_SQL = f"""
+    WITH records AS (
+        SELECT *, row({DRIVER_COLUMNS}) AS record
+        FROM (SELECT * FROM driver_feed UNION ALL BY NAME SELECT * FROM drivers_staged)
+        WHERE driver_id IS NOT NULL AND name IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY driver_id, sent_at ORDER BY arrival_id DESC) = 1),
+    starts AS (
+        SELECT * FROM records QUALIFY record IS DISTINCT FROM
+            lag(record) OVER (PARTITION BY driver_id ORDER BY sent_at NULLS FIRST))
+    SELECT driver_id, row_number() OVER in_time AS version, sent_at AS valid_from,
+        lead(sent_at) OVER in_time AS valid_to,
+        name, age, city, experience_years, average_rating, active_status
+    FROM starts WINDOW in_time AS (PARTITION BY driver_id ORDER BY sent_at NULLS FIRST)"""

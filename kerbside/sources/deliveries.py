@@ -7,6 +7,8 @@ cells are bound by name. A file of any size is still parsed by many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,38 +18,121 @@ from kerbside.functions.text import snake_case, split_cells, trim_padding, unles
 from kerbside.operators.columns import summarise
 from kerbside.operators.joins import join_lookup, sized
 from kerbside.schemas import CSV_LINES, DRIVER_CSV, RIDE_CSV, Schema, ddl
-from kerbside.sources.scratch import materialize
+from kerbside.sources.scratch import materialize, pin
 
 # For each declared type other than text: its parser, and what to call a cell that fails it.
 _PARSERS = {"bigint": (parse_integer, "not_integer"), "double": (parse_number, "not_number")}
+_BLOCK = ["file_id", "block"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """The lines of a delivery as `file_id`, `line_no` (from 1) and `line`.
 
-    `path` names CSV files, plain or compressed, whose paths become their ids. A path that ends
-    in `.parquet` is a table in which the lines have been landed already.
+    `path` names CSV files, plain or compressed, whose paths become their ids. Numbering their
+    lines takes a scratch copy. A path that ends in `.parquet` is a table in which the lines have
+    been landed already.
+
+    With `line_breaks`, a line break within quotes belongs to its cell, and a record is numbered by
+    its first line. That costs a shuffle, and trusts every quote to be closed.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_landed(path):
         return spark.read.schema(ddl(CSV_LINES)).parquet(path)
+    if line_breaks:
+        return _read_records(spark, path)
 
-    # A large file is read in blocks, and a block's lines get consecutive ids. The ids depend on
-    # how the scan was planned, so they are stored before lines are numbered from them.
-    landed = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS id",
-            "value AS line",
-        )
-    )
-    blocks = summarise(landed, ["file_id", "block"], last_id="max(id)", n_lines="count(*)")
+    # The ids depend on how the scan was planned, so they are stored before they are relied on.
+    landed = materialize(_scan(spark, path))
+    blocks = summarise(landed, _BLOCK, last_id="max(id)", n_lines="count(*)")
     last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", *named(shift=last_line_no - F.col("last_id")))
-    shifted = join_lookup(landed, sized(shifts), ["file_id", "block"], "inner", spread_by="id")
+    shifts = blocks.select(*_BLOCK, *named(shift=last_line_no - F.col("last_id")))
+    shifted = join_lookup(landed, sized(shifts), _BLOCK, "inner", spread_by="id")
     return shifted.selectExpr("file_id", "id + shift AS line_no", "line")
 
 
+def open_delivery(
+    spark: SparkSession, path: str, declared: Schema, line_breaks: bool = False
+) -> Delivery:
+    """The files at `path`, to be parsed straight from the scan, without a copy.
+
+    Their lines aren't numbered, so use `read_lines` to learn where the `problems` are.
+    """
+    if line_breaks or _is_landed(path):
+        return Delivery(read_lines(spark, path, line_breaks), declared)
+
+    # A first scan keeps the few lines that have a declared header as a cell. Any other line is a
+    # record, or the first of a file that is refused anyway.
+    names = "|".join(map(re.escape, declared))
+    mentions = F.greatest(*(F.col("line").contains(name) for name in declared), F.lit(False))
+    like_header = mentions & F.col("line").rlike(f'(^|,)[ \t"]*({names})[ \t"]*(,|$)')
+    kinds = _scan(spark, path).withColumn("line", F.when(like_header, F.col("line")))
+    counts = summarise(kinds, ["file_id", "line"], n="count(*)", id="min(if(block = 0, id, NULL))")
+    is_first = F.col("id").eqNullSafe(F.min("id").over(Window.partitionBy("file_id")))
+    few = materialize(counts.withColumn("is_first", is_first).where("line IS NOT NULL")).selectExpr(
+        "*", "explode(sequence(1, n)) AS copy"
+    )
+    headers = few.selectExpr("file_id", "if(is_first AND copy = 1, 1L, NULL) AS line_no", "line")
+    others = _scan(spark, path, with_ids=False).where(~like_header).drop("block")
+    return Delivery(headers.unionByName(others, allowMissingColumns=True), declared)
+
+
+def _is_landed(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _scan(spark: SparkSession, path: str, with_ids: bool = True, **options: str) -> DataFrame:
+    """A large file is read in blocks, and the lines of a block get consecutive ids."""
+    return spark.read.text(path, recursiveFileLookup=True, **options).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        *(["monotonically_increasing_id() AS id"] if with_ids else []),
+        "value AS line",
+    )
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Lines joined into records. A record starts after an even number of quotes in its file.
+
+    A block can't know whether it begins within quotes, so each of its lines notes where its record
+    starts in either case. The blocks' quote counts then say which case holds.
+    """
+    lines = _scan(spark, path, lineSep="\n")
+    lines = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
+    so_far = Window.partitionBy(*_BLOCK).orderBy("id")
+    before = F.sum("quotes").over(so_far) - F.col("quotes")
+    starts = [F.max(F.expr(f"if(before % 2 = {n}, id, NULL)")).over(so_far) for n in (0, 1)]
+    landed = materialize(lines.withColumn("before", before).withColumn("starts", F.array(*starts)))
+
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = summarise(
+        landed,
+        _BLOCK,
+        first_id="min(id)",
+        n_lines="count(*)",
+        quotes="sum(quotes)",
+        starts="array(max(starts[0]), max(starts[1]))",
+    ).withColumns(
+        {
+            "shift": F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_id"),
+            "inside": (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"),
+        }
+    )
+    start = "starts[inside] + shift"
+    carried_start = F.max(F.expr(start)).over(earlier).alias("open")
+    states = blocks.select(*_BLOCK, "shift", "inside", carried_start)
+    placed = join_lookup(landed, sized(states), _BLOCK, "inner", spread_by="id").selectExpr(
+        "file_id",
+        f"coalesce({start}, open) AS line_no",
+        "line",
+        "id + shift AS place",
+        "(before + inside) % 2 = 0 AND quotes % 2 = 0 AS whole",
+    )
+    in_order = r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')"
+    joined = summarise(placed.where("NOT whole"), ["file_id", "line_no"], line=in_order)
+    records = joined.unionByName(placed.where("whole").select(*joined.columns))
+    return records.withColumn("line", F.rtrim("line", F.lit("\r")))
+
+
 class Delivery:
     """Lines of CSV files, to be read with the declared headers and types.
 
@@ -102,16 +187,22 @@ class Delivery:
         )
 
     def header_audit(self) -> DataFrame:
-        """Each header cell with its place, its snake_case name, and whether it is declared."""
-        cells = self._headers.selectExpr("*", "posexplode(names) AS (index, raw_name)")
-        cells = cells.withColumn("base", snake_case("raw_name"))
-        clash = F.row_number().over(Window.partitionBy("file_id", "base").orderBy("index"))
-        return cells.withColumn("clash", clash).select(
+        """Each header cell with its place, its snake_case name, and whether it is declared.
+
+        Names that clash within a file are numbered as by `clean_names`.
+        """
+        each_name = "posexplode(names) AS (index, raw_name)"
+        cells = self._headers.selectExpr("file_id", "readable", each_name)
+        cells = cells.withColumn("name", snake_case("raw_name"))
+        clash = F.row_number().over(Window.partitionBy("file_id", "name").orderBy("index"))
+        while not (cells := pin(cells.withColumn("clash", clash))).where("clash > 1").isEmpty():
+            cells = cells.withColumn("name", F.expr("concat_ws('_', name, nullif(clash, 1))"))
+        return cells.select(
             "file_id",
             *named(
                 position="index + 1",
                 raw_name="raw_name",
-                clean_name="if(clash = 1, base, concat(base, '_', clash))",
+                clean_name="name",
                 declared=F.array_contains(self._wanted, F.col("raw_name")),
                 file_readable="readable",
             ),
@@ -140,18 +231,19 @@ class Delivery:
         layouts = self._headers.where("readable").select(
             "file_id", *named(_n_headers="size(names)", **places)
         )
-        records = self.lines.where("line_no > 1").where(trim_padding("line") != "")
-        bound = join_lookup(records, layouts, ["file_id"], "inner", spread_by="line_no")
+        records = self.lines.where("line_no > 1 OR line_no IS NULL")
+        records = records.where(trim_padding("line") != "")
+        bound = join_lookup(records, layouts, ["file_id"], "inner")
         return bound.withColumn("_cells", split_cells("line")).select(
             "file_id", "line_no", "_n_headers", *named(_n_cells="size(_cells)", **cells)
         )
 
 
-def read_rides_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_rides_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """The rides in the CSV files at `path`, with their nine declared columns. Dates stay text."""
-    return Delivery(read_lines(spark, path), RIDE_CSV).records()
+    return open_delivery(spark, path, RIDE_CSV, line_breaks).records()
 
 
-def read_drivers_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_drivers_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """The drivers in the CSV files at `path`, with their seven declared columns."""
-    return Delivery(read_lines(spark, path), DRIVER_CSV).records()
+    return open_delivery(spark, path, DRIVER_CSV, line_breaks).records()

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.operators.columns import tidy_cells
 from kerbside.schemas import Schema, ddl
+from kerbside.sources import files
 from kerbside.sources.store import CSV_OPTIONS, TableStore
 
+# An empty file that tells an export from any other folder.
+EXPORT_MARKER = "_KERBSIDE_EXPORT"
+
+# Spark's cast would also take "2024", "2024-1-5" and a day with anything after it.
+_ISO_DAY = r"r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
+
 
 def export_clean_csv(frame: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Write a table as CSV with a header, ISO dates and `NA` for null, and return it as read back.
@@ -19,13 +28,34 @@ def export_clean_csv(frame: DataFrame, store: TableStore, name: str) -> DataFram
     return store.replace(name, frame, file_format="csv")
 
 
+def export_to_path(frame: DataFrame, path: str) -> None:
+    """Write a table as `export_clean_csv` does, in a folder at exactly `path`, for other tools.
+
+    The folder appears whole. An earlier export there gives way to it, and is kept beside it as
+    `_<name>.<id>.superseded`. Anything else at the path is an error.
+    """
+    spark = frame.sparkSession
+    path = files.qualify(spark, path)
+    present = files.list_names(spark, path)
+    if present and EXPORT_MARKER not in present:
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    parent, _, name = path.rpartition("/")
+    hidden = f"{parent}/_{name}.{uuid.uuid4().hex[:16]}"
+    frame.write.options(**CSV_OPTIONS).csv(f"{hidden}.pending")
+    files.create_text(spark, f"{hidden}.pending/{EXPORT_MARKER}", "")
+    if name in files.list_names(spark, parent):
+        files.rename(spark, path, f"{hidden}.superseded")
+    files.rename(spark, f"{hidden}.pending", path)
+
+
 def read_export(
     spark: SparkSession, path: str | list[str], schema: Schema, line_breaks: bool = True
 ) -> DataFrame:
     """Cleaned CSV with the given types. A file with another header is an error.
 
     A cell that doesn't fit its type is null, and its text is kept in the map `unfit_cells`,
-    which is null for a sound row. Decimals are rounded, halves away from zero.
+    which is null for a sound row. Decimals are rounded, halves away from zero, and a date must be a
+    real day written as YYYY-MM-DD.
 
     Allowing `line_breaks` within cells makes each file one task. Turn it off for a large file
     from another tool, so that it can be split.
@@ -34,8 +64,9 @@ def read_export(
     options = {**CSV_OPTIONS, "enforceSchema": False, "multiLine": line_breaks}
     text = spark.read.load(path, "csv", as_text, **options)
     typed = [name for name, kind in schema.items() if kind != "string"]
-    both = tidy_cells(text, [name for name in schema if name not in typed]).selectExpr(
-        "*", *(f"try_cast({name} AS {schema[name]}) AS _typed_{name}" for name in typed)
+    cells = {n: f"if({n} RLIKE {_ISO_DAY}, {n}, NULL)" if schema[n] == "date" else n for n in typed}
+    both = tidy_cells(text, list(schema)).selectExpr(
+        "*", *(f"try_cast({cells[name]} AS {schema[name]}) AS _typed_{name}" for name in typed)
     )
     unfit = {name: f"if(_typed_{name} IS NULL, {name}, NULL)" for name in typed}
     entries = ", ".join(f"'{name}', {cell}" for name, cell in unfit.items())

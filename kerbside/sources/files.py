@@ -67,8 +67,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(pending, location):
-        raise FileExistsError(path)
+    rename(spark, pending.toString(), path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is free. Nothing is ever overwritten."""
+    system, location = _resolve(spark, target)
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise FileExistsError(target)
 
 
 class TemporaryFolder:

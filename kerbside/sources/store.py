@@ -6,6 +6,9 @@ halfway leaves nothing to see and can simply be run again. No file is overwritte
 
     <root>/_manifests/00000002.json
     <root>/fact_rides/write=<id>/ride_month=202403/part-....parquet
+
+Upserts and deletes cost the size of the change: they go to folders of their own, which readers lay
+over the table until `compact` folds them in.
 """
 
 from __future__ import annotations
@@ -14,15 +17,15 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import quoted
 from kerbside.functions.text import MISSING_MARKER
-from kerbside.planning import fits_broadcast
+from kerbside.planning import estimated_bytes, looks_small
 from kerbside.schemas import Schema, ddl
 from kerbside.sources import files
 
@@ -41,6 +44,11 @@ CSV_OPTIONS: Mapping[str, Any] = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+# Routine compaction rewrites a table only once its changes have reached this share of its size.
+FOLD_SHARE = 0.1
+
+# What a changed row has besides the table's columns: its folder's number, and false for a delete.
+_CHANGE_COLUMNS = {"_change": "int", "_live": "boolean"}
 # What Spark calls the folder of rows without a partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,6 +69,9 @@ class _Table(NamedTuple):
     file_format: str
     partitioning: Partitioning | None
     folders: list[str]
+    key: Sequence[str] = ()
+    changes: Sequence[str] = ()
+    has_deletes: bool = False
 
 
 class TableStore:
@@ -76,6 +87,7 @@ class TableStore:
         self.version = self._newest_version() if version is None else version
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
+        self._followers: set[Callable[[TableStore], None]] = set()
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
             self.notes = manifest["notes"]
@@ -95,8 +107,9 @@ class TableStore:
         return self._table(name).columns
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table's files, for tools that read them directly."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
+        """The folders that hold a table's files. `compact` it before other tools read those."""
+        table = self._table(name)
+        return [f"{self.root}/{name}/{folder}" for folder in (*table.folders, *table.changes)]
 
     def partitioning(self, name: str) -> Partitioning | None:
         """How a table is partitioned, if it is."""
@@ -104,29 +117,22 @@ class TableStore:
 
     def read(self, name: str, with_partition: bool = False) -> DataFrame:
         """A table's rows; `with_partition` adds its partition column, for pruning."""
-        return self._scan(name, self._table(name).folders, with_partition)
+        table = self._table(name)
+        stored = self._scan(name, table.folders, with_partition)
+        if not table.changes:
+            return stored
+        sql = _overlay(table.key, stored.columns, "{stored}", "{changes}")
+        return self.spark.sql(sql, stored=stored, changes=self._scan_changes(name, table.changes))
 
     def register(self, name: str, database: str) -> str:
-        """Make this version of a Parquet table an external table in the session's catalog.
-
-        Returns its name there, which is different for each set of files.
-        """
-        table = self._table(name)
-        digest = hashlib.sha256(repr((self.root, table)).encode()).hexdigest()[:12]
-        catalog_name = f"{database}.{name}_{digest}"
-        partition_by = ["write", *([table.partitioning.column] if table.partitioning else [])]
-        columns = ddl({**dict(self.read(name, with_partition=True).dtypes), "write": "string"})
-        location = files.qualify(self.spark, f"{self.root}/{name}").replace("'", r"\'")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {catalog_name} ({columns}) USING parquet
-                PARTITIONED BY ({", ".join(partition_by)}) LOCATION '{location}'"""
-        )
-        # Only the listed partitions are read, so other versions' folders stay out of sight.
-        specs = [re.sub(r"=([^/]+)", r"='\1'", each).replace("/", ", ") for each in table.folders]
-        if specs:
-            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {partitions}")
-        return catalog_name
+        """Enter this version of a Parquet table in the catalog, and return it as a SQL relation."""
+        table, like = self._table(name), self._scan(name, [], with_partition=True)
+        stored = self._register(name, database, like, table.folders)
+        if not table.changes:
+            return stored
+        changed = self._scan_changes(name, table.changes)
+        changes = self._register(name, database, changed, table.changes)
+        return f"({_overlay(table.key, like.columns, stored, changes)})"
 
     def replace(
         self,
@@ -145,42 +151,44 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. A column that only one side has is null on the other."""
-        self._rewrite(name, [], rows)
+        table = self._table(name)
+        if table.has_deletes:
+            # A delete that hasn't been folded in would hide a new row with its key.
+            self.upsert(name, rows, table.key)
+        else:
+            self._rewrite(name, [], rows)
 
     def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: Sequence[str],
-        replaced: DataFrame | None = None,
-        keep: Column | str = "true",
+        self, name: str, rows: DataFrame, key: Sequence[str], keep: str | None = None
     ) -> None:
         """Replace the stored rows that share a key with `rows`, and insert the other `rows`.
 
-        Keys must be unique and not null. A row that fails `keep` only deletes. `rows` is read
-        more than once, so it should be stored rather than computed.
-
-        Only partitions that lose a row are rewritten. They are found by scanning the table's
-        keys, unless the caller knows the outgoing rows and passes them as `replaced`.
+        Keys must be unique and not null. A row that fails the SQL condition `keep` only deletes.
         """
-        touched = self._table(name).folders
-        if self.partitioning(name) and touched:
-            if replaced is None:
-                replaced = self.read(name).join(rows, list(key), "left_semi")
-            touched = self._folders_holding(name, replaced)
-        self._rewrite(name, touched, rows.where(keep), rows.select(*key))
+        table = self._table(name)
+        if table.changes and list(key) != list(table.key):
+            raise ValueError(f"{name} has changes by {table.key}; compact it before using {key}")
+        rows = self._scan(name, []).unionByName(rows, allowMissingColumns=True)
+        deletes = table.has_deletes or keep is not None
+        table = table._replace(columns=dict(rows.dtypes), key=list(key), has_deletes=deletes)
+        if table.partitioning:
+            rows = rows.withColumn(table.partitioning.column, F.expr(table.partitioning.expression))
+        self._write_changes(name, table, rows.withColumn("_live", F.expr(keep or "true")))
 
     def delete(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Take out the stored rows that share a key with `rows`. If none do, write nothing."""
-        touched = self._folders_holding(name, self.read(name).join(rows, list(key), "left_semi"))
-        if touched:
-            self._rewrite(name, touched, self._scan(name, []), rows.select(*key))
+        outgoing = self.read(name).select(*key).join(rows, list(key), "left_semi")
+        if not outgoing.isEmpty():
+            self.upsert(name, outgoing, key, keep="false")
 
     def compact(self, name: str, newest: int | None = None) -> None:
-        """Merge the folders that appends have left in each partition of a table.
+        """Fold a table's changes into the partitions that they touch, and merge each one's folders.
 
-        With `newest`, merge just that many of a partition's latest, if it has so many.
+        With `newest`, merge just that many of a partition's latest folders, if it has so many; and
+        treat changes below `FOLD_SHARE` as one more partition.
         """
+        if self._table(name).changes:
+            self._compact_changes(name, newest)
         by_partition: dict[str, list[str]] = {}
         for folder in self._table(name).folders:
             by_partition.setdefault(folder.partition("/")[2], []).append(folder)
@@ -195,12 +203,16 @@ class TableStore:
         """Folders that this version doesn't read, for a retention job to clear when it is safe."""
         unused = []
         for name, table in self._tables.items():
-            used = {folder.partition("/")[0] for folder in table.folders}
+            used = {folder.partition("/")[0] for folder in (*table.folders, *table.changes)}
             present = files.list_names(self.spark, f"{self.root}/{name}")
             writes = [each for each in present if each.startswith("write=")]
             unused += [f"{self.root}/{name}/{each}" for each in writes if each not in used]
         return sorted(unused)
 
+    def after_commit(self, action: Callable[[TableStore], None]) -> None:
+        """Have `action` called with this store after each of its commits."""
+        self._followers.add(action)
+
     def commit(self, **notes: Any) -> TableStore:
         """Publish all writes at once. `notes` are kept with this and all later versions."""
         self.notes = {**self.notes, **notes}
@@ -208,6 +220,8 @@ class TableStore:
         manifest = json.dumps({"notes": self.notes, "tables": tables}, indent=1)
         files.create_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
+        for action in self._followers:
+            action(self)
         return self
 
     def _table(self, name: str) -> _Table:
@@ -239,6 +253,50 @@ class TableStore:
             rows = self.spark.sql(f"SELECT {nulls} WHERE false")
         return rows.drop(*hidden) if hidden else rows
 
+    def _scan_changes(self, name: str, folders: Sequence[str]) -> DataFrame:
+        columns = {**dict(self._scan(name, [], with_partition=True).dtypes), **_CHANGE_COLUMNS}
+        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, "parquet", ddl(columns))
+
+    def _write_changes(self, name: str, table: _Table, rows: DataFrame) -> None:
+        """Make `name` the `table` with one more folder of changes."""
+        folder = _new_folder()
+        numbered = rows.withColumn("_change", F.lit(len(table.changes)))
+        numbered.write.options(**files.WRITE_OPTIONS).parquet(f"{self.root}/{name}/{folder}")
+        self._tables[name] = table._replace(changes=[*table.changes, folder])
+
+    def _compact_changes(self, name: str, newest: int | None) -> None:
+        table = self._table(name)
+        stored, changes = self._scan(name, table.folders), self._scan_changes(name, table.changes)
+        latest = _latest(table.key, "{changes}")
+        if not newest or estimated_bytes(changes) >= FOLD_SHARE * estimated_bytes(stored):
+            keys = changes.select(*table.key)
+            touched = self._folders_holding(name, stored.join(keys, keys.columns, "left_semi"))
+            rows = self.spark.sql(latest, changes=changes).where("_live")
+            self._rewrite(name, touched, rows.select(*map(quoted, table.columns)), keys)
+            self._tables[name] = self._table(name)._replace(changes=(), has_deletes=False)
+        elif len(table.changes) >= newest:
+            rows = self.spark.sql(latest, changes=self._scan_changes(name, table.changes[-newest:]))
+            self._write_changes(name, table._replace(changes=table.changes[:-newest]), rows)
+
+    def _register(self, name: str, database: str, like: DataFrame, folders: Sequence[str]) -> str:
+        """An external table of some folders, under a name that is different for each such set."""
+        digest = hashlib.sha256(repr((self.root, like.dtypes, folders)).encode()).hexdigest()[:12]
+        catalog_name = f"{database}.{name}_{digest}"
+        partition_by = re.findall(r"(\w+)=", folders[0]) if folders else ["write"]
+        columns = ddl({**dict(like.dtypes), "write": "string"})
+        location = files.qualify(self.spark, f"{self.root}/{name}").replace("'", r"\'")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {catalog_name} ({columns}) USING parquet
+                PARTITIONED BY ({", ".join(partition_by)}) LOCATION '{location}'"""
+        )
+        # Only the listed partitions are read, so other versions' folders stay out of sight.
+        specs = [re.sub(r"=([^/]+)", r"='\1'", each).replace("/", ", ") for each in folders]
+        if specs:
+            partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {catalog_name} ADD IF NOT EXISTS {partitions}")
+        return catalog_name
+
     def _folders_holding(self, name: str, rows: DataFrame) -> list[str]:
         """The folders of the partitions that some of a table's rows lie in."""
         table = self._table(name)
@@ -251,7 +309,7 @@ class TableStore:
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> None:
         """Make `name` the folders of `table` plus a new one with `rows`, which are laid out."""
-        folder = f"write=w{uuid.uuid4().hex[:16]}"
+        folder = _new_folder()
         path = f"{self.root}/{name}/{folder}"
         partition_by = [table.partitioning.column] if table.partitioning else []
         options = {**files.WRITE_OPTIONS, **_FORMAT_OPTIONS[table.file_format]}
@@ -278,7 +336,7 @@ class TableStore:
             stored = self._scan(name, folders, with_partition=True)
             content = stored.join(outgoing, outgoing.columns, "left_anti").select(*stored.columns)
             # Rows keep the layout of their files, unless the join has had to shuffle them.
-            if not fits_broadcast(outgoing):
+            if not looks_small(outgoing):
                 content = _lay_out(content, table.partitioning)
         content = content.unionByName(_lay_out(rows, table.partitioning), allowMissingColumns=True)
         swapped = set(folders)
@@ -286,6 +344,25 @@ class TableStore:
         self._write(name, table._replace(folders=kept), content)
 
 
+def _new_folder() -> str:
+    return f"write=w{uuid.uuid4().hex[:16]}"
+
+
+def _latest(key: Sequence[str], changes: str) -> str:
+    """SQL for the last change of each key."""
+    return f"""SELECT _row.* FROM (
+        SELECT max_by(struct(*), _change) AS _row FROM {changes}
+        GROUP BY {", ".join(map(quoted, key))})"""
+
+
+def _overlay(key: Sequence[str], columns: Sequence[str], stored: str, changes: str) -> str:
+    """SQL for the stored rows with their changes laid over them."""
+    listed = ", ".join(map(quoted, columns))
+    return f"""
+        SELECT {listed} FROM {stored} ANTI JOIN {changes} USING ({", ".join(map(quoted, key))})
+        UNION ALL SELECT {listed} FROM ({_latest(key, changes)}) WHERE _live"""
+
+
 def _lay_out(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
     """Rebalance rows, so that each partition gets a few large files and a huge one is split."""
     if not partitioning:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.plans import star
-from kerbside.plans.daily_revenue import DAILY_REVENUE, apply_ride_feed, declare_daily_revenue
+from kerbside.plans.daily_revenue import FEED_REVENUE, apply_ride_feed, declare_feed_revenue
 from kerbside.plans.feeds import merge_rides
 from kerbside.plans.warehouse import BY_MONTH, REJECTED_RIDES, write_drivers
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
@@ -32,11 +32,13 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Merge each batch of the ride feed into the star in `output_dir`.
 
-    If there is no star yet, one is begun with the staged `drivers` and no rides.
+    If there is no star yet, one is begun with no rides, and with the staged `drivers` unless
+    the store has some.
     """
     store = TableStore(feed.sparkSession, output_dir)
     if star.FACT not in store:
-        write_drivers(store, drivers)
+        if star.DIM_DRIVERS not in store:
+            write_drivers(store, drivers)
         store.declare(star.FACT, star.fact_rides(feed, rules, keep=VERSION_ORDER), BY_MONTH)
         store.declare(REJECTED_RIDES, feed.select(*STAGED_RIDES).withColumn("reasons", F.lit("")))
         for name, dimension in star.ride_dimensions(feed, rules, geography).items():
@@ -49,10 +51,10 @@ def start_fact_load(
 def start_daily_revenue(
     feed: DataFrame, output_dir: str, rules: PromoRules = PROMO_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Keep rides and revenue per day and city current. Read them with `daily_totals`."""
+    """Keep the feed's rides and revenue per day and city current, in the table `FEED_REVENUE`."""
     store = TableStore(feed.sparkSession, output_dir)
-    if DAILY_REVENUE not in store:
-        declare_daily_revenue(store, feed)
+    if FEED_REVENUE not in store:
+        declare_feed_revenue(store, feed)
         store.commit()
     update = partial(apply_ride_feed, rules=rules)
-    return stream_into_store(feed, output_dir, DAILY_REVENUE, update, every)
+    return stream_into_store(feed, output_dir, FEED_REVENUE, update, every)

@@ -31,6 +31,16 @@ def test_files_can_be_loaded_queried_and_maintained(spark, csv_files, store, cap
     assert spark.table("published.v_rides_analytics").count() == 8
 
 
+def test_tables_can_be_handed_over_and_staged_elsewhere(small_sample_dir, store, tmp_path, capsys):
+    paths = [str(tmp_path / f"{name}.csv") for name in ("rides", "drivers")]
+    for name, path in zip(("rides", "drivers"), paths):
+        assert main(["run", f"clean_{name}_export", small_sample_dir, "--store", store.root]) == 0
+        assert main(["export", store.root, f"{name}_clean", path]) == 0
+    capsys.readouterr()
+    assert main(["stage-files", *paths, str(tmp_path / "other"), "--rows", "999"]) == 0
+    assert "staged" in capsys.readouterr().out
+
+
 def test_files_can_be_explored(spark, csv_files, store, tmp_path):
     assert main(["explore-files", *csv_files, store.root, "--save", str(tmp_path / "figures")]) == 0
     figures = spark.read.parquet(str(tmp_path / "figures"))

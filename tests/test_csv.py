@@ -5,7 +5,9 @@ The garbled cells in these tests are made up for them.
 
 from __future__ import annotations
 
+import csv
 import gzip
+import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -14,13 +16,20 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from kerbside.operators.columns import clean_names
 from kerbside.plans import staging
 from kerbside.queries import ingest
-from kerbside.schemas import DRIVER_CSV, STAGED_DRIVERS
-from kerbside.sources.deliveries import Delivery, read_drivers_csv, read_lines, read_rides_csv
-from kerbside.sources.exports import export_clean_csv, read_export
+from kerbside.schemas import DRIVER_CSV, STAGED_DRIVERS, STAGED_RIDES
+from kerbside.sources.deliveries import (
+    Delivery,
+    open_delivery,
+    read_drivers_csv,
+    read_lines,
+    read_rides_csv,
+)
+from kerbside.sources.exports import export_clean_csv, export_to_path, read_export
 from kerbside.sources.store import TableStore
 from tests.comparison import assert_rows, assert_same_table, rows_of
 from tests.datasets import DRIVERS_CSV, RIDES_CSV, frame, session_with
@@ -28,6 +37,53 @@ from tests.datasets import DRIVERS_CSV, RIDES_CSV, frame, session_with
 SPECIAL = 'a ,"\\\t\r\n#\x00\ufeff'
 
 
+@pytest.fixture
+def scratch_tables(large_scale, monkeypatch):
+    """The number of columns and rows of each scratch table that the large-scale session writes."""
+    shapes, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        write(writer, path)
+        if writer._spark is large_scale:
+            shapes.append((len(writer._df.columns), large_scale.read.parquet(path).count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return shapes
+
+
+def test_reading_makes_no_copy_of_the_records(large_scale, scratch_tables, csv_files):
+    assert read_rides_csv(large_scale, csv_files[0]).count() == 8
+    assert max(n_rows for _, n_rows in scratch_tables) == 1
+
+
+def test_unnumbered_lines_give_the_same_records_and_refusals(spark, tmp_path):
+    header = DRIVERS_CSV.splitlines()[0]
+    (tmp_path / "twice.csv").write_text(f"{DRIVERS_CSV * 20}7,Name,1,City,1,1,x\n")
+    (tmp_path / "late header.csv").write_text(f"a title\n{DRIVERS_CSV}")
+    (tmp_path / "bad.csv").write_text(DRIVERS_CSV.replace("Age", "City"))
+    (tmp_path / "bare.csv").write_text(header)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    direct = open_delivery(session, str(tmp_path), DRIVER_CSV)
+    numbered = Delivery(read_lines(session, str(tmp_path)), DRIVER_CSV)
+    assert_same_table(direct.records(), numbered.records())
+    assert_same_table(direct.refused_files(), numbered.refused_files())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_in_their_cells_across_blocks(spark, tmp_path, line_end):
+    rng = random.Random(1)
+    bits = ["a", "\n", "\r\n", '"', ","]
+    names = ["".join(rng.choices(bits, k=rng.randint(1, 9))) for _ in range(150)]
+    names += ["Ann\nLee", "many\n" * 300]
+    with open(tmp_path / "drivers.csv", "w", newline="") as file:
+        records = [(n, 30, "Miami", 2, 4, "Active", name) for n, name in enumerate(names)]
+        headers = sorted(DRIVER_CSV, key="Name".__eq__)
+        csv.writer(file, lineterminator=line_end).writerows([headers, *records])
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "300"})
+    drivers = read_drivers_csv(session, str(tmp_path), line_breaks=True)
+    assert_rows(drivers.select("Driver_ID", "Name"), enumerate(names))
+
+
 def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_path):
     for name, n_lines in (("long.csv", 3000), ("short.csv", 2)):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, n_lines + 1)))
@@ -72,7 +128,7 @@ def test_refused_files_and_bad_cells_are_reported_by_path(spark, tmp_path):
 
 def test_clashing_column_names_are_numbered(spark):
     table = spark.range(1).selectExpr("id", "id", "id", "id").toDF("City", "city_2", "CITY", "(%)")
-    assert clean_names(table).columns == ["city", "city_2", "city_3", "x"]
+    assert clean_names(table).columns == ["city", "city_2", "city_2_2", "x"]
 
 
 def test_an_export_has_a_header_iso_dates_and_na(spark, store):
@@ -130,6 +186,26 @@ def test_staging_quarantines_rows_with_every_reason(spark, store, tmp_path, line
     )
 
 
+def test_staging_makes_one_copy_and_takes_only_iso_days(large_scale, scratch_tables, tmp_path):
+    days = ["2024-02-29", " 2024-03-01\t", "NA", "2024", "2024-3-1", "2023-02-29", "0000-01-01"]
+    lines = [f"{n},1,Miami,{day},1,2,3,4,X" for n, day in enumerate(days)]
+    (tmp_path / "rides.csv").write_text("\n".join([",".join(STAGED_RIDES), *lines, lines[-1]]))
+    store = TableStore(large_scale, str(tmp_path / "store"))
+    staged = staging.load_staging(store, str(tmp_path / "rides.csv"), staging.RIDES)
+    assert_rows(staged.select("date"), [(date(2024, 2, 29),), (date(2024, 3, 1),), (None,)])
+    assert sum(n_columns >= len(STAGED_RIDES) for n_columns, _ in scratch_tables) == 1
+
+
+def test_an_export_to_a_named_path_replaces_only_an_earlier_export(spark, tmp_path):
+    path = tmp_path / "hand-over" / "rides.csv"
+    for n_rows in (40, 1):
+        export_to_path(spark.range(n_rows), str(path))
+        assert spark.read.csv(str(path), header=True).count() == n_rows
+    assert len(list(path.parent.glob("_rides.csv.*.superseded"))) == 1
+    with pytest.raises(FileExistsError):
+        export_to_path(spark.range(1), str(path.parent))
+
+
 def test_cleaned_csv_with_another_header_is_not_loaded(spark, tmp_path):
     path = tmp_path / "drivers.csv"
     path.write_text(",".join(reversed(STAGED_DRIVERS)) + "\nActive,4,2,Miami,30,Ana,1\n")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import pytest
 
-from kerbside.plans import daily_revenue, feeds, star, warehouse
+from kerbside.operators.constraints import ConstraintError
+from kerbside.operators.versions import matching
+from kerbside.plans import daily_revenue, feeds, history, star, warehouse
 from kerbside.plans.view import publish_view
 from kerbside.queries import warehouse as jobs
 from kerbside.queries import warehouse_sql
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table
-from tests.comparison import assert_rows, assert_same_table, run_sql
+from tests.comparison import assert_rows, assert_same_table, physical_plan, run_sql
 from tests.datasets import arrival, awkward_tables, input_frame, staged_driver, staged_ride
 
 MARCH, APRIL = date(2024, 3, 5), date(2024, 4, 5)
@@ -28,10 +31,10 @@ def in_batches(spark, name):
     return [input_frame(spark, name, piece) for piece in pieces]
 
 
-def build(store, rides, drivers=(staged_driver(1),)):
+def build(store, rides, drivers=(staged_driver(1),), partitioning=warehouse.BY_MONTH):
     rides = input_frame(store.spark, "rides_staged", rides)
     drivers = input_frame(store.spark, "drivers_staged", drivers)
-    return warehouse.build_star(store, rides, drivers, partitioning=warehouse.BY_MONTH)
+    return warehouse.build_star(store, rides, drivers, partitioning=partitioning)
 
 
 @pytest.fixture
@@ -68,20 +71,59 @@ def test_batching_the_driver_feed_does_not_matter(spark, awkward_dir, awkward_st
     assert after.join(awkward_star.read(warehouse.REJECTED_DRIVERS), "driver_id").isEmpty()
 
 
-def test_a_correction_moves_a_ride_and_rewrites_only_its_month(spark, store):
-    build(store, [staged_ride(1, day=MARCH), staged_ride(2, day=APRIL)])
-    (april,) = (path for path in store.locations(star.FACT) if path.endswith("202404"))
+@pytest.mark.parametrize("partitioning", [None, warehouse.BY_MONTH])
+def test_an_insert_and_a_correction_rewrite_no_stored_ride(spark, store, partitioning):
+    build(store, [staged_ride(1, day=MARCH), staged_ride(2, day=APRIL)], partitioning=partitioning)
+    before = set(store.read(star.FACT).inputFiles())
     moved = staged_ride(1, day=APRIL, city="Austin", fare=None)
-    feeds.merge_rides(store, input_frame(spark, "ride_feed", [arrival(1, 10, moved)]))
+    feed = [arrival(1, 10, moved), arrival(2, 10, staged_ride(3))]
+    feeds.merge_rides(store, input_frame(spark, "ride_feed", feed))
 
-    assert april in store.locations(star.FACT)
+    after = set(store.read(star.FACT).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 2
     assert_rows(
         feeds.fact_with_origin(store).select("ride_id", "date", "fare", "origin"),
-        [(1, APRIL, None, "updated"), (2, APRIL, 20, "kept")],
+        [(1, APRIL, None, "updated"), (2, APRIL, 20, "kept"), (3, MARCH, 20, "inserted")],
     )
     assert_rows(store.read(star.DIM_CITY).select("city"), [("Miami",), ("Austin",)])
 
 
+def test_one_old_id_among_new_ones_does_not_widen_the_scan(large_scale, store):
+    known = store.replace("rides", large_scale.range(100_000).toDF("ride_id"))
+    arrivals = large_scale.range(99_900, 100_100).union(large_scale.range(5, 6)).toDF("ride_id")
+    found = matching(large_scale.read.parquet(*known.inputFiles()), arrivals, ["ride_id"])
+    assert found.count() == 101
+    assert re.search(r"ride_id#\w+ <= 5\).*ride_id#\w+ >= 99900\)", physical_plan(found))
+
+
+def test_a_merge_that_would_break_a_key_is_refused(spark, store):
+    build(store, [staged_ride(1)])
+    store.append(star.DIM_CITY, store.read(star.DIM_CITY))
+    with pytest.raises(ConstraintError, match="dim_city: primary_key"):
+        feeds.merge_rides(store, input_frame(spark, "ride_feed", [arrival(1, 1, staged_ride(2))]))
+
+
+def test_batching_does_not_matter_to_the_driver_history(spark, awkward_dir, store):
+    history.start_history(store, read_table(spark, awkward_dir, "drivers_staged"))
+    for batch in in_batches(spark, "driver_feed"):
+        history.apply_driver_feed(store, batch)
+    expected = run_sql(awkward_dir, warehouse_sql.DRIVER_HISTORY_SQL)
+    assert_same_table(store.read(history.DRIVER_HISTORY), expected)
+
+
+def test_a_record_that_wins_a_tie_can_take_versions_out_of_the_history(spark, store):
+    active, suspended = staged_driver(1), staged_driver(1, status="Suspended")
+    history.start_history(store, input_frame(spark, "drivers_staged", [active]))
+    for feed, statuses in [
+        ([arrival(1, 10, suspended), arrival(2, 20, active)], ["Active", "Suspended", "Active"]),
+        ([arrival(3, 10, active)], ["Active"]),
+    ]:
+        history.apply_driver_feed(store, input_frame(spark, "driver_feed", feed))
+        found = store.read(history.DRIVER_HISTORY)
+        assert_rows(found.select("version", "active_status"), enumerate(statuses, 1))
+        assert_rows(found.where("valid_to IS NULL").select("version"), [(len(statuses),)])
+
+
 def test_a_merge_that_is_not_committed_changes_nothing(spark, store):
     build(store, [staged_ride(1)])
     correction = arrival(1, 1, staged_ride(1, fare=5))

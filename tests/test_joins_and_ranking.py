@@ -8,8 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.columns import summarise
+from kerbside.operators.constraints import unmatched_count
 from kerbside.operators.joins import (
     join_all_matches,
+    join_exceptions,
     join_lookup,
     join_on,
     sized,
@@ -18,7 +20,8 @@ from kerbside.operators.joins import (
 from kerbside.operators.quantiles import quantile, rank_value_counts
 from kerbside.operators.ranking import top_k, with_position, with_running_totals
 from kerbside.operators.subtotals import subtotals
-from kerbside.planning import fits_broadcast
+from kerbside.planning import fits_broadcast, looks_small
+from kerbside.sources.scratch import materialize
 from tests.comparison import assert_rows, assert_same_table, physical_plan
 from tests.datasets import LARGE_SCALE, session_with
 
@@ -69,7 +72,9 @@ def test_exact_copies_in_one_partition_are_spread(cluster):
 
 
 def test_shuffled_rows_are_not_salted_by_an_order_that_a_retry_could_change(cluster):
-    joined = join_lookup(skewed(cluster).repartition("id"), one_per_key(cluster), ["key"])
+    cluster.conf.set("spark.sql.maxPlanStringLength", "10")
+    joined = join_lookup(skewed(cluster).repartition("key"), one_per_key(cluster), ["key"])
+    cluster.conf.unset("spark.sql.maxPlanStringLength")
     assert "monotonically_increasing_id" not in physical_plan(joined)
     assert busiest_share(joined) < 0.2
 
@@ -107,6 +112,33 @@ def test_only_what_fits_the_threshold_is_broadcast(spark):
     assert fits_broadcast(sized(few))
 
 
+@pytest.mark.parametrize(("n_rows", "name"), [(3_000_000, "'Ana'"), (9000, "repeat('x', 2000)")])
+def test_copies_that_compress_to_nothing_are_not_broadcast(spark, n_rows, name):
+    copies = materialize(spark.range(n_rows).selectExpr("7L AS key", f"{name} AS name"))
+    rides = spark.range(2_000_000).selectExpr("id AS key")
+    assert looks_small(copies) and not fits_broadcast(copies)
+    for join in (join_lookup, join_all_matches):
+        assert "SortMergeJoin" in physical_plan(join(rides, copies, ["key"]))
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_only_rows_that_may_be_exceptions_are_shuffled(cluster, null_safe):
+    rows, lookup = skewed(cluster), one_per_key(cluster).where("key % 50 = 0 OR key IS NULL")
+    joined = join_exceptions(rows, lookup, ["key"], null_safe)
+    assert_same_table(joined, join_on(rows, lookup, ["key"], "left", null_safe))
+    # The shuffled rows come first, in their 16 partitions.
+    assert joined.where(F.spark_partition_id() < 16).count() < 0.05 * N_ROWS
+
+
+def test_unmatched_rows_are_counted_without_a_join(spark):
+    rows = skewed(spark).where("id < 3000")
+    matches = skewed(spark, "NULL").where("id < 600").selectExpr("key", "nullif(id % 4, 0) AS name")
+    counted = unmatched_count(rows, matches, ["key"])
+    assert "Join" not in physical_plan(counted)
+    joined = join_on(rows, matches, ["key"], "left", null_safe=True)
+    assert_rows(counted, [(joined.where("name IS NULL").count(),)])
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_sliced_running_totals_equal_a_window(cluster, by):
     rows = skewed(cluster).withColumn("amount", F.expr("id % 11 - 5"))

@@ -61,27 +61,52 @@ def test_the_second_of_two_writers_cannot_commit(spark, store):
     assert_rows(reopened(store).read("a"), [(1, 1)])
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(spark, store):
-    store.replace("a", rows(spark, (1, 11), (2, 12), (3, 21), (4, 111)), BY_TENS)
-    untouched = {path for path in store.locations("a") if not path.endswith("=1")}
-    store.upsert("a", rows(spark, (1, 25), (5, 31)), ["key"])
+def test_an_upsert_rewrites_nothing_and_compaction_only_what_lost_a_row(spark, store):
+    store.replace("a", rows(spark, (1, 11), (2, 12), (3, 41), (4, 111)), BY_TENS)
+    before, expected = set(store.locations("a")), [(1, 25), (2, 12), (3, 41), (4, 111), (5, 31)]
+    store.upsert("a", rows(spark, (1, 99), (5, 31)), ["key"])
+    store.upsert("a", rows(spark, (1, 25)), ["key"])
+    assert before < set(store.locations("a")) and store.unused_folders() == []
+    assert_rows(reopened(store.commit()).read("a"), expected)
 
-    assert len(untouched) == 2 and untouched < set(store.locations("a"))
-    assert_rows(store.read("a"), [(1, 25), (2, 12), (3, 21), (4, 111), (5, 31)])
+    store.compact("a")
+    assert [path[-2:] for path in before - set(store.locations("a"))] == ["=1"]
+    assert_rows(spark.read.parquet(*store.locations("a")), expected)
 
 
-def test_an_upsert_that_shuffles_still_leaves_few_files(spark, tmp_path):
+def test_folding_changes_with_a_shuffle_still_leaves_few_files(spark, tmp_path):
     session = session_with(spark, {**LARGE_SCALE, "spark.sql.shuffle.partitions": "8"})
     store = TableStore(session, str(tmp_path))
     store.replace("a", session.range(1000).selectExpr("id AS key", "id % 20 AS amount"), BY_TENS)
     store.upsert("a", rows(session, (1, 5), (15, 16)), ["key"])
+    store.compact("a")
     assert store.read("a").count() == 1000
     assert len(store.read("a").inputFiles()) <= 4
 
 
+def test_routine_compaction_merges_small_changes_without_rewriting_the_table(spark, store):
+    store.replace("a", spark.range(100_000).selectExpr("id AS key", "xxhash64(id) AS amount"))
+    (table,) = store.locations("a")
+    store.upsert("a", rows(spark, (1, 1), (2, 1)), ["key"])
+    store.upsert("a", rows(spark, (1, 2), (3, 2)), ["key"])
+    store.delete("a", rows(spark, (2, 0)), ["key"])
+    store.compact("a", newest=2)
+    assert len(store.locations("a")) == 3 and table in store.locations("a")
+    store.upsert("a", rows(spark, (3, 3)), ["key"])
+    assert_rows(store.read("a").where("key BETWEEN 1 AND 3"), [(1, 2), (3, 3)])
+
+
+def test_a_deleted_key_can_be_appended_again(spark, store):
+    store.replace("a", rows(spark, (1, 11)))
+    store.delete("a", rows(spark, (1, 0)), ["key"])
+    store.append("a", rows(spark, (1, 12)))
+    assert_rows(store.read("a"), [(1, 12)])
+
+
 def test_rows_without_a_partition_value_can_be_replaced(spark, store):
     store.replace("a", rows(spark, (1, None), (2, 12)), BY_TENS)
     store.upsert("a", rows(spark, (1, 25)), ["key"])
+    store.compact("a")
     assert_rows(store.read("a"), [(1, 25), (2, 12)])
 
 
@@ -91,6 +116,8 @@ def test_a_partition_can_be_emptied(spark, store):
     assert_rows(store.read("a"), [(3, 21)])
     store.upsert("a", rows(spark, (3, 0)), ["key"], keep="amount > 0")
     assert_rows(reopened(store.commit()).read("a"), [])
+    store.compact("a")
+    assert store.locations("a") == []
 
 
 def test_deleting_absent_keys_writes_nothing(spark, store):

@@ -73,10 +73,10 @@ def test_restarts_and_a_replayed_batch_do_not_matter(restarted_runs, awkward_dir
     assert_same_table(at_last, expected(awkward_dir, job))
 
 
-@pytest.mark.parametrize("job", ["stream_dedup_rides", "stream_feed_health"])
+@pytest.mark.parametrize("job", JOBS)
 def test_a_batch_that_dies_before_its_commit_is_applied_once(spark, tmp_path, monkeypatch, job):
     def catch_up():
-        return getattr(streams, job)(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return getattr(streams, job)(session, str(tmp_path / "in"), str(tmp_path / "out"))
 
     class DiesAtCommit(TableStore):
         def commit(self, **notes):
@@ -84,13 +84,20 @@ def test_a_batch_that_dies_before_its_commit_is_applied_once(spark, tmp_path, mo
                 raise RuntimeError("killed for the test")
             return super().commit(**notes)
 
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
     for number in (None, 0):
         deliver(tmp_path / "in", number)
     catch_up()
     deliver(tmp_path / "in", 1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(sinks, "TableStore", DiesAtCommit)
+    if job == "stream_clean_rides":
+        # Spark's file sink commits by itself. Leave its files, but neither of its two log entries.
         catch_up()
+        for name in ("_spark_metadata/1", "_spark_metadata/.1.crc", "commits/1", "commits/.1.crc"):
+            next((tmp_path / "out").rglob(name)).unlink()
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
+            patch.setattr(sinks, "TableStore", DiesAtCommit)
+            catch_up()
     assert_same_table(catch_up(), expected(tmp_path / "in", job))
 
 

@@ -7,16 +7,27 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators.constraints import ConstraintError
-from kerbside.plans import star, warehouse
+from kerbside.plans import feeds, star, warehouse
 from kerbside.plans.end_to_end import load_files
 from kerbside.plans.view import VIEW_NAME, publish_catalog_view, publish_view
+from kerbside.queries import streams
 from kerbside.rules import FIXED, PromoRule
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table
 from tests.comparison import assert_rows, assert_same_table, physical_plan
-from tests.datasets import RIDES_CSV, input_frame, staged_driver, staged_ride
+from tests.datasets import (
+    LARGE_SCALE,
+    RIDES_CSV,
+    arrival,
+    input_frame,
+    session_with,
+    staged_driver,
+    staged_ride,
+    write_tables,
+)
 
 
 class Stopped(Exception):
@@ -159,18 +170,63 @@ def test_the_view_leaves_out_drivers_that_a_query_does_not_use(large_scale, mont
     assert "GreaterThan(fare,10" in plan
 
 
-def test_the_catalog_view_serves_other_sessions_one_version_at_a_time(spark, store):
-    spark.sql("CREATE DATABASE bi")
-    rides = [staged_ride(1), staged_ride(2, day=date(2025, 1, 1))]
-    warehouse.build_star(store, *staging(spark, rides), partitioning=warehouse.BY_MONTH)
+def test_publishing_reads_no_ride_even_if_no_dimension_can_be_broadcast(spark, large_scale, store):
+    warehouse.build_star(store, *staging(spark, [staged_ride(1)]))
+    for path in Path(store.root, star.FACT).rglob("*.parquet"):
+        # Deliberately corrupted, so that any scan fails.
+        path.write_bytes(b"not a table")
+    assert len(publish_view(TableStore(large_scale, store.root)).columns) == 33
+
+
+@pytest.mark.parametrize("partitioning", [None, warehouse.BY_MONTH])
+def test_both_views_follow_every_commit_and_nothing_before_it(spark, store, partitioning):
+    def assert_shown(*rides):
+        assert_rows(spark.table(VIEW_NAME).select("ride_id", "fare", "driver_name"), rides)
+        assert_same_table(analyst.table(f"bi.{VIEW_NAME}"), spark.table(VIEW_NAME))
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS bi")
+    analyst, ana, bo = spark.newSession(), "Ana Diaz", "Bo Chen"
+    rides = [staged_ride(1), staged_ride(2, driver_id=2, day=date(2025, 1, 1))]
+    warehouse.build_star(store, *staging(spark, rides), partitioning=partitioning)
+    publish_view(store)
     publish_catalog_view(store, "bi")
-    analyst = spark.newSession()
-    assert_same_table(analyst.table(f"bi.{VIEW_NAME}"), publish_view(store))
 
-    warehouse.build_star(store, *staging(spark, [staged_ride(3)]))
-    assert_rows(analyst.table(f"bi.{VIEW_NAME}").select("ride_id"), [(1,), (2,)])
-    publish_catalog_view(store, "bi")
-    assert_rows(analyst.table(f"bi.{VIEW_NAME}").select("ride_id"), [(3,)])
+    writer = TableStore(spark.newSession(), store.root)
+    feed = [arrival(1, 1, staged_ride(1, fare=5)), arrival(2, 1, staged_ride(3, city="Waco"))]
+    feeds.merge_rides(writer, input_frame(writer.spark, "ride_feed", feed))
+    assert_shown((1, 20, ana))
+    writer.commit()
+    assert_shown((1, 5, ana), (3, 20, ana))
+
+    renamed = [arrival(n, 1, staged_driver(n, bo)) for n in (1, 2)]
+    feeds.upsert_drivers(writer, input_frame(writer.spark, "driver_feed", renamed))
+    feeds.readmit_rides(writer)
+    writer.commit()
+    assert_shown((1, 5, bo), (2, 20, bo), (3, 20, bo))
+
+    warehouse.build_star(TableStore(spark, store.root), *staging(spark, [staged_ride(4)]))
+    assert_shown((4, 20, ana))
+
+
+def test_the_view_follows_a_stream_but_not_a_star_that_it_has_left(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"ride_feed": [arrival(1, 1, staged_ride(2))]})
+    left = TableStore(spark, str(tmp_path / "left"))
+    for each in (left, store):
+        publish_view(warehouse.build_star(each, *staging(spark, [staged_ride(1)])))
+    streams.stream_load_fact(spark, data_dir, store.root)
+    left.commit()
+    assert_rows(spark.table(VIEW_NAME).select("ride_id"), [(1,), (2,)])
+
+
+def test_the_catalog_view_splits_a_hot_driver(spark, store):
+    rides = [staged_ride(n, driver_id=n % 50 if n % 3 else 1) for n in range(6000)]
+    warehouse.build_star(store, *staging(spark, rides, [staged_driver(n) for n in range(50)]))
+    spark.sql("CREATE DATABASE IF NOT EXISTS bi")
+    publish_catalog_view(store, "bi", "skewed")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    view = session_with(spark, LARGE_SCALE | settings).table("bi.skewed")
+    sizes = [row["count"] for row in view.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 900
 
 
 def test_the_fact_is_derived_without_a_shuffle(spark, small_sample_dir):
