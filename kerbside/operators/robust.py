@@ -6,20 +6,24 @@ target's units. Here each step is one aggregation over the rows, of a few sums p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.functions.columns import quoted
 from kerbside.functions.numbers import double_sql
 from kerbside.operators.columns import summarise
-from kerbside.operators.regression import finite_rows, solve_normal_equations
+from kerbside.operators.regression import finite_rows
 from kerbside.sources.scratch import cached
 
-# Relative differences below this are rounding error.
-_ROUNDING = 1e-13
+# Relative differences below these are rounding error: in a sum over rows, and in one residual.
+_ROUNDING, _ROW_ROUNDING = 1e-13, 4e-16
+# A line search cuts the rows that it is unsure about into this many parts per pass.
+_SEARCH_PARTS = 32
 
 
 class HuberFit(NamedTuple):
@@ -30,94 +34,165 @@ class HuberFit(NamedTuple):
     mean_loss: float
 
 
-class _Evaluation(NamedTuple):
-    """Means over the rows at one set of coefficients."""
+class Evaluation(NamedTuple):
+    """Means over the rows at one set of coefficients.
+
+    `descent` is the negative gradient. `strength` is what it would be if no pulls cancelled, and
+    `magnitude` the root mean square of the numbers whose differences are the inliers' residuals.
+    """
 
     n: int
     loss: float
+    magnitude: float
     descent: np.ndarray
+    strength: np.ndarray
     inlier_curvature: np.ndarray
     outlier_curvature: np.ndarray
 
 
 def huber_fit(
-    frame: DataFrame,
-    features: Sequence[str],
-    target: str,
-    threshold: float,
-    tolerance: float = 1e-9,
-    max_passes: int = 300,
+    frame: DataFrame, features: Sequence[str], target: str, threshold: float
 ) -> HuberFit | None:
-    """Minimise the mean Huber loss over the rows with finite values; None if there are none.
-
-    Newton's method counts only the curvature of rows within the threshold. It ends in a few steps
-    but can overshoot. Reweighted least squares also counts the other rows, and always descends
-    but slowly. `caution` moves between the two, by whether the last step lowered the loss.
-    """
+    """Minimise the mean Huber loss over the rows with finite values; None if there are none."""
     points = finite_rows(frame, [*features, target]).selectExpr(
         *(f"double({quoted(name)}) AS x{index}" for index, name in enumerate(features)),
         f"double({quoted(target)}) AS y",
     )
     with cached(points):
-        coefficients = np.zeros(len(features) + 1)
-        here = _evaluate(points, coefficients, threshold)
-        if here is None:
-            return None
-        caution = 1.0
-        for _ in range(max_passes):
-            curvature = here.inlier_curvature + caution * here.outlier_curvature
-            step = solve_normal_equations(curvature, here.descent)
-            move = np.max(np.abs(step) / (1 + np.abs(coefficients)))
-            gain = step @ here.descent / (1 + here.loss)
-            if max(move, gain) <= tolerance or move <= _ROUNDING:
-                return HuberFit(here.n, (coefficients + step).tolist(), here.loss)
-            there = _evaluate(points, coefficients + step, threshold)
-            # Next to the minimum, the loss changes by less than the error in summing it.
-            if caution == 1 or there.loss <= here.loss * (1 + _ROUNDING):
-                coefficients, here = coefficients + step, there
-                caution = max(caution / 10, 1e-9)
-            else:
-                caution = min(caution * 4, 1.0)
-    raise ArithmeticError(f"the Huber fit did not converge in {max_passes} passes")
-
-
-def _evaluate(points: DataFrame, coefficients: np.ndarray, threshold: float) -> _Evaluation | None:
-    terms = ["1D", *points.columns[:-1]]
-    fitted = " + ".join(f"{double_sql(value)} * {term}" for value, term in zip(coefficients, terms))
-    limit = double_sql(threshold)
-    scored = points.selectExpr("*", f"y - ({fitted}) AS r").selectExpr(
-        "*",
-        f"greatest(-{limit}, least({limit}, r)) AS pull",
-        f"double(abs(r) <= {limit}) AS inlier",
-        f"if(abs(r) <= {limit}, 0D, {limit} / abs(r)) AS outlier",
-    )
-    upper = np.triu_indices(len(terms))
-    products = [f"{terms[i]} * {terms[j]}" for i, j in zip(*upper)]
-
-    def sums(weight: str, values: Sequence[str]) -> str:
-        return f"array({', '.join(f'sum({weight} * {value})' for value in values)})"
-
-    totals = summarise(
-        scored,
-        [],
-        n="count(*)",
-        loss="sum(pull * (r - pull / 2))",
-        descent=sums("pull", terms),
-        inlier=sums("inlier", products),
-        outlier=sums("outlier", products),
-    ).first()
-    if not totals.n:
+        return minimise(HuberLoss(points, threshold), len(features) + 1)
+
+
+def minimise(
+    loss: HuberLoss, n_terms: int, tolerance: float = 1e-10, max_steps: int = 300
+) -> HuberFit | None:
+    """Descend until the gradient is `tolerance` of its terms, or is lost in rounding.
+
+    Newton's method counts only the curvature of rows within the threshold. It ends in a few steps
+    but can overshoot. Reweighted least squares also counts the other rows, and always descends but
+    slowly. Steps start as the latter and become the former. One that proves far too long or too
+    short is replaced by the best along its line.
+    """
+    at = np.zeros(n_terms)
+    here = loss.evaluate(at)
+    if here is None:
         return None
+    for number in range(max_steps):
+        if _is_minimum(here, tolerance):
+            return HuberFit(here.n, at.tolist(), here.loss)
+        step = _newton_step(here, 0.1 ** min(number, 100), tolerance)
+        there = loss.evaluate(at + step)
+        before, after = here.descent @ step, there.descent @ step
+        if abs(after) > 0.9 * before or there.loss > here.loss * (1 + _ROUNDING):
+            step = step * _best_length(loss, at, step, before, after)
+            there = loss.evaluate(at + step)
+        at, here = at + step, there
+    raise ArithmeticError(f"the Huber fit did not converge in {max_steps} steps")
+
+
+def _principal_axes(curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Directions, as rows, whose curvatures add up independently; and those curvatures."""
+    scale = np.sqrt(np.diag(curvature))
+    scale[scale == 0] = 1
+    bends, axes = np.linalg.eigh(curvature / np.outer(scale, scale))
+    return axes.T / scale, np.maximum(bends, 0)
+
+
+def _is_minimum(here: Evaluation, tolerance: float) -> bool:
+    """Rounding in residuals can pass for a gradient only in directions that move an inlier."""
+    axes, bends = _principal_axes(here.inlier_curvature)
+    noise = _ROW_ROUNDING * here.magnitude * np.sqrt(bends)
+    return all(np.abs(axes @ here.descent) <= tolerance * np.abs(axes) @ here.strength + noise)
+
+
+def _newton_step(here: Evaluation, caution: float, tolerance: float) -> np.ndarray:
+    """Along a direction without curvature, the step is very long if the loss falls, else zero."""
+    axes, bends = _principal_axes(here.inlier_curvature + caution * here.outlier_curvature)
+    falls = axes @ here.descent
+    level = (bends < _ROUNDING) & (np.abs(falls) <= tolerance / 10 * np.abs(axes) @ here.strength)
+    return np.where(level, 0, falls) / np.maximum(bends, _ROUNDING) @ axes
+
+
+def _best_length(
+    loss: HuberLoss, at: np.ndarray, step: np.ndarray, before: float, after: float
+) -> float:
+    """The multiple of a step with the least loss, given how fast that falls at 0 and at 1.
+
+    The rate of fall is linear between the kinks at which a row crosses the threshold.
+    """
+    low, high = (0.0, before), (1.0, after)
+    if after > 0:
+        low, high = high, (math.inf, -math.inf)
+    while low[1] - high[1] > before / 10 and (kinks := loss.kinks(at, step, low[0], high[0])):
+        for length, fall in zip(kinks, loss.falls(at, step, kinks)):
+            if fall <= 0:
+                high = length, fall
+                break
+            low = length, fall
+    if math.isinf(high[0]) or low[1] <= high[1]:
+        return low[0]
+    return low[0] + (high[0] - low[0]) * low[1] / (low[1] - high[1])
+
+
+class HuberLoss:
+    """The loss of rows with features `x0`, `x1`, ... and target `y`. Each method is one pass."""
+
+    def __init__(self, points: DataFrame, threshold: float) -> None:
+        self._points, self._limit = points, double_sql(threshold)
+        self._terms = ["1D", *points.columns[:-1]]
+
+    def evaluate(self, at: np.ndarray) -> Evaluation | None:
+        """The loss and its derivatives at some coefficients; None without rows."""
+        terms, limit = self._terms, self._limit
+        sizes = [f"abs({term})" for term in terms]
+        scored = self._points.selectExpr("*", f"y - {_dot(at, terms)} AS r").selectExpr(
+            "*",
+            f"{self._pull('r')} AS pull",
+            f"double(abs(r) <= {limit}) AS inlier",
+            f"if(abs(r) <= {limit}, 0D, {limit} / abs(r)) AS outlier",
+            f"if(abs(r) <= {limit}, abs(y) + {_dot(np.abs(at), sizes)}, 0D) AS size",
+        )
+        products = [f"{a} * {b}" for a in terms for b in terms]
+
+        def means(weight: str, values: Sequence[str]) -> str:
+            return f"array({', '.join(f'sum({weight} * {value}) / count(*)' for value in values)})"
+
+        n, loss, magnitude, *vectors, inlier, outlier = summarise(
+            scored,
+            [],
+            n="count(*)",
+            loss="avg(pull * (r - pull / 2))",
+            magnitude="sqrt(avg(size * size))",
+            descent=means("pull", terms),
+            strength=means("abs(pull)", sizes),
+            inlier=means("inlier", products),
+            outlier=means("outlier", products),
+        ).first()
+        if not n:
+            return None
+        matrices = np.reshape([inlier, outlier], (2, len(terms), len(terms)))
+        return Evaluation(n, loss, magnitude, *np.array(vectors), *matrices)
 
-    def symmetric(entries: Sequence[float]) -> np.ndarray:
-        matrix = np.zeros((len(terms), len(terms)))
-        matrix[upper] = matrix.T[upper] = entries
-        return matrix / totals.n
-
-    return _Evaluation(
-        totals.n,
-        totals.loss / totals.n,
-        np.array(totals.descent) / totals.n,
-        symmetric(totals.inlier),
-        symmetric(totals.outlier),
-    )
+    def kinks(self, at: np.ndarray, step: np.ndarray, low: float, high: float) -> list[float]:
+        """Quantiles of the multiples of a step, between two, that put a row on the threshold."""
+        ends = ", ".join(f"try_divide(r {sign} {self._limit}, move)" for sign in "+-")
+        found = self._along(at, step).selectExpr(f"explode(array({ends})) AS kink")
+        between = found.where((F.col("kink") > low) & (F.col("kink") < high))
+        shares = np.linspace(0, 1, _SEARCH_PARTS + 1).tolist()
+        return sorted(set(between.agg(F.percentile_approx("kink", shares, 1000)).first()[0] or []))
+
+    def falls(self, at: np.ndarray, step: np.ndarray, lengths: Sequence[float]) -> Sequence[float]:
+        """How fast the loss falls along a step, at some multiples of it."""
+        pulls = (self._pull(f"r - {double_sql(length)} * move") for length in lengths)
+        return self._along(at, step).selectExpr(*(f"avg({pull} * move)" for pull in pulls)).first()
+
+    def _along(self, at: np.ndarray, step: np.ndarray) -> DataFrame:
+        fitted, move = _dot(at, self._terms), _dot(step, self._terms)
+        return self._points.selectExpr(f"y - {fitted} AS r", f"{move} AS move")
+
+    def _pull(self, residual: str) -> str:
+        return f"greatest(-{self._limit}, least({self._limit}, {residual}))"
+
+
+def _dot(coefficients: np.ndarray, terms: Sequence[str]) -> str:
+    products = (f"{double_sql(value)} * {term}" for value, term in zip(coefficients, terms))
+    return f"({' + '.join(products)})"
