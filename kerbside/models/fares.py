@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import product
+import math
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.functions.numbers import double_sql
-from kerbside.models.training import commonest_levels, is_held_out
-from kerbside.operators.columns import drop_null_keys, single_row, summarise
-from kerbside.operators.regression import solve_normal_equations
+from kerbside.models.training import is_held_out, with_terms
+from kerbside.operators.columns import drop_null_keys, single_row, stack_labelled, summarise
+from kerbside.operators.regression import solve_per_row
 from kerbside.operators.robust import huber_fit
 from kerbside.plans.fares import PRICED_COLUMNS
-from kerbside.sources.scratch import cached
+from kerbside.sources.scratch import cached, materialize, pin, scratch_scope
 from kerbside.sources.store import TableStore
 
 FARE_MODEL = "fare_model"
@@ -28,15 +27,10 @@ HUBER_THRESHOLD = 2.0
 _PARTS = {"base_fare": "1D", "per_km": "double(distance_km)", "per_min": "double(duration_min)"}
 
 # What a tariff depends on, with SQL for a ride's level of it.
-_FACTORS = {
-    "all": "'all'",
-    "city": "city",
-    "promo_code": "promo_code",
-    "weekend": "string(weekday(date) >= 5)",
-}
+_FACTORS = {"city": "city", "promo_code": "promo_code", "weekend": "string(weekday(date) >= 5)"}
 
 # A correction is held back as if by one more ride, of 10 km and 20 minutes, that needed none.
-_PENALTY = np.array([1.0, 10.0, 20.0]) ** 2 / 3
+_PENALTIES = [size**2 / 3 for size in (1, 10, 20)]
 
 
 def robust_fare_fit(rides: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
@@ -49,88 +43,88 @@ def robust_fare_fit(rides: DataFrame, threshold: float = HUBER_THRESHOLD) -> Dat
     return single_row(rides.sparkSession).select(*named(n=n_rides, **figures))
 
 
-def train_fare_model(rides: DataFrame, passes: int = 4) -> DataFrame:
+def train_fare_model(rides: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """A table of tariffs: `factor`, `level`, `base_fare`, `per_km` and `per_min`.
 
-    The row of factor `all` is the common tariff. The others are corrections to it for the
-    commonest cities and codes, and for weekends. A ride pays the sum of the rows that apply.
+    The row of factor `all` is the common tariff. The others are corrections to it for every city,
+    every code, and weekends; the penalty keeps those of rare ones small. A ride pays the sum of the
+    rows that apply.
 
-    The fit is reweighted least squares under the Huber loss. Each pass sums the rides by their
-    combination of levels, of which there is a fixed number, and solves for all tariffs at once.
+    The corrections are fitted one factor at a time, by reweighted least squares under the Huber
+    loss, until a round lowers the typical error by less than the share `tolerance`.
     """
     priced = drop_null_keys(rides, PRICED_COLUMNS)
-    levels = commonest_levels(priced, _FACTORS).select(["factor", "level"])
-    numbered = levels.append_column("slot", pa.array(np.arange(levels.num_rows, dtype="int32")))
-    examples = _with_levels(priced, rides.sparkSession.createDataFrame(numbered)).selectExpr(
-        *(f"coalesce(_{factor}.slot, {levels.num_rows}) AS slot_{factor}" for factor in _FACTORS),
-        *(f"{amount} AS {part}" for part, amount in _PARTS.items()),
-        "double(fare) AS fare",
-    )
-    tariffs = np.zeros((levels.num_rows, len(_PARTS)))
-    penalties = np.outer([factor != "all" for factor in levels["factor"].to_pylist()], _PENALTY)
-    with cached(examples):
-        for _ in range(passes if levels.num_rows else 0):
-            tariffs = _best_tariffs(_weighted_sums(examples, tariffs), penalties)
-    for part, values in zip(_PARTS, tariffs.T):
-        levels = levels.append_column(part, pa.array(values))
-    return rides.sparkSession.createDataFrame(levels)
+    common = robust_fare_fit(priced).select(*_PARTS).fillna(0)
+    charged = " + ".join(f"{double_sql(a)} * {b}" for a, b in zip(common.first(), _PARTS.values()))
+    examples = priced.select("ride_id", "city", "promo_code", "date", *PRICED_COLUMNS)
+    with cached(examples), scratch_scope(rides.sparkSession):
+        terms, last_error, error = {}, None, math.inf
+        while last_error is None or error < last_error - tolerance:
+            for factor in _FACTORS:
+                refitted = materialize(_refit(examples, charged, terms, factor))
+                known = drop_null_keys(refitted, ["level"])
+                terms[factor] = known.select("level", *_term_names(factor))
+            mean = "coalesce(sum(log_error) / sum(n), 0)"
+            last_error, error = error, summarise(refitted, [], mean=mean).first().mean
+        tables = {factor: own.toDF("level", *_PARTS) for factor, own in terms.items()}
+        tables["all"] = common.selectExpr("'all' AS level", "*")
+        return pin(stack_labelled("factor", tables))
 
 
 def predict_fares(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add `predicted_fare`. A null or unseen city, code or date simply gets no correction."""
-    charges = (
-        f"coalesce(_{factor}.{part}, 0) * {amount}"
-        for factor, (part, amount) in product(_FACTORS, _PARTS.items())
-    )
-    predicted = named(predicted_fare=" + ".join(charges))
-    return _with_levels(rides, tariffs).select(*rides.columns, *predicted)
+
+    def of(factor: str) -> DataFrame:
+        own = tariffs.where(F.col("factor") == factor).select("level", *_PARTS)
+        return own.toDF("level", *_term_names(factor))
+
+    common = {name: of("all").select(name).scalar() for name in _term_names("all")}
+    joined = with_terms(rides, _FACTORS, {factor: of(factor) for factor in _FACTORS})
+    predicted = named(predicted_fare=_charges(["all", *_FACTORS]))
+    return joined.withColumns(common).select(*rides.columns, *predicted)
 
 
 def train_and_score(store: TableStore, rides: DataFrame) -> DataFrame:
     """Train and save the fare model, and return each held-out ride's fare and `predicted_fare`."""
-    tariffs = store.replace(FARE_MODEL, train_fare_model(rides.where(~is_held_out())).coalesce(1))
+    trained = train_fare_model(rides.where(~is_held_out()))
+    tariffs = store.replace(FARE_MODEL, trained.hint("rebalance"))
     store.commit()
     held_out = drop_null_keys(rides, PRICED_COLUMNS).where(is_held_out())
     return predict_fares(held_out, tariffs).select("ride_id", "fare", "predicted_fare")
 
 
-def _with_levels(rides: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add `_<factor>` for each factor: the row of `levels` that applies to the ride, if any.
+def _term_names(factor: str) -> list[str]:
+    return [f"_{factor}_{part}" for part in _PARTS]
+
 
-    `commonest_levels` bounds the table, which makes it safe to broadcast.
+def _charges(factors: Sequence[str]) -> str:
+    """SQL for what the joined terms of some factors add to a ride's fare."""
+    pairs = (pair for factor in factors for pair in zip(_term_names(factor), _PARTS.values()))
+    return " + ".join(f"coalesce({term}, 0) * {amount}" for term, amount in pairs) or "0"
+
+
+def _refit(
+    examples: DataFrame, charged: str, terms: Mapping[str, DataFrame], factor: str
+) -> DataFrame:
+    """A factor's terms given all others, with each level's `n` rides and their `log_error` so far.
+
+    Rides that the present terms miss by much weigh less. Each level is a 3-by-3 system of its own.
     """
-    for factor, level in _FACTORS.items():
-        rows = levels.where(f"factor = '{factor}'").selectExpr(f"struct(*) AS _{factor}")
-        if factor == "all":
-            rides = rides.withColumn("_all", rows.scalar())
-        else:
-            rides = rides.join(F.broadcast(rows), F.expr(f"_{factor}.level = {level}"), "left")
-    return rides
-
-
-def _weighted_sums(examples: DataFrame, tariffs: np.ndarray) -> pa.Table:
-    """Sums of products per combination of levels, weighing down the rides that the tariffs miss."""
-    charges = []
-    for part, prices in zip(_PARTS, tariffs.T):
-        by_slot = f"array({', '.join(map(double_sql, [*prices, 0]))})"
-        charges += [f"{by_slot}[slot_{factor}] * {part}" for factor in _FACTORS]
-    error = f"abs(fare - ({' + '.join(charges)}))"
-    return summarise(
-        examples.selectExpr("*", f"1 / greatest(1, {error} / {HUBER_THRESHOLD}D) AS weight"),
-        [f"slot_{factor}" for factor in _FACTORS],
-        **{f"{a}*{b}": f"sum(weight * {a} * {b})" for a, b in product(_PARTS, [*_PARTS, "fare"])},
-    ).toArrow()
-
-
-def _best_tariffs(sums: pa.Table, penalties: np.ndarray) -> np.ndarray:
-    """Solve the penalised normal equations, which have one unknown per level and part."""
-    n_levels, n_parts = penalties.shape
-    applies = sum(np.eye(n_levels + 1, n_levels)[sums[f"slot_{f}"].to_numpy()] for f in _FACTORS)
-    left = np.zeros((n_levels, n_parts, n_levels, n_parts))
-    right = np.zeros((n_levels, n_parts))
-    for i, a in enumerate(_PARTS):
-        right[:, i] = applies.T @ sums[f"{a}*fare"].to_numpy()
-        for j, b in enumerate(_PARTS):
-            left[:, i, :, j] = (applies.T * sums[f"{a}*{b}"].to_numpy()) @ applies
-    equations = left.reshape(right.size, right.size) + np.diag(penalties.ravel())
-    return solve_normal_equations(equations, right.ravel()).reshape(penalties.shape)
+    joined = with_terms(examples, {name: _FACTORS[name] for name in terms}, terms)
+    others = [name for name in terms if name != factor]
+    weighted = joined.selectExpr(
+        f"{_FACTORS[factor]} AS level",
+        *(f"{amount} AS x{i}" for i, amount in enumerate(_PARTS.values())),
+        f"fare - ({charged} + {_charges(others)}) AS target",
+        f"abs(fare - ({charged} + {_charges(list(terms))})) AS error",
+    ).withColumn("weight", F.expr(f"1 / greatest(1, error / {HUBER_THRESHOLD}D)"))
+    parts = range(len(_PARTS))
+    sums = summarise(
+        weighted,
+        ["level"],
+        n="count(*)",
+        log_error="sum(log1p(error))",
+        **{f"left_{i}_{j}": f"sum(weight * x{i} * x{j})" for i in parts for j in parts[i:]},
+        **{f"right_{i}": f"sum(weight * x{i} * target)" for i in parts},
+    )
+    return solve_per_row(sums, _term_names(factor), _PENALTIES)

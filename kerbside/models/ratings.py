@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -13,31 +14,30 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.functions.numbers import double_sql
-from kerbside.models.training import commonest_levels, is_held_out, save_model
-from kerbside.operators.columns import rename_columns
+from kerbside.models.training import is_held_out, load_pipeline, save_pipeline, with_terms
+from kerbside.operators.columns import rename_columns, summarise
 from kerbside.operators.joins import join_lookup
 from kerbside.planning import fits_broadcast
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore
 
 LOW_RATING_MODEL = "low_rating_model"
+LOW_RATING_LEVELS = "low_rating_levels"
 LOW_RATING_BELOW = 3.5
 
 # No prediction is closer than this to certainty.
 _MARGIN = 1e-6
 
-# Each numeric input as SQL, with the range that real rides keep to. An input is clipped to its
-# range and mapped onto -1 to 1, so that impossible values have no pull. A missing one counts as 0.
 _NUMERIC_INPUTS = {
-    "_listed_rating": ("average_rating", 3, 5),
-    "_experience": ("experience_years", 0, 20),
-    "_age": ("age", 18, 70),
-    "_distance": ("log1p(distance_km)", 0, 5),
-    "_duration": ("log1p(duration_min)", 1, 5),
-    "_fare": ("log1p(fare)", 1, 5),
-    "_speed": ("try_divide(60 * double(distance_km), duration_min)", 5, 65),
-    "_fare_per_km": ("try_divide(double(fare), distance_km)", 0, 6),
-    "_fare_per_min": ("try_divide(double(fare), duration_min)", 0, 3),
+    "_listed_rating": "average_rating",
+    "_experience": "experience_years",
+    "_age": "age",
+    "_distance": "distance_km",
+    "_duration": "duration_min",
+    "_fare": "fare",
+    "_speed": "try_divide(60 * double(distance_km), duration_min)",
+    "_fare_per_km": "try_divide(double(fare), distance_km)",
+    "_fare_per_min": "try_divide(double(fare), duration_min)",
 }
 _CATEGORY_INPUTS = {
     "_city": "city",
@@ -49,6 +49,15 @@ _CATEGORY_INPUTS = {
 
 # A category's share of low ratings is pulled towards the overall share as by this many rides.
 _PRIOR_RIDES = 100
+# The fit stops on its tolerance. Reaching this many iterations is an error.
+_MAX_ITERATIONS = 1000
+
+
+class RatingModel(NamedTuple):
+    """The `excess` of low ratings per `factor` and `level`, and the regression that uses it."""
+
+    levels: DataFrame
+    pipeline: PipelineModel
 
 
 def rating_examples(rides: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -58,40 +67,62 @@ def rating_examples(rides: DataFrame, drivers: DataFrame) -> DataFrame:
     return joined.withColumn("is_low", F.expr(f"rating < {LOW_RATING_BELOW}"))
 
 
-def train_low_rating_model(examples: DataFrame) -> PipelineModel:
+def train_low_rating_model(examples: DataFrame) -> RatingModel:
     """Logistic regression on the rated `rating_examples`.
 
-    A category enters as how far its share of low ratings lies from the overall share; a rare or
-    unseen one counts as 0. If the ratings are all low or all not, every ride gets their share.
+    A category enters as how far its share of low ratings lies from the overall share. A number
+    enters by `_scaled`. Unseen and missing ones count as 0. If the ratings are all low or all not,
+    every ride gets their share.
     """
     rated = examples.where("is_low IS NOT NULL").withColumn("label", F.expr("double(is_low)"))
-    levels = commonest_levels(
-        rated, {"all": "'all'", **_CATEGORY_INPUTS}, n_low="sum(label)", code="xxhash64(level)"
-    ).to_pylist()
-    overall = next((each for each in levels if each["factor"] == "all"), {"n": 0, "n_low": 0})
-    share = overall["n_low"] / overall["n"] if overall["n"] else 0.5
-    if overall["n_low"] in (0, overall["n"]):
-        constant = {"_fine": double_sql(1 - share), "_low": double_sql(share)}
-        return PipelineModel(_assemble(constant, "chances"))
-
-    inputs = {}
-    for name, (sql, low, high) in _NUMERIC_INPUTS.items():
-        scaled = f"(2 * double({sql}) - {low + high}) / {high - low}"
-        inputs[name] = f"greatest(-1, least(1, coalesce({scaled}, 0)))"
-    for name, sql in _CATEGORY_INPUTS.items():
-        # Levels are named by their hashes, which keeps text from the data out of the model's SQL.
-        excess = ", ".join(
-            f"{each['code']}L, "
-            + double_sql((each["n_low"] - each["n"] * share) / (each["n"] + _PRIOR_RIDES))
-            for each in levels
-            if each["factor"] == name
-        )
-        if excess:
-            inputs[name] = f"coalesce(try_element_at(map({excess}), xxhash64({sql})), 0)"
+    deciles = {
+        name: f"percentile_approx(double({sql}), array(0.1, 0.5, 0.9))"
+        for name, sql in _NUMERIC_INPUTS.items()
+    }
+    low_share = "coalesce(avg(label), 0.5)"
+    overall = summarise(rated, [], n="count(*)", share=low_share, **deciles).first()
+    share = double_sql(overall.share)
+    pairs = ", ".join(f"'{name}', {level}" for name, level in _CATEGORY_INPUTS.items())
+    long = rated.selectExpr("label", f"stack({len(_CATEGORY_INPUTS)}, {pairs}) AS (factor, level)")
+    excess = f"(sum(label) - count(*) * {share}) / (count(*) + {_PRIOR_RIDES})"
+    known = long.where("level IS NOT NULL")
+    levels = materialize(summarise(known, ["factor", "level"], excess=excess))
+    if not overall.n or overall.share in (0, 1):
+        constant = {"_fine": f"1 - {share}", "_low": share}
+        return RatingModel(levels, PipelineModel(_assemble(constant, "chances")))
+
+    inputs = {name: _scaled(sql, overall[name]) for name, sql in _NUMERIC_INPUTS.items()}
+    inputs |= {name: f"coalesce({name}_excess, 0)" for name in _CATEGORY_INPUTS}
     # The penalty is worth a fixed number of rides, so it fades as the evidence grows.
-    penalty = 20 / overall["n"]
-    regression = LogisticRegression(probabilityCol="chances", regParam=penalty, maxIter=20)
-    return Pipeline(stages=[*_assemble(inputs, "features"), regression]).fit(rated)
+    regression = LogisticRegression(
+        probabilityCol="chances", regParam=20 / overall.n, maxIter=_MAX_ITERATIONS
+    )
+    stages = [*_assemble(inputs, "features"), regression]
+    pipeline = Pipeline(stages=stages).fit(_with_categories(rated, levels))
+    if pipeline.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the rating model did not converge in {_MAX_ITERATIONS} iterations")
+    return RatingModel(levels, pipeline)
+
+
+def _scaled(sql: str, deciles: list[float] | None) -> str:
+    """SQL for a number's distance from the training rides' median, in units of their spread.
+
+    It grows in proportion among ordinary values and as a logarithm beyond them. So no two values
+    count alike, yet an impossible one has little pull.
+    """
+    low, median, high = deciles or (0, 0, 0)
+    spread = double_sql((high - low) / 2 or 1)
+    distance = f"((double({sql}) - {double_sql(median)}) / {spread})"
+    # Spark's asinh loses all precision far below zero.
+    return f"coalesce(sign({distance}) * asinh(abs({distance})), 0)"
+
+
+def _with_categories(examples: DataFrame, levels: DataFrame) -> DataFrame:
+    terms = {
+        name: levels.where(F.col("factor") == name).selectExpr("level", f"excess AS {name}_excess")
+        for name in _CATEGORY_INPUTS
+    }
+    return with_terms(examples, _CATEGORY_INPUTS, terms)
 
 
 def _assemble(inputs: Mapping[str, str], output: str) -> list[Transformer]:
@@ -103,11 +134,17 @@ def _assemble(inputs: Mapping[str, str], output: str) -> list[Transformer]:
     ]
 
 
-def score_low_ratings(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def score_low_ratings(model: RatingModel, examples: DataFrame) -> DataFrame:
     """Each example's `ride_id`, `is_low` and estimated `probability` of a low rating."""
     chance = vector_to_array("chances")[1]
     bounded = F.least(F.greatest(chance, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
-    return model.transform(examples).select("ride_id", "is_low", *named(probability=bounded))
+    scored = model.pipeline.transform(_with_categories(examples, model.levels))
+    return scored.select("ride_id", "is_low", *named(probability=bounded))
+
+
+def load_model(store: TableStore) -> RatingModel:
+    """The model that `train_and_score` saved last, as of the store's version."""
+    return RatingModel(store.read(LOW_RATING_LEVELS), load_pipeline(store, LOW_RATING_MODEL))
 
 
 def train_and_score(store: TableStore, rides: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -116,5 +153,6 @@ def train_and_score(store: TableStore, rides: DataFrame, drivers: DataFrame) ->
     if not fits_broadcast(drivers):
         examples = materialize(examples)
     model = train_low_rating_model(examples.where(~is_held_out()))
-    save_model(store, LOW_RATING_MODEL, model)
+    store.replace(LOW_RATING_LEVELS, model.levels)
+    save_pipeline(store, LOW_RATING_MODEL, model.pipeline)
     return score_low_ratings(model, examples.where(is_held_out() | F.isnull("is_low")))

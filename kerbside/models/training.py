@@ -5,52 +5,45 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.columns import summarise
-from kerbside.operators.ranking import top_k
+from kerbside.operators.joins import join_lookup
 from kerbside.sources.store import TableStore
 
 HOLD_OUT_EVERY = 5
 
-# Cities and codes are free text, so there is no end to their spellings. A model has terms for at
-# most this many of each, and only where there are enough rides to learn from. All rides train it.
-MAX_LEVELS = 60
-MIN_RIDES_PER_LEVEL = 20
-
 
 def is_held_out() -> Column:
     """Whether a ride is kept from training. Going by id keeps it so as the data grows."""
     return F.expr(f"ride_id % {HOLD_OUT_EVERY} = 0")
 
 
-def commonest_levels(rides: DataFrame, factors: Mapping[str, str], **measures: str) -> pa.Table:
-    """The levels that get a term of their own: `factor`, `level`, `n` and any further measures.
+def with_terms(
+    rides: DataFrame, factors: Mapping[str, str], terms: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Join each factor's table of terms by its `level`. A null or unseen level gets nulls.
 
-    `factors` maps each name to SQL for a ride's level as text. A factor's commonest level is
-    always kept.
+    `factors` has SQL for a ride's level of each. Cities and codes are free text, so there is no end
+    to their levels; that is why terms stay in tables.
     """
-    pairs = ", ".join(f"'{name}', {level}" for name, level in factors.items())
-    long = rides.selectExpr("*", f"stack({len(factors)}, {pairs}) AS (factor, level)")
-    group = ["factor", "level"]
-    counts = summarise(long.where("level IS NOT NULL"), group, n="count(*)", **measures)
-    kept = top_k(counts, MAX_LEVELS, [F.desc("n"), F.asc("level")], ["factor"])
-    levels = kept.where(f"n >= {MIN_RIDES_PER_LEVEL} OR position = 1").drop("position").toArrow()
-    return levels.sort_by([(name, "ascending") for name in group])
+    joined = rides
+    for factor, level in factors.items():
+        own, keys = (rows.withColumn("level", F.expr(level)) for rows in (joined, rides))
+        joined = join_lookup(own, terms[factor], ["level"], spread_by="ride_id", keys_from=keys)
+    return joined.drop("level")
 
 
-def save_model(store: TableStore, name: str, model: PipelineModel) -> None:
-    """Save a model beside the earlier ones of its name, and publish it as the current one."""
+def save_pipeline(store: TableStore, name: str, pipeline: PipelineModel) -> None:
+    """Save a pipeline beside the earlier ones of its name, and commit it as the current one."""
     folder = f"{name}/model-{uuid.uuid4().hex[:16]}"
-    model.save(f"{store.root}/{folder}")
+    pipeline.save(f"{store.root}/{folder}")
     store.commit(**{name: folder})
 
 
-def load_model(store: TableStore, name: str) -> PipelineModel:
-    """The model of that name as of the store's version."""
+def load_pipeline(store: TableStore, name: str) -> PipelineModel:
+    """The pipeline of that name as of the store's version."""
     if name not in store.notes:
         raise LookupError(f"{store.root} has no model {name} in version {store.version}")
     return PipelineModel.load(f"{store.root}/{store.notes[name]}")

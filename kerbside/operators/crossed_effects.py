@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import double_sql
 from kerbside.operators.columns import summarise
 from kerbside.operators.joins import join_lookup, sized
-from kerbside.sources.scratch import materialize
+from kerbside.operators.regression import solve_normal_equations
+from kerbside.sources.scratch import materialize, pin, scratch_scope
 
-# Up to this many contexts, a task can hold their equations as a dense matrix.
+# Up to this many contexts, a task can hold their equations as a dense matrix. Both solvers use
+# all rows, and give the same effects.
 DENSE_LIMIT = 500
 
 
@@ -37,7 +39,8 @@ def subject_effects(cells: DataFrame, penalty: float, dense_limit: int = DENSE_L
     if first_contexts.num_rows <= dense_limit:
         context_effects = _solve_densely(cells, first_contexts, penalty)
     else:
-        context_effects = _solve_iteratively(cells, penalty)
+        with scratch_scope(cells.sparkSession):
+            context_effects = pin(_solve_iteratively(cells, penalty))
     return _fit_subjects(_beside(cells, context_effects), penalty)
 
 
@@ -82,7 +85,7 @@ def _solve_densely(cells: DataFrame, contexts: pa.Table, penalty: float) -> Data
     summed = summarise(shares, ["entry"], amount="sum(amount)").toArrow()
     absorbed = np.zeros((size, size + 1))
     absorbed.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
-    effects = np.linalg.solve(
+    effects = solve_normal_equations(
         np.diag(contexts["n"].to_numpy() + penalty) - absorbed[:, :size],
         contexts["total"].to_numpy() - absorbed[:, size],
     )
@@ -100,15 +103,16 @@ def _unexplained(cells: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _solve_iteratively(
-    cells: DataFrame, penalty: float, tolerance: float = 1e-9, max_steps: int = 500
-) -> DataFrame:
-    """Conjugate gradients, with each equation scaled by its context's number of values."""
+def _solve_iteratively(cells: DataFrame, penalty: float, tolerance: float = 1e-11) -> DataFrame:
+    """Conjugate gradients, with each equation scaled by its context's number of values.
+
+    The penalty makes the equations positive definite, so the error always falls to the tolerance.
+    """
     start = _unexplained(cells.withColumn("shift", F.lit(0.0)), penalty)
     state = materialize(start).selectExpr("*", "0D AS effect", "0D AS direction")
     no_values = cells.withColumn("total", F.lit(0.0))
     first_error = last_error = None
-    for _ in range(max_steps):
+    while True:
         (error,) = summarise(state, [], error="sum(residual * residual / scale)").first()
         first_error = first_error or error
         if error <= first_error * tolerance**2:
@@ -128,4 +132,3 @@ def _solve_iteratively(
             f"residual + {length} * response AS residual",
         )
         last_error = error
-    raise ArithmeticError(f"the effects did not converge in {max_steps} steps")

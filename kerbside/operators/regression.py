@@ -30,6 +30,32 @@ def solve_normal_equations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return solution / scale
 
 
+def solve_per_row(
+    sums: DataFrame, unknowns: Sequence[str], penalties: Sequence[float]
+) -> DataFrame:
+    """Solve each row's own ridge regression, by Gaussian elimination in Spark's functions.
+
+    A row holds its normal equations as `left_<i>_<j>`, for i up to j, and `right_<i>`; those
+    columns are used up. The penalties must be positive.
+    """
+    size = len(unknowns)
+    for k, penalty in enumerate(penalties):
+        # What is left of a diagonal entry can only be negative by rounding.
+        pivot = f"left_{k}_{k}"
+        sums = sums.withColumn(pivot, F.greatest(pivot, F.lit(0.0)) + penalty)
+        reduced = {}
+        for i in range(k + 1, size):
+            ratio = F.col(f"left_{k}_{i}") / F.col(pivot)
+            reduced[f"right_{i}"] = F.col(f"right_{i}") - ratio * F.col(f"right_{k}")
+            for j in range(i, size):
+                reduced[f"left_{i}_{j}"] = F.col(f"left_{i}_{j}") - ratio * F.col(f"left_{k}_{j}")
+        sums = sums.withColumns(reduced)
+    for k in reversed(range(size)):
+        known = sum(F.col(f"left_{k}_{j}") * F.col(unknowns[j]) for j in range(k + 1, size))
+        sums = sums.withColumn(unknowns[k], (F.col(f"right_{k}") - known) / F.col(f"left_{k}_{k}"))
+    return sums.drop(*(name for name in sums.columns if name.startswith(("left_", "right_"))))
+
+
 def linear_fit(
     frame: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:

@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.models import drivers, fares, ratings
-from kerbside.models.training import is_held_out, load_model
+from kerbside.models.training import is_held_out
 from kerbside.operators.clustering import k_means
-from kerbside.operators.crossed_effects import subject_effects
+from kerbside.operators.crossed_effects import DENSE_LIMIT, subject_effects
 from kerbside.operators.robust import huber_fit
 from kerbside.queries import statistics
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table
 from tests.comparison import assert_rows, assert_same_table, run_sql
-from tests.datasets import frame, input_frame, staged_driver, staged_ride
+from tests.datasets import frame, input_frame, staged_driver, staged_ride, write_tables
 
 PRICED = """SELECT ride_id, 1.0::DOUBLE AS one, distance_km::DOUBLE AS km,
     duration_min::DOUBLE AS minutes, fare::DOUBLE AS usd
@@ -99,6 +99,20 @@ def test_effects_of_too_many_contexts_for_a_matrix_are_found_iteratively(spark):
     assert found == pytest.approx(expected, abs=1e-7)
 
 
+@pytest.mark.parametrize("n_cities", [DENSE_LIMIT, DENSE_LIMIT + 1])
+def test_adjusted_ratings_are_right_on_both_sides_of_the_solvers_limit(spark, tmp_path, n_cities):
+    rng = np.random.default_rng(3)
+    seen = pd.DataFrame({"driver": rng.integers(40, size=1500), "city": np.arange(1500) % n_cities})
+    seen["stars"] = rng.integers(1, 4, 1500) + seen.driver % 2 + seen.city % 2
+    rides = [staged_ride(n, d, f"town {c}", rating=r) for n, d, c, r in seen.itertuples()]
+    data_dir = write_tables(tmp_path, {"rides_staged": rides})
+    found = statistics.adjusted_driver_ratings(spark, data_dir)
+    mean = seen.stars.mean()
+    effects = ridge_effects(seen.driver, seen.city, seen.stars - mean, 10)
+    expected = [(driver, mean + effect) for driver, effect in effects.items()]
+    assert_rows(found.select("driver_id", "adjusted_rating"), expected)
+
+
 @pytest.mark.parametrize("job", ["driver_clusters"])
 def test_clusters_are_settled_and_beat_equal_groups_by_distance(outcome):
     found = outcome.table
@@ -150,6 +164,33 @@ def test_the_fare_model_beats_plain_least_squares(outcome):
     assert error <= abs(plain - held_out.usd).mean()
 
 
+def rides_in_many_cities(spark, n_cities, rides_each, fare="20", rating="4"):
+    """Staged rides whose fare and rating are SQL of `town`, `km` and `minutes`."""
+    numbers = spark.range(n_cities * rides_each, numPartitions=4).selectExpr(
+        "id", f"id DIV {rides_each} AS town", "1 + id * 7 % 31 AS km", "3 + id * 11 % 59 AS minutes"
+    )
+    return numbers.selectExpr(
+        "id AS ride_id",
+        "id % 2 AS driver_id",
+        "'town ' || town AS city",
+        "DATE '2024-03-05' AS date",
+        "km AS distance_km",
+        "minutes AS duration_min",
+        f"{fare} AS fare",
+        f"{rating} AS rating",
+        "'NO_PROMO' AS promo_code",
+    )
+
+
+@pytest.mark.parametrize("n_cities", [100, 1000])
+def test_every_city_gets_its_own_tariff(spark, store, n_cities):
+    tariff = "1 + town % 7 + (0.5 + town % 11 / 5) * km + (0.1 + town % 13 / 30) * minutes"
+    scored = fares.train_and_score(store, rides_in_many_cities(spark, n_cities, 300, tariff))
+    by_city = scored.groupBy(F.expr("ride_id DIV 300"))
+    errors = by_city.agg(F.expr("avg(abs(fare - predicted_fare))"))
+    assert max(row[1] for row in errors.collect()) < 0.1
+
+
 def test_the_saved_fare_model_owes_nothing_to_held_out_fares(spark, small_sample_dir, store):
     rides = read_table(spark, small_sample_dir, "rides_staged")
     scored = fares.train_and_score(store, rides).drop("fare")
@@ -192,11 +233,22 @@ def test_the_saved_rating_model_owes_nothing_to_held_out_ratings(spark, small_sa
     scored = ratings.train_and_score(store, rides, records).drop("is_low")
     ratings.train_and_score(store, rides.withColumn("rating", flipped), records)
 
-    saved = load_model(TableStore(spark, store.root), ratings.LOW_RATING_MODEL)
+    saved = ratings.load_model(TableStore(spark, store.root))
     examples = ratings.rating_examples(rides.join(scored, "ride_id", "left_semi"), records)
     assert_same_table(ratings.score_low_ratings(saved, examples).drop("is_low"), scored)
 
 
+def test_the_rating_model_tells_all_cities_and_all_valid_values_apart(spark, store):
+    is_low = "pmod(xxhash64(id), 10) < 1 + 5 * (town % 2) + 3 * driver_id"
+    rides = rides_in_many_cities(spark, 300, 200, rating=f"if({is_low}, 1, 5)")
+    records = input_frame(spark, "drivers_staged", [staged_driver(0), staged_driver(1)])
+    records = records.withColumn("average_rating", 2 - F.col("driver_id"))
+    scored = ratings.train_and_score(store, rides, records).toPandas()
+    risk = scored.groupby([scored.ride_id // 200, scored.ride_id % 2]).probability.mean().unstack()
+    assert (risk[1::2].min() > risk[::2].max()).all()
+    assert (risk[1] - risk[0]).mean() > 0.2
+
+
 def test_ratings_that_are_never_low_give_a_chance_just_above_zero(spark, store):
     rides = input_frame(spark, "rides_staged", [staged_ride(n, rating=5) for n in range(1, 6)])
     records = input_frame(spark, "drivers_staged", [staged_driver(1)])
