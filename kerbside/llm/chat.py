@@ -70,7 +70,11 @@ LAYOUTS: Layouts = {
         _SYSTEM,
         TurnList("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     ],
-    "instruction": [_SYSTEM, Turn("user", ["instruction"], ["input"]), Turn("assistant", ["output"])],
+    "instruction": [
+        _SYSTEM,
+        Turn("user", ["instruction"], optional=["input"]),
+        Turn("assistant", ["output"]),
+    ],
     "prompt": [_SYSTEM, Turn("user", ["prompt"]), Turn("assistant", ["completion"])],
     "question": [Turn("user", ["question.text"]), Turn("assistant", ["answer.text"])],
 }
@@ -116,7 +120,8 @@ def with_turns(records: DataFrame, column: str = "record", layouts: Layouts = LA
     row gives one row. Added columns replace any of the same names.
     """
     names = _fingerprints(layouts)
-    known = sorted({p for parts in layouts.values() for t in parts for p in (*t.required, *t.optional)})
+    readers = [part for parts in layouts.values() for part in parts]
+    known = sorted({path for part in readers for path in (*part.required, *part.optional)})
     depth = max(path.count(".") + 1 for path in known)
     by_fingerprint = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
 
@@ -156,7 +161,8 @@ def with_formatted(
     """
 
     def escaped(turn: Column) -> Column:
-        head = F.concat(F.lit(template.start), template.escape(turn["role"]), F.lit(template.separator))
+        role = template.escape(turn["role"])
+        head = F.concat(F.lit(template.start), role, F.lit(template.separator))
         text, trained = template.escape(turn["text"]), turn["role"].isin(list(loss_roles))
         return F.struct(head.alias("head"), text.alias("text"), trained.alias("trained"))
 
@@ -217,19 +223,21 @@ def _text_at(record: Column, path: str) -> Column:
 
 
 def _field_paths(value: Column, depth: int) -> Column:
-    """The distinct paths of an object's non-null fields, as `a`, `a.b` and, in an array, `a[].b`."""
+    """The distinct paths of an object's non-null fields: `a`, `a.b` and, in arrays, `a[].b`."""
     none = F.array().cast("array<string>")
 
     def with_inner(field: Column) -> Column:
         elements = field["value"].try_cast("array<variant>")
         prefix = F.concat(field["key"], F.when(elements.isNull(), ".").otherwise("[]."))
         children = F.coalesce(elements, F.array(field["value"]))
-        inner = F.array_distinct(F.flatten(F.transform(children, lambda x: _field_paths(x, depth - 1))))
+        below = F.transform(children, lambda child: _field_paths(child, depth - 1))
+        inner = F.array_distinct(F.flatten(below))
         return F.array_append(F.transform(inner, lambda path: F.concat(prefix, path)), field["key"])
 
     entries = F.map_entries(value.try_cast("map<string, variant>"))
     fields = F.filter(entries, lambda field: ~F.is_variant_null(field["value"]))
-    return F.coalesce(F.flatten(F.transform(fields, with_inner)) if depth > 1 else fields["key"], none)
+    paths = F.flatten(F.transform(fields, with_inner)) if depth > 1 else fields["key"]
+    return F.coalesce(paths, none)
 
 
 def _fingerprints(layouts: Layouts) -> dict[str, str]:
@@ -241,7 +249,8 @@ def _fingerprints(layouts: Layouts) -> dict[str, str]:
         for size in range(len(optional) + 1):
             for chosen in combinations(optional, size):
                 paths = sorted(required.union(chosen))
-                other = names.setdefault(hashlib.sha256("\n".join(paths).encode()).hexdigest(), name)
+                fingerprint = hashlib.sha256("\n".join(paths).encode()).hexdigest()
+                other = names.setdefault(fingerprint, name)
                 if other != name:
                     raise ValueError(f"layouts {other!r} and {name!r} both read {paths}")
     return names

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.expressions import let, or_empty, with_fields
+from kerbside.llm.expressions import let, or_empty
 from kerbside.operators.joins import join_lookup, sized
 from kerbside.sources.scratch import materialize
 
@@ -92,14 +92,14 @@ def find_credentials(
     if reach < 1:
         raise ValueError("the reach must be at least one character")
     text = or_empty(text_column)
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.sha2(text, 256).alias("doc"))
+    rows = docs.select(F.struct("*"), text, F.sha2(text, 256)).toDF("row", "text", "doc")
     candidates = materialize(_candidates(rows, detectors))
     strong = F.col("detector").isin([n for n, found in enumerate(detectors) if not found.needs])
     findings = candidates.where(strong).unionByName(_linked(candidates, detectors, reach))
 
     def span(found: Column) -> Column:
         kind = F.get(F.lit([detector.kind for detector in detectors]), found["detector"])
-        return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
+        return F.struct(kind.alias("kind"), *(found[end].alias(end) for end in ("start", "end")))
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "detector", "end")))
     spans = findings.groupBy("doc").agg(F.transform(in_order, span).alias("spans"))
@@ -122,7 +122,8 @@ def redact(scanned: DataFrame, text_column: str = "text", mask: str = "[REDACTED
         return F.concat(F.array_join(F.array_append(state["gaps"], ""), mask), rest)
 
     begin = F.struct(F.lit(0), F.array()).cast("struct<done: long, gaps: array<string>>")
-    return with_fields(scanned, F.struct(F.aggregate("spans", begin, cover, finish).alias(text_column)))
+    masked = F.aggregate("spans", begin, cover, finish)
+    return scanned.withColumn(text_column, masked)
 
 
 def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
@@ -141,7 +142,9 @@ def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
         def measure(pair: Column, index: Column) -> Column:
             match, gap = pair["match"], pair["gap"]
-            value = F.regexp_extract(match, detector.pattern, detector.group) if detector.group else match
+            value = match
+            if detector.group:
+                value = F.regexp_extract(match, detector.pattern, detector.group)
             return F.struct(
                 F.lit(number).alias("detector"),
                 index.alias("index"),
@@ -192,10 +195,12 @@ def _linked(candidates: DataFrame, detectors: Sequence[Detector], reach: int) ->
     cells = edges.withColumn("cell", F.expr(f"at DIV {reach}")).groupBy(keys)
     extremes = cells.agg(F.min("at").alias("first"), F.max("at").alias("last"))
 
-    weak = candidates.where("NOT covered").withColumn("partner", F.explode(F.get(needs, "detector")))
+    weak = candidates.where("NOT covered")
+    weak = weak.withColumn("partner", F.explode(F.get(needs, "detector")))
     intervals = weak.selectExpr(
         "*",
-        f"stack(2, 'end', start - {reach}, start, 'start', end, end + {reach}) AS (edge, low, high)",
+        f"""stack(2, 'end', start - {reach}, start,
+                     'start', end, end + {reach}) AS (edge, low, high)""",
     ).withColumn("cell", F.expr(f"explode(sequence(low DIV {reach}, high DIV {reach}))"))
     near = intervals.join(extremes, keys)
     return near.where("first BETWEEN low AND high OR last BETWEEN low AND high").select(

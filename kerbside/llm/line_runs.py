@@ -59,7 +59,8 @@ def remove_repeated_lines(
     stretches = materialize(_stretches(rows, text).where(long_enough))
     first = F.min(F.struct(*_PLACE, "symbols", "chars")).alias("first")
     originals = stretches.groupBy(F.sha2(F.col("symbols").cast("string"), 256)).agg(first)
-    originals = materialize(originals.select("first.*", F.monotonically_increasing_id().alias("sequence")))
+    sequence = F.monotonically_increasing_id().alias("sequence")
+    originals = materialize(originals.select("first.*", sequence))
 
     copied = stretches.join(originals, _PLACE, "left_anti").select(*_PLACE, F.size("symbols"))
     runs = _later_occurrences(originals, min_lines, min_chars).union(copied)
@@ -73,7 +74,7 @@ def remove_repeated_lines(
             F.col("row")
             .withField(text_column, F.when(F.isnull("removed"), text).otherwise(remaining))
             .withField("n_lines", F.size(lines) - starts_blank.cast("long"))
-            .withField("n_removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"))
+            .withField("n_removed_lines", F.expr("coalesce(array_size(removed), 0L)"))
         )
 
     return joined.select(F.inline(F.array(let(F.split(or_empty(text), _LINE_BREAK), shortened))))

@@ -82,13 +82,13 @@ def pack(
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
     slots = _slots(plan_bins(histogram, capacity, n_groups, small_share))
 
-    number = F.col("position") - 1 - F.col("first")
+    number = "(position - 1 - first)"
     numbered = with_position(rows.withColumn("tie", F.xxhash64("row")), ["tie"], by=["length"])
     placed = numbered.join(F.broadcast(rows.sparkSession.createDataFrame(slots)), "length")
     return placed.where("position > first AND position <= end").select(
         "row.*",
-        (F.col("first_sequence") + F.call_function("div", number, F.col("each"))).alias("sequence_id"),
-        (F.col("first_offset") + number % F.col("each") * F.col("length")).alias("offset"),
+        F.expr(f"first_sequence + {number} DIV each").alias("sequence_id"),
+        F.expr(f"first_offset + {number} % each * length").alias("offset"),
     )
 
 
@@ -100,7 +100,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(parts.ids, X'', (ids, more) -> ids || more)").alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

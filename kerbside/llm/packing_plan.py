@@ -140,7 +140,8 @@ def _best_fit(batches: list[Batch], histogram: Mapping[int, int], capacity: int)
             # A bin stays the best fit for this length until it has no room for another.
             each = min(batch.free // length, waiting)
             filled = min(batch.count, waiting // each)
-            insort(batches, Batch(batch.free - each * length, batch.lengths + (length,) * each, filled))
+            lengths = batch.lengths + (length,) * each
+            insort(batches, Batch(batch.free - each * length, lengths, filled))
             if batch.lengths and filled < batch.count:
                 insort(batches, batch._replace(count=batch.count - filled))
             waiting -= each * filled

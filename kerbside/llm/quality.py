@@ -17,10 +17,10 @@ REPEAT_WINDOW = 5
 
 # The commonest function words of each language.
 STOP_WORDS = {
-    "en": "the of and to a in is that it for was on with as be by are this at from have".split(),
-    "de": "der die und in den von zu das sich mit des auf für ist im nicht dem ein eine als".split(),
-    "es": "de la que el en y los las se del un por con no una su para es al lo".split(),
-    "fr": "de la le et les en des un du une que est pour par dans avec qui pas sur au".split(),
+    "en": "the of and to a in is that it for was on with as be by are this at from have",
+    "de": "der die und in den von zu das sich mit des auf für ist im nicht dem ein eine als",
+    "es": "de la que el en y los las se del un por con no una su para es al lo",
+    "fr": "de la le et les en des un du une que est pour par dans avec qui pas sur au",
 }
 
 # Each ratio's numerator and denominator.
@@ -68,7 +68,7 @@ def assess_quality(
     rules: Sequence[Rule] = RULES,
     text_column: str = "text",
     language_column: str | None = None,
-    stop_words: Mapping[str, Sequence[str]] = STOP_WORDS,
+    stop_words: Mapping[str, str] = STOP_WORDS,
 ) -> DataFrame:
     """Add the counts of `_counts`, the `RATIOS`, `failed_rules` in the rules' order, and `kept`.
 
@@ -79,7 +79,7 @@ def assess_quality(
     listed = F.lit(True)
     if language_column:
         listed = F.coalesce(F.col(language_column).isin(list(stop_words)), listed)
-    common = sorted({word for words in stop_words.values() for word in words})
+    common = sorted({word for words in stop_words.values() for word in words.split()})
     text = or_empty(text_column)
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),

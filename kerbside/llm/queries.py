@@ -90,11 +90,14 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one to keep."""
-    classes = near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    classes = near_duplicates.near_duplicate_classes(docs)
     return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return layout_of(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -107,10 +110,11 @@ def layout_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def chat_audit(records: DataFrame) -> DataFrame:
-    """Format each `conv_id`'s chat `record`, and digest what reading the training text back gives."""
+    """Format each `conv_id`'s chat `record`, and digest what reading that text back gives."""
     formatted = chat.with_formatted(chat.with_turns(records.select("conv_id", "record")))
     turns = chat.parse_formatted("formatted").alias("turns")
-    read_back = with_fields(formatted, F.struct(turns, F.array_join(chat.loss_texts(), "").alias("loss")))
+    loss = F.array_join(chat.loss_texts(), "").alias("loss")
+    read_back = with_fields(formatted, F.struct(turns, loss))
     return read_back.selectExpr(
         "conv_id",
         "bigint(array_size(turns)) AS n_turns",

@@ -106,7 +106,8 @@ def pack(source: int, targets: np.ndarray, sent: np.ndarray) -> pa.Table:
     order = np.argsort(targets, kind="stable")
     starts = run_starts(targets[order])
     compressor = zstandard.ZstdCompressor(level=1)
-    packets = [compressor.compress(_to_bytes(sent.take(own))) for own in np.split(order, starts)[1:]]
+    shares = (sent.take(own) for own in np.split(order, starts)[1:])
+    packets = [compressor.compress(_to_bytes(share)) for share in shares]
     return pa.table(
         {
             "source": pa.array([source] * len(packets), pa.int32()),
@@ -159,6 +160,6 @@ def _unpack_each(packets: pa.Table | pa.RecordBatch, layout: np.dtype) -> list[n
         for kind, start in layout.fields.values():
             end = start + kind.itemsize
             field = data[count * start : count * end]
-            rows[:, start:end] = field.reshape(count, -1) if kind.ndim else field.reshape(-1, count).T
+            rows[:, start:end] = field.reshape(count, -1, order="C" if kind.ndim else "F")
         unpacked.append(rows.view(layout).ravel())
     return unpacked

@@ -25,7 +25,11 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     """
     whole = Window.partitionBy("sequence")
     suffixes = sequences.selectExpr(
-        "sequence", "posexplode(symbols) AS (offset, next)", "0L AS rank", "1 AS depth", "true AS tied"
+        "sequence",
+        "posexplode(symbols) AS (offset, next)",
+        "0L AS rank",
+        "1 AS depth",
+        "true AS tied",
     )
     settled, depth = [], 1
     while True:
@@ -39,7 +43,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
             "coalesce(count > 1, false) AS tied",
         )
         ahead = F.lead("rank", depth).over(whole.orderBy("offset"))
-        columns = {"next": F.coalesce(ahead, -1 - F.col("sequence")), "open": F.max("tied").over(whole)}
+        own_end = -1 - F.col("sequence")
+        columns = {"next": F.coalesce(ahead, own_end), "open": F.max("tied").over(whole)}
         stored = materialize(refined.withColumns(columns))
         settled.append(stored.where("NOT open").select("sequence", "offset", "rank", "depth"))
         suffixes, depth = stored.where("open"), 2 * depth

@@ -77,7 +77,8 @@ def longest_prefix_within(budget: Column | int) -> Column:
     """
     counts = F.col("prefix_tokens")
     from_end = F.array_position(F.transform(F.reverse(counts), lambda n: n <= budget), True)
-    return F.size(counts) - F.when(F.col("n_tokens") <= budget, 1).when(F.lit(budget) >= 0, from_end)
+    whole_fits = F.col("n_tokens") <= budget
+    return F.size(counts) - F.when(whole_fits, 1).when(F.lit(budget) >= 0, from_end)
 
 
 def _check_supported(definition: str) -> None:
@@ -86,7 +87,7 @@ def _check_supported(definition: str) -> None:
     symbols = {byte + end for byte in ByteLevel.alphabet() for end in ("", word_end or "")}
     keeps_space = tokenizer.encode(" \n", add_special_tokens=False).ids
     if not word_end or keeps_space or not symbols <= tokenizer.get_vocab().keys():
-        raise ValueError("prefix counts need a byte-pair model with word ends that drops white space")
+        raise ValueError("prefix counts need a byte-pair model with word ends and no white space")
 
 
 def _word_cache(definition: str) -> WordCache:
@@ -122,7 +123,8 @@ class PrefixCounter:
         vocabulary = settings["model"]["vocab"]
         self._tokens, self._n_pairs = ahocorasick.Automaton(), 0
         for token in {entry.removesuffix(self._word_end) for entry in vocabulary}:
-            inside, last = ({} if token + end in vocabulary else None for end in ("", self._word_end))
+            spellings = token, token + self._word_end
+            inside, last = ({} if spelling in vocabulary else None for spelling in spellings)
             self._tokens.add_word(token, (token, len(token), inside, last))
         self._tokens.make_automaton()
 

@@ -1,4 +1,4 @@
-"""What a task computes for near-duplicate detection: shingles, weighted samples and similarities."""
+"""What tasks compute to find near copies: shingles, weighted samples and similarities."""
 
 from __future__ import annotations
 
@@ -51,7 +51,8 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     places = starts[word] + 8 * block
     eight_bytes = np.ndarray(len(spaced), "<u8", np.pad(spaced, (0, 7)), strides=(1,))[places]
     eight_bytes <<= 8 * np.maximum(places + 8 - ends[word], 0).astype(np.uint64)
-    hashes = np.add.reduceat(mix(mix(eight_bytes) + block.view(np.uint64)), offsets_of(n_blocks)[:-1])
+    placed = mix(mix(eight_bytes) + block.view(np.uint64))
+    hashes = np.add.reduceat(placed, offsets_of(n_blocks)[:-1])
     return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
 
 

@@ -18,7 +18,7 @@ MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 
 
 def records(spark, values):
-    texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
     return spark.createDataFrame(list(enumerate(texts)), "n int, record string").coalesce(2)
 
 
@@ -77,10 +77,12 @@ def test_struct_columns_and_layouts_of_the_callers_own(spark):
         chat.with_turns(frame, layouts={**layouts, "twin": layouts["log"]})
 
 
-@pytest.mark.parametrize("template", [chat.Template(), chat.Template("[R]", "[T]", "[E]", ["</s>"])])
+@pytest.mark.parametrize(
+    "template", [chat.Template(), chat.Template("[R]", "[T]", "[E]", ["</s>"])]
+)
 def test_hostile_texts_come_back_and_cannot_forge_a_turn(spark, template):
     rng = random.Random(1)
-    bits = [*template[:3], *template.reserved, "\\", "\n", "<", "/s>", "[", "$1", "🙂", "a", "<\\/s>"]
+    bits = [*template[:3], *template.reserved, *"\\\n<[🙂a", "/s>", "$1", "<\\/s>"]
 
     def noise():
         return "".join(rng.choices(bits, k=rng.randrange(6)))
@@ -89,7 +91,8 @@ def test_hostile_texts_come_back_and_cannot_forge_a_turn(spark, template):
         [(rng.choice(["user", "assistant", noise()]), noise()) for _ in range(rng.randrange(5))]
         for _ in range(300)
     ]
-    chats += [[("assistant", text) for text in ODD_TEXTS], [(None, "long " * 400_000)], EXCHANGE * 500]
+    chats += [[("assistant", text) for text in ODD_TEXTS]]
+    chats += [[(None, "long " * 400_000)], EXCHANGE * 500]
     frame = spark.createDataFrame([(turns,) for turns in chats], f"turns {chat.TURNS}").coalesce(2)
     rows = chat.with_formatted(frame, template).select(
         "turns", "formatted", chat.parse_formatted("formatted", template), chat.loss_texts(template)

@@ -43,11 +43,13 @@ def kinds(spark, texts):
 @pytest.mark.parametrize(("session", "reach"), [("spark", 200), ("large_scale", 7)])
 def test_spans_equal_brute_force(request, session, reach):
     spark, rng = request.getfixturevalue(session), random.Random(reach)
-    bits = [ACCESS, BARE_KEY, HEX, "user=ann", "pwd: 'x9z'", "Token = ", "host=db.example", "secret"]
+    bits = [ACCESS, BARE_KEY, HEX, "user=ann", "pwd: 'x9z'", "Token = ", "host=a.test", "secret"]
     bits += [" ", " ", ", ", "\n", "\n \n", "\n[prod]\n", "🙂", "password=short", "=", "filler " * 9]
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(500))]
-    texts += [f"{'é ' * 300_000}{ACCESS} {BARE_KEY}", "f" * 200_000, *[f"{ACCESS} {BARE_KEY}"] * 200]
-    found = find_credentials(documents(spark, [(None, text) for text in texts]), reach=reach).collect()
+    pair = f"{ACCESS} {BARE_KEY}"
+    texts += ["é " * 300_000 + pair, "f" * 200_000, *[pair] * 200]
+    docs = documents(spark, [(None, text) for text in texts])
+    found = find_credentials(docs, reach=reach).collect()
     assert len(found) == len(texts)
     for row in found:
         assert list(map(tuple, row.spans)) == list(brute_force(row.text, reach)), row.text
@@ -56,7 +58,8 @@ def test_spans_equal_brute_force(request, session, reach):
 def test_strong_kinds_at_their_least_lengths(spark):
     short = ["TOKEN=1234567", ACCESS[:15], HEX[:31], "token=secret = 12345678"]
     enough = ["\"Api_Key\" : '12345678'", ACCESS[:16], HEX, f"secret={HEX}"]
-    assert kinds(spark, short + enough) == [[]] * 4 + [["assign"], ["access"], ["hex"], ["assign", "hex"]]
+    expected = [[]] * 4 + [["assign"], ["access"], ["hex"], ["assign", "hex"]]
+    assert kinds(spark, short + enough) == expected
 
 
 def test_weak_candidates_need_a_complement_nearby_in_their_scope(spark):

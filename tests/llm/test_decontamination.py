@@ -54,7 +54,8 @@ def test_matches_equal_brute_force_in_one_automaton_or_several(spark, automaton_
 
 
 def test_hits_point_into_the_original_text(spark):
-    items = spark.createDataFrame([("q1", "Who keeps bees?", "Old Zoë")], ["key", "asked", "answer"])
+    item = "q1", "Who keeps bees?", "Old Zoë"
+    items = spark.createDataFrame([item], ["key", "asked", "answer"])
     text = "🙂🙂 -- WHO,  keeps\nbees!? Not bold Zoë, but (old Zoë)."
     found = find_contamination(
         documents(spark, [(1, text)]), items, item_column="key", item_texts=["asked", "answer"]

@@ -24,7 +24,8 @@ def brute_force(rows, min_lines, min_chars):
                 if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_chars):
                     gone.update(range(start, end))
                 seen.add(run)
-        yield doc_id, "\n".join(x for i, x in enumerate(lines) if i not in gone), len(lines), len(gone)
+        left = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        yield doc_id, left, len(lines), len(gone)
 
 
 def test_ranks_and_common_prefixes_are_those_of_sorting_all_suffixes(large_scale):
@@ -36,7 +37,7 @@ def test_ranks_and_common_prefixes_are_those_of_sorting_all_suffixes(large_scale
         for offset in range(len(symbols))
     )
     expected = [
-        (number, offset, rank, len(os.path.commonprefix([suffix, ordered[rank - 1][0]])) if rank else 0)
+        (number, offset, rank, rank and len(os.path.commonprefix([suffix, ordered[rank - 1][0]])))
         for rank, (suffix, number, offset) in enumerate(ordered)
     ]
     sequences = large_scale.createDataFrame(enumerate(lists), "sequence long, symbols array<long>")
@@ -44,7 +45,8 @@ def test_ranks_and_common_prefixes_are_those_of_sorting_all_suffixes(large_scale
 
 
 @pytest.mark.parametrize(
-    ("session", "min_lines", "min_chars"), [("spark", 5, 12), ("spark", 1, 99), ("large_scale", 3, 9)]
+    ("session", "min_lines", "min_chars"),
+    [("spark", 5, 12), ("spark", 1, 99), ("large_scale", 3, 9)],
 )
 def test_deletions_equal_brute_force(request, session, min_lines, min_chars):
     spark, rng = request.getfixturevalue(session), random.Random(min_lines)

@@ -60,9 +60,13 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     rng = np.random.default_rng(size)
     hashes, a = rng.integers(0, 2**64, size, np.uint64), rng.lognormal(1, 1, size)
     b = a * rng.lognormal(0, 0.4, size)
-    agreeing = weighted_samples(hashes, a, 6000) == weighted_samples(hashes[:0:-1], b[:0:-1], 6000)
+    agreeing = [
+        weighted_samples(own, a, 500) == weighted_samples(own[:0:-1], b[:0:-1], 500)
+        for own in hashes + rng.integers(0, 2**64, (80, 1), np.uint64)
+    ]
     b[0] = 0
-    assert agreeing.mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.02)
+    similarity = np.minimum(a, b).sum() / np.maximum(a, b).sum()
+    assert np.mean(agreeing) == pytest.approx(similarity, abs=0.01)
 
 
 @pytest.mark.parametrize("session", ["spark", "large_scale"])
@@ -97,7 +101,8 @@ def test_boilerplate_weighs_less_than_rare_wording(spark):
     rng = random.Random(3)
     frame, rare = prose(rng, 200), prose(rng, 200)
     rows = [(i, f"{frame if i < 40 else rare} {prose(rng, 15)}") for i in range(42)]
-    assert_rows(near_duplicate_classes(documents(spark, rows)), [(i, min(i, 40)) for i in range(42)])
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert_rows(classes, [(i, min(i, 40)) for i in range(42)])
 
 
 def test_one_document_of_each_class_stays(spark):

@@ -25,7 +25,8 @@ def n_bins(histogram, capacity, n_groups=128, small_share=1 / 8):
     """The size of a plan, after checking that it holds just these items."""
     batches, placed = plan_bins(histogram, capacity, n_groups, small_share), Counter()
     for batch in batches:
-        assert batch.lengths and batch.count > 0 and capacity - sum(batch.lengths) == batch.free >= 0
+        assert batch.lengths and batch.count > 0
+        assert capacity - sum(batch.lengths) == batch.free >= 0
         for length in batch.lengths:
             placed[length] += batch.count
     assert placed == histogram

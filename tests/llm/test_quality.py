@@ -61,7 +61,8 @@ def test_a_value_on_a_threshold_is_kept(spark):
     five, others = "a1 b1 c1 d1 the ", [f"word{chr(97 + i % 26)}{i}" for i in range(40)]
     texts = [five + " ".join(others[:n]) + f" {five}" for n in (40, 39)]
     found = assess_quality(documents(spark, enumerate(texts)))
-    assert_rows(found.select("n_words", "n_repeat_words", "kept"), [(50, 10, True), (49, 10, False)])
+    expected = [(50, 10, True), (49, 10, False)]
+    assert_rows(found.select("n_words", "n_repeat_words", "kept"), expected)
 
 
 def test_stop_words_are_not_asked_of_a_language_without_a_list(spark):

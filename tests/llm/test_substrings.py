@@ -54,7 +54,8 @@ def test_copies_hot_passages_and_odd_rows(spark, shard_bytes):
     original, passage = prose(rng, 300), prose(rng, 25)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "x" * 49, "x" * 50, original, original, passage * 3]
     texts += [edited(rng, original, 20) for _ in range(10)]
-    texts += [f"{prose(rng, 9)} {passage[: rng.randrange(200)]} {prose(rng, 9)}" for _ in range(200)]
+    quotes = [passage[: rng.randrange(200)] for _ in range(200)]
+    texts += [f"{prose(rng, 9)} {quote} {prose(rng, 9)}" for quote in quotes]
     rng.shuffle(texts)
     twin = prose(rng, 40)
     rows = [*enumerate(texts, -20), (900, twin), (900, twin), (900, original), (None, twin)]

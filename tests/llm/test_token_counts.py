@@ -64,7 +64,8 @@ def test_budget_questions_are_answered_from_the_stored_counts(spark, path, count
 
 def test_empty_tables_clashing_columns_and_other_tokenizers(spark, path):
     assert with_prefix_counts(documents(spark, []), path).count() == 0
-    docs = with_clashing_columns(documents(spark, [(None, None)])).withColumnRenamed("ids", "N_TOKENS")
+    docs = with_clashing_columns(documents(spark, [(None, None)]))
+    docs = docs.withColumnRenamed("ids", "N_TOKENS")
     found = with_prefix_counts(docs, path).select("n_tokens", "prefix_tokens", "count")
     assert_rows(found, [(0, [0], "mine")])
     with pytest.raises(ValueError, match="word ends"):

@@ -27,7 +27,8 @@ def resource(payload, level=0):
 
 def read_in_ranges(data, step):
     spans = (range(start, start + step) for start in range(0, len(data), step))
-    return [record for span in spans for record in records_in_range(pa.BufferReader(data), "", span)]
+    file = pa.BufferReader(data)
+    return [record for span in spans for record in records_in_range(file, "", span)]
 
 
 @pytest.mark.parametrize("split_bytes", [5000, 2**25])
