@@ -85,11 +85,13 @@ def join_lookup(
     keys = list(on)
     hint = _hint_for(lookup)
     if hint != "broadcast":
+        _check_types(rows, lookup, on)
         scanned = rows if keys_from is None else keys_from
-        hashed, hot = (on, _hot_keys(scanned, on)) if hot is None else (on[:1], hot)
-        scatter = F.xxhash64(spread_by) if spread_by else _place_in(rows)
-        rows, lookup = _salt(rows, lookup, hashed, hot, _SALT, scatter)
-        keys.append(_SALT)
+        pieces = _pieces(_hot_keys(scanned, on), on) if hot is None else _pieces(hot, on[:1])
+        if pieces is not None:
+            scatter = F.xxhash64(spread_by) if spread_by else _place_in(rows)
+            rows, lookup = _salt(rows, lookup, pieces, _SALT, scatter)
+            keys.append(_SALT)
     if unique:
         lookup = lookup.dropDuplicates(keys)
     return join_on(rows, lookup.hint(hint) if hint else lookup, keys, how, null_safe).drop(_SALT)
@@ -135,13 +137,18 @@ def join_all_matches(
     hint = _hint_for(matches)
     if hint == "broadcast":
         return join_on(rows, F.broadcast(matches), on, "left", null_safe=True)
-    hot, scatter = _hot_keys(matches, on), _place_in(matches)
-    matches = matches.withColumns({"_place": scatter, "_matched": F.lit(True)})
-    salts = ["_match_salt"]
-    if not unique_rows:
-        rows, matches = _salt(rows, matches, on, _hot_keys(rows, on), _SALT, _place_in(rows))
+    _check_types(rows, matches, on)
+    match_pieces = _pieces(_hot_keys(matches, on), on)
+    row_pieces = None if unique_rows else _pieces(_hot_keys(rows, on), on)
+    matches = matches.withColumns({"_place": _place_in(matches), "_matched": F.lit(True)})
+    rows = rows.withColumn("_copied", F.lit(False) if match_pieces is None else match_pieces > 1)
+    salts = []
+    if row_pieces is not None:
+        rows, matches = _salt(rows, matches, row_pieces, _SALT, _place_in(rows))
         salts.append(_SALT)
-    matches, rows = _salt(matches, rows, on, hot, "_match_salt", F.col("_place"), mark="_copied")
+    if match_pieces is not None:
+        matches, rows = _salt(matches, rows, match_pieces, "_match_salt", F.col("_place"))
+        salts.append("_match_salt")
     matches = matches.hint(hint) if hint else matches
     joined = join_on(rows, matches, [*on, *salts], "left", null_safe=True)
     # A copied row has matches, but perhaps not in every piece.
@@ -187,17 +194,26 @@ def _hint_for(side: DataFrame) -> str | None:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each key that should be cut into several pieces, and into how many.
+    """The hash of each key in a sample, and the number of pieces that the key should be cut into.
 
-    The pieces add up to at most `shuffle partitions / PIECE_SIZE`, which bounds both this table
-    and the copies made of lookup rows.
+    The pieces add up to at most `shuffle partitions / PIECE_SIZE`, which bounds both the number of
+    hot keys and the copies made of lookup rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(HOT_KEY_PROBE, seed=0)
     counts = probed.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = counts.select("_key_hash", F.floor(share * partitions / PIECE_SIZE).alias("_pieces"))
-    return pin(pieces.where("_pieces > 1").repartition(1)).dropDuplicates(["_key_hash"])
+    return counts.select("_key_hash", F.floor(share * partitions / PIECE_SIZE).alias("_pieces"))
+
+
+def _pieces(hot: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The pieces of a row's key, rounded up to a power of two; None if no key is hot."""
+    by_pieces = defaultdict(list)
+    for key_hash, n in hot.where("_pieces > 1").collect():
+        by_pieces[1 << (n - 1).bit_length()].append(f"{key_hash}L")
+    digest = f"xxhash64({', '.join(map(quoted, keys))})"
+    cases = [f"WHEN {digest} IN ({', '.join(own)}) THEN {n}" for n, own in by_pieces.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def _place_in(frame: DataFrame) -> Column:
@@ -213,31 +229,13 @@ def _place_in(frame: DataFrame) -> Column:
 
 
 def _salt(
-    scattered: DataFrame,
-    copied: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame,
-    salt: str,
-    scatter: Column,
-    mark: str | None = None,
+    scattered: DataFrame, copied: DataFrame, pieces: Column, salt: str, scatter: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `salt`: on one side the piece that `scatter` picks, on the other a row for each piece.
-
-    `mark` names a column that says which rows of the second side were copied.
-    """
-    if scattered.select(*keys).dtypes != copied.select(*keys).dtypes:
-        raise TypeError(f"join keys {list(keys)} must have the same types on both sides")
-
-    def with_pieces(frame: DataFrame) -> DataFrame:
-        hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
-        return join_on(hashed, F.broadcast(hot), ["_key_hash"], "left")
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    scattered = with_pieces(scattered).withColumn(salt, F.pmod(scatter, pieces))
-    copied = with_pieces(copied).withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    if mark:
-        copied = copied.withColumn(mark, pieces > 1)
-    return scattered.drop("_key_hash", "_pieces"), copied.drop("_key_hash", "_pieces")
+    """Add `salt`: on one side the piece that `scatter` picks, on the other a row for each piece."""
+    return (
+        scattered.withColumn(salt, F.pmod(scatter, pieces).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
 def _check_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
