@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import named
 from kerbside.functions.numbers import double_sql
-from kerbside.models.training import is_held_out, with_terms
+from kerbside.models.training import hot_levels, is_held_out, with_terms
 from kerbside.operators.columns import drop_null_keys, single_row, stack_labelled, summarise
 from kerbside.operators.regression import solve_per_row
 from kerbside.operators.robust import huber_fit
@@ -51,21 +51,26 @@ def train_fare_model(rides: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     rows that apply.
 
     The corrections are fitted one factor at a time, by reweighted least squares under the Huber
-    loss, until a round lowers the typical error by less than the share `tolerance`.
+    loss, until a round lowers the misses by less than `tolerance` per ride, or one in all. A ride's
+    miss runs from 0 towards 1 with its error, so that no absurd fare decides when to stop.
     """
     priced = drop_null_keys(rides, PRICED_COLUMNS)
     common = robust_fare_fit(priced).select(*_PARTS).fillna(0)
     charged = " + ".join(f"{double_sql(a)} * {b}" for a, b in zip(common.first(), _PARTS.values()))
     examples = priced.select("ride_id", "city", "promo_code", "date", *PRICED_COLUMNS)
     with cached(examples), scratch_scope(rides.sparkSession):
-        terms, last_error, error = {}, None, math.inf
-        while last_error is None or error < last_error - tolerance:
+        hot = hot_levels(examples, _FACTORS)
+        terms, last_miss = {}, math.inf
+        while True:
             for factor in _FACTORS:
-                refitted = materialize(_refit(examples, charged, terms, factor))
+                joined = with_terms(examples, _FACTORS, terms, hot)
+                refitted = materialize(_refit(joined, charged, list(terms), factor))
                 known = drop_null_keys(refitted, ["level"])
                 terms[factor] = known.select("level", *_term_names(factor))
-            mean = "coalesce(sum(log_error) / sum(n), 0)"
-            last_error, error = error, summarise(refitted, [], mean=mean).first().mean
+            n, miss = summarise(refitted, [], n="sum(n)", miss="sum(miss)").fillna(0).first()
+            if not last_miss - miss > max(tolerance * n, 1):
+                break
+            last_miss = miss
         tables = {factor: own.toDF("level", *_PARTS) for factor, own in terms.items()}
         tables["all"] = common.selectExpr("'all' AS level", "*")
         return pin(stack_labelled("factor", tables))
@@ -103,27 +108,24 @@ def _charges(factors: Sequence[str]) -> str:
     return " + ".join(f"coalesce({term}, 0) * {amount}" for term, amount in pairs) or "0"
 
 
-def _refit(
-    examples: DataFrame, charged: str, terms: Mapping[str, DataFrame], factor: str
-) -> DataFrame:
-    """A factor's terms given all others, with each level's `n` rides and their `log_error` so far.
+def _refit(joined: DataFrame, charged: str, fitted: Sequence[str], factor: str) -> DataFrame:
+    """A factor's terms given all others, with each level's `n` rides and their `miss` so far.
 
     Rides that the present terms miss by much weigh less. Each level is a 3-by-3 system of its own.
     """
-    joined = with_terms(examples, {name: _FACTORS[name] for name in terms}, terms)
-    others = [name for name in terms if name != factor]
+    others = [name for name in fitted if name != factor]
     weighted = joined.selectExpr(
         f"{_FACTORS[factor]} AS level",
         *(f"{amount} AS x{i}" for i, amount in enumerate(_PARTS.values())),
         f"fare - ({charged} + {_charges(others)}) AS target",
-        f"abs(fare - ({charged} + {_charges(list(terms))})) AS error",
+        f"abs(fare - ({charged} + {_charges(fitted)})) AS error",
     ).withColumn("weight", F.expr(f"1 / greatest(1, error / {HUBER_THRESHOLD}D)"))
     parts = range(len(_PARTS))
     sums = summarise(
         weighted,
         ["level"],
         n="count(*)",
-        log_error="sum(log1p(error))",
+        miss=f"sum(error / (error + {HUBER_THRESHOLD}D))",
         **{f"left_{i}_{j}": f"sum(weight * x{i} * x{j})" for i in parts for j in parts[i:]},
         **{f"right_{i}": f"sum(weight * x{i} * target)" for i in parts},
     )

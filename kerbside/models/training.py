@@ -9,7 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import join_lookup
+from kerbside.functions.columns import named
+from kerbside.operators.joins import count_hot_keys, join_lookup, known_hot_keys
 from kerbside.sources.store import TableStore
 
 HOLD_OUT_EVERY = 5
@@ -20,18 +21,28 @@ def is_held_out() -> Column:
     return F.expr(f"ride_id % {HOLD_OUT_EVERY} = 0")
 
 
+def hot_levels(rides: DataFrame, factors: Mapping[str, str]) -> DataFrame:
+    """Each factor's hot levels, for a fit that joins its terms again and again."""
+    levels = rides.select(*named(**factors))
+    return rides.sparkSession.createDataFrame(count_hot_keys(levels, list(factors)).toArrow())
+
+
 def with_terms(
-    rides: DataFrame, factors: Mapping[str, str], terms: Mapping[str, DataFrame]
+    rides: DataFrame,
+    factors: Mapping[str, str],
+    terms: Mapping[str, DataFrame],
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each factor's table of terms by its `level`. A null or unseen level gets nulls.
+    """Join some factors' tables of terms by their `level`. A null or unseen level gets nulls.
 
     `factors` has SQL for a ride's level of each. Cities and codes are free text, so there is no end
     to their levels; that is why terms stay in tables.
     """
     joined = rides
-    for factor, level in factors.items():
-        own, keys = (rows.withColumn("level", F.expr(level)) for rows in (joined, rides))
-        joined = join_lookup(own, terms[factor], ["level"], spread_by="ride_id", keys_from=keys)
+    for factor, table in terms.items():
+        own, keys = (rows.withColumn("level", F.expr(factors[factor])) for rows in (joined, rides))
+        known = None if hot is None else known_hot_keys(hot, factor)
+        joined = join_lookup(own, table, ["level"], spread_by="ride_id", keys_from=keys, hot=known)
     return joined.drop("level")
 
 
