@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -27,11 +28,14 @@ from kerbside.llm.expressions import or_empty
 SHARD_BYTES = 8 * 1024**2
 # What a document adds to a shard besides its text, so that shards of empty texts are bounded too.
 ROW_BYTES = 32
+# Up to this many shards, a task writes to each directly. Beyond it, packets would be too thin.
+FAN_OUT = 8192
 
-PACKETS = "source int, target int, packet binary"
+# A packet that is `held` belongs to a later step, and only travels along with the others.
+PACKETS = "source int, target int, packet binary, held boolean"
 
-_KEY_COUNT = np.dtype([("key", "u8"), ("count", "u4")])
-_TOTAL = np.dtype([("total", "i8")])
+_QUESTION = np.dtype([("key", "u8"), ("count", "u4"), ("shard", "i4")])
+_ANSWER = np.dtype([("total", "i8"), ("shard", "i4")])
 
 
 class Shard(NamedTuple):
@@ -43,6 +47,44 @@ class Shard(NamedTuple):
     offsets: np.ndarray
 
 
+class Channel:
+    """How records of one layout reach the owner of their `key`, or without one, their `shard`.
+
+    Among more than `FAN_OUT` shards they go by way of relays. A task then writes only as many
+    packets as the square root of the shards, so packets stay full at the price of one more shuffle.
+    """
+
+    def __init__(self, layout: np.dtype, n_shards: int) -> None:
+        self._layout, self._n_shards = layout, n_shards
+        self._per_relay = 1 if n_shards <= FAN_OUT else math.isqrt(n_shards) + 1
+
+    def pack(self, source: int, sent: np.ndarray, held: bool = False) -> pa.Table:
+        """A task's records as rows of `PACKETS`. Each target gets its own in their given order."""
+        return _pack(source, self._targets(sent) // self._per_relay, sent, held)
+
+    def route(self, packets: DataFrame) -> GroupedData:
+        """What all tasks have packed, grouped by its final target."""
+
+        def relay(key, arrived):
+            own = arrived.filter(pc.invert(arrived["held"])).sort_by("source")
+            sent = unpack(own, self._layout)
+            forwarded = _pack(key[0].as_py(), self._targets(sent), sent, held=False)
+            held = arrived.filter(arrived["held"]).select(forwarded.column_names)
+            return pa.concat_tables([forwarded, held])
+
+        if self._per_relay > 1:
+            placed = packets.withColumn("relay", F.expr(f"source DIV {self._per_relay}"))
+            packets = placed.groupBy("relay", "target").applyInArrow(relay, PACKETS)
+        return packets.groupBy("target")
+
+    def _targets(self, sent: np.ndarray) -> np.ndarray:
+        """Ascending keys have ascending owners."""
+        if "key" not in self._layout.names:
+            return sent["shard"]
+        high = np.uint64(32)
+        return ((sent["key"] >> high) * np.uint64(self._n_shards) >> high).astype(np.int32)
+
+
 class ShardedCorpus:
     """Documents in `n_shards` shards. The steps of one query share a single shuffle of the text."""
 
@@ -56,43 +98,45 @@ class ShardedCorpus:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.n_shards = max(math.ceil((n_bytes or 0) / shard_bytes), cores)
 
-    def count_keys(self, keys_of: Callable[[Shard], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    def count_keys(self, keys_of: Callable[[Shard], tuple[np.ndarray, np.ndarray]]) -> GroupedData:
         """Add up counts over the whole corpus, and address the totals to the shards that asked.
 
         `keys_of` gives a shard's distinct 64-bit hashes in ascending order, and a count for each.
         However common a key is, each shard sends it once. `totals_in` reads the answer.
         """
-        n_shards = self.n_shards
+        questions, answers = Channel(_QUESTION, self.n_shards), Channel(_ANSWER, self.n_shards)
 
         def ask(key, rows):
             shard = _read_shard(key, rows)
             keys, counts = keys_of(shard)
-            asked = records(_KEY_COUNT, key=keys, count=counts)
-            return pack(shard.number, owner_of(keys, n_shards), asked)
+            asked = records(_QUESTION, key=keys, count=counts, shard=shard.number)
+            return questions.pack(shard.number, asked)
+
+        def answer(key, packets):
+            asked = unpack(packets, _QUESTION)
+            group = np.unique(asked["key"], return_inverse=True)[1]
+            totals = np.bincount(group, asked["count"])[group]
+            answered = records(_ANSWER, total=totals, shard=asked["shard"])
+            return answers.pack(key[0].as_py(), answered)
 
-        questions = self._shards().applyInArrow(ask, PACKETS)
-        return questions.groupBy("target").applyInArrow(_answer, PACKETS)
+        received = questions.route(self._shards().applyInArrow(ask, PACKETS))
+        return answers.route(received.applyInArrow(answer, PACKETS))
 
     def deliver(
-        self, packets: DataFrame, receive: Callable[[Shard, pa.Table], pa.Table], schema: str
+        self, packets: GroupedData, receive: Callable[[Shard, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
-        """The rows that `receive` makes of each shard and the packets addressed to it."""
+        """The rows that `receive` makes of each shard and the packets routed to it."""
 
         def run(key, rows, received):
             return receive(_read_shard(key, rows), received)
 
-        return self._shards().cogroup(packets.groupBy("target")).applyInArrow(run, schema)
+        return self._shards().cogroup(packets).applyInArrow(run, schema)
 
     def _shards(self) -> GroupedData:
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_shards)).cast("int")
         return self._rows.toDF("doc_id", "text").withColumn("shard", shard).groupBy("shard")
 
 
-def owner_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The task that handles each 64-bit hash. Ascending keys have ascending owners."""
-    return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
-
-
 def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A record array from its fields, the first of which must be an array."""
     made = np.empty(len(next(iter(fields.values()))), layout)
@@ -101,30 +145,17 @@ def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return made
 
 
-def pack(source: int, targets: np.ndarray, sent: np.ndarray) -> pa.Table:
-    """One packet for each target, with its records in their given order."""
-    order = np.argsort(targets, kind="stable")
-    starts = run_starts(targets[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    shares = (sent.take(own) for own in np.split(order, starts)[1:])
-    packets = [compressor.compress(_to_bytes(share)) for share in shares]
-    return pa.table(
-        {
-            "source": pa.array([source] * len(packets), pa.int32()),
-            "target": pa.array(targets[order[starts]], pa.int32()),
-            "packet": pa.array(packets, pa.binary()),
-        }
-    )
-
-
 def unpack(packets: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     """The records of all packets, in the packets' order."""
-    return np.concatenate([np.empty(0, layout), *_unpack_each(packets, layout)])
+    decompressor = zstandard.ZstdDecompressor()
+    contents = (decompressor.decompress(packet) for packet in packets["packet"].to_pylist())
+    rows = [_from_bytes(content, layout) for content in contents]
+    return np.concatenate([np.empty((0, layout.itemsize), np.uint8), *rows]).view(layout).ravel()
 
 
 def totals_in(packets: pa.Table) -> np.ndarray:
     """The answer of `count_keys` to one shard: a total for each of its keys, in their order."""
-    return unpack(packets.sort_by("source"), _TOTAL)["total"]
+    return unpack(packets.sort_by("source"), _ANSWER)["total"]
 
 
 def _read_shard(key: tuple[pa.Scalar], rows: pa.Table) -> Shard:
@@ -132,13 +163,20 @@ def _read_shard(key: tuple[pa.Scalar], rows: pa.Table) -> Shard:
     return Shard(key[0].as_py(), rows["doc_id"].combine_chunks(), *bytes_of(rows["text"]))
 
 
-def _answer(key, packets):
-    questions = _unpack_each(packets, _KEY_COUNT)
-    senders = np.repeat(packets["source"].to_numpy(), [len(asked) for asked in questions])
-    asked = np.concatenate(questions)
-    group = np.unique(asked["key"], return_inverse=True)[1]
-    totals = np.bincount(group, asked["count"])[group]
-    return pack(key[0].as_py(), senders, records(_TOTAL, total=totals))
+def _pack(source: int, targets: np.ndarray, sent: np.ndarray, held: bool) -> pa.Table:
+    order = np.argsort(targets, kind="stable")
+    starts = run_starts(targets[order])
+    compressor = zstandard.ZstdCompressor(level=1)
+    shares = (sent.take(own) for own in np.split(order, starts)[1:])
+    packets = [compressor.compress(_to_bytes(share)) for share in shares]
+    return pa.table(
+        {
+            "source": pa.array([source] * len(packets), pa.int32()),
+            "target": pa.array(targets[order[starts]], pa.int32()),
+            "packet": pa.array(packets, pa.binary()),
+            "held": pa.array([held] * len(packets), pa.bool_()),
+        }
+    )
 
 
 def _to_bytes(sent: np.ndarray) -> bytes:
@@ -150,16 +188,12 @@ def _to_bytes(sent: np.ndarray) -> bytes:
     return b"".join(part.tobytes() for part in parts)
 
 
-def _unpack_each(packets: pa.Table | pa.RecordBatch, layout: np.dtype) -> list[np.ndarray]:
-    decompressor = zstandard.ZstdDecompressor()
-    unpacked = []
-    for packet in packets["packet"].to_pylist():
-        data = np.frombuffer(decompressor.decompress(packet), np.uint8)
-        count = len(data) // layout.itemsize
-        rows = np.empty((count, layout.itemsize), np.uint8)
-        for kind, start in layout.fields.values():
-            end = start + kind.itemsize
-            field = data[count * start : count * end]
-            rows[:, start:end] = field.reshape(count, -1, order="C" if kind.ndim else "F")
-        unpacked.append(rows.view(layout).ravel())
-    return unpacked
+def _from_bytes(content: bytes, layout: np.dtype) -> np.ndarray:
+    """The inverse of `_to_bytes`, as a row of bytes for each record."""
+    data, count = np.frombuffer(content, np.uint8), len(content) // layout.itemsize
+    rows = np.empty((count, layout.itemsize), np.uint8)
+    for kind, start in layout.fields.values():
+        end = start + kind.itemsize
+        field = data[count * start : count * end]
+        rows[:, start:end] = field.reshape(count, -1, order="C" if kind.ndim else "F")
+    return rows

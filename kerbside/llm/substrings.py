@@ -15,6 +15,7 @@ Hashes only choose where suffixes meet. Every match is found by comparing bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Tuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,9 @@ from kerbside.llm.previous_factors import END, longest_previous_factors
 from kerbside.llm.shards import (
     PACKETS,
     SHARD_BYTES,
+    Channel,
     Shard,
     ShardedCorpus,
-    owner_of,
-    pack,
     records,
     totals_in,
     unpack,
@@ -75,12 +75,14 @@ def remove_repeated_substrings(
     corpus = ShardedCorpus(docs, id_column, text_column, shard_bytes)
     search = _Search(min_bytes, corpus.n_shards, shard_bytes)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return search.match_segments(batches)
+    def match(
+        key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return search.match_segments(key[0].as_py(), batches)
 
     anchor_totals = corpus.count_keys(search.count_anchors)
-    segments = corpus.deliver(anchor_totals, search.send_segments, f"{PACKETS}, matched boolean")
-    matches = segments.groupBy("target").applyInArrow(match, PACKETS)
+    segments = search.outward.route(corpus.deliver(anchor_totals, search.send_segments, PACKETS))
+    matches = search.homeward.route(segments.applyInArrow(match, PACKETS))
     cut = corpus.deliver(matches, _cut_out, _RESULT).withColumnRenamed("doc_id", id_column)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -98,6 +100,7 @@ class _Search:
         self.layout = np.dtype(
             [*_MATCH.descr, ("key", "u8"), ("doc_id", "i8"), ("bytes", "u1", (self.width,))]
         )
+        self.outward, self.homeward = Channel(self.layout, n_shards), Channel(_MATCH, n_shards)
         self.suffixes_at_once = max(1, 2 * shard_bytes // self.width)
         self.hot_count = max(2, self.suffixes_at_once // self.most_windows)
 
@@ -136,21 +139,20 @@ class _Search:
             hot = np.isin(segments["key"], hot_keys)
             sent.append(segments.compress(~hot))
             sent.extend(self._single_windows(segments.compress(hot), matches))
-        sent, matches = np.concatenate(sent), np.concatenate(matches)
-        return pa.concat_tables(
-            [
-                _marked(pack(shard.number, owner_of(sent["key"], self.n_shards), sent), False),
-                _marked(pack(shard.number, matches["shard"], matches), True),
-            ]
-        )
+        outgoing = self.outward.pack(shard.number, np.concatenate(sent))
+        settled = self.homeward.pack(shard.number, np.concatenate(matches), held=True)
+        return pa.concat_tables([outgoing, settled])
 
-    def match_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match_segments(
+        self, task: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         """Find the matches among one task's segments, and address them to their shards."""
         segments, matches = np.empty(0, self.layout), []
         room = self.suffixes_at_once
         for batch in batches:
-            yield batch.filter(batch["matched"]).drop_columns("matched")
-            arrived = unpack(batch.filter(pc.invert(batch["matched"])), self.layout)
+            settled = batch.filter(batch["held"])
+            yield settled.drop_columns("held").append_column("held", pc.invert(settled["held"]))
+            arrived = unpack(batch.filter(pc.invert(batch["held"])), self.layout)
             segments = np.concatenate([segments, arrived])
             if len(segments) > 2 * room:
                 segments = self._without_copies(segments, matches)
@@ -158,8 +160,7 @@ class _Search:
         for contested in self._contested(self._without_copies(segments, matches)):
             suffixes = self._suffixes(contested)
             matches.append(_matches(suffixes, self._previous_factors(suffixes)))
-        matches = np.concatenate(matches)
-        yield from pack(0, matches["shard"], matches).to_batches()
+        yield from self.homeward.pack(task, np.concatenate(matches)).to_batches()
 
     def _segments(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The anchor, start and length of every segment of a shard."""
@@ -272,10 +273,6 @@ def _matches(suffixes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return records(_MATCH, shard=shards, start=starts, length=factors[found])
 
 
-def _marked(packets: pa.Table, matched: bool) -> pa.Table:
-    return packets.append_column("matched", pa.array([matched] * len(packets), pa.bool_()))
-
-
 def _cut_out(shard: Shard, packets: pa.Table) -> pa.Table:
     """Merge a shard's matches into maximal ranges, and keep the bytes between them."""
     matches = unpack(packets, _MATCH)

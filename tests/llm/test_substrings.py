@@ -48,8 +48,9 @@ def test_previous_factors_match_all_pairs(seed):
     assert longest_previous_factors(suffixes, owners, shortest).tolist() == expected.tolist()
 
 
-@pytest.mark.parametrize("shard_bytes", [4096, 2**23])
-def test_copies_hot_passages_and_odd_rows(spark, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "fan_out"), [(4096, 4), (4096, 100), (2**23, 100)])
+def test_copies_hot_passages_and_odd_rows(spark, monkeypatch, shard_bytes, fan_out):
+    monkeypatch.setattr("kerbside.llm.shards.FAN_OUT", fan_out)
     rng = random.Random(1)
     original, passage = prose(rng, 300), prose(rng, 25)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "x" * 49, "x" * 50, original, original, passage * 3]
