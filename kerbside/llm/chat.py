@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.expressions import let, or_empty, with_fields
+from kerbside.llm.expressions import let, or_empty, running, with_fields
 
 TURNS = "array<struct<role: string, text: string>>"
-_SPANS = "array<struct<start: int, end: int>>"
 
 
 class Turn(NamedTuple):
@@ -156,8 +155,9 @@ def with_formatted(
 ) -> DataFrame:
     """Add the training text of column `turns` as `formatted`, and its mask as `loss_spans`.
 
-    The spans are the texts of the `loss_roles`, in code points from 0 with exclusive ends. Null
-    turns give nulls; a null role or text is empty. Added columns replace any of the same names.
+    The spans are the texts of the `loss_roles`, from 0 and with exclusive ends, in code points
+    (`start`, `end`) and in UTF-8 bytes (`byte_start`, `byte_end`). Null turns give nulls; a null
+    role or text is empty. Added columns replace any of the same names.
     """
 
     def escaped(turn: Column) -> Column:
@@ -166,18 +166,18 @@ def with_formatted(
         text, trained = template.escape(turn["text"]), turn["role"].isin(list(loss_roles))
         return F.struct(head.alias("head"), text.alias("text"), trained.alias("trained"))
 
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["size"] + F.length(turn["head"])
-        end = start + F.length(turn["text"])
-        more = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["trained"], more).otherwise(state["spans"])
-        return F.struct((end + len(template.end)).alias("size"), spans.alias("spans"))
+    def places(turns: Column, size: Callable[[Column], Column], prefix: str) -> list[Column]:
+        tail = size(F.lit(template.end))
+        sizes = F.transform(turns, lambda turn: size(turn["head"]) + size(turn["text"]) + tail)
+        ends = F.transform(running(sizes, lambda a, b: a + b), lambda total: total - tail)
+        starts = F.zip_with(ends, turns, lambda end, turn: end - size(turn["text"]))
+        return [starts.alias(f"{prefix}start"), ends.alias(f"{prefix}end")]
 
     def fields(turns: Column) -> Column:
         texts = F.transform(turns, lambda t: F.concat(t["head"], t["text"], F.lit(template.end)))
-        empty = F.struct(F.lit(0).alias("size"), F.array().cast(_SPANS).alias("spans"))
-        spans = F.aggregate(turns, empty, advance)["spans"]
-        return F.struct(F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
+        spans = F.arrays_zip(*places(turns, F.length, ""), *places(turns, F.octet_length, "byte_"))
+        masked = F.filter(spans, lambda _, number: F.get(turns, number)["trained"])
+        return F.struct(F.array_join(texts, "").alias("formatted"), masked.alias("loss_spans"))
 
     return with_fields(chats, let(F.transform("turns", escaped), fields))
 
@@ -196,10 +196,14 @@ def parse_formatted(formatted: Column | str, template: Template = Template()) ->
 def loss_texts(template: Template = Template()) -> Column:
     """What `loss_spans` cover of `formatted`, unescaped, as an array."""
 
-    def covered(span: Column) -> Column:
-        return F.substr("formatted", span["start"] + 1, span["end"] - span["start"])
+    def read(data: Column) -> Column:
+        def covered(span: Column) -> Column:
+            own = F.substr(data, span["byte_start"] + 1, span["byte_end"] - span["byte_start"])
+            return template.unescape(own.cast("string"))
 
-    return F.transform("loss_spans", lambda span: template.unescape(covered(span)))
+        return F.transform("loss_spans", covered)
+
+    return let(F.col("formatted").cast("binary"), read)
 
 
 def _turn(role: Column, text: Column) -> Column:

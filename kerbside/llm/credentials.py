@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.expressions import let, or_empty
+from kerbside.llm.expressions import let, or_empty, running
 from kerbside.operators.joins import join_lookup, sized
 from kerbside.sources.scratch import materialize
 
@@ -111,19 +111,17 @@ def find_credentials(
 def redact(scanned: DataFrame, text_column: str = "text", mask: str = "[REDACTED]") -> DataFrame:
     """Put `mask` in place of each run of text that `spans` cover. A null text stays null."""
 
-    def cover(state: Column, span: Column) -> Column:
-        gap = F.substr(text_column, state["done"] + 1, span["start"] - state["done"])
-        more = F.array_append(state["gaps"], gap)
-        gaps = F.when(span["start"] >= state["done"], more).otherwise(state["gaps"])
-        return F.struct(F.greatest(state["done"], span["end"]).alias("done"), gaps.alias("gaps"))
+    def masked(ends: Column) -> Column:
+        def gap_before(span: Column, number: Column) -> Column:
+            done = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            gap = F.substr(text_column, done + 1, span["start"] - done)
+            return F.when(span["start"] >= done, F.concat(gap, F.lit(mask)))
 
-    def finish(state: Column) -> Column:
-        rest = F.substr(text_column, state["done"] + 1)
-        return F.concat(F.array_join(F.array_append(state["gaps"], ""), mask), rest)
+        rest = F.substr(text_column, F.coalesce(F.array_max(ends), F.lit(0)) + 1)
+        return F.concat(F.array_join(F.transform("spans", gap_before), ""), rest)
 
-    begin = F.struct(F.lit(0), F.array()).cast("struct<done: long, gaps: array<string>>")
-    masked = F.aggregate("spans", begin, cover, finish)
-    return scanned.withColumn(text_column, masked)
+    covered_to = running(F.col("spans.end"), F.greatest)
+    return scanned.withColumn(text_column, let(covered_to, masked))
 
 
 def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.expressions import with_fields
 from kerbside.llm.words import FOLD, WORD
 from kerbside.llm.workers import PerWorker
 from kerbside.sources.scratch import materialize
@@ -80,7 +79,7 @@ def find_contamination(
         row = row.withField(name, found[name])
     row = row.withField("n_hit", F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
     row = row.withField("contaminated", F.size(found["hits"]) > 0)
-    return with_fields(rows.select(row.alias("_found")), F.col("_found")).drop("_found")
+    return rows.select(F.inline(F.array(row)))
 
 
 def drop_contaminated(

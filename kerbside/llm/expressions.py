@@ -18,6 +18,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, in as many passes as its size has bits.
+
+    Appending to an array in `aggregate` would copy it for every element.
+    """
+
+    def widen(so_far: Column, power: Column) -> Column:
+        def extend(value: Column, place: Column) -> Column:
+            earlier = F.get(so_far, place - F.pow(2, power).cast("int"))
+            return F.coalesce(combine(earlier, value), value)
+
+        return F.transform(so_far, extend)
+
+    def passes(array: Column) -> Column:
+        return F.sequence(F.lit(0), F.length(F.bin(F.array_size(array))) - 1)
+
+    return let(values, lambda array: F.aggregate(passes(array), array, widen))
+
+
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as columns, in place of any columns of the same names.
 

@@ -73,7 +73,10 @@ def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame
     own = chains.join(sequences.select("sequence", "symbols"), "sequence")
     own = own.withColumn("own", F.expr("slice(symbols, head + 1, depth - 1)")).drop("symbols")
     both = own.join(sequences.selectExpr("sequence AS other", "symbols"), "other", "left")
-    equal = "zip_with(own, slice(symbols, other_offset + 1, depth - 1), (a, b) -> a <=> b)"
+    # As a generator, the slice is taken within the join. A lambda would get a copy of all symbols.
+    theirs = F.expr("explode(array(slice(symbols, other_offset + 1, depth - 1)))")
+    both = both.withColumn("theirs", theirs)
+    equal = "zip_with(own, theirs, (a, b) -> a <=> b)"
     shared = f"coalesce(array_position(array_append({equal}, false), false) - 1, 0)"
     ends = both.selectExpr("sequence", "chain", f"head + {shared} AS end")
     return ends.selectExpr("sequence", "end", "inline(chain)").selectExpr(

@@ -92,15 +92,17 @@ def test_hostile_texts_come_back_and_cannot_forge_a_turn(spark, template):
         for _ in range(300)
     ]
     chats += [[("assistant", text) for text in ODD_TEXTS]]
-    chats += [[(None, "long " * 400_000)], EXCHANGE * 500]
+    chats += [[(None, "long " * 400_000)], EXCHANGE * 30_000]
     frame = spark.createDataFrame([(turns,) for turns in chats], f"turns {chat.TURNS}").coalesce(2)
     rows = chat.with_formatted(frame, template).select(
-        "turns", "formatted", chat.parse_formatted("formatted", template), chat.loss_texts(template)
+        "*", chat.parse_formatted("formatted", template), chat.loss_texts(template)
     )
-    for turns, formatted, parsed, trained in rows.collect():
+    for turns, formatted, spans, parsed, trained in rows.collect():
         expected = [(role or "", text or "") for role, text in turns]
         assert list(map(tuple, parsed)) == expected
         assert trained == [text for role, text in expected if role == "assistant"]
+        masked = (formatted[span.start : span.end] for span in spans)
+        assert [re.sub(r"(?s)\\(.)", r"\1", text) for text in masked] == trained
         assert [formatted.count(marker) for marker in template[:3]] == [len(turns)] * 3
         assert not any(reserved in formatted for reserved in template.reserved)
 
@@ -115,6 +117,7 @@ def test_empty_tables_clashing_columns_and_the_plan(spark):
     frame = with_clashing_columns(records(spark, [{"messages": MESSAGES}, None]))
     found = chat.with_formatted(chat.with_turns(frame.withColumn("turns", F.lit(1))))
     text = "<|role|>user<|text|>Hi</s><|role|>assistant<|text|>Hello</s>"
-    expected = [(text, [{"start": 51, "end": 56}], "mine"), (None, None, "mine")]
+    span = {"start": 51, "end": 56, "byte_start": 51, "byte_end": 56}
+    expected = [(text, [span], "mine"), (None, None, "mine")]
     assert_rows(found.select("formatted", "loss_spans", "start"), expected)
     assert not re.search("Exchange|Python|Arrow", physical_plan(found))
