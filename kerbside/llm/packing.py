@@ -65,14 +65,19 @@ def cut_pieces(
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 1024, n_groups: int = 128, small_share: float = 1 / 8
+    pieces: DataFrame,
+    capacity: int = 1024,
+    n_groups: int = 256,
+    small_shares: Sequence[float] = (1 / 5, 1 / 4, 1 / 3),
 ) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its `offset` there, without gaps.
 
     `pieces` needs a `length` from 1 to `capacity`; any other, or null, raises an error. Its other
     columns are carried along, and decide which of two pieces of one length goes where, so the
     result is repeatable. Equal rows get a place each. Added columns replace any of the same names.
-    `packing_plan.plan_bins` explains the last two arguments.
+
+    `packing_plan.plan_bins` explains the last two arguments. Where best to draw the line between
+    small and large depends on the lengths, so each of `small_shares` is planned, and the best used.
     """
     row = F.struct("*").alias("row")
     rows = materialize(pieces.drop("sequence_id", "offset").select("length", row))
@@ -80,7 +85,8 @@ def pack(
     histogram = dict(rows.groupBy(valid).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
-    slots = _slots(plan_bins(histogram, capacity, n_groups, small_share))
+    plans = (plan_bins(histogram, capacity, n_groups, share) for share in small_shares)
+    slots = _slots(min(plans, key=lambda batches: sum(batch.count for batch in batches)))
 
     number = "(position - 1 - first)"
     numbered = with_position(rows.withColumn("tie", F.xxhash64("row")), ["tie"], by=["length"])

@@ -34,9 +34,10 @@ def plan_bins(
     Items longer than `small_share` of a bin are cut into `n_groups` groups of equal cardinality,
     and rounded up to their group's longest. Those few sizes are packed almost optimally, and the
     real items then take their places. The small items, and the few large ones that whole numbers
-    of bins leave over, go where they fit best, longest first.
+    of bins leave over, go where they fit best, longest first. Items that fill a bin need no group.
     """
-    large = {length: n for length, n in histogram.items() if length > small_share * capacity}
+    least = small_share * capacity
+    large = {length: n for length, n in histogram.items() if least < length < capacity}
     queues = _round_up(large, n_groups)
     batches = []
     if queues:
