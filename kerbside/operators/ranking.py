@@ -44,7 +44,7 @@ def with_running_totals(
     for amount in amounts:
         totals[f"running_{amount}"] = F.sum(amount).over(so_far)
         totals[f"overall_{amount}"] = F.sum(amount).over(whole)
-    n_slices = slices.rdd.getNumPartitions()
+    n_slices = slices.selectExpr(f"coalesce(max({_SLICE}), 0) + 1").collect()[0][0]
     if n_slices <= 1:
         return slices.withColumns(totals).drop(_SLICE)
 
