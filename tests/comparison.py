@@ -14,10 +14,10 @@ from kerbside.schemas import INPUT_TABLES
 from kerbside.sources.tables import table_path
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     """The result of DuckDB's SQL, with the input tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             path = table_path(data_dir, name)
             pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.read_parquet(pattern).create_view(name)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, Phase, settings
-from pyspark.sql import Row
+from pyspark.sql import DataFrameWriter, Row
 
 from kerbside.queries.catalog import entry_points
 from kerbside.session import build_session
@@ -28,6 +29,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Names the run whose writes are recorded: those at large scale. A stream's batches inherit it.
+RUN_NAME = "kerbside.tests.run"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -83,7 +87,7 @@ def empty_dir(tmp_path_factory):
 
 
 class Outcome(NamedTuple):
-    """What an entry point returned, its final plan, and the data folder that it ran on."""
+    """What an entry point returned, all plans that it wrote or returned, and its data folder."""
 
     table: pa.Table
     plan: str
@@ -106,8 +110,17 @@ def started_jobs(request):
 
     def run(job, session, data_dir):
         result = entry_points()[job](session, data_dir)
-        return Outcome(result.toArrow(), physical_plan(result), data_dir)
+        table, written = result.toArrow(), written_plans.pop(session.conf.get(RUN_NAME), [])
+        return Outcome(table, "\n".join([*written, physical_plan(result)]), data_dir)
+
+    def new_writer(writer, frame):
+        if name := frame.sparkSession.conf.get(RUN_NAME, None):
+            written_plans[name].append(physical_plan(frame))
+        start_writer(writer, frame)
 
+    written_plans, start_writer = defaultdict(list), DataFrameWriter.__init__
+    patch = pytest.MonkeyPatch()
+    patch.setattr(DataFrameWriter, "__init__", new_writer)
     pool = ThreadPoolExecutor(max_workers=4)
     started = {}
     for item in request.session.items:
@@ -116,10 +129,12 @@ def started_jobs(request):
             if (job, scenario) not in started:
                 folder, overrides = datasets.SCENARIOS[scenario]
                 session = datasets.session_with(request.getfixturevalue("spark"), overrides)
+                session.conf.set(RUN_NAME, f"{job} {scenario}" if overrides else "")
                 data_dir = request.getfixturevalue(folder)
                 started[job, scenario] = pool.submit(run, job, session, data_dir)
     yield started
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.fixture(params=datasets.SCENARIOS)
