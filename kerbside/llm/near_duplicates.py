@@ -32,7 +32,7 @@ from kerbside.llm.weighted_minhash import (
     spanning_links,
     weighted_samples,
 )
-from kerbside.operators.joins import join_lookup
+from kerbside.operators.joins import join_lookup, split_by_keys
 from kerbside.session import session_settings
 from kerbside.sources.scratch import materialize
 
@@ -151,11 +151,12 @@ def _sketch(similarity: Similarity, n_docs: int, shard: Shard, answers: pa.Table
         if digest not in seen:
             seen.add(digest)
             n_samples = similarity.n_bands * similarity.band_size
+            samples = weighted_samples(hashes, weights[own], n_samples)
             rows[doc].update(
                 total=totals[doc],
                 unshared=unshared[doc] / totals[doc],
                 n_bytes=16 * shared.sum(),
-                bands=band_keys(weighted_samples(hashes, weights[own], n_samples), similarity.n_bands),
+                bands=band_keys(samples, similarity.n_bands),
                 hashes=hashes[shared].tobytes(),
                 weights=weights[own][shared].tobytes(),
             )
@@ -191,11 +192,11 @@ def _unsettled_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
         F.max(F.struct("n", "label"))["label"].alias("largest"),
     )
     # Several bands often bring the same documents together. One of those buckets will do.
-    once = buckets.where("n_classes > 1").groupBy("who", "largest").agg(F.min("bucket").alias("bucket"))
+    alike = buckets.where("n_classes > 1").groupBy("who", "largest")
+    once = alike.agg(F.min("bucket").alias("bucket"))
     rows = join_lookup(labelled, materialize(once), ["bucket"], "inner", spread_by="doc_id")
-    return materialize(
-        rows.selectExpr("bucket AS group", "doc_id", "n_bytes", "label != largest AS probe", "label")
-    )
+    probe = "label != largest AS probe"
+    return materialize(rows.selectExpr("bucket AS group", "doc_id", "n_bytes", probe, "label"))
 
 
 def _with_label(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -208,20 +209,29 @@ def _verified_links(
 ) -> DataFrame:
     """Links between labels, from comparing each group's probes with all of its documents.
 
-    Probes and others are cut into tiles of about `tile_bytes`, and a task gets one pair of tiles.
+    Probes and others are cut into tiles of up to about `tile_bytes`, and a task gets one pair of
+    tiles. Few probes are cheap to copy, so the others' tiles are then smaller, and spread wider.
     """
+    probing = "sum(if(probe, n_bytes, 0))"
+    probed_tile = f"least(greatest({probing}, {tile_bytes} / 64), {tile_bytes})"
     sizes = groups.groupBy("group").agg(
-        F.expr(f"ceil(sum(if(probe, n_bytes, 0)) / {tile_bytes})").alias("n_probing"),
-        F.expr(f"ceil(sum(if(probe, 0, n_bytes)) / {tile_bytes})").alias("n_probed"),
+        F.expr(f"ceil({probing} / {tile_bytes})").alias("n_probing"),
+        F.expr(f"ceil(sum(if(probe, 0, n_bytes)) / {probed_tile})").alias("n_probed"),
     )
     # The first tile of the others lies with the last of the probes, so a small group is one task.
     tile = """if(probe, pmod(xxhash64(doc_id), n_probing),
                  n_probing - 1 + pmod(xxhash64(doc_id), n_probed))"""
     last_partner = "n_probing - 1 + if(probe, greatest(n_probed - 1, 0), 0)"
     tiled = join_lookup(groups, sizes, ["group"], "inner", spread_by="doc_id").selectExpr(
-        "group", "doc_id", "label", "probe", f"{tile} AS tile", f"explode(sequence(0, {last_partner}))"
+        "group",
+        "doc_id",
+        "label",
+        "probe",
+        f"{tile} AS tile",
+        f"explode(sequence(0, {last_partner})) AS partner",
     )
     vectors = sketches.where("total IS NOT NULL").select("doc_id", "total", "hashes", "weights")
+    vectors, _ = split_by_keys(vectors, groups, ["doc_id"])
 
     def compare(rows: pa.Table) -> pa.Table:
         links = spanning_links(
@@ -232,7 +242,6 @@ def _verified_links(
         )
         return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    tasks = tiled.withColumns({"low": F.least("tile", "col"), "high": F.greatest("tile", "col")})
-    return tasks.join(vectors, "doc_id").groupBy("group", "low", "high").applyInArrow(
-        compare, "a long, b long"
-    )
+    pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    tasks = tiled.withColumns(pair).join(vectors, "doc_id").groupBy("group", *pair)
+    return tasks.applyInArrow(compare, "a long, b long")
