@@ -17,6 +17,7 @@ from kerbside.operators.columns import (
     map_columns,
     single_row,
     stack,
+    stack,
     summarise,
     unpivot_columns,
 )
@@ -95,9 +96,14 @@ def profile_numeric(frame: DataFrame, bins: int = 5) -> DataFrame:
     The table is scanned three times but never sorted: first for the moments, then for counts in
     narrow cells, and last for the values in the few cells that hold a quartile.
     """
+    return _profile_numeric(frame, bins).drop("n_rows")
+
+
+def _profile_numeric(frame: DataFrame, bins: int = 5) -> DataFrame:
     numbers = _finite_doubles(frame)
     moments = _describe_columns(
         numbers,
+        n_rows="count(*)",
         n_missing="count(*) - count({0})",
         complete_rate="try_divide(count({0}), count(*))",
         mean="avg({0})",
@@ -123,9 +129,7 @@ def profile_numeric(frame: DataFrame, bins: int = 5) -> DataFrame:
     )
     indexed = moments.append_column("index", pa.array(range(moments.num_rows), pa.int32()))
     profile = frame.sparkSession.createDataFrame(indexed).join(F.broadcast(shapes), "index", "left")
-    return profile.select(
-        "variable", "n_missing", "complete_rate", "mean", "sd", "p0", *QUARTILES, "p100", "hist"
-    )
+    return profile.select(*moments.column_names[:-1], *QUARTILES, "p100", "hist")
 
 
 def _cell_of(value: str, lowest: float | None, highest: float | None, n_cells: int) -> str:
@@ -162,15 +166,14 @@ def _counts_near_quartiles(values: DataFrame, n_cells: int) -> DataFrame:
 def column_summary(frame: DataFrame) -> DataFrame:
     """Every column's kind, length and missing values; for numbers also extremes and quartiles."""
     kinds = [F.lit(each) for field in frame.schema for each in (field.name, _kind(field.dataType))]
-    floating = columns_of_type(frame, T.FloatType, T.DoubleType)
-    summary = _describe_columns(
-        map_columns(frame, floating, finite), n_rows="count(*)", n_missing="count(*) - count({0})"
-    ).withColumn("kind", F.create_map(*kinds)[F.col("variable")])
     statistics = named(minimum="p0", q1="p25", median="p50", mean="mean", q3="p75", maximum="p100")
-    numeric = profile_numeric(frame).select("variable", *statistics)
-    return summary.select("variable", "kind", "n_rows", "n_missing").join(
-        F.broadcast(numeric), "variable", "left"
-    )
+    summary = _profile_numeric(frame).select("variable", "n_rows", "n_missing", *statistics)
+    numeric = columns_of_type(frame, T.NumericType)
+    if others := [quoted(name) for name in frame.columns if name not in numeric]:
+        counts = {"n_rows": "count(*)", "n_missing": "count(*) - count({0})"}
+        summary = stack([summary, _describe_columns(frame.select(others), **counts)])
+    kind = F.create_map(*kinds)[F.col("variable")].alias("kind")
+    return summary.select("variable", kind, *summary.columns[1:])
 
 
 def approx_percentiles(frame: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:

@@ -6,6 +6,7 @@ A reader sees one whole version or the next.
 
 from __future__ import annotations
 
+from functools import partial
 from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.columns import rename_columns
 from kerbside.operators.joins import join_lookup, known_hot_keys
+from kerbside.planning import fits_broadcast
 from kerbside.plans.star import (
     DIM_CITY,
     DIM_DATE,
@@ -24,6 +26,7 @@ from kerbside.plans.star import (
     HOT_KEYS,
 )
 from kerbside.schemas import STAGED_DRIVERS
+from kerbside.session import run_together
 from kerbside.sources import files
 from kerbside.sources.store import Partitioning, TableStore
 
@@ -82,11 +85,14 @@ def rides_analytics(
     if partitioning:
         dates = dates.withColumn(partitioning.column, F.expr(partitioning.expression))
         date_keys.append(partitioning.column)
+    drivers = rename_columns(drivers.select(*STAGED_DRIVERS), DRIVER_ALIASES)
+    dimensions = dates, cities, promos, drivers
+    # Measure them side by side, rather than one by one as they are joined.
+    run_together(fact.sparkSession, *(partial(fits_broadcast, each) for each in dimensions))
     joined = fact
     for dimension, keys in ((dates, date_keys), (cities, ["city"]), (promos, ["promo_code"])):
         known = hot(keys[0])
         joined = join_lookup(joined, dimension, keys, "inner", spread_by="ride_id", hot=known)
-    drivers = rename_columns(drivers.select(*STAGED_DRIVERS), DRIVER_ALIASES)
     joined = join_lookup(
         joined, drivers, ["driver_id"], spread_by="ride_id", hot=hot("driver_id"), unique=True
     )

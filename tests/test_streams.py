@@ -17,7 +17,7 @@ from kerbside.sources.store import TableStore
 from kerbside.sources.tables import stream_table
 from kerbside.streaming import cleaning, sinks
 from tests.comparison import assert_rows, assert_same_table, run_sql
-from tests.datasets import awkward_tables, session_with, write_rows
+from tests.datasets import arrival, awkward_tables, session_with, staged_ride, write_rows
 
 STREAMED = ("rides_raw", "ride_feed", "driver_feed")
 JOBS = [name for name in vars(streams) if name.startswith("stream_") and name != "stream_table"]
@@ -101,6 +101,20 @@ def test_a_batch_that_dies_before_its_commit_is_applied_once(spark, tmp_path, mo
     assert_same_table(catch_up(), expected(tmp_path / "in", job))
 
 
+def test_a_batch_of_one_ride_writes_one_row_of_the_scoreboard(spark, tmp_path, store):
+    def files_after(name, rides):
+        feed = [arrival(ride[0], 1, ride) for ride in rides]
+        write_rows(tmp_path / "ride_feed.parquet" / name, "ride_feed", feed)
+        return set(streams.stream_driver_totals(spark, str(tmp_path), store.root).inputFiles())
+
+    for table in ("driver_feed", "drivers_staged"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    before = files_after("0.parquet", [staged_ride(n, driver_id=n) for n in range(30)])
+    after = files_after("1.parquet", [staged_ride(99, driver_id=5)])
+    assert before < after
+    assert_rows(spark.read.parquet(*after - before).select("driver_id", "n_rows"), [(5, 2)])
+
+
 def test_tables_from_another_checkpoint_are_refused(spark, awkward_dir, store):
     store.commit(last_batch_of_feed_health=("an earlier query", 7))
     with pytest.raises(StreamingQueryException, match="lost the checkpoint"):
