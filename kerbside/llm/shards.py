@@ -75,7 +75,7 @@ class Channel:
         if self._per_relay > 1:
             placed = packets.withColumn("relay", F.expr(f"source DIV {self._per_relay}"))
             packets = placed.groupBy("relay", "target").applyInArrow(relay, PACKETS)
-        return packets.groupBy("target")
+        return _dealt_evenly(packets, "target", self._n_shards)
 
     def _targets(self, sent: np.ndarray) -> np.ndarray:
         """Ascending keys have ascending owners."""
@@ -134,7 +134,8 @@ class ShardedCorpus:
 
     def _shards(self) -> GroupedData:
         shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_shards)).cast("int")
-        return self._rows.toDF("doc_id", "text").withColumn("shard", shard).groupBy("shard")
+        rows = self._rows.toDF("doc_id", "text").withColumn("shard", shard)
+        return _dealt_evenly(rows, "shard", self.n_shards)
 
 
 def records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -158,6 +159,12 @@ def totals_in(packets: pa.Table) -> np.ndarray:
     return unpack(packets.sort_by("source"), _ANSWER)["total"]
 
 
+def _dealt_evenly(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
+    """Groups numbered from 0, dealt to the partitions in turn. Hashing would pile some up."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(n_groups, n_partitions), column).groupBy(column)
+
+
 def _read_shard(key: tuple[pa.Scalar], rows: pa.Table) -> Shard:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return Shard(key[0].as_py(), rows["doc_id"].combine_chunks(), *bytes_of(rows["text"]))
