@@ -101,7 +101,7 @@ def near_duplicate_classes(
         spread_by="a",
     )
 
-    verify = partial(_verified_links, sketches, similarity.threshold, shard_bytes)
+    verify = partial(_verified_links, sketches, similarity.threshold, shard_bytes // 4)
     members = _bucket_members(originals)
     classes = connected_components(copies.select("a", "b").union(verify(_around_centres(members))))
     unsettled = _unsettled_buckets(members, classes)

@@ -79,7 +79,7 @@ def test_components_of_paths_stars_and_loops(request, session):
 
 @pytest.mark.parametrize(
     ("session", "similarity", "shard_bytes"),
-    [("spark", Similarity(), 2**23), ("large_scale", Similarity(0.7, 3, 0, 40, 3), 40_000)],
+    [("spark", Similarity(), 2**23), ("large_scale", Similarity(0.7, 3, 0, 40, 3), 100_000)],
 )
 def test_classes_equal_those_of_comparing_all_pairs(request, session, similarity, shard_bytes):
     spark, rng = request.getfixturevalue(session), random.Random(2)
