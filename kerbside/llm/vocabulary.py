@@ -8,13 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kerbside.llm.arrays import binary_array, bytes_of, text_slices
 
 # The words that a worker remembers. It affects speed and memory, never a result.
 CACHED_WORDS = 1_000_000
-# A lookup hashes all cached words again, so it should cover about twice as many words of text.
-LOOKUP_BYTES = 12 * 1024**2
+# A lookup goes through all cached words, so it should cover about as many words of text.
+LOOKUP_BYTES = 6 * 1024**2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,29 +58,31 @@ class WordCache:
                 lists = self._numbers.take(entries[firsts[0] : firsts[-1]])
                 yield lists.values.to_numpy(), lists.offsets.to_numpy()[firsts - firsts[0]]
             self._evict()
+            # Each lookup leaves the cache's earlier arrays behind, which Arrow would hold on to.
+            pa.default_memory_pool().release_unused()
 
     def _enter(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the cache, after computing those that it lacks."""
-        if not len(words):
-            return np.zeros(0, np.int32)
-        known = len(self._words)
-        coded = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
-        new = coded.dictionary[known:]
+        coded = words.dictionary_encode()
+        # The hash table is built on the text's distinct words, which are far fewer than the cached.
+        found = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         computed = [
             pa.array(self._compute(_decoded(new[part])), self._numbers.type)
             for part in text_slices(new, 64 * 1024)
         ]
-        entries = coded.indices.to_numpy()
-        uses = np.bincount(entries, minlength=len(coded.dictionary))
-        uses[:known] += self._uses
-        self._words, self._uses = coded.dictionary, uses
+        self._words = pa.concat_arrays([self._words, new])
         self._numbers = pa.concat_arrays([self._numbers, *computed])
-        return entries
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += np.bincount(coded.indices)
+        return places[coded.indices]
 
     def _evict(self) -> None:
         """Forget the words that have been of least use for their size."""
-        offsets = np.frombuffer(self._words.buffers()[1], np.int32, len(self._words) + 1)
-        slots = np.diff(offsets) // 32 + 1
+        slots = pc.binary_length(self._words).to_numpy() // 32 + 1
         if slots.sum() > self._capacity:
             order = np.argsort(slots / self._uses)
             kept = np.sort(order[np.cumsum(slots[order]) <= self._capacity])
