@@ -6,9 +6,10 @@ piece finds its place in the plan by its number among the pieces of its length.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kerbside.llm.arrays import binary_array, enumerate_runs, offsets_of
+from kerbside.llm.arrays import binary_array, bytes_of, enumerate_runs, offsets_of
 from kerbside.llm.packing_plan import Batch, plan_bins
-from kerbside.llm.vocabulary import WordCache, read_tokenizer
+from kerbside.llm.vocabulary import WordCache, read_tokenizer, word_edges
 from kerbside.llm.workers import PerWorker
 from kerbside.operators.ranking import with_position
 from kerbside.sources.scratch import materialize
@@ -40,7 +41,8 @@ def cut_pieces(
     """Tokenise each document, append `end_id`, and cut it only if it is longer than `capacity`.
 
     All pieces but a document's first are full. A null text is empty, and so a piece of one token.
-    Repeated rows give repeated pieces, and other columns are ignored.
+    Repeated rows give repeated pieces, and other columns are ignored. The tokenizer must be a
+    byte-level one.
 
     Returns:
         `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, and `ids`
@@ -49,7 +51,7 @@ def cut_pieces(
     definition = read_tokenizer(tokenizer_path)
     by_words, _ = next(_word_cache(definition).convert(pa.array([_PROBE])))
     if by_words.tolist() != _load(definition).encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError("this tokenizer's tokens reach across words")
+        raise ValueError("packing needs a byte-level tokenizer whose tokens stay within words")
     cache = PerWorker(docs.sparkSession, _word_cache, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,7 @@ def cut_pieces(
                 yield _pieces(doc_ids, np.insert(ids, offsets[1:], end_id), sizes, capacity)
                 doc_ids = doc_ids[len(sizes) :]
 
-    rows = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    rows = docs.select(F.col(id_column).cast("long"), F.make_valid_utf8(text_column))
     return rows.toDF("doc_id", "text").mapInArrow(cut, PIECES)
 
 
@@ -114,6 +116,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _load(definition: str) -> Tokenizer:
+    # A task has one core, so the library's own threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -122,9 +126,18 @@ def _load(definition: str) -> Tokenizer:
 
 def _word_cache(definition: str) -> WordCache:
     tokenizer = _load(definition)
-
-    def encode(words: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    vocabulary = tokenizer.get_vocab()
+    n_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def encode(words: pa.Array) -> pa.Array:
+        """Words that stay apart when joined are encoded as one text, which takes half the time."""
+        data, offsets = bytes_of(words)
+        cuts = np.setdiff1d(offsets, word_edges(data, offsets[:0]))
+        texts = binary_array(data, cuts).cast(pa.string()).to_pylist()
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), np.uint32)
+        firsts = np.searchsorted(offsets_of(n_bytes[ids]), offsets).clip(max=len(ids))
+        return pa.ListArray.from_arrays(firsts, ids)
 
     return WordCache(encode, pa.uint32())
 

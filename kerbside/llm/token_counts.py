@@ -62,7 +62,7 @@ def with_prefix_counts(
         total = F.element_at(counts, -1).cast("long")
         return F.struct(total.alias("n_tokens"), counts.alias("prefix_tokens"))
 
-    return with_fields(docs, let(count_prefixes(F.col(text_column).cast("string")), fields))
+    return with_fields(docs, let(count_prefixes(F.make_valid_utf8(text_column)), fields))
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:
@@ -92,7 +92,7 @@ def _check_supported(definition: str) -> None:
 
 def _word_cache(definition: str) -> WordCache:
     counter = PrefixCounter(definition)
-    return WordCache(lambda words: [counter.changes(word) for word in words], pa.int16())
+    return WordCache(lambda words: list(map(counter.changes, words.to_pylist())), pa.int16())
 
 
 def _running_counts(changes: np.ndarray, offsets: np.ndarray) -> pa.Array:

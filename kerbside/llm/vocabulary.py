@@ -32,12 +32,13 @@ class WordCache:
     """Turns texts into lists of numbers word by word, and remembers the commonest words.
 
     A word here is a run of other characters with all the white space before it. The tokenizers in
-    use never look across such a boundary.
+    use never look across such a boundary. `compute` gives the numbers of each of some words. Texts
+    must be valid UTF-8.
     """
 
     def __init__(
         self,
-        compute: Callable[[list[str]], list[list[int]]],
+        compute: Callable[[pa.Array], pa.Array | list[list[int]]],
         number_type: pa.DataType,
         capacity: int = CACHED_WORDS,
     ) -> None:
@@ -50,7 +51,7 @@ class WordCache:
         """For one slice of texts after another: their numbers end to end, and each one's offset."""
         for batch in text_slices(texts, LOOKUP_BYTES):
             data, offsets = bytes_of(texts[batch])
-            edges = _word_edges(data, offsets)
+            edges = word_edges(data, offsets)
             entries = self._enter(binary_array(data, edges))
             first_words = np.searchsorted(edges, offsets)
             for rows in text_slices(texts[batch]):
@@ -71,7 +72,7 @@ class WordCache:
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         computed = [
-            pa.array(self._compute(_decoded(new[part])), self._numbers.type)
+            pa.array(self._compute(new[part].cast(pa.string())), self._numbers.type)
             for part in text_slices(new, 64 * 1024)
         ]
         self._words = pa.concat_arrays([self._words, new])
@@ -90,11 +91,7 @@ class WordCache:
             self._uses = self._uses[kept]
 
 
-def _decoded(words: pa.Array) -> list[str]:
-    return [word.decode(errors="replace") for word in words.to_pylist()]
-
-
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts start and end, and where a space or line feed follows other than white space."""
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))

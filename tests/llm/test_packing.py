@@ -99,5 +99,7 @@ def test_empty_tables_clashing_columns_and_bad_lengths(spark, path):
     pieces = with_clashing_columns(spark.range(3)).drop("length").selectExpr("*", "4 AS length")
     found = pack(pieces, 8).select("position", "row", "offset")
     assert_rows(found, [("mine", "mine", offset) for offset in (0, 0, 4)])
+    with pytest.raises(ValueError, match="byte-level"):
+        cut_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 2)
     with pytest.raises(ValueError, match="3 pieces"):
         pack(spark.createDataFrame([(0,), (9,), (None,), (8,)], "length long"), 8)

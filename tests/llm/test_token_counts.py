@@ -32,7 +32,7 @@ def count(path):
 
 def test_every_prefix_of_hostile_texts_with_a_cache_that_keeps_forgetting(path, count):
     counter, rng = PrefixCounter(read_tokenizer(path)), random.Random(1)
-    cache = WordCache(lambda words: [counter.changes(word) for word in words], pa.int16(), 20)
+    cache = WordCache(lambda words: list(map(counter.changes, words.to_pylist())), pa.int16(), 20)
     for _ in range(1500):
         text = hostile_text(rng, rng.randrange(12))
         ((changes, _),) = cache.convert(pa.array([text]))
