@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,6 @@ from kerbside.operators.columns import (
     map_columns,
     single_row,
     stack,
-    stack,
     summarise,
     unpivot_columns,
 )
@@ -30,6 +29,11 @@ PERCENTS = (0, 1, 25, 50, 75, 99, 100)
 # Each histogram bin is cut into this many cells to narrow down where the quartiles lie.
 _CELLS_PER_BIN = 1024
 
+# A quartile's cell with over this share of its column is cut again, as a scan costs less than
+# shuffling so many values. After a few cuts it no longer does. Results are exact either way.
+_CROWDED_SHARE = 0.25
+_FURTHER_CUTS = 3
+
 # `percentile_approx` is off by at most a 1/accuracy share of the rows.
 _SKETCH_ACCURACY = 4000
 
@@ -94,7 +98,8 @@ def profile_numeric(frame: DataFrame, bins: int = 5) -> DataFrame:
     NaN and infinities count as missing. `hist` counts values in equal bins from `p0` to `p100`.
 
     The table is scanned three times but never sorted: first for the moments, then for counts in
-    narrow cells, and last for the values in the few cells that hold a quartile.
+    narrow cells, and last for the values in the few cells that hold a quartile. If an extreme value
+    squeezes the others into one cell, a further scan cuts that cell up.
     """
     return _profile_numeric(frame, bins).drop("n_rows")
 
@@ -142,25 +147,51 @@ def _cell_of(value: str, lowest: float | None, highest: float | None, n_cells: i
 
 
 def _counts_near_quartiles(values: DataFrame, n_cells: int) -> DataFrame:
-    """Value counts in which each cell without a quartile is one row, at its lowest value.
+    """Value counts in which each cell without a quartile is one row, at its lowest value."""
+    contents = {"value": "min(value)", "highest": "max(value)", "n": "count(*)"}
+    cells, wanted = _find_quartiles(summarise(values, ["index", "cell"], **contents))
+    for _ in range(_FURTHER_CUTS):
+        crowded = [cell for cell in wanted if cell.n > max(n_cells, cell.total * _CROWDED_SHARE)]
+        if not crowded:
+            break
+        cases = " ".join(
+            f"WHEN {_within([cell])} THEN {_cell_of('value', cell.value, cell.highest, n_cells)}"
+            for cell in crowded
+        )
+        parted = values.where(_within(crowded)).withColumn("part", F.expr(f"CASE {cases} END"))
+        parts = summarise(parted, ["index", "cell", "part"], **contents).drop("part")
+        others = cells.where(f"NOT {_within(crowded)}").select(parts.columns)
+        cells, wanted = _find_quartiles(parts.union(others))
+    exact = summarise(values.where(_within(wanted)), ["index", "cell", "value"], n="count(*)")
+    return exact.union(cells.where("NOT wanted").select(exact.columns))
+
 
-    The windows run over at most `n_cells` rows, and at most six cells of a column are collected.
+def _find_quartiles(cells: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The cells, and those that are `wanted` because they hold a quartile among differing values.
+
+    The windows run over cells, not rows, and at most six cells of a column are collected.
     """
     column = Window.partitionBy("index")
     holds_quartile = " OR ".join(
         f"(through > floor((total - 1) * {p}) AND through - n <= ceil((total - 1) * {p}))"
         for p in QUARTILES.values()
     )
-    cells = pin(
-        summarise(values, ["index", "cell"], value="min(value)", n="count(*)")
-        .withColumn("through", F.sum("n").over(column.orderBy("cell")))
+    marked = pin(
+        cells.withColumn("through", F.sum("n").over(column.orderBy("value")))
         .withColumn("total", F.sum("n").over(column))
-        .selectExpr("index", "cell", "value", "n", f"{holds_quartile} AS wanted")
+        .withColumn("wanted", F.expr(f"value < highest AND ({holds_quartile})"))
     )
-    address = F.expr(f"index * {n_cells} + cell")
-    wanted = [row[0] for row in cells.where("wanted").select(address).collect()]
-    exact = summarise(values.where(address.isin(wanted)), ["index", "cell", "value"], n="count(*)")
-    return exact.unionByName(cells.where("NOT wanted").drop("wanted"))
+    return marked, marked.where("wanted").collect()
+
+
+def _within(cells: Sequence[Row]) -> str:
+    """SQL for whether a column's `value` lies in one of the cells."""
+    ranges = [
+        f"index = {cell['index']}"
+        f" AND value >= {double_sql(cell.value)} AND value <= {double_sql(cell.highest)}"
+        for cell in cells
+    ]
+    return f"({' OR '.join(ranges) or 'false'})"
 
 
 def column_summary(frame: DataFrame) -> DataFrame:

@@ -45,6 +45,26 @@ def test_numeric_profile(outcome):
         assert sum(column.hist) == len(values)
 
 
+def test_extreme_values_do_not_make_the_profile_rank_a_whole_column(spark, monkeypatch):
+    def counting(counts, by):
+        ranked.append(counts.count())
+        return rank(counts, by)
+
+    ranked, rank = [], profiling.rank_value_counts
+    monkeypatch.setattr(profiling, "rank_value_counts", counting)
+    table = spark.range(200_000).selectExpr(
+        "CASE id WHEN 0 THEN -1e12 WHEN 199999 THEN 1e30 ELSE id END AS fare", "id % 2 AS flag"
+    )
+    assert_rows(
+        profiling.profile_numeric(table).select("variable", "p25", "p50", "p75", "hist"),
+        [
+            ("fare", 49_999.75, 99_999.5, 149_999.25, [199_999, 0, 0, 0, 1]),
+            ("flag", 0.0, 0.5, 1.0, [100_000, 0, 0, 0, 100_000]),
+        ],
+    )
+    assert ranked[0] < 10_000
+
+
 def test_profiles_take_any_column_names_and_degenerate_columns(spark):
     columns = {"fee (U.S.)": "double", "a`b": "bigint", "none": "double", "it's": "string"}
     table = frame(spark, [(-1.7e308, 5, None, " "), (1.7e308, 5, None, None)], **columns)
