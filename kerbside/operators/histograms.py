@@ -16,7 +16,11 @@ EDGE_TOLERANCE = 1e-8
 
 
 def histogram(
-    frame: DataFrame, columns: Sequence[str], bins: int, weight: str | None = None
+    frame: DataFrame,
+    columns: Sequence[str],
+    bins: int,
+    weight: str | None = None,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
     """Equal-width counts of each column's finite values, empty bins included.
 
@@ -25,16 +29,18 @@ def histogram(
     and a column without values has none. Each row counts `weight` times.
 
     The frame is read twice, whatever the number of columns: for the extremes, then the counts.
+    To save the first read, pass as `extremes` a smaller frame whose columns have the same ones.
     """
     if bins < 1:
         raise ValueError("bins must be at least 1")
     doubles = {name: f"double({quoted(name)})" for name in columns}
     numbers = frame.select(*named(**doubles, _weight=quoted(weight) if weight else "1L"))
     numbers = map_columns(numbers, columns, finite)
+    ends = map_columns((extremes or frame).select(*named(**doubles)), columns, finite)
 
     spans = [f"struct(min({quoted(name)}), max({quoted(name)}))" for name in columns]
     axes, bins_of_row = [], []
-    for name, (lowest, highest) in zip(columns, numbers.selectExpr(*spans).first()):
+    for name, (lowest, highest) in zip(columns, ends.selectExpr(*spans).first()):
         n_bins = 0 if lowest is None else bins if lowest < highest else 1
         lo, hi = double_sql(lowest or 0), double_sql(highest or 0)
         width = f"({hi} - {lo}) / {n_bins - 1}" if n_bins > 1 else "double(NULL)"

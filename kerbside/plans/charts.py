@@ -24,10 +24,13 @@ _EXPERIENCE_CHART = {"x": "experience_years", "y": "avg_rating_rides", "by": ["a
 
 
 def ride_histograms(
-    rides: DataFrame, variables: Sequence[str] = HISTOGRAM_VARIABLES, bins: int = 30
+    rides: DataFrame,
+    variables: Sequence[str] = HISTOGRAM_VARIABLES,
+    bins: int = 30,
+    extremes: DataFrame | None = None,
 ) -> DataFrame:
     """The distributions of distance, duration and fare, or of the given variables."""
-    return histogram(rides, variables, bins, weight_of(rides))
+    return histogram(rides, variables, bins, weight_of(rides), extremes)
 
 
 def rides_per_driver_histogram(summary: DataFrame, bins: int = 15) -> DataFrame:

@@ -12,6 +12,7 @@ from kerbside.plans import charts, quality, summaries
 from kerbside.plans.enrichment import multiplied_rides, weighted_rides
 from kerbside.rules import PROMO_RULES, PromoRules
 from kerbside.session import run_together
+from kerbside.sources.scratch import pin
 from kerbside.sources.store import TableStore
 
 # The headline tables: the column that labels a row, and the measures to show.
@@ -40,23 +41,34 @@ def write_report(
 ) -> None:
     """Compute every table of the report, and publish them together in place of the last report.
 
-    Rankings and driver charts are made from the stored summaries, not from the rides again.
-    Nothing is cached: each section scans only the few columns that it needs.
+    Cities, codes, ratings and the histograms' extremes come from one aggregation. Rankings and
+    driver charts are made from the stored summaries. No ride is cached: each other section scans
+    only the few columns that it needs.
     """
     rides = weighted_rides(raw_rides, raw_drivers, rules)
 
     def inputs(name: str) -> None:
         store.replace(name, _INPUT_REPORTS[name](raw_rides, raw_drivers))
 
-    def cities() -> None:
-        summary = store.replace("city_summary", summaries.city_summary(rides, skip_nulls))
+    def cities(condensed: DataFrame) -> None:
+        summary = store.replace("city_summary", summaries.city_summary(condensed, skip_nulls))
         store.replace("rides_by_city", summary.select("ride_city", "n_rides", "position"))
         store.replace("city_rankings", summaries.city_rankings(summary))
 
-    def promotions() -> None:
-        summary = store.replace("promo_summary", summaries.promo_summary(rides, skip_nulls))
+    def promotions(condensed: DataFrame) -> None:
+        summary = store.replace("promo_summary", summaries.promo_summary(condensed, skip_nulls))
         store.replace("promo_rankings", summaries.promo_rankings(summary))
 
+    def distributions(condensed: DataFrame) -> None:
+        extremes = condensed.selectExpr("inline(extremes)")
+        store.replace("ride_histograms", charts.ride_histograms(rides, extremes=extremes))
+        store.replace("rating_counts", charts.rating_counts(condensed))
+
+    def ride_summaries() -> None:
+        condensed = pin(summaries.condense(rides))
+        parts = [partial(part, condensed) for part in (cities, promotions, distributions)]
+        run_together(store.spark, *parts)
+
     def drivers() -> None:
         summary = summaries.driver_summary(raw_rides, raw_drivers, skip_nulls)
         summary = store.replace("driver_summary", summary)
@@ -65,17 +77,13 @@ def write_report(
         lines = store.replace("rating_experience_fit", charts.rating_experience_fit(summary))
         store.replace("rating_experience_points", charts.rating_experience_points(summary, lines))
 
-    def distributions() -> None:
-        store.replace("ride_histograms", charts.ride_histograms(rides))
-        store.replace("rating_counts", charts.rating_counts(rides))
-
     def fare_trends() -> None:
         lines = store.replace("fare_trend_lines", charts.fare_trend_lines(rides))
         points = charts.fare_trend_points(multiplied_rides(raw_rides, raw_drivers), lines)
         store.replace("fare_trend_points", points)
 
     sections = [partial(inputs, name) for name in _INPUT_REPORTS]
-    run_together(store.spark, drivers, cities, promotions, distributions, fare_trends, *sections)
+    run_together(store.spark, ride_summaries, drivers, fare_trends, *sections)
     store.commit()
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from kerbside.functions.aggregates import group_mean, group_sum
 from kerbside.functions.columns import ColumnOrName, named
 from kerbside.functions.dates import weekday_label
+from kerbside.functions.numbers import finite
 from kerbside.operators.columns import rename_columns, summarise, unpivot_columns
 from kerbside.operators.joins import join_all_matches, sized
 from kerbside.operators.ranking import comparable, sort_desc, top_k, with_position
 from kerbside.plans.cleaning import clean_drivers, clean_rides
-from kerbside.plans.enrichment import DRIVER_KEY, weight_of
+from kerbside.plans.enrichment import DRIVER_KEY, WEIGHT, weight_of
 from kerbside.rules import NO_PROMO
 
 # The means in each summary, and the ride column that each is taken of.
@@ -54,6 +55,27 @@ def count_rides(rides: DataFrame, by: str, **measures: Column) -> DataFrame:
     return summarise(rides, [by], n_rides=f"sum({weight_of(rides) or 1})", **measures)
 
 
+def condense(rides: DataFrame) -> DataFrame:
+    """One weighted ride for all that share a city, code and rating, and lack the same measures.
+
+    Its measures are their means. So the city and promo summaries and the rating counts of the
+    result are those of the rides, with or without `skip_nulls`, and one scan serves them all.
+    `extremes` holds two structs: the least and the greatest finite value of each measure.
+    """
+    keys = ["ride_city", "promo_code", "rating"]
+    averaged = [*CITY_MEANS.values(), *PROMO_MEANS.values(), "discount_amount"]
+    measures = {name: name for name in averaged if name not in keys}
+    lacking = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(measures))
+    ends = [F.struct(*(end(finite(m)).alias(m) for m in measures)) for end in (F.min, F.max)]
+    return summarise(
+        rides.withColumns({"long_ride": F.expr("double(long_ride)"), "lacking": lacking}),
+        [*keys, "lacking"],
+        **{WEIGHT: f"sum({weight_of(rides) or 1})"},
+        **_means(rides, measures, skip_nulls=True),
+        extremes=F.array(*ends),
+    ).drop("lacking")
+
+
 def rides_by_city(rides: DataFrame) -> DataFrame:
     """The number of rides in each city, busiest first."""
     return sort_desc(count_rides(rides, "ride_city"), "n_rides", ["ride_city"])

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from kerbside.plans import summaries
+from kerbside.plans import charts, summaries
 from kerbside.plans.enrichment import enrich_rides, weighted_rides
 from kerbside.queries import exploration, exploration_sql, quality_sql
 from kerbside.sources.store import TableStore
@@ -45,6 +45,19 @@ def test_weighted_rides_stand_in_for_the_join(spark, awkward_dir, summary):
     assert_same_table(summary(weighted_rides(*raw)), summary(enrich_rides(*raw)))
 
 
+@pytest.mark.parametrize("skip_nulls", [False, True])
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_sample_dir"])
+def test_condensed_rides_stand_in_for_all_rides(request, spark, folder, skip_nulls):
+    data_dir = request.getfixturevalue(folder)
+    raw = [read_table(spark, data_dir, name) for name in ("rides_raw", "drivers_raw")]
+    rides, condensed = enrich_rides(*raw), summaries.condense(weighted_rides(*raw))
+    for measures in (summaries.city_measures, summaries.promo_measures):
+        assert_same_table(measures(condensed, skip_nulls), measures(rides, skip_nulls))
+    assert_same_table(charts.rating_counts(condensed), charts.rating_counts(rides))
+    binned = charts.ride_histograms(rides, extremes=condensed.selectExpr("inline(extremes)"))
+    assert_same_table(binned, charts.ride_histograms(rides))
+
+
 def test_a_join_of_ten_billion_rows_is_counted_without_being_made(spark, awkward_dir):
     ride = read_table(spark, awkward_dir, "rides_raw").where("driver_id = 1 AND city = 'Miami'")
     rides = ride.limit(1).selectExpr("*", "explode(sequence(1, 100000))").drop("col")
