@@ -5,7 +5,8 @@
    others get consistent weighted samples, in bands. Exact copies go on as one document.
 3. The members of each band bucket are verified against its most central one, by their exact
    weighted Jaccard similarity, and the links are joined into components.
-4. Where a bucket still has several components, its outsiders are verified against all its members.
+4. Where a bucket still has several components, a set of members that every missing link must touch
+   is verified against all the others.
 
 So the classes are those that verifying every pair of every bucket would give. No bucket is capped,
 and none is gathered in one task.
@@ -102,7 +103,7 @@ def near_duplicate_classes(
     )
 
     verify = partial(_verified_links, sketches, similarity.threshold, shard_bytes // 4)
-    members = _bucket_members(originals)
+    members = _bucket_members(originals, similarity.threshold)
     classes = connected_components(copies.select("a", "b").union(verify(_around_centres(members))))
     unsettled = _unsettled_buckets(members, classes)
     if not unsettled.isEmpty():
@@ -163,14 +164,20 @@ def _sketch(similarity: Similarity, n_docs: int, shard: Shard, answers: pa.Table
     return pa.Table.from_pylist(rows, _SKETCHES)
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """Each bucket's documents but its `centre`, the one with the least wording of its own."""
+def _bucket_members(originals: DataFrame, threshold: float) -> DataFrame:
+    """Each bucket's documents but its `centre`, the one with the least wording of its own.
+
+    Two documents that each have a share u of their weight to themselves are at most
+    (1 - u) / (1 + u) alike. So every link has an `anchor`: an end whose share allows the threshold.
+    """
     members = originals.selectExpr("explode(bands) AS bucket", "doc_id", "unshared", "n_bytes")
     centres = members.groupBy("bucket").agg(
         F.min(F.struct("unshared", "doc_id"))["doc_id"].alias("centre"), F.count("*").alias("n")
     )
     shared = join_lookup(members, centres.where("n > 1"), ["bucket"], "inner", spread_by="doc_id")
-    return materialize(shared.where("doc_id != centre").drop("unshared", "n"))
+    anchor = F.col("unshared") <= (1 - threshold) / (1 + threshold) + 2 * TOLERANCE
+    others = shared.where("doc_id != centre").withColumn("anchor", anchor)
+    return materialize(others.drop("unshared", "n"))
 
 
 def _around_centres(members: DataFrame) -> DataFrame:
@@ -181,21 +188,30 @@ def _around_centres(members: DataFrame) -> DataFrame:
 
 
 def _unsettled_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """A group for each bucket that spans classes. Those outside its largest class are probes."""
+    """A group for each bucket that may still link two classes.
+
+    Such a link has an end outside the bucket's largest class, and an end that is an anchor.
+    Whichever of the two kinds is rarer are the probes. So many copies of one text need few probes,
+    and so do many pages that fill one template with wording of their own.
+    """
     labelled = materialize(_with_label(members, classes))
     parts = labelled.groupBy("bucket", "label").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
+        F.count("*").alias("n"),
+        F.count_if("anchor").alias("n_anchors"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("who"),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("n_classes"),
+        (F.sum("n") - F.max("n")).alias("n_outsiders"),
+        F.sum("n_anchors").alias("n_anchors"),
         F.bit_xor("who").alias("who"),
         F.max(F.struct("n", "label"))["label"].alias("largest"),
     )
+    by_anchors = F.expr("n_anchors < n_outsiders").alias("by_anchors")
     # Several bands often bring the same documents together. One of those buckets will do.
-    alike = buckets.where("n_classes > 1").groupBy("who", "largest")
+    alike = buckets.where("n_outsiders > 0 AND n_anchors > 0").groupBy("who", "largest", by_anchors)
     once = alike.agg(F.min("bucket").alias("bucket"))
     rows = join_lookup(labelled, materialize(once), ["bucket"], "inner", spread_by="doc_id")
-    probe = "label != largest AS probe"
+    probe = "if(by_anchors, anchor, label != largest) AS probe"
     return materialize(rows.selectExpr("bucket AS group", "doc_id", "n_bytes", probe, "label"))
 
 

@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from kerbside.llm import near_duplicates
 from kerbside.llm.components import connected_components
 from kerbside.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from kerbside.llm.weighted_minhash import weighted_samples
@@ -105,6 +106,24 @@ def test_boilerplate_weighs_less_than_rare_wording(spark):
     assert_rows(classes, [(i, min(i, 40)) for i in range(42)])
 
 
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    def counting(sketches, threshold, tile_bytes, groups):
+        probes.append({row.doc_id for row in groups.where("probe").collect()})
+        return verify(sketches, threshold, tile_bytes, groups)
+
+    probes, verify = [], near_duplicates._verified_links
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    rng = random.Random(5)
+    template = prose(rng, 200)
+    pages = [f"{template} {prose(rng, 9 if i < 20 else 11)}" for i in range(120)]
+    # Only the last three pages have a near copy. Any other two are about 0.75 alike.
+    rows = list(enumerate(pages + [f"{page} {prose(rng, 3)}" for page in pages[-3:]]))
+    expected = [(i, i if i < 120 else i - 3) for i, _ in rows]
+    assert brute_force(rows, Similarity()) == expected
+    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert len(probes) == 2 and probes[1] <= set(range(117, 123))
+
+
 def test_one_document_of_each_class_stays(spark):
     rng = random.Random(4)
     text = prose(rng, 80_000)
