@@ -18,18 +18,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     edges = materialize(edges.distinct())
     while not _only_stars(edges):
-        both_ways = edges.union(edges.select("other", "node"))
-        larger = _with_least(both_ways).where("other > node")
-        edges = materialize(larger.selectExpr("other AS node", "least AS other").distinct())
-        smaller = _with_least(edges).selectExpr("if(other = least, node, other)", "least")
-        edges = materialize(smaller.toDF("node", "other").distinct())
+        edges = _large_stars(_small_stars(edges))
     return edges.withColumnRenamed("other", "root")
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Add the least of each edge's `node` and that node's `other` ends."""
-    least = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
-    return join_lookup(edges, least, ["node"], "inner", spread_by="other")
+def _small_stars(edges: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours to the least of them."""
+    joined = join_lookup(edges, _least_neighbours(edges), ["node"], "inner", spread_by="other")
+    moved = joined.selectExpr("if(other = least, node, other)", "least")
+    return materialize(moved.toDF("node", "other").distinct())
+
+
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours to its least one, if that is smaller than itself."""
+    onward = _least_neighbours(edges).toDF("other", "least")
+    joined = join_lookup(edges, onward, ["other"], spread_by="node")
+    return materialize(joined.selectExpr("node", "coalesce(least, other) AS other").distinct())
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Each `node` that points to smaller ones, and the `least` of those."""
+    return edges.groupBy("node").agg(F.min("other").alias("least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

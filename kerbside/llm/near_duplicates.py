@@ -30,7 +30,7 @@ from kerbside.llm.weighted_minhash import (
     TOLERANCE,
     band_keys,
     count_shingles,
-    spanning_links,
+    merged_labels,
     weighted_samples,
 )
 from kerbside.operators.joins import join_lookup, split_by_keys
@@ -107,7 +107,7 @@ def near_duplicate_classes(
     classes = connected_components(copies.select("a", "b").union(verify(_around_centres(members))))
     unsettled = _unsettled_buckets(members, classes)
     if not unsettled.isEmpty():
-        classes = connected_components(classes.toDF("a", "b").union(verify(unsettled)))
+        classes = _merge_classes(classes, connected_components(verify(unsettled)))
     return _with_label(sketches.select("doc_id"), classes).withColumnRenamed("label", "class_id")
 
 
@@ -215,6 +215,12 @@ def _unsettled_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(rows.selectExpr("bucket AS group", "doc_id", "n_bytes", probe, "label"))
 
 
+def _merge_classes(classes: DataFrame, mergers: DataFrame) -> DataFrame:
+    """The components after `mergers` among their roots. Members follow their root in one lookup."""
+    followed = join_lookup(classes, mergers.toDF("root", "new_root"), ["root"], spread_by="node")
+    return followed.selectExpr("node", "coalesce(new_root, root) AS root").union(mergers)
+
+
 def _with_label(rows: DataFrame, classes: DataFrame) -> DataFrame:
     joined = rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("label", F.coalesce("root", "doc_id")).drop("root")
@@ -227,6 +233,7 @@ def _verified_links(
 
     Probes and others are cut into tiles of up to about `tile_bytes`, and a task gets one pair of
     tiles. Few probes are cheap to copy, so the others' tiles are then smaller, and spread wider.
+    A task's links are stars around its least labels, which saves rounds of finding components.
     """
     probing = "sum(if(probe, n_bytes, 0))"
     probed_tile = f"least(greatest({probing}, {tile_bytes} / 64), {tile_bytes})"
@@ -250,13 +257,14 @@ def _verified_links(
     vectors, _ = split_by_keys(vectors, groups, ["doc_id"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        links = spanning_links(
+        merged = merged_labels(
             *(rows[name].to_numpy() for name in ("label", "probe", "total")),
             [np.frombuffer(own, np.uint64) for own in rows["hashes"].to_pylist()],
             [np.frombuffer(own, np.float64) for own in rows["weights"].to_pylist()],
             threshold,
         )
-        return pa.table(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["a", "b"])
+        links = pa.table({"a": rows["label"], "b": merged})
+        return links.filter(rows["label"].to_numpy() != merged)
 
     pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     tasks = tiled.withColumns(pair).join(vectors, "doc_id").groupBy("group", *pair)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -97,15 +97,15 @@ def band_keys(samples: np.ndarray, n_bands: int) -> np.ndarray:
     return placed.reshape(n_bands, -1).sum(axis=1).view(np.int64)
 
 
-def spanning_links(
+def merged_labels(
     labels: np.ndarray,
     probes: np.ndarray,
     totals: np.ndarray,
     hashes: Sequence[np.ndarray],
     weights: Sequence[np.ndarray],
     threshold: float,
-) -> Iterator[tuple[int, int]]:
-    """Compare each probe with all documents of other labels. Yields labels as they are joined.
+) -> np.ndarray:
+    """Each document's least connected label, from comparing the probes with all other labels.
 
     A document comes as its total weight and those shingles that it might share. Documents that are
     connected already aren't compared, nor are those whose shareable weight is too little.
@@ -125,6 +125,6 @@ def spanning_links(
         place += offsets[others][other]
         overlaps = np.bincount(other, np.minimum(dense[columns[place]], values[place]), len(others))
         dense[own] = 0
-        joined = np.unique(labels[others[overlaps >= needed[others]]])
-        yield from ((int(labels[probe]), label) for label in joined.tolist())
-        labels[np.isin(labels, joined)] = labels[probe]
+        joined = np.append(labels[others[overlaps >= needed[others]]], labels[probe])
+        labels[np.isin(labels, joined)] = joined.min()
+    return labels

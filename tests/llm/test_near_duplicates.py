@@ -14,7 +14,7 @@ import pytest
 from kerbside.llm import near_duplicates
 from kerbside.llm.components import connected_components
 from kerbside.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from kerbside.llm.weighted_minhash import weighted_samples
+from kerbside.llm.weighted_minhash import merged_labels, weighted_samples
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
@@ -78,6 +78,22 @@ def test_components_of_paths_stars_and_loops(request, session):
     assert_rows(connected_components(frame), roots_of(links[:-1]).items())
 
 
+def test_a_chain_of_near_copies_takes_its_least_label():
+    hashes = [np.arange(first, first + 20, dtype=np.uint64) for first in (0, 2, 4, 6, 90)]
+    labels, probes = np.array([7, 9, 8, 3, 1]), np.array([False, True, True, False, True])
+    merged = merged_labels(labels, probes, np.full(5, 20.0), hashes, [np.ones(20)] * 5, 0.8)
+    assert merged.tolist() == [3, 3, 3, 3, 1]
+
+
+def test_members_follow_their_root_into_another_class(large_scale):
+    crowd = range(100, 700)
+    classes = [*((node, 9) for node in crowd), (5, 4), (3, 2)]
+    mergers = [(9, 2), (8, 2)]
+    frames = (large_scale.createDataFrame(x, "node long, root long") for x in (classes, mergers))
+    expected = [(5, 4), *((node, 2) for node in (3, 8, 9, *crowd))]
+    assert_rows(near_duplicates._merge_classes(*frames), expected)
+
+
 @pytest.mark.parametrize(
     ("session", "similarity", "shard_bytes"),
     [("spark", Similarity(), 2**23), ("large_scale", Similarity(0.7, 3, 0, 40, 3), 100_000)],
