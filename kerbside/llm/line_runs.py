@@ -28,17 +28,19 @@ _PLACE = [*_DOC, "line"]
 
 def remove_repeated_lines(
     docs: DataFrame,
-    min_lines: int = 3,
+    min_lines: int = 1,
     min_chars: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Delete every run of lines that also starts earlier, if it has `min_lines` or `min_chars`.
+    """Delete every run of lines that also starts earlier, however short it is.
 
-    Earlier means in a document with a smaller id, or higher up in the same one. So a licence line
-    goes wherever it comes again, but a lone closing brace goes only with the lines around it. Runs
-    are judged on the input. Lines are compared without the white space at their ends, and blank
-    lines share the fate of the line before them.
+    Earlier means in a document with a smaller id, or higher up in the same one. Runs are judged on
+    the input. Lines are compared without the white space at their ends, and blank lines share the
+    fate of the line before them.
+
+    To spare short runs, such as a lone closing brace in source code, raise `min_lines`. A run of
+    fewer lines then goes only if it has `min_chars`.
 
     Every row stays, and a null text stays null. Rows that repeat an id and a text are one document.
     Other ties on the id are broken by a hash of the text, and a null id is the largest.

@@ -63,12 +63,20 @@ def test_deletions_equal_brute_force(request, session, min_lines, min_chars):
     assert_rows(found, brute_force(rows, min_lines, min_chars))
 
 
+def test_short_runs_go_by_default_however_few_documents_share_them(spark):
+    rows = [(n, f"own {n}\nShare this page\nend {n}") for n in range(12)]
+    rows += [(12, "Home\nMenu\na\n}"), (13, "b\nHome\nMenu\nc\n}"), (14, "Menu\nx\nd\nx")]
+    expected = [(*rows[0], 3, 0), *((n, f"own {n}\nend {n}", 3, 1) for n in range(1, 12))]
+    expected += [(*rows[12], 4, 0), (13, "b\nc", 5, 3), (14, "x\nd", 4, 2)]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), expected)
+
+
 def test_blank_lines_nulls_repeated_rows_and_clashing_columns(spark):
     notice = "This made-up notice is long enough to count as a run by itself."
     rows = [(1, f"\n{notice}\n\nok"), (2, f" \nfirst\r\n  {notice}\r\n\nlast\nok"), (3, notice)]
     rows += [(1, rows[0][1]), (4, None), (5, ""), (6, "\n \n"), (7, "\n \n")]
     found = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
-    expected = [(*rows[0], 2, 0)] * 2 + [(2, " \nfirst\r\nlast\nok", 4, 1), (3, "", 1, 1)]
+    expected = [(*rows[0], 2, 0)] * 2 + [(2, " \nfirst\r\nlast", 4, 2), (3, "", 1, 1)]
     expected += [(*row, 0, 0) for row in rows[4:]]
     assert_rows(
         found.select("doc_id", "text", "n_lines", "n_removed_lines", "line", "row"),
