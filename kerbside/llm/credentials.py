@@ -22,7 +22,7 @@ class Detector(NamedTuple):
     """A Java pattern whose leftmost non-overlapping matches are candidates.
 
     A match is dropped if its `group` has fewer than `min_chars` characters. With `needs`, it is
-    weak, and is reported only near a candidate of one of those kinds.
+    weak, and is reported only in a scope with a candidate of one of those kinds.
     """
 
     kind: str
@@ -77,25 +77,22 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 def find_credentials(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
-    reach: int = 200,
     text_column: str = "text",
 ) -> DataFrame:
     """Add `spans`: the `kind`, `start` and `end` of each finding, by start and then detector.
 
     Places are code points from 0, ends are exclusive, and a span is the whole match. All matches of
     strong detectors are there. A weak one is there if a kind that it needs lies in the same scope,
-    doesn't overlap it and is at most `reach` characters away; but not if a strong span covers it.
+    however far away, and doesn't overlap it; but not if a strong span covers it.
 
     A null text is empty. A row's spans depend on its text alone, so rows may repeat and need no id.
     The added column replaces any of the same name.
     """
-    if reach < 1:
-        raise ValueError("the reach must be at least one character")
     text = or_empty(text_column)
     rows = docs.select(F.struct("*"), text, F.sha2(text, 256)).toDF("row", "text", "doc")
     candidates = materialize(_candidates(rows, detectors))
     strong = F.col("detector").isin([n for n, found in enumerate(detectors) if not found.needs])
-    findings = candidates.where(strong).unionByName(_linked(candidates, detectors, reach))
+    findings = candidates.where(strong).unionByName(_linked(candidates, detectors))
 
     def span(found: Column) -> Column:
         kind = F.get(F.lit([detector.kind for detector in detectors]), found["detector"])
@@ -175,32 +172,21 @@ def _candidates(rows: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     ).where(~is_break)
 
 
-def _linked(candidates: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
-    """The weak candidates that have a complement within reach; some of them more than once.
+def _linked(candidates: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
+    """The weak candidates that have a complement in their scope; some of them more than once.
 
-    Scopes are cut into cells of `reach` characters, and each cell keeps the extremes of each kind's
-    starts and ends. An interval of that size covers an edge of every cell that it meets, so the
-    extremes tell exactly whether it holds a complement, and no pairs are formed.
+    A complement ends before the candidate or starts after it. Each kind's least end and greatest
+    start in a scope tell exactly whether there is one, so no pairs are formed.
     """
     numbers = {detector.kind: number for number, detector in enumerate(detectors)}
     needs = F.array(
         *(F.lit([numbers[kind] for kind in found.needs]).cast("array<int>") for found in detectors)
     )
-    edges = candidates.selectExpr(
-        "doc", "scope", "detector AS partner", "stack(2, 'end', end, 'start', start) AS (edge, at)"
-    )
-    keys = ["doc", "scope", "partner", "edge", "cell"]
-    cells = edges.withColumn("cell", F.expr(f"at DIV {reach}")).groupBy(keys)
-    extremes = cells.agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    keys = ["doc", "scope", "partner"]
+    partners = candidates.withColumnRenamed("detector", "partner").groupBy(keys)
+    extremes = partners.agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
 
     weak = candidates.where("NOT covered")
     weak = weak.withColumn("partner", F.explode(F.get(needs, "detector")))
-    intervals = weak.selectExpr(
-        "*",
-        f"""stack(2, 'end', start - {reach}, start,
-                     'start', end, end + {reach}) AS (edge, low, high)""",
-    ).withColumn("cell", F.expr(f"explode(sequence(low DIV {reach}, high DIV {reach}))"))
-    near = intervals.join(extremes, keys)
-    return near.where("first BETWEEN low AND high OR last BETWEEN low AND high").select(
-        candidates.columns
-    )
+    linked = weak.join(extremes, keys).where("first_end <= start OR last_start >= end")
+    return linked.select(candidates.columns)

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 ACCESS, BARE_KEY, HEX = "AKIA" + "MADEUP00" * 2, "MadeUp/Key" * 4, "0123abcd" * 4
 
 
-def brute_force(text, reach):
+def brute_force(text):
     text = text or ""
     breaks = [found.start() for found in re.finditer(SCOPE_BREAK, text)]
     found = [
@@ -28,7 +28,7 @@ def brute_force(text, reach):
         needs = DETECTORS[number].needs
         covered = any(not DETECTORS[n].needs and a <= start and end <= b for a, n, b, _ in found)
         linked = any(
-            DETECTORS[n].kind in needs and s == scope and 0 <= max(a - end, start - b) <= reach
+            DETECTORS[n].kind in needs and s == scope and 0 <= max(a - end, start - b)
             for a, n, b, s in found
         )
         if not needs or linked and not covered:
@@ -40,19 +40,19 @@ def kinds(spark, texts):
     return [[span.kind for span in row.spans] for row in rows]
 
 
-@pytest.mark.parametrize(("session", "reach"), [("spark", 200), ("large_scale", 7)])
-def test_spans_equal_brute_force(request, session, reach):
-    spark, rng = request.getfixturevalue(session), random.Random(reach)
+@pytest.mark.parametrize(("session", "seed"), [("spark", 200), ("large_scale", 7)])
+def test_spans_equal_brute_force(request, session, seed):
+    spark, rng = request.getfixturevalue(session), random.Random(seed)
     bits = [ACCESS, BARE_KEY, HEX, "user=ann", "pwd: 'x9z'", "Token = ", "host=a.test", "secret"]
     bits += [" ", " ", ", ", "\n", "\n \n", "\n[prod]\n", "🙂", "password=short", "=", "filler " * 9]
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(500))]
     pair = f"{ACCESS} {BARE_KEY}"
     texts += ["é " * 300_000 + pair, "f" * 200_000, *[pair] * 200]
     docs = documents(spark, [(None, text) for text in texts])
-    found = find_credentials(docs, reach=reach).collect()
+    found = find_credentials(docs).collect()
     assert len(found) == len(texts)
     for row in found:
-        assert list(map(tuple, row.spans)) == list(brute_force(row.text, reach)), row.text
+        assert list(map(tuple, row.spans)) == list(brute_force(row.text)), row.text
 
 
 def test_strong_kinds_at_their_least_lengths(spark):
@@ -62,12 +62,13 @@ def test_strong_kinds_at_their_least_lengths(spark):
     assert kinds(spark, short + enough) == expected
 
 
-def test_weak_candidates_need_a_complement_nearby_in_their_scope(spark):
+def test_weak_candidates_need_a_complement_in_their_scope(spark):
     cases = {
         BARE_KEY: [],
         "user=ann host=db.example": [],
         f"{ACCESS}{' ' * 200}{BARE_KEY}": ["access", "bare_key"],
-        f"{ACCESS}{' ' * 201}{BARE_KEY}": ["access"],
+        f"{ACCESS}{' ' * 201}{BARE_KEY}": ["access", "bare_key"],
+        f"{BARE_KEY}{' ' * 100_000}{ACCESS}": ["bare_key", "access"],
         f"{ACCESS}\n\n{BARE_KEY}": ["access"],
         "user=ann\npwd=abc": ["account", "short_password"],
         "user=ann\n[other]\npwd=abc": [],
@@ -76,6 +77,15 @@ def test_weak_candidates_need_a_complement_nearby_in_their_scope(spark):
     assert kinds(spark, cases) == list(cases.values())
 
 
+def test_a_long_token_between_the_parts_does_not_hide_the_secret(spark):
+    # This profile is made up for the test.
+    profile = "[default]\naws_access_{}\naws_session_{}\naws_secret_access_key = {}\n"
+    text = profile.format(f"key_id = {ACCESS}", f"token = {'MadeUpToken' * 70}", BARE_KEY)
+    found = redact(find_credentials(documents(spark, [(1, text)])), mask="*")
+    expected = (["account", "access", "assign", "bare_key"], profile.format("*", "*", "*"))
+    assert_rows(found.select("spans.kind", "text"), [expected])
+
+
 def test_redaction_masks_overlapping_spans_once(spark):
     rows = [(1, f"🙂 token={HEX}, then {ACCESS}"), (2, "nothing"), (3, None)]
     found = redact(find_credentials(documents(spark, rows)), mask="*").select("doc_id", "text")

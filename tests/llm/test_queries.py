@@ -76,7 +76,7 @@ def test_the_layout_holds_every_token_in_few_sequences(spark, small_sample_dir,
 
 def test_the_credential_report_lists_what_brute_force_finds(spark, small_sample_dir, texts):
     for row in queries.credential_report(spark, small_sample_dir).collect():
-        found = test_credentials.brute_force(texts[row.doc_id], 200)
+        found = test_credentials.brute_force(texts[row.doc_id])
         spans = [f"{kind}:{start}:{end}" for kind, start, end in found]
         strong = ",".join(span for span in spans if span.startswith(("assign", "access", "hex")))
         counts = [strong.count(kind) for kind in ("assign", "access", "hex")]
