@@ -166,7 +166,8 @@ def count_hot_keys(
 ) -> DataFrame:
     """Each column's hot keys, to be stored for later joins; `earlier` has those of other rows.
 
-    The cold keys of a column are counted as one, so it has `STORED_PIECES` + 1 rows at most.
+    The cold keys of a column are counted as one, so it has `STORED_PIECES` + 1 rows at most. That
+    row has no hash and gets no pieces, however large its share.
     """
     group = ["key_column", "_key_hash"]
     pairs = ", ".join(f"'{name}', xxhash64({quoted(name)})" for name in columns)
@@ -176,14 +177,16 @@ def count_hot_keys(
         found = found.unionByName(earlier.drop("_pieces"))
     counts = summarise(found, group, n="sum(n)")
     share = F.col("n") * len(columns) / counts.agg(F.sum("n")).scalar()
-    shared_out = counts.withColumn("_pieces", F.floor(share * STORED_PIECES))
+    pieces = F.when(F.isnull("_key_hash"), 0).otherwise(F.floor(share * STORED_PIECES))
+    shared_out = counts.withColumn("_pieces", pieces)
     lumped = shared_out.withColumn("_key_hash", F.expr("if(_pieces > 0, _key_hash, NULL)"))
     return summarise(lumped, group, n="sum(n)", _pieces="max(_pieces)")
 
 
 def known_hot_keys(counted: DataFrame, column: str) -> DataFrame:
-    """One column's part of `count_hot_keys`, as `join_lookup` takes it."""
-    return counted.where(F.col("key_column") == column).select("_key_hash", "_pieces")
+    """One column's hot keys from `count_hot_keys`, as `join_lookup` takes them."""
+    own = counted.where(F.col("key_column") == column)
+    return own.where("_key_hash IS NOT NULL").select("_key_hash", "_pieces")
 
 
 def _hint_for(side: DataFrame) -> str | None:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from kerbside.operators.columns import summarise
 from kerbside.operators.constraints import unmatched_count
 from kerbside.operators.joins import (
+    count_hot_keys,
     join_all_matches,
     join_exceptions,
     join_lookup,
     join_on,
+    known_hot_keys,
     sized,
     with_group_totals,
 )
@@ -192,3 +194,26 @@ def test_subtotals_equal_a_cube_with_a_distinct_count(spark):
     )
     found = subtotals(rows, "who", [["a", "b"], ["b"]], ["id"], traits=["trait"])
     assert_same_table(found, expected.select(*found.columns))
+
+
+def test_cold_keys_do_not_add_up_to_a_hot_one_when_counts_are_merged(cluster):
+    many_keys = cluster.range(1_000_000).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    earlier = materialize(count_hot_keys(many_keys, ["key"]))
+    rows, lookup = skewed(cluster), one_per_key(cluster)
+    merged = materialize(count_hot_keys(rows, ["key"], earlier))
+
+    joined = join_lookup(rows, lookup, ["key"], hot=known_hot_keys(merged, "key"))
+    assert_same_table(joined, join_on(rows, lookup, ["key"], "left"))
+    assert_rows(merged.where("_key_hash IS NULL").select("_pieces"), [(0,)])
+    hot = merged.where("_key_hash = xxhash64(7L)").first()
+    assert hot["_pieces"] == pytest.approx(3333, rel=0.05)
+
+
+def test_stored_counts_that_give_pieces_to_the_cold_keys_still_serve_a_join(cluster):
+    stored = cluster.sql(
+        """SELECT * FROM VALUES ('key', xxhash64(7L), 1, 3333), ('key', NULL, 2, 6666)
+           AS counts(key_column, _key_hash, n, _pieces)"""
+    )
+    rows, lookup = skewed(cluster), one_per_key(cluster)
+    joined = join_lookup(rows, lookup, ["key"], hot=known_hot_keys(stored, "key"))
+    assert_same_table(joined, join_on(rows, lookup, ["key"], "left"))
