@@ -8,7 +8,11 @@ cells are bound by name. A file of any size is still parsed by many tasks.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,21 @@ from kerbside.sources.scratch import materialize, pin
 _PARSERS = {"bigint": (parse_integer, "not_integer"), "double": (parse_number, "not_number")}
 _BLOCK = ["file_id", "block"]
 
+# The text in a bundle of lines: enough that few records are cut by its ends, yet so little that a
+# task can read thousands of bundles at once. It never affects the result.
+BUNDLE_BYTES = 4096
+_BUNDLES = {
+    "file_id": "string",
+    "block": "bigint",
+    "id": "bigint",
+    "lines": "array<string>",
+    "n_lines": "int",
+    "flips_before": "bigint",
+    "flips_after": "bigint",
+    "even_starts": "array<int>",
+    "odd_starts": "array<int>",
+}
+
 
 def read_lines(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """The lines of a delivery as `file_id`, `line_no` (from 1) and `line`.
@@ -33,7 +52,7 @@ def read_lines(spark: SparkSession, path: str, line_breaks: bool = False) -> Dat
     been landed already.
 
     With `line_breaks`, a line break within quotes belongs to its cell, and a record is numbered by
-    its first line. That costs a shuffle, and trusts every quote to be closed.
+    its first line. That trusts every quote to be closed.
     """
     if _is_landed(path):
         return spark.read.schema(ddl(CSV_LINES)).parquet(path)
@@ -92,47 +111,85 @@ def _scan(spark: SparkSession, path: str, with_ids: bool = True, **options: str)
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
     """Lines joined into records. A record starts after an even number of quotes in its file.
 
-    A block can't know whether it begins within quotes, so each of its lines notes where its record
-    starts in either case. The blocks' quote counts then say which case holds.
+    So a record of several lines runs from one flip, a line with an odd number of quotes, to the
+    next. A block can't know how many flips came before it, so its lines are stored in bundles that
+    note where records start in either case. The blocks' counts then say which case holds. Records
+    are put together within their bundle; only those that reach beyond it are shuffled.
     """
-    lines = _scan(spark, path, lineSep="\n")
-    lines = lines.withColumn("quotes", F.regexp_count("line", F.lit('"')))
-    so_far = Window.partitionBy(*_BLOCK).orderBy("id")
-    before = F.sum("quotes").over(so_far) - F.col("quotes")
-    starts = [F.max(F.expr(f"if(before % 2 = {n}, id, NULL)")).over(so_far) for n in (0, 1)]
-    landed = materialize(lines.withColumn("before", before).withColumn("starts", F.array(*starts)))
-
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    bundles = materialize(_bundle(_scan(spark, path, lineSep="\n")))
     blocks = summarise(
-        landed,
+        bundles,
         _BLOCK,
-        first_id="min(id)",
-        n_lines="count(*)",
-        quotes="sum(quotes)",
-        starts="array(max(starts[0]), max(starts[1]))",
-    ).withColumns(
-        {
-            "shift": F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) + 1 - F.col("first_id"),
-            "inside": (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"),
-        }
+        last_id="max(id + n_lines - 1)",
+        n_lines="sum(n_lines)",
+        last_flip="max(flips_after)",
+        n_flips="sum(flips_after - flips_before)",
+    )
+    so_far = Window.partitionBy("file_id").orderBy("block")
+    shifts = blocks.select(
+        *_BLOCK,
+        *named(
+            shift=F.sum("n_lines").over(so_far) - F.col("last_id"),
+            flip_shift=F.sum("n_flips").over(so_far) - F.col("last_flip"),
+        ),
     )
-    start = "starts[inside] + shift"
-    carried_start = F.max(F.expr(start)).over(earlier).alias("open")
-    states = blocks.select(*_BLOCK, "shift", "inside", carried_start)
-    placed = join_lookup(landed, sized(states), _BLOCK, "inner", spread_by="id").selectExpr(
+    placed = join_lookup(bundles, sized(shifts), _BLOCK, "inner", spread_by="id").selectExpr(
+        "*",
+        "flips_before + flip_shift AS before",
+        "flips_after + flip_shift AS after",
+        "if(flip_shift % 2 = 0, even_starts, odd_starts) AS starts",
+    )
+    length = "coalesce(get(starts, piece + 1), n_lines) - start"
+    pieces = placed.selectExpr("*", "posexplode(starts) AS (piece, start)").selectExpr(
         "file_id",
-        f"coalesce({start}, open) AS line_no",
-        "line",
-        "id + shift AS place",
-        "(before + inside) % 2 = 0 AND quotes % 2 = 0 AS whole",
+        "id + shift + start AS line_no",
+        rf"array_join(slice(lines, start + 1, {length}), '\n') AS line",
+        """CASE WHEN piece = 0 AND before % 2 = 1 THEN before
+                WHEN piece = size(starts) - 1 AND after % 2 = 1 THEN after END AS opening_flip""",
+    )
+    joined = summarise(
+        pieces.where("opening_flip IS NOT NULL"),
+        ["file_id", "opening_flip"],
+        line_no="min(line_no)",
+        line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
     )
-    in_order = r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')"
-    joined = summarise(placed.where("NOT whole"), ["file_id", "line_no"], line=in_order)
-    records = joined.unionByName(placed.where("whole").select(*joined.columns))
+    records = joined.unionByName(pieces.where("opening_flip IS NULL")).drop("opening_flip")
     return records.withColumn("line", F.rtrim("line", F.lit("\r")))
 
 
+def _bundle(scanned: DataFrame) -> DataFrame:
+    """Neighbouring `lines` of a block as one row, with the `id` of the first. Nothing is shuffled.
+
+    Flips are counted from the start of the task. `even_starts` and `odd_starts` hold the places in
+    the bundle of its first line, and of those that come after an even or an odd number of flips.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flips = [0]
+        for batch in filter(len, batches):
+            lines = batch["line"]
+            is_flip = pc.count_substring(lines, '"').to_numpy() % 2
+            flips = flips[-1] + np.cumsum(np.append(0, is_flip))
+            stretch = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // BUNDLE_BYTES
+            is_first = np.diff(stretch, prepend=-1) > 0
+            for key in batch.select(_BLOCK).columns:
+                is_first[1:] |= np.asarray(pc.not_equal(key[1:], key[:-1]))
+            firsts = np.flatnonzero(is_first)
+            bounds = np.append(firsts, len(lines)).astype(np.int32)
+            places = np.arange(len(lines), dtype=np.int32) - np.repeat(bounds[:-1], np.diff(bounds))
+
+            columns = {name: batch[name].take(firsts) for name in (*_BLOCK, "id")}
+            columns["lines"] = pa.ListArray.from_arrays(bounds, lines)
+            columns["n_lines"] = np.diff(bounds)
+            columns["flips_before"], columns["flips_after"] = flips[firsts], flips[bounds[1:]]
+            for parity, name in enumerate(("even_starts", "odd_starts")):
+                rows = np.flatnonzero(is_first | (flips[:-1] % 2 == parity))
+                columns[name] = pa.ListArray.from_arrays(rows.searchsorted(bounds), places[rows])
+            yield pa.record_batch(columns)
+
+    return scanned.mapInArrow(bundle, ddl(_BUNDLES))
+
+
 class Delivery:
     """Lines of CSV files, to be read with the declared headers and types.
 

@@ -30,9 +30,10 @@ from kerbside.sources.deliveries import (
     read_rides_csv,
 )
 from kerbside.sources.exports import export_clean_csv, export_to_path, read_export
+from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore
 from tests.comparison import assert_rows, assert_same_table, rows_of
-from tests.datasets import DRIVERS_CSV, RIDES_CSV, frame, session_with
+from tests.datasets import DRIVERS_CSV, LARGE_SCALE, RIDES_CSV, frame, session_with
 
 SPECIAL = 'a ,"\\\t\r\n#\x00\ufeff'
 
@@ -84,6 +85,71 @@ def test_quoted_line_breaks_stay_in_their_cells_across_blocks(spark, tmp_path, l
     assert_rows(drivers.select("Driver_ID", "Name"), enumerate(names))
 
 
+def shuffled_rows(step):
+    """The rows that a plan, once run, has written to its shuffles."""
+    kind = step.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(step.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(step.plan())
+    own = step.metrics().get("shuffleRecordsWritten")
+    inputs = map(step.children().apply, range(step.children().size()))
+    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_rows, inputs))
+
+
+def test_few_records_with_line_breaks_are_shuffled(spark, tmp_path, monkeypatch):
+    session, shuffled = spark.newSession(), []
+
+    def run(rows):
+        n_rows = len(rows.collect())
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return n_rows
+
+    def run_and_store(rows):
+        if rows.sparkSession is session:
+            run(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("kerbside.sources.deliveries.materialize", run_and_store)
+    (tmp_path / "cities.csv").write_text("".join(f'{n},"New\nYork"\n' for n in range(12_000)))
+    assert run(read_lines(session, str(tmp_path), line_breaks=True)) == 12_000
+    assert 0 < sum(shuffled) < 240
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.files.maxPartitionBytes": "7000", **LARGE_SCALE},
+        {"spark.sql.files.minPartitionNum": "1"},
+        {
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+            "spark.sql.execution.arrow.useLargeVarTypes": "true",
+        },
+    ],
+    ids=["files in many tasks", "files in one task", "tiny batches"],
+)
+def test_records_and_their_numbers_do_not_depend_on_where_files_are_cut(spark, tmp_path, settings):
+    rng = random.Random(2)
+    bits = [b"abc", "é".encode(), b"\xff", b"\n", b"\r\n", b'"', b","]
+    contents = [b"".join(rng.choices(bits, k=size)) for size in (5, 50, 500, 12_000)]
+    contents += [b'a\n"never\nclosed', b'"' + b"long\n" * 3000 + b'"\n\nlast\n', b"x" * 9000, b""]
+    expected = []
+    for n, content in enumerate(contents):
+        path, record = tmp_path / f"{n}.csv", []
+        path.write_bytes(content)
+        lines = content.removesuffix(b"\n").split(b"\n") if content else []
+        for line_no, line in enumerate(lines, 1):
+            record.append(line)
+            text = b"\n".join(record)
+            if text.count(b'"') % 2 == 0 or line_no == len(lines):
+                first = line_no + 1 - len(record)
+                expected.append((f"file:{path}", first, text.rstrip(b"\r").hex()))
+                record = []
+    records = read_lines(session_with(spark, settings), str(tmp_path), line_breaks=True)
+    assert_rows(records.selectExpr("file_id", "line_no", "lower(hex(line))"), expected)
+
+
 def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_path):
     for name, n_lines in (("long.csv", 3000), ("short.csv", 2)):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, n_lines + 1)))
