@@ -47,6 +47,8 @@ DIMENSION_KEYS = {
     DIM_DATE: "date",
 }
 FACT_KEYS = ("ride_id", *DIMENSION_KEYS.values())
+# The dimensions that come from the rides themselves.
+RIDE_DIMENSION_KEYS = {name: key for name, key in DIMENSION_KEYS.items() if name != DIM_DRIVERS}
 
 UNKNOWN_DRIVER = "unknown_driver"
 NAMELESS_DRIVER = "nameless_driver"
@@ -116,6 +118,18 @@ def ride_dimensions(
     }
 
 
+def dimension_values(rides: DataFrame) -> DataFrame:
+    """The distinct cities, codes and dates of some rides, null among them, found in one scan.
+
+    A row holds one key of the dimension that `table_name` names, and nulls for the other two. So
+    these few rows can stand in for the rides in `ride_dimensions`.
+    """
+    keys = list(RIDE_DIMENSION_KEYS.values())
+    names = (F.when(F.grouping(key) == 0, name) for name, key in RIDE_DIMENSION_KEYS.items())
+    by_each_key = rides.groupingSets([[key] for key in keys], *keys)
+    return by_each_key.agg(*named(table_name=F.coalesce(*names)))
+
+
 def _values_of(rides: DataFrame, key: str) -> DataFrame:
     return distinct_rows(drop_null_keys(rides, [key]), [key])
 

@@ -17,11 +17,11 @@ from kerbside.functions.aggregates import exact_sum
 from kerbside.functions.columns import named
 from kerbside.functions.measures import too_large_for_fact
 from kerbside.operators.columns import stack, stack_labelled, summarise, unpivot_columns
-from kerbside.operators.constraints import ConstraintError, bad_keys, key_coverage
+from kerbside.operators.constraints import ConstraintError, any_null, bad_keys, key_coverage
 from kerbside.operators.joins import count_hot_keys, join_exceptions, join_on
 from kerbside.operators.versions import matching
 from kerbside.plans import star
-from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT, HOT_KEYS
+from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT, HOT_KEYS, RIDE_DIMENSION_KEYS
 from kerbside.plans.view import refresh_views
 from kerbside.rules import GEOGRAPHY, PROMO_RULES, Geography, PromoRules
 from kerbside.session import run_together
@@ -93,11 +93,13 @@ def _write_fact(
     store: TableStore, accepted: DataFrame, rules: PromoRules, partitioning: Partitioning | None
 ) -> None:
     store.after_commit(refresh_views)
+    fact = store.replace(FACT, star.fact_rides(accepted, rules), partitioning)
+    # An oversized measure is stored as null, so no other ride's measures are worked out again.
+    suspects = fact.where(any_null(list(too_large_for_fact(rules))))
     run_together(
         store.spark,
-        lambda: store.replace(FACT, star.fact_rides(accepted, rules), partitioning),
-        lambda: store.replace(OVERSIZED_MEASURES, star.oversized_measures(accepted, rules)),
-        lambda: store.replace(HOT_KEYS, count_hot_keys(accepted, list(DIMENSION_KEYS.values()))),
+        lambda: store.replace(OVERSIZED_MEASURES, star.oversized_measures(suspects, rules)),
+        lambda: store.replace(HOT_KEYS, count_hot_keys(fact, list(DIMENSION_KEYS.values()))),
     )
 
 
@@ -114,15 +116,21 @@ def build_star(
 
     `built_from` is kept as the store's note `star_built_from`.
     """
-    dimensions = star.ride_dimensions(rides, rules, geography)
     with scratch_scope(store.spark):
         run_together(
             store.spark,
             lambda: write_rides(store, rides, drivers, rules, partitioning),
             lambda: write_drivers(store, drivers),
-            *(partial(store.replace, name, rows) for name, rows in dimensions.items()),
         )
-    validate(store)
+        # Each staged ride is now in the fact or the quarantine. The check needs the fact's values
+        # too, so they are found once for both.
+        values = materialize(star.dimension_values(store.read(FACT)))
+        staged = stack([values, store.read(REJECTED_RIDES).select(*RIDE_DIMENSION_KEYS.values())])
+        dimensions = star.ride_dimensions(staged, rules, geography)
+        run_together(
+            store.spark, *(partial(store.replace, name, rows) for name, rows in dimensions.items())
+        )
+        validate(store, values)
     return store.commit(star_built_from=built_from)
 
 
@@ -161,46 +169,65 @@ def complete_star(
     return store.commit()
 
 
-def integrity_violations(store: TableStore) -> DataFrame:
+def integrity_violations(store: TableStore, values: DataFrame | None = None) -> DataFrame:
     """One row per key that breaks a constraint of the star tables that the store has.
 
     `rule` names the constraint, and `key_value` the offending key as text. Each dimension's
     primary key and the fact's foreign key to it are checked in the same aggregation.
+
+    `values` are the `star.dimension_values` of the stored fact, which saves scanning it for them.
     """
-    return _violations({name: store.read(name) for name in star.DECLARED_COLUMNS if name in store})
+    tables = {name: store.read(name) for name in star.DECLARED_COLUMNS if name in store}
+    return _violations(tables, values)
 
 
-def _violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    found = {}
-    fact = tables.get(FACT)
+def _violations(tables: Mapping[str, DataFrame], values: DataFrame | None = None) -> DataFrame:
+    def as_text(rows: DataFrame, table: str, key: str) -> DataFrame:
+        return rows.withColumns({"table_name": F.lit(table), "key_value": F.expr(f"string({key})")})
+
+    key_rule = """CASE WHEN n_parent > 1 OR (n_parent > 0 AND key_value IS NULL) THEN 'primary_key'
+                       WHEN key_value IS NULL THEN 'required_in_fact'
+                       WHEN n_parent = 0 THEN 'foreign_key' END"""
+    checks = []
+    fact, drivers = tables.get(FACT), tables.get(DIM_DRIVERS)
     if fact is not None:
-        repeated = bad_keys(fact, ["ride_id"])
-        found[FACT] = repeated.selectExpr("'primary_key' AS rule", "string(ride_id) AS key_value")
-    for name, key in DIMENSION_KEYS.items():
-        if name not in tables:
-            continue
-        dimension = tables[name]
-        users = dimension.limit(0) if fact is None else fact
-        rule = f"""CASE WHEN n_parent > 1 OR (n_parent > 0 AND {key} IS NULL) THEN 'primary_key'
-                        WHEN {key} IS NULL THEN 'required_in_fact'
-                        WHEN n_parent = 0 THEN 'foreign_key' END"""
-        checked = key_coverage(users, dimension, [key]).selectExpr(
-            f"{rule} AS rule", f"string({key}) AS key_value"
+        checks.append((as_text(bad_keys(fact, ["ride_id"]), FACT, "ride_id"), "'primary_key'"))
+    if drivers is not None:
+        coverage = key_coverage(drivers.limit(0) if fact is None else fact, drivers, ["driver_id"])
+        nameless = drivers.where("name IS NULL")
+        checks.append((as_text(coverage, DIM_DRIVERS, "driver_id"), key_rule))
+        checks.append((as_text(nameless, DIM_DRIVERS, "driver_id"), "'name_required'"))
+    if any(name in tables for name in RIDE_DIMENSION_KEYS):
+        checks.append((_ride_dimension_coverage(tables, values), key_rule))
+    found = (rows.selectExpr("table_name", f"{rule} AS rule", "key_value") for rows, rule in checks)
+    return stack(found).where("rule IS NOT NULL")
+
+
+def _ride_dimension_coverage(
+    tables: Mapping[str, DataFrame], values: DataFrame | None
+) -> DataFrame:
+    """The `key_coverage` of cities, codes and dates at once, by `table_name` and `key_value`."""
+    texts = {name: f"string({key})" for name, key in RIDE_DIMENSION_KEYS.items() if name in tables}
+    keys = {name: tables[name].select(*named(key_value=text)) for name, text in texts.items()}
+    listed = stack_labelled("table_name", keys)
+    used = listed.limit(0)
+    if FACT in tables:
+        values = star.dimension_values(tables[FACT]) if values is None else values
+        used = values.where(F.col("table_name").isin(*texts)).selectExpr(
+            "table_name", f"coalesce({', '.join(texts.values())}) AS key_value"
         )
-        found[name] = checked.where("rule IS NOT NULL")
-        if name == DIM_DRIVERS:
-            nameless = dimension.where("name IS NULL")
-            unnamed = nameless.selectExpr("'name_required' AS rule", f"string({key}) AS key_value")
-            found[name] = found[name].unionByName(unnamed)
-    return stack_labelled("table_name", found)
+    return key_coverage(used, listed, listed.columns)
 
 
-def validate(store: TableStore) -> None:
-    """Raise `ConstraintError` if the store's star tables break a constraint or a declared type."""
+def validate(store: TableStore, values: DataFrame | None = None) -> None:
+    """Raise `ConstraintError` if the store's star tables break a constraint or a declared type.
+
+    `values` are as in `integrity_violations`.
+    """
     for name, declared in star.DECLARED_COLUMNS.items():
         if name in store and not declared.items() <= store.columns(name).items():
             raise ConstraintError(f"{name}: declared {declared}, but found {store.columns(name)}")
-    _refuse_any(integrity_violations(store))
+    _refuse_any(integrity_violations(store, values))
 
 
 def validate_rides(store: TableStore, changed: DataFrame) -> None:

@@ -29,6 +29,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(plans: Iterable[str], text: str) -> list[str]:
+    """The file scans in some plans that mention a text, such as a folder or a column."""
+    steps = (step for plan in plans for step in plan.splitlines())
+    return [step for step in steps if "FileScan" in step and text in step]
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -143,6 +143,30 @@ def outcome(request, started_jobs, job):
     return started_jobs[job, request.param].result()
 
 
+@pytest.fixture
+def run_plans(large_scale, monkeypatch):
+    """The plan of each frame that the large-scale session writes or asks for rows."""
+    plans, frame_type = [], type(large_scale.range(0))
+
+    def record(owner, method):
+        run = getattr(owner, method)
+
+        def recorded(self, *arguments, **options):
+            frame = self if owner is frame_type else self._df
+            if frame.sparkSession is large_scale:
+                plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    large_scale.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    record(DataFrameWriter, "save")
+    record(DataFrameWriter, "parquet")
+    record(frame_type, "collect")
+    record(frame_type, "isEmpty")
+    return plans
+
+
 @pytest.fixture
 def csv_files(tmp_path):
     """Folders with the sound ride file and the sound driver file."""

@@ -17,7 +17,7 @@ from kerbside.queries import streams
 from kerbside.rules import FIXED, PromoRule
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table
-from tests.comparison import assert_rows, assert_same_table, physical_plan
+from tests.comparison import assert_rows, assert_same_table, physical_plan, scans_of
 from tests.datasets import (
     LARGE_SCALE,
     RIDES_CSV,
@@ -100,6 +100,51 @@ def test_each_kind_of_broken_constraint_is_named(spark, store):
     )
 
 
+def test_cities_codes_and_dates_are_checked_apart_even_if_they_read_alike(spark, store):
+    day = "2024-03-05"
+    rides, _ = staging(spark, [staged_ride(1, city=day), staged_ride(2, city="", day=None)])
+    for name, rows in star.ride_dimensions(rides.where("ride_id = 2")).items():
+        store.replace(name, rows)
+    store.append(star.DIM_PROMO, spark.createDataFrame([(day,), (day,), (None,)], ["promo_code"]))
+    own_faults = [("dim_promo", "primary_key", day), ("dim_promo", "primary_key", None)]
+    assert_rows(warehouse.integrity_violations(store), own_faults)
+
+    store.replace(star.FACT, star.fact_rides(rides.union(rides.where("ride_id = 1"))))
+    assert_rows(
+        warehouse.integrity_violations(store),
+        [
+            *own_faults,
+            ("fact_rides", "primary_key", "1"),
+            ("dim_city", "foreign_key", day),
+            ("dim_date", "foreign_key", day),
+            ("dim_date", "required_in_fact", None),
+        ],
+    )
+
+
+def test_a_load_scans_staging_only_to_screen_and_store_it(large_scale, run_plans, tmp_path):
+    tables = {"rides_staged": [staged_ride(1)], "drivers_staged": [staged_driver(1)]}
+    data_dir = write_tables(tmp_path / "in", tables)
+    large_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    store = TableStore(large_scale, str(tmp_path / "store"))
+    warehouse.build_star(store, *(read_table(large_scale, data_dir, name) for name in tables))
+    assert len(scans_of(run_plans, "/rides_staged.parquet")) == 2
+    (check,) = [plan for plan in run_plans if "foreign_key" in plan]
+    assert len(scans_of([check], f"/{star.FACT}/")) == 2
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_dimensions_and_oversized_measures_cover_all_of_staging(spark, store, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rides, drivers = (read_table(spark, data_dir, f"{x}_staged") for x in ("rides", "drivers"))
+    warehouse.build_star(store, rides, drivers, partitioning=warehouse.BY_MONTH)
+    for name, expected in star.ride_dimensions(rides).items():
+        assert_same_table(store.read(name), expected)
+    oversized = star.oversized_measures(star.accepted_rides(rides, drivers))
+    assert_same_table(store.read(warehouse.OVERSIZED_MEASURES), oversized)
+    assert oversized.isEmpty() == rides.isEmpty()
+
+
 def test_a_stopped_rebuild_leaves_the_earlier_star_whole(spark, store, monkeypatch):
     warehouse.build_star(store, *staging(spark, [staged_ride(1)]))
     later = staging(spark, [staged_ride(2, city="Austin")])
