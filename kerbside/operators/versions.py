@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from kerbside.sources.scratch import materialize
 _ID_RANGES, _ID_CELLS = 32, 4096
 
 
+class ArrivedKeys(NamedTuple):
+    """The distinct keys of some arrivals, and a SQL filter for the ranges that they lie in."""
+
+    keys: DataFrame
+    in_range: str
+
+
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns. Nulls there are oldest.
 
@@ -29,18 +37,29 @@ def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return latest.select(*key, "_row.*").select(*rows.columns)
 
 
-def matching(known: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key is among the far fewer arrivals.
+def arrived_keys(known: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> ArrivedKeys:
+    """What `matching` looks for in a table, to be found once if the table is searched again.
 
     Ids tend to grow with time, so the ranges that the arrivals' ids lie in let the scan skip most
     files. The first key column must be an integer.
     """
-    arrived = arrivals.select(*key).distinct()
-    if not looks_small(known):
-        arrived = materialize(arrived)
-        ranges = [f"{key[0]} BETWEEN {low} AND {high}" for low, high in _id_ranges(arrived, key[0])]
-        known = known.where(" OR ".join(ranges) or "false")
-    return join_on(known, arrived, key, "left_semi")
+    keys = arrivals.select(*key).distinct()
+    if looks_small(known):
+        return ArrivedKeys(keys, "true")
+    keys = materialize(keys)
+    ranges = [f"{key[0]} BETWEEN {low} AND {high}" for low, high in _id_ranges(keys, key[0])]
+    return ArrivedKeys(keys, " OR ".join(ranges) or "false")
+
+
+def matching(
+    known: DataFrame, arrivals: DataFrame, key: Sequence[str], arrived: ArrivedKeys | None = None
+) -> DataFrame:
+    """The rows of a large table whose key is among the far fewer arrivals.
+
+    `arrived` are the arrivals' `arrived_keys`, which saves finding them again.
+    """
+    keys, in_range = arrived or arrived_keys(known, arrivals, key)
+    return join_on(known.where(in_range), keys, key, "left_semi")
 
 
 def _id_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
@@ -57,15 +76,19 @@ def _id_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
 
 
 def supersede(
-    known: DataFrame, arrivals: DataFrame, key: Sequence[str], order: Sequence[str]
+    known: DataFrame,
+    arrivals: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    arrived: ArrivedKeys | None = None,
 ) -> DataFrame:
     """The changes that arrivals bring: each key's newest arrival, if it beats all known versions.
 
     `previous` holds the known row that it replaces, or null for a new key. Resends and late old
     versions bring no change, so how arrivals are ordered, repeated or batched doesn't matter.
-    The result is stored, as every use of it reads it several times.
+    The result is stored, as every use of it reads it several times. `arrived` is as in `matching`.
     """
-    current = newest(matching(known, arrivals, key), key, order)
+    current = newest(matching(known, arrivals, key, arrived), key, order)
     previous = current.select(*key, *named(previous="struct(*)"))
     compared = join_on(newest(arrivals, key, order), previous, key, "left")
     is_newer = F.struct(*order) > F.struct(*(f"previous.{name}" for name in order))

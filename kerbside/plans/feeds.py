@@ -20,7 +20,7 @@ from kerbside.functions.measures import discount_in_cents
 from kerbside.functions.text import reason_list
 from kerbside.operators.columns import stack
 from kerbside.operators.joins import count_hot_keys, join_lookup, join_on
-from kerbside.operators.versions import matching, supersede
+from kerbside.operators.versions import arrived_keys, matching, supersede
 from kerbside.plans import star
 from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT, HOT_KEYS
 from kerbside.plans.view import refresh_views
@@ -60,9 +60,14 @@ def merge_rides(
 
     marks = feed.selectExpr(*VERSION_ORDER, "CAST(NULL AS string) AS origin")
     known = _with_columns_of(marks, store.read(FACT)).select("ride_id", "date", *marks.columns)
+    arrived, values = run_together(
+        store.spark,
+        lambda: arrived_keys(known, loadable, ["ride_id"]),
+        lambda: materialize(star.dimension_values(loadable)),
+    )
 
     def upsert_fact() -> None:
-        changes = supersede(known, loadable, ["ride_id"], VERSION_ORDER)
+        changes = supersede(known, loadable, ["ride_id"], VERSION_ORDER, arrived)
         origin = "if(previous IS NULL, 'inserted', coalesce(previous.origin, 'updated'))"
         marked = changes.withColumn("origin", F.expr(origin))
         new, corrected = marked.where("previous IS NULL"), marked.where("previous IS NOT NULL")
@@ -76,7 +81,7 @@ def merge_rides(
 
     earlier = store.read(HOT_KEYS) if HOT_KEYS in store else None
     hot = count_hot_keys(loadable, list(DIMENSION_KEYS.values()), earlier)
-    dimensions = star.ride_dimensions(loadable, rules, geography)
+    dimensions = star.ride_dimensions(values, rules, geography)
     run_together(
         store.spark,
         upsert_fact,
@@ -84,7 +89,7 @@ def merge_rides(
         lambda: store.replace(HOT_KEYS, hot),
         *(partial(_add_unseen, store, name, rows) for name, rows in dimensions.items()),
     )
-    validate_rides(store, loadable)
+    validate_rides(store, loadable, arrived)
 
 
 def fact_with_origin(store: TableStore) -> DataFrame:

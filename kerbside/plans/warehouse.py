@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from kerbside.functions.aggregates import exact_sum
 from kerbside.functions.columns import named
 from kerbside.functions.measures import too_large_for_fact
-from kerbside.operators.columns import stack, stack_labelled, summarise, unpivot_columns
+from kerbside.operators.columns import (
+    drop_null_keys,
+    stack,
+    stack_labelled,
+    summarise,
+    unpivot_columns,
+)
 from kerbside.operators.constraints import ConstraintError, any_null, bad_keys, key_coverage
 from kerbside.operators.joins import count_hot_keys, join_exceptions, join_on
-from kerbside.operators.versions import matching
+from kerbside.operators.versions import ArrivedKeys, matching
 from kerbside.plans import star
 from kerbside.plans.star import DIM_DRIVERS, DIMENSION_KEYS, FACT, HOT_KEYS, RIDE_DIMENSION_KEYS
 from kerbside.plans.view import refresh_views
@@ -181,7 +187,11 @@ def integrity_violations(store: TableStore, values: DataFrame | None = None) ->
     return _violations(tables, values)
 
 
-def _violations(tables: Mapping[str, DataFrame], values: DataFrame | None = None) -> DataFrame:
+def _violations(
+    tables: Mapping[str, DataFrame], values: DataFrame | None = None, only_used: bool = False
+) -> DataFrame:
+    """With `only_used`, the cities, codes and dates that the fact doesn't use are passed over."""
+
     def as_text(rows: DataFrame, table: str, key: str) -> DataFrame:
         return rows.withColumns({"table_name": F.lit(table), "key_value": F.expr(f"string({key})")})
 
@@ -198,7 +208,8 @@ def _violations(tables: Mapping[str, DataFrame], values: DataFrame | None = None
         checks.append((as_text(coverage, DIM_DRIVERS, "driver_id"), key_rule))
         checks.append((as_text(nameless, DIM_DRIVERS, "driver_id"), "'name_required'"))
     if any(name in tables for name in RIDE_DIMENSION_KEYS):
-        checks.append((_ride_dimension_coverage(tables, values), key_rule))
+        coverage = _ride_dimension_coverage(tables, values)
+        checks.append((coverage.where("n_child > 0") if only_used else coverage, key_rule))
     found = (rows.selectExpr("table_name", f"{rule} AS rule", "key_value") for rows, rule in checks)
     return stack(found).where("rule IS NOT NULL")
 
@@ -230,14 +241,20 @@ def validate(store: TableStore, values: DataFrame | None = None) -> None:
     _refuse_any(integrity_violations(store, values))
 
 
-def validate_rides(store: TableStore, changed: DataFrame) -> None:
-    """`validate` only the fact rows with these `ride_id`s, and the dimension rows that they use."""
-    fact = materialize(matching(store.read(FACT).select(*star.FACT_KEYS), changed, ["ride_id"]))
-    used = {
-        name: join_on(store.read(name), fact.select(key).distinct(), [key], "left_semi")
-        for name, key in DIMENSION_KEYS.items()
-    }
-    _refuse_any(_violations({FACT: fact, **used}))
+def validate_rides(
+    store: TableStore, changed: DataFrame, arrived: ArrivedKeys | None = None
+) -> None:
+    """`validate` only the fact rows with these `ride_id`s, and the dimension rows that they use.
+
+    `arrived` are the `arrived_keys` of the changed rides, which saves finding them again.
+    """
+    stored = store.read(FACT).select(*star.FACT_KEYS)
+    fact = materialize(matching(stored, changed, ["ride_id"], arrived))
+    tables = {name: drop_null_keys(store.read(name), [key]) for name, key in DIMENSION_KEYS.items()}
+    # The drivers can far outnumber a batch's rides, so the unused ones go before they are shuffled.
+    driver_ids = fact.select("driver_id").distinct()
+    tables[DIM_DRIVERS] = join_on(tables[DIM_DRIVERS], driver_ids, ["driver_id"], "left_semi")
+    _refuse_any(_violations({FACT: fact, **tables}, only_used=True))
 
 
 def _refuse_any(violations: DataFrame) -> None:

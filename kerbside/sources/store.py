@@ -28,6 +28,7 @@ from kerbside.functions.text import MISSING_MARKER
 from kerbside.planning import estimated_bytes, looks_small
 from kerbside.schemas import Schema, ddl
 from kerbside.sources import files
+from kerbside.sources.scratch import materialize
 
 # The dialect of cleaned CSV, for writing and reading. Any text survives it, line breaks included.
 # That keeps a reader from splitting a file, so the writer bounds each file instead.
@@ -177,7 +178,7 @@ class TableStore:
 
     def delete(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Take out the stored rows that share a key with `rows`. If none do, write nothing."""
-        outgoing = self.read(name).select(*key).join(rows, list(key), "left_semi")
+        outgoing = materialize(self.read(name).select(*key).join(rows, list(key), "left_semi"))
         if not outgoing.isEmpty():
             self.upsert(name, outgoing, key, keep="false")
 

@@ -16,7 +16,7 @@ from kerbside.queries import warehouse as jobs
 from kerbside.queries import warehouse_sql
 from kerbside.sources.store import TableStore
 from kerbside.sources.tables import read_table
-from tests.comparison import assert_rows, assert_same_table, physical_plan, run_sql
+from tests.comparison import assert_rows, assert_same_table, physical_plan, run_sql, scans_of
 from tests.datasets import arrival, awkward_tables, input_frame, staged_driver, staged_ride
 
 MARCH, APRIL = date(2024, 3, 5), date(2024, 4, 5)
@@ -103,6 +103,37 @@ def test_a_merge_that_would_break_a_key_is_refused(spark, store):
         feeds.merge_rides(store, input_frame(spark, "ride_feed", [arrival(1, 1, staged_ride(2))]))
 
 
+def test_a_merge_works_out_nothing_twice(large_scale, run_plans, store):
+    build(store, [staged_ride(1), staged_ride(2, city=None)])
+    feed = input_frame(large_scale, "ride_feed", [arrival(n, 1, staged_ride(n)) for n in (1, 2)])
+    feeds.merge_rides(TableStore(large_scale, store.root), feed)
+
+    # For its ids, its dimension values, its hot keys and its newest versions.
+    assert len(scans_of(run_plans, " EqualTo(reasons,)")) == 4
+    assert len(scans_of(run_plans, f"/{warehouse.REJECTED_RIDES}/")) == 1
+    (check,) = [plan for plan in run_plans if "foreign_key" in plan]
+    # The merged rides and the dimension.
+    assert len(scans_of([check], "promo_code:string")) == 2
+
+
+def test_a_merge_checks_each_ride_it_names_and_only_the_keys_they_use(spark, store):
+    def merge(*arrivals):
+        feeds.merge_rides(store, input_frame(spark, "ride_feed", arrivals))
+
+    build(store, [staged_ride(1, city="Austin")])
+    store.append(star.DIM_CITY, spark.createDataFrame([("Austin",), (None,)], ["city"]))
+    sent = arrival(1, 1, staged_ride(2))
+    merge(sent, sent, arrival(2, 1, staged_ride(None)), arrival(3, 2, staged_ride(2, city=None)))
+    merge()
+    fact = feeds.fact_with_origin(store).select("ride_id", "city", "origin")
+    assert_rows(fact, [(1, "Austin", "kept"), (2, "Miami", "inserted")])
+    assert_rows(store.read(feeds.REJECTED_RIDE_ARRIVALS).select("arrival_id"), [(2,), (3,)])
+
+    store.append(star.FACT, store.read(star.FACT).where("ride_id = 2"))
+    with pytest.raises(ConstraintError, match=r"^fact_rides: primary_key [^;]*$"):
+        merge(sent)
+
+
 def test_batching_does_not_matter_to_the_driver_history(spark, awkward_dir, store):
     history.start_history(store, read_table(spark, awkward_dir, "drivers_staged"))
     for batch in in_batches(spark, "driver_feed"):
