read_multiline_csv: stop redoing work on the same records

Symptom: Finding the headers joined all records that span bundles, and reading the rows joined them again. Each decimal cell was also matched against its pattern twice.
Evidence: On 3.1 million records, the stored bundles of each table were scanned five times, and the same shuffle of record pieces ran twice.
Fix: Store the joined records once, together with each file's first record, so that the headers are found without reading a bundle. Match a number once, before it is cast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 953 -> 918 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.54 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3917 -> 3767 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 39.61 -> 27.60 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 963 -> 878 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.49 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -34,7 +34,7 @@ def parse_integer(text: ColumnOrName) -> Column:
 def parse_number(text: ColumnOrName) -> Column:
     """The text as a finite double, or null unless it is a decimal number, exponent allowed."""
     text = as_column(text)
-    return finite(F.when(text.rlike(NUMBER_TEXT), text).try_cast("double"))
+    return F.when(text.rlike(NUMBER_TEXT), finite(text.try_cast("double")))
 
 
 def floor_to_multiple(value: ColumnOrName, step: int) -> Column:

@@ -115,6 +115,9 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     next. A block can't know how many flips came before it, so its lines are stored in bundles that
     note where records start in either case. The blocks' counts then say which case holds. Records
     are put together within their bundle; only those that reach beyond it are shuffled.
+
+    Those are stored, together with each file's first record. So a filter on `line_no = 1` finds
+    the headers without reading a bundle.
     """
     bundles = materialize(_bundle(_scan(spark, path, lineSep="\n")))
     blocks = summarise(
@@ -139,21 +142,23 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
         "flips_after + flip_shift AS after",
         "if(flip_shift % 2 = 0, even_starts, odd_starts) AS starts",
     )
-    length = "coalesce(get(starts, piece + 1), n_lines) - start"
-    pieces = placed.selectExpr("*", "posexplode(starts) AS (piece, start)").selectExpr(
+    placed = placed.withColumn("line_nos", F.expr("transform(starts, at -> id + shift + at)"))
+    length = "coalesce(get(starts, piece + 1), n_lines) - starts[piece]"
+    pieces = placed.selectExpr("*", "posexplode(line_nos) AS (piece, line_no)").selectExpr(
         "file_id",
-        "id + shift + start AS line_no",
-        rf"array_join(slice(lines, start + 1, {length}), '\n') AS line",
+        "line_no",
+        rf"array_join(slice(lines, starts[piece] + 1, {length}), '\n') AS line",
         """CASE WHEN piece = 0 AND before % 2 = 1 THEN before
                 WHEN piece = size(starts) - 1 AND after % 2 = 1 THEN after END AS opening_flip""",
     )
     joined = summarise(
-        pieces.where("opening_flip IS NOT NULL"),
+        pieces.where("opening_flip IS NOT NULL OR line_no = 1"),
         ["file_id", "opening_flip"],
         line_no="min(line_no)",
         line=r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')",
     )
-    records = joined.unionByName(pieces.where("opening_flip IS NULL")).drop("opening_flip")
+    others = pieces.where("opening_flip IS NULL AND line_no > 1")
+    records = materialize(joined).unionByName(others).drop("opening_flip")
     return records.withColumn("line", F.rtrim("line", F.lit("\r")))
 
 

@@ -32,7 +32,7 @@ from kerbside.sources.deliveries import (
 from kerbside.sources.exports import export_clean_csv, export_to_path, read_export
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import TableStore
-from tests.comparison import assert_rows, assert_same_table, rows_of
+from tests.comparison import assert_rows, assert_same_table, physical_plan, rows_of, scans_of
 from tests.datasets import DRIVERS_CSV, LARGE_SCALE, RIDES_CSV, frame, session_with
 
 SPECIAL = 'a ,"\\\t\r\n#\x00\ufeff'
@@ -116,6 +116,36 @@ def test_few_records_with_line_breaks_are_shuffled(spark, tmp_path, monkeypatch)
     assert 0 < sum(shuffled) < 240
 
 
+def test_records_are_joined_once_and_each_number_is_matched_once(large_scale, run_plans, csv_files):
+    large_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    drivers = read_drivers_csv(large_scale, csv_files[1], line_breaks=True)
+    assert len(drivers.collect()) == 5
+    # Once for the headers and the records that leave their bundle, and once for all others.
+    assert len(scans_of(run_plans, "lines:array")) == 2
+    assert physical_plan(drivers.select("Age")).count("RLIKE(") == 1
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_SCALE], ids=["small", "large"])
+def test_a_header_of_any_length_is_found_and_odd_records_are_kept(spark, tmp_path, settings):
+    header, note = ",".join(DRIVER_CSV), "a note\n" * 2000
+    ana = 'x,1,"Ana\nDiaz",1e400\n'
+    contents = {
+        "long header": f'"{note}",{header}\n{ana}{ana} \t\n\nx,NA,"",12d\n',
+        "short header": f'"a\nb",{header}\r\nx,2,Bo,.5\r\n',
+        "open header": f'"{header}\n3,Cy,30\n',
+        "late header": f"\n{header}\n4,Di,30\n",
+        "only header": header,
+        "empty": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "5000", **settings})
+    drivers = read_drivers_csv(session, str(tmp_path), line_breaks=True)
+    expected = [(1, "Ana\nDiaz", None)] * 2 + [(None, None, None), (2, "Bo", 0.5)]
+    assert_rows(drivers.select("Driver_ID", "Name", "Age"), expected)
+    assert read_drivers_csv(session, str(tmp_path / "empty.csv"), line_breaks=True).isEmpty()
+
+
 @pytest.mark.parametrize(
     "settings",
     [
